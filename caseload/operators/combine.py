@@ -1,0 +1,41 @@
+"""Putting tables together: stacking, lining up totals, and joining lookups of unknown size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_VALUE = 16
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    tables = list(tables)
+    if len(tables) == 1:
+        return tables[0]
+    # Halving keeps Spark from analysing the first tables again for each further one.
+    middle = len(tables) // 2
+    return union_all(tables[:middle]).unionByName(union_all(tables[middle:]), allowMissingColumns=True)
+
+
+def side_by_side(*totals: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row aggregates, whose names must differ."""
+    stacked = union_all(totals)
+    return stacked.selectExpr([f"max(`{name}`) AS `{name}`" for name in stacked.columns])
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a stored or checkpointed lookup, and mark it for broadcast if it is small enough.
+
+    Adaptive execution would make the same choice, but only after it had shuffled the large side. A lookup
+    over the limit is left to a shuffle join, in which adaptive execution splits the hot keys.
+    """
+    row_bytes = [f"{_BYTES_PER_VALUE * len(lookup.columns)}L"]
+    for name, kind in lookup.dtypes:
+        if kind == "string" or kind.startswith(("array", "map", "struct")):
+            row_bytes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    size = lookup.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup

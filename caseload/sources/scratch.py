@@ -1,0 +1,45 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+from functools import cache
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caseload.errors import CaseloadError
+from caseload.sources.tables import write_parquet
+
+
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="caseload-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise CaseloadError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return _single_machine_folder().name
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/caseload-{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage. Suits aggregates that several branches read whole."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+def spill(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into Parquet. Suits wide tables of which each reader wants a few columns."""
+    return write_parquet(rows, scratch_path(rows.sparkSession, purpose))
