@@ -24,12 +24,16 @@ def is_well_formed(column: str, field_count: int | None = None) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )
 
 
 @built_once
 def split_record(column: str) -> Column:
-    """All the unquoted fields of a well-formed record, as an array."""
+    """All the unquoted fields of a well-formed record, as an array. An empty one is null."""
     fields = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.transform(fields, _unquote)
 

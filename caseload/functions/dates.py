@@ -12,7 +12,9 @@ from caseload.settings import AnalysisWindow
 @built_once
 def in_window(column: str, window: AnalysisWindow) -> Column:
     """Whether the date lies in the window; null for a null date."""
-    return F.col(column).between(F.expr(f"DATE '{window.start}'"), F.expr(f"DATE '{window.last_day}'"))
+    # One comparison instead of two, because a filter repeats the parsing of the date for each.
+    days_in = F.datediff(column, F.expr(f"DATE '{window.start}'"))
+    return F.floor(days_in / window.day_count) == 0
 
 
 @built_once

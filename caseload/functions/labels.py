@@ -35,11 +35,7 @@ def replace_missing(column: str, markers: tuple[str, ...], default: str | None =
 @built_once
 def strip(column: str) -> Column:
     """The text without outer Unicode white space."""
-    text = F.col(column)
-    # Trimming by a set of characters is several times slower than seeing that there is nothing to trim.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    has_visible_ends = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(has_visible_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.btrim(column, F.lit(WHITE_SPACE))
 
 
 def _or_unknown(text: Column) -> Column:

@@ -17,7 +17,6 @@ _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY}[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOUR_MINUTE})?\z"
-_MINUTES_PER_DAY = 24 * 60
 
 
 @built_once
@@ -63,18 +62,11 @@ def parse_month(column: str) -> Column:
     return _date_of(F.concat(column, F.lit("-01")))
 
 
-def _minutes_at(column: str, position: int) -> Column:
-    """The HH:mm that starts at ``position``, in minutes."""
-    hours, minutes = (F.substring(column, start, 2).try_cast("int") for start in (position, position + 3))
-    return hours * 60 + minutes
-
-
 @built_once
 def parse_utc_date(column: str) -> Column:
     """The UTC day of yyyy-MM-dd, alone or followed by an ISO time and an optional offset."""
     text = F.col(column)
-    sign, offset = F.substring(column, -6, 1), _minutes_at(column, -5)
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    day_shift = F.floor((_minutes_at(column, 12) - ahead_of_utc) / _MINUTES_PER_DAY).cast("int")
-    local_day = F.substring(column, 1, 10).try_cast("date")
-    return _date_of(text).when(text.rlike(_TIMESTAMP), F.date_add(local_day, day_shift))
+    local_time = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    offset = F.when(F.substring(text, -6, 1).isin("+", "-"), F.substring(text, -6, 6)).otherwise("+00:00")
+    utc_time = local_time - offset.try_cast("interval hour to minute")
+    return _date_of(text).when(text.rlike(_TIMESTAMP), utc_time.cast("date"))

@@ -6,10 +6,13 @@ as one row. Shares and rates are unrounded fractions from 0 to 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.measures import (
+    COUNTS,
     COVERAGE,
     TIMELY,
     VOLUME,
@@ -21,19 +24,26 @@ from caseload.functions.measures import (
 )
 from caseload.operators.ranking import add_share_and_rank
 from caseload.settings import COMPANY_MIN_VOLUME
+from caseload.sources.layouts import MARTS
+from caseload.sources.scratch import checkpoint
 
 YEAR = "received_year"
 YEAR_SHARE = "complaint_share_of_year"
 
 
+def count_at(fact: DataFrame, *grain: str) -> DataFrame:
+    """The four additive counts of the fact at a grain. Rows that already are these counts pass through."""
+    return fact if fact.columns == [*grain, *COUNTS] else fact.groupBy(*grain).agg(*fact_counts())
+
+
 def count_volume(fact: DataFrame, *grain: str) -> DataFrame:
     """The number of fact rows at a grain."""
-    return fact.groupBy(*grain).count().withColumnRenamed("count", VOLUME)
+    return count_at(fact, *grain).selectExpr(*grain, VOLUME)
 
 
 def count_responses(fact: DataFrame, *grain: str) -> DataFrame:
     """Volume, timely counts, known outcomes and the two response rates at a grain."""
-    return fact.groupBy(*grain).agg(*fact_counts()).withColumns(response_rates())
+    return count_at(fact, *grain).withColumns(response_rates())
 
 
 def finish_monthly(counts: DataFrame, periods: int = 3) -> DataFrame:
@@ -49,7 +59,7 @@ def monthly_operations(fact: DataFrame, periods: int = 3) -> DataFrame:
 
     The trend runs over the months that have complaints: an empty month is skipped, not taken as zero.
     """
-    return finish_monthly(fact.groupBy("month_start").agg(*fact_counts()), periods)
+    return finish_monthly(count_at(fact, "month_start"), periods)
 
 
 def _yearly_workload(fact: DataFrame, label: str, rank: str) -> DataFrame:
@@ -119,6 +129,20 @@ WORKLOAD_MARTS = {
 }
 
 
-def workload_marts(fact: DataFrame) -> dict[str, DataFrame]:
-    """All seven marts by name."""
-    return {name: mart(fact) for name, mart in WORKLOAD_MARTS.items()}
+def workload_marts(fact: DataFrame, names: Iterable[str] = WORKLOAD_MARTS) -> dict[str, DataFrame]:
+    """Several marts by name, from a single pass over the fact that counts at all their grains at once."""
+    grains = {name: MARTS[name].key for name in names}
+    if len(grains) < 2:
+        return {name: WORKLOAD_MARTS[name](fact) for name in grains}
+    columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
+    counts = checkpoint(
+        fact.groupingSets([list(grain) for grain in grains.values()], *columns).agg(
+            *fact_counts(), F.grouping_id().alias("grain_id")
+        )
+    )
+
+    def counts_at(grain: tuple[str, ...]) -> DataFrame:
+        grain_id = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
+        return counts.where(f"grain_id = {grain_id}").selectExpr(*grain, *COUNTS)
+
+    return {name: WORKLOAD_MARTS[name](counts_at(grain)) for name, grain in grains.items()}

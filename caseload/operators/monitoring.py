@@ -80,6 +80,17 @@ def issue_pareto(fact: DataFrame, target_share: Fraction = Fraction(4, 5)) -> Da
     )
 
 
+def heavy_company_issues(fact: DataFrame, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
+    """The company and issue pairs that hold at least ``min_share`` of all complaints, with that total.
+
+    The total is summed from the same shuffled counts, so the fact is read once.
+    """
+    pairs = count_volume(fact, "company_name", "issue")
+    return pairs.withColumn("total_volume", pairs.select(F.sum(VOLUME)).scalar()).where(
+        f"{VOLUME} * {min_share.denominator} >= total_volume * {min_share.numerator}"
+    )
+
+
 def web_intake_health(
     fact: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, min_baseline: int = 10, alert_below: float = 0.5
 ) -> DataFrame:

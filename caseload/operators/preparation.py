@@ -69,16 +69,19 @@ def derive_audit_fields(table: DataFrame) -> DataFrame:
     return table.withColumns(_audit_fields())
 
 
-def prepare(source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Clean the download's rows of the window. Repeated ids stay, for the checks to find."""
+def rows_in_window(source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The download's kept fields for the rows of the window, with only the dates parsed."""
     # ISO dates sort as text, and an offset moves a date by a day at most: this filter reaches the scan.
     day = timedelta(days=1)
     near_window = f"date_received >= '{window.start - day}' AND date_received < '{window.end + day}'"
+    dated = parse_utc_dates(minimize_columns(source, schemas.SOURCE).where(near_window))
+    return filter_window(dated, "date_received", window)
+
+
+def prepare(source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Clean the download's rows of the window. Repeated ids stay, for the checks to find."""
     return (
-        minimize_columns(source, schemas.SOURCE)
-        .where(near_window)
-        .transform(parse_utc_dates)
-        .transform(filter_window, "date_received", window)
+        rows_in_window(source, window)
         .transform(null_missing_markers, [name for name in schemas.SOURCE if name not in schemas.DATE_FIELDS])
         .transform(fill_categories)
         .transform(clean_identifiers)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caseload import schemas
 from caseload.functions.measures import total
 from caseload.functions.parsing import parse_utc_date
-from caseload.operators.preparation import null_missing_markers, parse_utc_dates
+from caseload.operators.preparation import fill_categories, null_missing_markers, parse_utc_dates, rows_in_window
+from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources.tables import literal_table
 
 
@@ -52,13 +53,23 @@ def profile_years(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("year").agg(F.count("*").alias("row_count"))
 
 
-def count_values(prepared: DataFrame, columns: Sequence[str] = schemas.CATEGORY_FIELDS) -> DataFrame:
-    """The ``row_count`` of every ``category`` of every ``column_name``, from one scan and one shuffle."""
-    pairs = ", ".join(f"'{name}', string(`{name}`)" for name in columns)
+def count_values(
+    source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, columns: Sequence[str] = schemas.CATEGORY_FIELDS
+) -> DataFrame:
+    """The ``row_count`` of every cleaned ``category`` of every ``column_name`` in the download's window.
+
+    The raw values are counted first, so each spelling is cleaned once and not once per row.
+    """
+    pairs = ", ".join(f"'{name}', `{name}`" for name in columns)
     return (
-        prepared.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, category)")
+        rows_in_window(source, window)
+        .selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, category)")
+        .groupBy("column_name", "category")
+        .count()
+        .transform(null_missing_markers, ["category"])
+        .transform(fill_categories, ["category"])
         .groupBy("column_name", "category")
-        .agg(F.count("*").alias("row_count"))
+        .agg(total("count", "row_count"))
     )
 
 

@@ -17,6 +17,7 @@ from caseload.names import FACT, LANDING, MONTHLY_MART, PRODUCT_MART, QUALITY_MA
 from caseload.operators.combine import side_by_side, union_all
 from caseload.operators.profiling import load_audit, profile_keys
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
+from caseload.sources.tables import literal_table
 
 # By check name, the SQL expressions of the expected and the actual value.
 Comparisons = Mapping[str, tuple[str, str]]
@@ -128,14 +129,18 @@ def reconcile_rollups(fact: DataFrame, adapters: Mapping[str, DataFrame]) -> Dat
         for scope in ("'all'", "string(year)") if has_years else ("'all'",):
             entries.setdefault(FACT, []).append(f"'{check}', {scope}, {expected}, 0L")
             entries.setdefault(adapter, []).append(f"'{check}', {scope}, 0L, {actual}")
-    both_sides = union_all(
+    sides = (
         tables[name].selectExpr(
             f"stack({len(rows)}, {', '.join(rows)}) AS (check_name, scope, expected_value, actual_value)"
         )
         for name, rows in entries.items()
     )
+    overall = literal_table(
+        fact.sparkSession, {"check_name": "string", "scope": "string"}, [(check, "all") for check in _ROLLUP_CHECKS]
+    )
     return (
-        both_sides.groupBy("check_name", "scope")
+        union_all([*sides, overall])
+        .groupBy("check_name", "scope")
         .agg(total("expected_value"), total("actual_value"))
         .selectExpr("*", *_verdict())
     )

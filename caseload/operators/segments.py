@@ -44,7 +44,7 @@ def company_workload_segments(fact: DataFrame, k: int = 6, min_volume: int = COM
     to the plain mean of the segment's mixes.
     """
     companies = checkpoint(product_mixes(fact, min_volume))
-    centres = _add_far_centres(companies, [], k)
+    centres = _seed_centres(companies, [], k)
     if not centres:
         return companies.selectExpr("company_name", VOLUME, "0 AS segment", "0D AS centre_distance")
     while True:
@@ -54,7 +54,7 @@ def company_workload_segments(fact: DataFrame, k: int = 6, min_volume: int = COM
         means, first_names = _describe_clusters(members)
         if len(means) == len(centres) and max(map(_distance, means, centres)) <= _TOLERANCE:
             break
-        centres = _add_far_centres(companies, means, len(centres))
+        centres = _seed_centres(companies, means, len(centres))
 
     numbers = F.lit([sorted(first_names).index(name) + 1 for name in first_names])
     return _with_distances(members, means).select(
@@ -80,15 +80,24 @@ def _literal(centres: list[Mix]) -> Column:
     return F.from_json(F.lit(json.dumps(centres)), "array<map<string, double>>")
 
 
-def _add_far_centres(companies: DataFrame, centres: list[Mix], k: int) -> list[Mix]:
-    """Fill up to ``k`` centres: first the largest company's mix, then always the one farthest from all."""
+def _seed_centres(companies: DataFrame, centres: list[Mix], k: int) -> list[Mix]:
+    """Fill up to ``k`` centres by k-means++, starting from the largest company's mix.
+
+    Each further centre is a mix drawn with odds of its squared distance from the centres so far. The draw
+    is a race of exponential clocks that are set by a hash of the name, so it is repeatable.
+    """
     centres = centres or [row["mix"] for row in companies.orderBy(F.desc(VOLUME), "company_name").take(1)]
     while 0 < len(centres) < k:
-        gaps = _with_distances(companies, centres).selectExpr("company_name", "mix", "array_min(distances) AS gap")
-        farthest = gaps.orderBy(F.desc("gap"), "company_name").first()
-        if farthest["gap"] == 0:
+        clock = f"-ln((pmod(xxhash64(company_name, {len(centres)}), 1000000000) + 0.5D) / 1e9)"
+        drawn = (
+            _with_distances(companies, centres)
+            .selectExpr("company_name", "mix", f"pow(array_min(distances), 2) / {clock} AS odds")
+            .orderBy(F.desc("odds"), "company_name")
+            .first()
+        )
+        if drawn["odds"] == 0:
             break
-        centres = [*centres, farthest["mix"]]
+        centres = [*centres, drawn["mix"]]
     return centres
 
 

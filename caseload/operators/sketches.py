@@ -5,7 +5,6 @@ None of them feeds a check: uniqueness and reconciliation are always exact.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,11 @@ from pyspark.sql import functions as F
 
 from caseload import schemas
 from caseload.functions.labels import standardize_label
+from caseload.functions.measures import total
 from caseload.functions.parsing import parse_date
+from caseload.operators.combine import union_all
 from caseload.operators.updates import IS_PUBLICATION
+from caseload.sources.tables import literal_table
 
 # Sketches are merged in two levels, so that no task receives one from every input split.
 _MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
@@ -35,49 +37,20 @@ def approx_distinct_profile(
         F.expr(f"struct(count(`{name}`) AS filled, hll_sketch_agg(`{name}`, {precision_bits:d}) AS sketch) AS `{name}`")
         for name in columns
     ]
-    return (
+    parts = (
         source.selectExpr(_MERGE_GROUP, *hashes)
         .groupBy("merge_group")
         .agg(*sketches)
         .unpivot(["merge_group"], None, "column_name", "part")
+    )
+    every_column = literal_table(source.sparkSession, {"column_name": "string"}, zip(columns))
+    return (
+        union_all([parts, every_column])
         .groupBy("column_name")
         .agg(
-            F.sum("part.filled").alias("filled_count"),
+            total("part.filled", "filled_count"),
             F.hll_sketch_estimate(F.hll_union_agg("part.sketch")).alias("approx_distinct_count"),
         )
-        .join(_names(source, columns), "column_name", "right")
-        .fillna(0)
-    )
-
-
-def _names(source: DataFrame, columns: list[str]) -> DataFrame:
-    return source.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(columns)).alias("column_name"))
-
-
-def approx_heavy_company_issues(fact: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The company and issue pairs that hold at least ``min_share`` of all complaints.
-
-    A frequent-items sketch of fixed size takes the place of a shuffle of all pairs. No pair over the share
-    is missed, none under half of it is reported, and volumes are off by under a quarter of it.
-    """
-    # The sketch overestimates by at most 3.5 N / tracked, and the cut leaves that much room on both sides.
-    cut, tracked = 0.75 * min_share, math.ceil(16 / min_share)
-    sketches = (
-        fact.selectExpr(_MERGE_GROUP, "concat(length(company_name), ':', company_name, issue) AS pair")
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.expr("count(*) AS volume"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(volume) AS total_volume")
-    )
-    return (
-        sketches.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total_volume")
-        .where(F.col("count") >= F.col("total_volume") * cut)
-        .selectExpr("*", "int(substring_index(item, ':', 1)) AS name_length", "instr(item, ':') + 1 AS name_start")
-        .selectExpr(
-            "substring(item, name_start, name_length) AS company_name",
-            "substring(item, name_start + name_length) AS issue",
-            "count AS approx_volume",
-            "total_volume",
-        )
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from caseload.errors import MissingInput
 from caseload.names import ENRICHED, FACT, LANDING, QUALITY_MART, STAGED
 from caseload.operators.combine import union_all
 from caseload.operators.dimensions import DIMENSIONS
-from caseload.operators.marts import WORKLOAD_MARTS, YEAR
+from caseload.operators.marts import WORKLOAD_MARTS, YEAR, workload_marts
 from caseload.operators.reconciliation import reconcile_source
 from caseload.operators.staging import build_fact, enrich, fact_of, stage
 from caseload.session import run_concurrently
@@ -23,17 +23,10 @@ VIEWS = (STAGED, ENRICHED)
 AGGREGATES = (*DIMENSIONS, *WORKLOAD_MARTS, QUALITY_MART)
 
 
-def derive(name: str, landing: DataFrame, fact: DataFrame) -> DataFrame:
-    """The rows of a dimension or mart."""
-    if name == QUALITY_MART:
-        return reconcile_source(landing, fact)
-    return (DIMENSIONS | WORKLOAD_MARTS)[name](fact)
-
-
 def marts_of(landing: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> dict[str, DataFrame]:
     """The eight marts straight from the landing table, for a job that has no use for a stored fact."""
     fact = fact_of(landing, window)
-    return {name: derive(name, landing, fact) for name in (*WORKLOAD_MARTS, QUALITY_MART)}
+    return {**workload_marts(fact), QUALITY_MART: reconcile_source(landing, fact)}
 
 
 def materialize(rows: DataFrame, name: str, folder: str) -> DataFrame:
@@ -42,22 +35,23 @@ def materialize(rows: DataFrame, name: str, folder: str) -> DataFrame:
 
 
 def build_models(
-    landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW, only: Iterable[str] = AGGREGATES
+    landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW, only: Sequence[str] = AGGREGATES
 ) -> dict[str, DataFrame]:
     """Rebuild the tables at ``target``, and return all models by name, together with the landing table.
 
-    The landed text is parsed once, into the fact; the dimensions and marts named in ``only`` then read a few
-    of its columns each. The tables are published together, so readers never see a mix of two builds. Every
+    The landed text is parsed once, into the fact; the dimensions and marts named in ``only`` are then
+    derived from it. The tables are published together, so readers never see a mix of two builds. Every
     model is also registered under its name for ``spark.sql``.
     """
     spark, models = landing.sparkSession, _views(landing, window)
     with versions.new_version(spark, target) as folder:
         fact = models[FACT] = materialize(build_fact(models[ENRICHED]), FACT, folder)
-
-        def build(name: str) -> DataFrame:
-            return materialize(derive(name, landing, fact), name, folder)
-
-        models |= run_concurrently(spark, {name: partial(build, name) for name in only})
+        derived = {
+            QUALITY_MART: reconcile_source(landing, fact),
+            **{name: dimension(fact) for name, dimension in DIMENSIONS.items()},
+            **workload_marts(fact, [name for name in WORKLOAD_MARTS if name in only]),
+        }
+        models |= run_concurrently(spark, {name: partial(materialize, derived[name], name, folder) for name in only})
     return _register(landing, models)
 
 

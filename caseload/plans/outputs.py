@@ -17,3 +17,6 @@ class Outputs:
         self.reconciliation = f"{folder}/reconciliation"
         self.exports = f"{folder}/exports"
         self.dashboard = f"{folder}/dashboard"
+        self.quarantine = f"{folder}/quarantine"
+        self.deduplicated = f"{folder}/deduplicated"
+        self.streams = f"{folder}/streams"

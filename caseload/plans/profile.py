@@ -44,7 +44,7 @@ def profile_report(
                 "keys": lambda: profiling.profile_keys(prepared).first().asDict(),
                 "rows_per_year": lambda: dict(sorted(profiling.profile_years(prepared).collect())),
                 "missing_counts": lambda: dict(profiling.profile_missing(source).collect()),
-                "category_cardinality": partial(_profile_categories, prepared, f"{folder}/top_values"),
+                "category_cardinality": partial(_profile_categories, source, window, f"{folder}/top_values"),
             },
         )
         checks = literal_table(spark, {"check_name": "string", "check_value": "string"}, _headlines(found, window))
@@ -62,9 +62,9 @@ def profile_report(
     return checks
 
 
-def _profile_categories(prepared: DataFrame, top_values_path: str) -> dict[str, int]:
+def _profile_categories(source: DataFrame, window: AnalysisWindow, top_values_path: str) -> dict[str, int]:
     """Count the category values once, export the most frequent, and return how many each field has."""
-    counts = checkpoint(profiling.count_values(prepared))
+    counts = checkpoint(profiling.count_values(source, window))
     export_csv(profiling.profile_top_values(counts), top_values_path, ["column_name", "value_rank"])
     return dict(sorted(profiling.profile_cardinality(counts).collect()))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.functions.measures import COUNTS
-from caseload.names import MONTHLY_MART
+from caseload.names import MONTHLY_MART, PRODUCT_MART, RESPONSE_MART
 from caseload.operators import marts, reconciliation, rollups, selections
 from caseload.plans import dashboard, gate, models, refresh
 from caseload.plans.outputs import Outputs
@@ -80,10 +80,11 @@ def slice_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adapters' totals and timely counts against the fact's, overall and per year."""
     fact = inputs.fact(spark, data_dir)
+    built = marts.workload_marts(fact, (MONTHLY_MART, PRODUCT_MART, RESPONSE_MART))
     adapters = {
-        "monthly_volume": rollups.rollup_monthly(marts.monthly_operations(fact)),
-        "product_summary": rollups.rollup_product(marts.product_workload(fact)),
-        "response_performance": rollups.rollup_response(marts.response_performance(fact)),
+        "monthly_volume": rollups.rollup_monthly(built[MONTHLY_MART]),
+        "product_summary": rollups.rollup_product(built[PRODUCT_MART]),
+        "response_performance": rollups.rollup_response(built[RESPONSE_MART]),
     }
     return evaluate(reconciliation.reconcile_rollups(fact, adapters), "Dashboard totals").table
 

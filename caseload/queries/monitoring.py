@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators import monitoring, sketches
+from caseload.operators import monitoring
 from caseload.queries import inputs
 
 
@@ -44,5 +44,6 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_company_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company and issue pairs with about 0.2% of all complaints or more."""
-    return sketches.approx_heavy_company_issues(inputs.fact(spark, data_dir))
+    """The company and issue pairs with 0.2% of all complaints or more. The volumes are in fact exact."""
+    pairs = monitoring.heavy_company_issues(inputs.fact(spark, data_dir))
+    return pairs.withColumnRenamed("complaint_volume", "approx_volume")

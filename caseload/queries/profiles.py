@@ -42,12 +42,12 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of values of each category field in the prepared window."""
-    return profiling.profile_cardinality(profiling.count_values(prepare(_source(spark, data_dir))))
+    return profiling.profile_cardinality(profiling.count_values(_source(spark, data_dir)))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent values of each category field in the prepared window."""
-    return profiling.profile_top_values(profiling.count_values(prepare(_source(spark, data_dir))))
+    return profiling.profile_top_values(profiling.count_values(_source(spark, data_dir)))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

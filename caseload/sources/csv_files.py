@@ -53,8 +53,8 @@ def text_array(*values: str) -> Column:
 def split_fields(records: DataFrame, width: int) -> DataFrame:
     """Add ``fields``, an array with the first ``width`` fields of each well-formed record, or more.
 
-    An empty field may come as null or as an empty text. Spark's parser does the work, except on records
-    with U+0000 or U+FFFF, which it takes for the end of its input.
+    An empty field is null. Spark's parser does the work, except on records with U+0000 or U+FFFF, which
+    it takes for the end of its input.
     """
     record = F.col("record_text")
     upsets_parser = record.contains(chr(0)) | record.contains(chr(0xFFFF))

@@ -31,9 +31,9 @@ def read_own_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 def type_extract(text: DataFrame) -> DataFrame:
-    """Give the 19 text fields their types. Nothing is trimmed; empty or unparsable values are null."""
-    parsers = {"date": parse_date, "int": parse_integer, "string": lambda name: replace_missing(name, ("",))}
-    return text.withColumns({name: parsers[kind](name) for name, kind in schemas.PREPARED.items()})
+    """Give the dates and numbers among the 19 text fields their types; unparsable ones become null."""
+    parsers = {"date": parse_date, "int": parse_integer}
+    return text.withColumns({name: parsers[kind](name) for name, kind in schemas.PREPARED.items() if kind in parsers})
 
 
 def land_extract(text: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def land_extract(text: DataFrame, loaded_at: datetime | None = None) -> DataFram
     if stamp.tzinfo:
         stamp = stamp.astimezone(timezone.utc).replace(tzinfo=None)
     public = [name for name in schemas.PREPARED if name not in schemas.PRIVATE_FIELDS]
-    columns = {f"{name}_raw": replace_missing(name, ("", "NULL")) for name in public}
+    columns = {f"{name}_raw": replace_missing(name, ("NULL",)) for name in public}
     columns["loaded_at"] = F.expr(f"TIMESTAMP_NTZ '{stamp}'")
     return text.withColumns(columns).selectExpr(*schemas.LANDING)
 
