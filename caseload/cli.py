@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload import schemas
 from caseload.errors import CaseloadError
+from caseload.names import FACT, MONTHLY_MART
 from caseload.plans import dashboard, extract, gate, landing, merge, models, profile, refresh, repair
 from caseload.plans.outputs import Outputs
 from caseload.plans.verdicts import Verdict
@@ -145,6 +146,13 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     merge.merge_updates(read_table(spark, args.feed, schemas.UPDATES), Outputs(args.out).models, args.window)
 
 
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Bring the built monthly mart up to date with a Parquet feed of updates."""
+    built, feed = _models(spark, args), read_table(spark, args.feed, schemas.UPDATES)
+    months = merge.restate_monthly(built[MONTHLY_MART], built[FACT], feed, Outputs(args.out).restated, args.window)
+    _show(months.where("is_restated").orderBy("month_start"))
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current with the Parquet files that arrive in a folder."""
     target, pace = f"{Outputs(args.out).streams}/{args.table}", Pace(args.every)
@@ -189,7 +197,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (_build, _check, _reconcile, _export, _quarantine, _deduplicate):
         add(job)
     add(_dashboard).add_argument("--state-names", **state_names)
-    add(_merge).add_argument("feed")
+    for job in (_merge, _restate):
+        add(job).add_argument("feed")
     stream = add(_stream)
     stream.add_argument("table", choices=[*_FEED_STREAMS, "monthly"])
     stream.add_argument("folder", help="updates, or landed rows for the monthly table")

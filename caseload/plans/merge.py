@@ -16,7 +16,7 @@ from caseload.errors import MissingInput
 from caseload.names import FACT, MONTHLY_MART
 from caseload.operators import updates as feed
 from caseload.operators.combine import union_all
-from caseload.operators.marts import YEAR, monthly_operations
+from caseload.operators.marts import YEAR
 from caseload.plans.models import materialize
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
@@ -76,26 +76,19 @@ def merge_updates(updates: DataFrame, target: str, window: AnalysisWindow = DEFA
     return read_fact(spark, target)
 
 
-def publish_monthly(fact: DataFrame, target: str) -> DataFrame:
-    """Make the monthly mart of ``fact`` the table at ``target``, as the base for later restatements."""
-    return publish_table(monthly_operations(fact), target)
-
-
 def restate_monthly(
-    fact: DataFrame, updates: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW
+    monthly: DataFrame, fact: DataFrame, updates: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Bring the monthly mart at ``target`` up to date, and show how it differs from the edition before.
+    """Publish the monthly mart as the feed has changed it, and show how it differs from the edition before.
 
-    ``fact`` is what ``publish_monthly`` was given, and ``updates`` is the whole feed since. The changes are
-    always added to that base and never to a restatement, so a second run cannot count them twice.
+    ``monthly`` is the mart of ``fact`` from the last full build, and ``updates`` is the whole feed since. The
+    changes are always added to that base and never to a restatement, so no run can count them twice.
     """
-    spark, schema = fact.sparkSession, MARTS[MONTHLY_MART].schema
-    editions = _published(spark, target)
-    base, before = (read_parquet(spark, schema, folder) for folder in (editions[0], editions[-1]))
+    spark = fact.sparkSession
+    published = versions.find_current(spark, target)
+    before = read_parquet(spark, MARTS[MONTHLY_MART].schema, published) if published else monthly
     changes = spill(feed.latest_changes(updates), "changes")
-    with versions.new_version(spark, target, incremental=True) as folder:
-        after = write_parquet(feed.update_monthly(base, fact, changes, window), folder)
-    return feed.compare_monthly(before, after)
+    return feed.compare_monthly(before, publish_table(feed.update_monthly(monthly, fact, changes, window), target))
 
 
 def _published(spark: SparkSession, target: str) -> list[str]:

@@ -19,4 +19,5 @@ class Outputs:
         self.dashboard = f"{folder}/dashboard"
         self.quarantine = f"{folder}/quarantine"
         self.deduplicated = f"{folder}/deduplicated"
+        self.restated = f"{folder}/restated"
         self.streams = f"{folder}/streams"

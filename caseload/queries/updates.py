@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload import schemas
-from caseload.operators import sketches
+from caseload.operators import marts, sketches
 from caseload.plans import merge
 from caseload.queries import inputs
 from caseload.sources.scratch import scratch_path
+from caseload.sources.tables import publish_table
 from caseload.streaming import intake, monthly, status, update_log
 
 _FEED = "complaint_updates"
@@ -24,8 +25,8 @@ def merge_complaint_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_monthly_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly mart, update it from the feed, and show which months changed."""
     fact, target = inputs.fact(spark, data_dir), scratch_path(spark, "restatement")
-    merge.publish_monthly(fact, target)
-    return merge.restate_monthly(fact, inputs.table(spark, data_dir, _FEED), target)
+    stored = publish_table(marts.monthly_operations(fact), target)
+    return merge.restate_monthly(stored, fact, inputs.table(spark, data_dir, _FEED), target)
 
 
 def approx_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def split_fields(records: DataFrame, width: int) -> DataFrame:
     schema = ", ".join(f"field_{index} string" for index in range(width))
     parsed = F.when(~upsets_parser, F.from_csv(record, schema, {"escape": '"'}))
     fields = F.when(F.isnull("parsed"), split_record("record_text")).otherwise(F.array("parsed.*"))
-    return records.withColumn("parsed", parsed).withColumn("fields", fields).drop("parsed")
+    # Filters stop at a generator. Pushed further down, one would parse the record anew for each field it uses.
+    return records.withColumn("parsed", parsed).withColumn("fields", F.explode(F.array(fields))).drop("parsed")
 
 
 def fields_by_position(columns: Iterable[str]) -> list[str]:

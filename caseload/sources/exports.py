@@ -23,7 +23,7 @@ REFUSED_FILES = "_refused_files"
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,7 +31,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write headed CSV files in parallel. Nulls are empty fields and dates are yyyy-MM-dd."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, headers: Iterable[str]) -> DataFrame:

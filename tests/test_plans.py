@@ -1,0 +1,89 @@
+"""Properties of the physical plans that decide how the jobs behave on large data."""
+
+import re
+
+import pytest
+
+from caseload.operators import combine, marts, monitoring, profiling, staging
+from caseload.operators.preparation import prepare
+from caseload.plans.merge import publish_fact
+from caseload.queries import dashboard, dashboard_sql, ingest, ingest_sql, inputs, quality, quality_sql, updates, updates_sql
+from tests.support import assert_matches_sql, physical_plan
+
+# The JVM leaves longer methods to its interpreter, which is several times slower.
+MAX_COMPILED_METHOD_BYTES = 8000
+
+
+@pytest.fixture
+def source(spark, sample_dir):
+    return inputs.table(spark, sample_dir, "source_complaints")
+
+
+@pytest.fixture
+def fact(spark, sample_dir):
+    return inputs.fact(spark, sample_dir)
+
+
+def columns_read(result):
+    return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", physical_plan(result))[1]))
+
+
+def test_scans_read_only_the_needed_columns_and_get_the_window(set_conf, source, fact):
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    mart = marts.channel_mix(fact)
+    assert columns_read(mart) == {"date_received_raw", "complaint_id_raw", "submitted_via_raw"}
+    assert "GreaterThanOrEqual(date_received_raw,2023-01-01)" in physical_plan(mart)
+    years = profiling.profile_years(prepare(source))
+    assert columns_read(years) == {"date_received"}
+    assert "GreaterThanOrEqual(date_received,2022-12-31)" in physical_plan(years)
+
+
+def test_row_level_layers_do_not_shuffle(source, fact):
+    assert "Exchange" not in physical_plan(prepare(source)) + physical_plan(fact)
+
+
+def test_stored_fact_is_pruned_by_year(fact, out):
+    plan = physical_plan(publish_fact(fact, out).where("received_year = 2024"))
+    assert re.search(r"PartitionFilters: \[[^]]*received_year", plan)
+
+
+def test_top_k_is_cut_before_the_shuffle(source, fact):
+    for result in (profiling.profile_top_values(profiling.count_values(source)), monitoring.review_sample(fact)):
+        assert re.search(r"WindowGroupLimit .* Partial", physical_plan(result))
+
+
+def test_totals_reuse_the_shuffle_instead_of_scanning_again(set_conf, fact):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    for result in (monitoring.review_sample(fact), monitoring.heavy_company_issues(fact)):
+        assert physical_plan(result).count("FileScan") == 1
+
+
+def test_filters_on_csv_fields_do_not_repeat_the_parsing(spark, sample_dir):
+    assert physical_plan(prepare(ingest.read_source_csv(spark, sample_dir))).count("from_csv") == 1
+
+
+def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample_dir, set_conf, capsys, source, fact):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    wide = [prepare(source), staging.stage(inputs.landing(spark, sample_dir)), fact]
+    for result in (*wide, ingest.read_source_csv(spark, sample_dir), ingest.read_prepared_csv(spark, sample_dir)):
+        result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= MAX_COMPILED_METHOD_BYTES
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (ingest.read_prepared_csv, ingest_sql.PREPARED_CSV_ROWS),
+        (quality.deduplicate_fact, quality_sql.LATEST_FACT_ROWS),
+        (updates.merge_complaint_updates, updates_sql.MERGED_FACT),
+        (dashboard.selected_company_share, dashboard_sql.SELECTED_COMPANY_SHARE),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, set_conf, monkeypatch, query, sql):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", -1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = query(spark, odd_dir)
+    assert_matches_sql(result, sql, odd_dir)
+    assert "Broadcast" not in physical_plan(result)
