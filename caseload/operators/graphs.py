@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into its neighbour of least pseudo-random priority, or leaves it be, and
     goes on with the edges between the merged nodes. The graph shrinks by a constant factor on average, and
-    no component is ever gathered in one place.
+    no component is ever gathered in one place. Priorities last for two passes, which settles any star.
     """
     merges = []
     edges = checkpoint(edges.select("a", "b"))
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = checkpoint(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
             .groupBy("node")
-            .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {len(merges)})) AS component"))
+            .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {len(merges) // 2})) AS component"))
         )
         merges.append(leaders)
         for end in ("a", "b"):

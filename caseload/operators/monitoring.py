@@ -102,7 +102,9 @@ def web_intake_health(
     calendar = fact.sparkSession.range(window.day_count, numPartitions=1).selectExpr(
         f"date_add(DATE '{window.start}', int(id)) AS date_day", f"0 AS {VOLUME}", "0 AS web_volume"
     )
-    arrivals = fact.selectExpr("date_received AS date_day", f"1 AS {VOLUME}", "int(submitted_via = 'Web') AS web_volume")
+    arrivals = fact.selectExpr(
+        "date_received AS date_day", f"1 AS {VOLUME}", "int(submitted_via = 'Web') AS web_volume"
+    )
     four_weeks = Window.partitionBy(F.weekday("date_day")).orderBy("date_day").rowsBetween(-4, -1)
     earlier = F.sort_array(F.collect_list("web_volume").over(four_weeks))
     baseline = F.col("baseline_web_volume")

@@ -48,16 +48,18 @@ def company_name_variants(fact: DataFrame, min_fuzzy_length: int = MIN_FUZZY_LEN
             "upper(regexp_replace(company_name, '[^A-Za-z0-9]+', '')) AS form",
         )
     )
-    forms = names.where("form <> ''").groupBy("form").agg(F.min("name_id").alias("form_id"))
+    forms = checkpoint(names.where("form <> ''").groupBy("form").agg(F.min("name_id").alias("form_id")))
     components = connected_components(link_single_edits(forms.where(F.length("form") >= min_fuzzy_length)))
     members = checkpoint(
-        names.join(forms.join(components.toDF("form_id", "component"), "form_id", "left"), "form", "left").selectExpr(
-            "company_name", VOLUME, "coalesce(component, form_id, name_id) AS group_id"
-        )
+        names.join(forms, "form", "left")
+        .withColumn("node", F.coalesce("form_id", "name_id"))
+        .join(components, "node", "left")
+        .selectExpr("company_name", VOLUME, "coalesce(component, node) AS group_id")
     )
     groups = members.groupBy("group_id").agg(
         F.expr(f"min(struct(-{VOLUME}, company_name)).company_name AS group_name"),
         F.count("*").alias("group_size"),
         total(VOLUME, "group_volume"),
     )
-    return members.join(groups, "group_id").drop("group_id")
+    # Adaptive execution splits a hot key only if the other side is not a running aggregation.
+    return members.join(checkpoint(groups), "group_id").drop("group_id")

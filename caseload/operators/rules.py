@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from caseload.functions.measures import VOLUME, total
+from caseload.functions.measures import VOLUME
 from caseload.names import FACT, LANDING, MONTHLY_MART, QUALITY_MART, STAGED
 from caseload.operators import checks
-from caseload.operators.combine import union_all
 from caseload.operators.dimensions import FOREIGN_KEYS
+from caseload.session import run_concurrently
 from caseload.sources.tables import literal_table
 
 Tables = Mapping[str, DataFrame]
 
+_RESULT_SCHEMA = {"target": "string", "rule": "string", "failure_count": "bigint", "status": "string"}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,6 +34,9 @@ class Rule:
     def target(self) -> str:
         return f"{self.table}.{self.column}"
 
+    def count_failures(self, tables: Tables) -> int:
+        return self.violations(tables).selectExpr(f"sum({self.weight})").first()[0] or 0
+
 
 def not_null(table: str, column: str) -> Rule:
     """Fails once for each row with a null."""
@@ -93,19 +99,11 @@ WAREHOUSE_RULES = (
 
 
 def run_checks(tables: Tables, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
-    """Evaluate all rules in one query: ``target``, ``rule``, ``failure_count`` and ``status`` of each."""
+    """Evaluate all rules, side by side, and give the ``failure_count`` and ``status`` of each.
+
+    Each rule is a query of its own, which reads only its column and lets its filter reach the scan.
+    """
     spark = tables[rules[0].table].sparkSession
-    schema = {"target": "string", "rule": "string", "failure_count": "bigint"}
-    none_yet = literal_table(spark, schema, [(rule.target, rule.name, 0) for rule in rules])
-    failures = (
-        rule.violations(tables).selectExpr(
-            f"'{rule.target}' AS target", f"'{rule.name}' AS rule", f"bigint({rule.weight}) AS failure_count"
-        )
-        for rule in rules
-    )
-    return (
-        union_all([none_yet, *failures])
-        .groupBy("target", "rule")
-        .agg(total("failure_count"))
-        .selectExpr("*", "if(failure_count = 0, 'PASS', 'FAIL') AS status")
-    )
+    counts = run_concurrently(spark, {rule: partial(rule.count_failures, tables) for rule in rules})
+    rows = [(rule.target, rule.name, count, "FAIL" if count else "PASS") for rule, count in counts.items()]
+    return literal_table(spark, _RESULT_SCHEMA, rows)

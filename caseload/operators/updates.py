@@ -23,6 +23,17 @@ IS_PUBLICATION = "change_type = 'publish'"
 # An update together with the complaint that it is about.
 CHANGES_SCHEMA = {"complaint_id": "bigint"} | schemas.UPDATES
 
+# The columns of an update that bear on the monthly mart.
+MONTHLY_FIELDS = (
+    "update_id",
+    "published_at",
+    "change_type",
+    "complaint_id_raw",
+    "date_received_raw",
+    "timely_response_raw",
+    "company_response_to_consumer_raw",
+)
+
 
 def type_updates(updates: DataFrame) -> DataFrame:
     """Add the parsed id and received date, and whether the update has what its kind needs."""
@@ -39,7 +50,7 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
 
 def latest_changes(updates: DataFrame) -> DataFrame:
     """The latest update of each ``complaint_id``. Every task reduces its own rows before the shuffle."""
-    latest = F.expr(f"max_by(struct({', '.join(schemas.UPDATES)}), struct(published_at, update_id)) AS latest")
+    latest = F.expr(f"max_by(struct({', '.join(updates.columns)}), struct(published_at, update_id)) AS latest")
     return (
         updates.where(is_id("complaint_id_raw"))
         .groupBy(parse_id("complaint_id_raw").alias("complaint_id"))
@@ -57,10 +68,9 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
 def fact_of_updates(updates: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """The fact rows that updates carry, cleaned like landed rows and loaded at their publication time."""
+    absent = [name for name in schemas.RAW_FIELDS | schemas.RAW_AUDIT_FIELDS if name not in updates.columns]
     as_landed = updates.where(f"NOT {IS_WITHDRAWAL}").selectExpr(
-        *schemas.RAW_FIELDS,
-        *(f"string(NULL) AS {name}" for name in schemas.RAW_AUDIT_FIELDS),
-        "published_at AS loaded_at",
+        "*", *(f"string(NULL) AS {name}" for name in absent), "published_at AS loaded_at"
     )
     return fact_of(as_landed, window)
 
@@ -80,7 +90,8 @@ def update_monthly(
         return by_month.selectExpr("month_start", *(f"{sign}{name} AS {name}" for name in COUNTS))
 
     replaced = fact.join(changed_ids(changes), "complaint_id", "left_semi")
-    entries = [monthly.selectExpr("month_start", *COUNTS), counts(replaced, "-"), counts(fact_of_updates(changes, window), "+")]
+    added = fact_of_updates(changes, window)
+    entries = [monthly.selectExpr("month_start", *COUNTS), counts(replaced, "-"), counts(added, "+")]
     balance = union_all(entries).groupBy("month_start").agg(*map(total, COUNTS))
     return finish_monthly(balance.where(f"{VOLUME} > 0"))
 

@@ -87,7 +87,7 @@ def restate_monthly(
     spark = fact.sparkSession
     published = versions.find_current(spark, target)
     before = read_parquet(spark, MARTS[MONTHLY_MART].schema, published) if published else monthly
-    changes = spill(feed.latest_changes(updates), "changes")
+    changes = spill(feed.latest_changes(updates.selectExpr(*feed.MONTHLY_FIELDS)), "changes")
     return feed.compare_monthly(before, publish_table(feed.update_monthly(monthly, fact, changes, window), target))
 
 

@@ -46,12 +46,18 @@ def build_models(
     spark, models = landing.sparkSession, _views(landing, window)
     with versions.new_version(spark, target) as folder:
         fact = models[FACT] = materialize(build_fact(models[ENRICHED]), FACT, folder)
-        derived = {
-            QUALITY_MART: reconcile_source(landing, fact),
-            **{name: dimension(fact) for name, dimension in DIMENSIONS.items()},
-            **workload_marts(fact, [name for name in WORKLOAD_MARTS if name in only]),
+
+        def store(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            writes = {name: partial(materialize, tables[name], name, folder) for name in only if name in tables}
+            return run_concurrently(spark, writes)
+
+        branches = {
+            "marts": lambda: store(workload_marts(fact, [name for name in only if name in WORKLOAD_MARTS])),
+            "dimensions": lambda: store({name: dimension(fact) for name, dimension in DIMENSIONS.items()}),
+            "quality": lambda: store({QUALITY_MART: reconcile_source(landing, fact)}),
         }
-        models |= run_concurrently(spark, {name: partial(materialize, derived[name], name, folder) for name in only})
+        for stored in run_concurrently(spark, branches).values():
+            models |= stored
     return _register(landing, models)
 
 

@@ -30,6 +30,7 @@ from caseload.sources.tables import literal_table, read_table
 log = logging.getLogger(__name__)
 
 STEPS = ("load", "model", "test", "reconcile", "export")
+_REPORT_SCHEMA = {"step_no": "int", "step": "string", "status": "string", "item_count": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Refresh:
         """One row for each of the five steps; those that did not run are ``SKIPPED``."""
         ran = {step.name: step for step in self.steps}
         rows = [(number, *ran.get(name, Step(name, SKIPPED))) for number, name in enumerate(STEPS, 1)]
-        return literal_table(spark, {"step_no": "int", "step": "string", "status": "string", "item_count": "bigint"}, rows)
+        return literal_table(spark, _REPORT_SCHEMA, rows)
 
     def raise_on_failure(self) -> None:
         if not self.published:

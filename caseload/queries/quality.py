@@ -47,7 +47,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = landing.where(staging.received_in(DEFAULT_WINDOW)).withColumn(
         "complaint_id", parse_id("complaint_id_raw")
     )
-    rules = ((LANDING, landing, "complaint_id_raw"), (LANDING, landing, "date_received_raw"), (STAGED, staged, "complaint_id"))
+    rules = (
+        (LANDING, landing, "complaint_id_raw"),
+        (LANDING, landing, "date_received_raw"),
+        (STAGED, staged, "complaint_id"),
+    )
     shown = ("complaint_id_raw", "date_received_raw", "company_raw", "product_raw", "loaded_at")
     return union_all(
         checks.check_not_null(rows, column).selectExpr(f"'{name}.{column}' AS target", *shown)

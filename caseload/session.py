@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
 _MAX_CONCURRENT_JOBS = 12
 
 
@@ -21,18 +24,24 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
             # Split a hot join key even where that costs the next operator its partitioning.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The JVM does not compile longer methods, so beyond this Spark should split them.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
+            # A refresh generates several hundred classes, many of them more than once.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            # Recording the Python call site of every column operation triples the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
-    """Run tasks that each start Spark jobs, and return their results under the same names.
+def run_concurrently(spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+    """Run tasks that each start Spark jobs, and return their results under the same keys.
 
     One small aggregate leaves most of a cluster idle, so they are submitted together. All tasks have
     ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
-    return {name: future.result() for name, future in futures.items()}
+        futures = {key: pool.submit(inheritable_thread_target(spark)(task)) for key, task in tasks.items()}
+    return {key: future.result() for key, future in futures.items()}

@@ -102,14 +102,16 @@ def _locate_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
         .withColumn("toggle_offset", F.sum("block_toggles").over(earlier_blocks) - F.col("block_toggles"))
         .withColumn("is_runaway", all_quoted & (quoted_lines > max_record_lines))
     )
-    so_far = (
-        Window.partitionBy(_BLOCK).orderBy("sequence").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return lines.join(blocks, _BLOCK).select(
+    block = Window.partitionBy(_BLOCK)
+    so_far = block.orderBy("sequence").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line_no = F.when(
+        F.col("block_lines") == F.count("*").over(block), F.col("line_offset") + F.row_number().over(so_far) - 1
+    ).otherwise(F.raise_error("The CSV files or their splits changed between two passes over them"))
+    return lines.join(blocks, _BLOCK, "left").select(
         "file_id",
         "line",
         "toggles",
-        "is_runaway",
-        (F.col("line_offset") + F.row_number().over(so_far) - 1).alias("line_no"),
+        F.coalesce("is_runaway", F.lit(True)).alias("is_runaway"),
+        line_no.alias("line_no"),
         (F.col("toggle_offset") + F.sum("toggles").over(so_far) - F.col("toggles")).alias("toggles_before"),
     )

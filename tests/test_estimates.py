@@ -62,19 +62,20 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, any_tabl
 
 def test_forecast_beats_the_yearly_mean_on_the_held_back_quarter(spark, sample_dir):
     held_back = frame(predictions.forecast_product_volume(spark, sample_dir)).dropna()
-    error, baseline = ((held_back[name] - held_back.actual_volume).abs().sum() for name in ("forecast_volume", "baseline_volume"))
-    assert error <= 0.8 * baseline
+    errors = held_back[["forecast_volume", "baseline_volume"]].sub(held_back.actual_volume, axis=0).abs().sum()
+    assert errors.forecast_volume <= 0.8 * errors.baseline_volume
 
 
 def test_forecast_has_six_months_for_each_product_with_a_history(spark, any_tables):
     volumes = Counter(rows_of(inputs.fact(spark, any_tables), "product", "month_start"))
-    months = [date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1), *(date(2026, month, 1) for month in (1, 2, 3))]
+    last_year = pd.date_range("2024-10-01", periods=12, freq="MS").date
+    months = pd.date_range(ORIGIN, periods=6, freq="MS").date
     expected = [
         (
             product,
             month,
             volumes[product, month] if month.year == 2025 else None,
-            sum(n for (name, start), n in volumes.items() if name == product and date(2024, 10, 1) <= start < ORIGIN) / 12,
+            sum(volumes[product, earlier] for earlier in last_year) / 12,
         )
         for product in sorted({product for product, month in volumes if month < ORIGIN})
         for month in months
@@ -116,7 +117,8 @@ def test_every_complaint_of_the_last_year_gets_a_probability(spark, any_tables):
 def test_saved_model_scores_unseen_companies_and_ignores_the_outcome(spark, out):
     history = [{"company": "Slow", "timely_response": "No"}] * 20 + [{"company": "Quick"}] * 80
     train_risk_model(fact(spark, *history, {"timely_response": "?"}), out)
-    arrivals = [{"company": name, "timely_response": answer} for name in ("Slow", "Quick", "New") for answer in ("Yes", "No")]
+    companies = ("Slow", "Quick", "New")
+    arrivals = [{"company": name, "timely_response": answer} for name in companies for answer in ("Yes", "No")]
     scored = score_late_risk(fact(spark, *arrivals), load_risk_model(spark, out))
     (_, new), (_, quick), (_, slow) = sorted(set(rows_of(scored, "company_name", "late_probability")))
     assert quick < new < slow and new == pytest.approx(0.2, rel=0.5)

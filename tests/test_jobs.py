@@ -218,8 +218,8 @@ def test_command_line_step_by_step(spark, tmp_path, out):
     assert versions.current(spark, outputs.landing) == landed
 
     feed = write_parquet_file(tmp_path / "feed" / "1.parquet", schemas.UPDATES, [update_row(1, 1, "withdraw")])
-    for job in (["export"], ["dashboard"], ["deduplicate"], ["merge", feed], ["restate", feed], ["stream", "log", feed]):
-        assert run(*job) == 0
+    assert (run("export"), run("dashboard"), run("deduplicate")) == (0, 0, 0)
+    assert (run("merge", feed), run("restate", feed), run("stream", "log", feed)) == (0, 0, 0)
     assert values_of(read_table(spark, outputs.restated), "received_year") == [2020]
 
 

@@ -65,8 +65,9 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark):
         *((1000, node) for node in range(1001, 1500)),
         *(tuple(dice.sample(range(2000, 2600), 2)) for _ in range(300)),
     ]
+    components = graphs.connected_components(literal_table(spark, {"a": "bigint", "b": "bigint"}, edges))
     found = {}
-    for node, component in graphs.connected_components(literal_table(spark, {"a": "bigint", "b": "bigint"}, edges)).collect():
+    for node, component in components.collect():
         found.setdefault(component, []).append(node)
     expected = groups_of(itertools.chain(*edges), edges).values()
     assert {tuple(sorted(nodes)) for nodes in found.values()} == {tuple(sorted(nodes)) for nodes in expected}

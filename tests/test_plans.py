@@ -7,7 +7,17 @@ import pytest
 from caseload.operators import combine, marts, monitoring, profiling, staging
 from caseload.operators.preparation import prepare
 from caseload.plans.merge import publish_fact
-from caseload.queries import dashboard, dashboard_sql, ingest, ingest_sql, inputs, quality, quality_sql, updates, updates_sql
+from caseload.queries import (
+    dashboard,
+    dashboard_sql,
+    ingest,
+    ingest_sql,
+    inputs,
+    quality,
+    quality_sql,
+    updates,
+    updates_sql,
+)
 from tests.support import assert_matches_sql, physical_plan
 
 # The JVM leaves longer methods to its interpreter, which is several times slower.
@@ -81,7 +91,7 @@ def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample_dir, se
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, set_conf, monkeypatch, query, sql):
+def test_results_are_the_same_without_any_broadcast(spark, odd_dir, set_conf, monkeypatch, query, sql):
     monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = query(spark, odd_dir)

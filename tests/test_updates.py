@@ -37,7 +37,8 @@ def test_merge_inserts_revises_and_withdraws(spark, out):
         update_row(7, 5, complaint_id="five"),
     )
     merged = merge.merge_updates(updates, out)
-    assert rows_of(merged, "complaint_id", "issue") == [(1, "Fees"), (1, "Fees"), (2, "latest"), (5, "Fees"), (6, "new")]
+    expected = [(1, "Fees"), (1, "Fees"), (2, "latest"), (5, "Fees"), (6, "new")]
+    assert rows_of(merged, "complaint_id", "issue") == expected
     rejected = spark.read.parquet(f"{versions.current(spark, out)}/{merge.REJECTED_UPDATES}")
     assert values_of(rejected, "update_id") == [7]
 
@@ -93,7 +94,12 @@ STREAMS = {
         status.read_complaint_status,
         updates_sql.COMPLAINT_STATUS,
     ),
-    "intake": ("complaint_updates", intake.start_channel_intake, intake.read_channel_intake, updates_sql.CHANNEL_INTAKE),
+    "intake": (
+        "complaint_updates",
+        intake.start_channel_intake,
+        intake.read_channel_intake,
+        updates_sql.CHANNEL_INTAKE,
+    ),
     "monthly": (
         "landed_complaints",
         monthly.start_monthly_operations,
