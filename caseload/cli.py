@@ -18,6 +18,7 @@ from caseload.plans.verdicts import Verdict
 from caseload.queries.catalog import all_queries
 from caseload.session import get_session
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
+from caseload.sources import versions
 from caseload.sources.csv_records import open_input
 from caseload.sources.extracts import validate_extract_files
 from caseload.sources.tables import publish_table, read_table
@@ -163,6 +164,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _current(spark: SparkSession, args: Arguments) -> None:
+    """Print the folder that holds the current version of an output."""
+    print(versions.current(spark, args.path))
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -203,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=[*_FEED_STREAMS, "monthly"])
     stream.add_argument("folder", help="updates, or landed rows for the monthly table")
     stream.add_argument("--every", help='batch interval, such as "5 minutes" (default: catch up and stop)')
+    add(_current, writes=False).add_argument("path", help="such as OUT/exports")
     query = add(_query, writes=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")

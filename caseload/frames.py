@@ -1,16 +1,27 @@
-"""Putting tables together: stacking, lining up totals, and joining lookups of unknown size."""
+"""General DataFrame helpers: literal rows, stacking, lining up totals, and lookups of unknown size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseload.schemas import Schema, ddl
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 
 
+def literal_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence[Any]] = ()) -> DataFrame:
+    """A handful of rows as a DataFrame. They travel as Arrow, which needs no Python workers."""
+    rows = list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     tables = list(tables)
@@ -27,15 +38,20 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.selectExpr([f"max(`{name}`) AS `{name}`" for name in stacked.columns])
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a stored or checkpointed lookup against ``MAX_BROADCAST_BYTES``."""
+    row_bytes = [f"{_BYTES_PER_VALUE * len(lookup.columns)}L"]
+    for name, kind in lookup.dtypes:
+        if kind.startswith(("string", "array", "map", "struct")):
+            row_bytes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    size = lookup.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed lookup, and mark it for broadcast if it is small enough.
+    """Mark a stored or checkpointed lookup for broadcast if it is small enough.
 
     Adaptive execution would make the same choice, but only after it had shuffled the large side. A lookup
     over the limit is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    row_bytes = [f"{_BYTES_PER_VALUE * len(lookup.columns)}L"]
-    for name, kind in lookup.dtypes:
-        if kind == "string" or kind.startswith(("array", "map", "struct")):
-            row_bytes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
-    size = lookup.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup

@@ -1,4 +1,4 @@
-"""Reuse of column expressions between plans."""
+"""Keeping costly column expressions from being built, or evaluated, more often than needed."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import lru_cache, wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 P = ParamSpec("P")
 T = TypeVar("T")
@@ -28,3 +30,12 @@ def built_once(build: Callable[P, T]) -> Callable[P, T]:
         return lookup(SparkContext.getOrCreate(), *args, **kwargs)
 
     return reusing
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, shielded from filters on it. Use it for one column of a projection, on its own.
+
+    Spark pushes a filter below a projection by copying the projected expression into each place where the filter
+    uses it, which multiplies the cost of a parser. It does not push filters through a generator.
+    """
+    return F.explode(F.array(value))

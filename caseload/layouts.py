@@ -133,10 +133,5 @@ SUMMARIES = {
     ),
 }
 
-# Marts rolled up into the columns of four summaries, for dashboards that were built on those.
-ADAPTERS = {
-    name: SUMMARIES[name]
-    for name in ("monthly_volume", "product_summary", "state_summary", "response_performance")
-}
-
+# The dashboard's adapters stand in for four of the summaries, and are held to their layouts.
 LAYOUTS = MARTS | SUMMARIES

@@ -7,15 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.measures import (
-    COVERAGE,
-    TIMELY,
-    VOLUME,
-    growth_on,
-    prior_volume,
-    share_within,
-    total,
-)
+from caseload.functions.measures import COVERAGE, TIMELY, VOLUME, growth_on, prior_volume, share_within, total
 from caseload.operators import marts
 from caseload.operators.marts import YEAR, YEAR_SHARE, count_responses, count_volume
 from caseload.operators.ranking import add_share_and_rank

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.errors import ColumnMismatch
+from caseload.frames import side_by_side
 from caseload.functions.measures import VOLUME, total
-from caseload.operators.combine import side_by_side
 from caseload.operators.dimensions import FOREIGN_KEYS
 
 

@@ -9,7 +9,7 @@ from caseload.functions.labels import UNKNOWN
 from caseload.functions.measures import VOLUME, share_within, total
 from caseload.operators.graphs import chain_ends
 from caseload.operators.marts import YEAR, YEAR_SHARE, count_volume
-from caseload.sources.scratch import checkpoint
+from caseload.scratch import checkpoint
 
 
 def crosswalk_candidates(fact: DataFrame) -> DataFrame:

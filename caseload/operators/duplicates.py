@@ -1,45 +1,51 @@
-"""Repair of a fact table that failed its uniqueness check."""
+"""Repair of a fact table that failed its uniqueness check, in two steps.
 
-from __future__ import annotations
+The repeated ids are found on the id column alone, so most rows are settled without being grouped. The others
+are aggregated and never gathered, so one id may have any number of them.
+"""
 
-from typing import NamedTuple
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.frames import broadcast_if_small
 from caseload.functions.measures import total
 from caseload.operators.checks import check_unique
-from caseload.operators.combine import broadcast_if_small
-from caseload.sources.scratch import checkpoint
+from caseload.scratch import checkpoint
+
+KEPT, CONTESTED, DROPPED = "kept", "contested", "dropped"
+
 
+def repeated_ids(complaints: DataFrame) -> DataFrame:
+    """Each complaint id that has several rows, as ``repeated_id``."""
+    return checkpoint(check_unique(complaints, "complaint_id").selectExpr("complaint_id AS repeated_id"))
 
-class Deduplication(NamedTuple):
-    """One ``kept`` row per id with its ``version_count``, and each distinct ``dropped`` row with its ``copies``."""
 
-    kept: DataFrame
-    dropped: DataFrame
+def find_contested(fact: DataFrame) -> DataFrame:
+    """Give each row a ``disposition``: kept if it is alone with its id, and contested otherwise."""
+    marked = fact.join(broadcast_if_small(repeated_ids(fact)), F.expr("complaint_id = repeated_id"), "left")
+    disposition = f"if(repeated_id IS NULL, '{KEPT}', '{CONTESTED}') AS disposition"
+    return marked.selectExpr(*fact.columns, "1L AS version_count", disposition)
 
 
-def keep_latest_load(fact: DataFrame) -> Deduplication:
-    """Keep the most recently loaded row of each complaint id. Ties go by content, so reruns agree.
+def settle_contested(contested: DataFrame) -> DataFrame:
+    """Keep the most recently loaded row of each id and drop the others. Ties go by content, so reruns agree.
 
-    The repeated ids are found on the id column alone. While they are few, only their own rows are shuffled;
-    and those are aggregated, so that one id may have any number of them.
+    ``version_count`` is, for a kept row, the number of rows that its id had, and for a dropped row the number of
+    identical copies that were dropped.
     """
-    key, columns = "complaint_id", fact.columns
-    repeated = broadcast_if_small(checkpoint(check_unique(fact, key).select(key)))
-    versions = checkpoint(fact.join(repeated, key, "left_semi").groupBy(columns).agg(F.count("*").alias("copies")))
-    latest_first = ["loaded_at", *(name for name in columns if name not in (key, "loaded_at"))]
-    winners = (
-        versions.groupBy(key)
-        .agg(F.max(F.struct(latest_first)).alias("latest"), total("copies", "version_count"))
-        .select(key, "latest.*", "version_count")
+    columns = contested.drop("version_count").columns
+    latest_first = ["loaded_at", *(name for name in columns if name not in ("complaint_id", "loaded_at"))]
+    kept = checkpoint(
+        contested.groupBy("complaint_id")
+        .agg(F.max(F.struct(latest_first)).alias("latest"), total("version_count"))
+        .select("complaint_id", "latest.*", "version_count")
     )
-    singles = fact.join(repeated, key, "left_anti").selectExpr(*columns, "1L AS version_count")
     dropped = (
-        versions.unionByName(winners.selectExpr(*columns, "-1L AS copies"))
+        contested.unionByName(kept.withColumn("version_count", F.lit(-1)))
         .groupBy(columns)
-        .agg(total("copies"))
-        .where("copies > 0")
+        .agg(total("version_count"))
+        .where("version_count > 0")
     )
-    return Deduplication(singles.unionByName(winners), dropped)
+    return dropped.withColumn("disposition", F.lit(DROPPED)).unionByName(kept.withColumn("disposition", F.lit(KEPT)))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from caseload.functions.measures import VOLUME, total
 from caseload.operators.marts import count_volume
+from caseload.scratch import checkpoint
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources.scratch import checkpoint
 
 _TREND_MONTHS = 18
 _BASELINE_MONTHS = 12

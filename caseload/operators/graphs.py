@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.sources.scratch import checkpoint
+from caseload.scratch import checkpoint
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

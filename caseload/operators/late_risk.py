@@ -13,9 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.combine import broadcast_if_small
-from caseload.sources.scratch import checkpoint
-from caseload.sources.tables import literal_table
+from caseload.frames import broadcast_if_small, literal_table
+from caseload.scratch import checkpoint
 
 CONTEXT_FEATURES = ("product", "issue", "state_code", "submitted_via")
 COMPANY_FACTORS_SCHEMA = {"company_name": "string", "factor": "double"}

@@ -22,10 +22,10 @@ from caseload.functions.measures import (
     response_rates,
     share_within,
 )
+from caseload.layouts import MARTS
 from caseload.operators.ranking import add_share_and_rank
+from caseload.scratch import checkpoint
 from caseload.settings import COMPANY_MIN_VOLUME
-from caseload.sources.layouts import MARTS
-from caseload.sources.scratch import checkpoint
 
 YEAR = "received_year"
 YEAR_SHARE = "complaint_share_of_year"

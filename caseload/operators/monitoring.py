@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caseload.functions.labels import UNKNOWN
 from caseload.functions.measures import VOLUME, monthly_trend, rank_within, share_within, total
 from caseload.operators.marts import YEAR, count_responses, count_volume
+from caseload.scratch import checkpoint
 from caseload.settings import COMPANY_MIN_VOLUME, DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources.scratch import checkpoint
 
 # The published fields that can be unknown, with their columns in the fact.
 _LABEL_FIELDS = {

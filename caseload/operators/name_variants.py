@@ -13,7 +13,7 @@ from caseload.functions.labels import UNKNOWN
 from caseload.functions.measures import VOLUME, total
 from caseload.operators.graphs import connected_components
 from caseload.operators.marts import count_volume
-from caseload.sources.scratch import checkpoint
+from caseload.scratch import checkpoint
 
 # In shorter forms one edit too often gives the name of another company.
 MIN_FUZZY_LENGTH = 12

@@ -12,7 +12,7 @@ from caseload import schemas
 from caseload.functions.dates import in_window, month_label
 from caseload.functions.labels import MISSING_MARKERS, UNKNOWN, replace_missing, strip
 from caseload.functions.parsing import parse_utc_date
-from caseload.functions.reuse import built_once
+from caseload.functions.reuse import built_once, evaluated_once
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 
 # What is left of a missing category once it has been padded and stripped again.
@@ -74,8 +74,13 @@ def rows_in_window(source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -
     # ISO dates sort as text, and an offset moves a date by a day at most: this filter reaches the scan.
     day = timedelta(days=1)
     near_window = f"date_received >= '{window.start - day}' AND date_received < '{window.end + day}'"
-    dated = parse_utc_dates(minimize_columns(source, schemas.SOURCE).where(near_window))
-    return filter_window(dated, "date_received", window)
+    return (
+        minimize_columns(source, schemas.SOURCE)
+        .where(near_window)
+        .withColumn("date_received", evaluated_once(parse_utc_date("date_received")))
+        .transform(filter_window, "date_received", window)
+        .transform(parse_utc_dates, ["date_sent_to_company"])
+    )
 
 
 def prepare(source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:

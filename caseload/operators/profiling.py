@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.frames import literal_table
 from caseload.functions.measures import total
 from caseload.functions.parsing import parse_utc_date
 from caseload.operators.preparation import fill_categories, null_missing_markers, parse_utc_dates, rows_in_window
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources.tables import literal_table
 
 
 def profile_extent(source: DataFrame, column: str = "date_received") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.measures import VOLUME, rank_within
-from caseload.sources.scratch import checkpoint
+from caseload.scratch import checkpoint
 
 
 def add_share_and_rank(groups: DataFrame, within: Sequence[str], share: str, rank: str) -> DataFrame:

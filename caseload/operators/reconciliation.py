@@ -11,13 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.frames import literal_table, side_by_side, union_all
 from caseload.functions.measures import VOLUME, fact_counts, total
 from caseload.functions.parsing import parse_id
 from caseload.names import FACT, LANDING, MONTHLY_MART, PRODUCT_MART, QUALITY_MART, RESPONSE_MART
-from caseload.operators.combine import side_by_side, union_all
 from caseload.operators.profiling import load_audit, profile_keys
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources.tables import literal_table
 
 # By check name, the SQL expressions of the expected and the actual value.
 Comparisons = Mapping[str, tuple[str, str]]

@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from caseload.frames import literal_table
 from caseload.functions.measures import VOLUME
 from caseload.names import FACT, LANDING, MONTHLY_MART, QUALITY_MART, STAGED
 from caseload.operators import checks
 from caseload.operators.dimensions import FOREIGN_KEYS
 from caseload.session import run_concurrently
-from caseload.sources.tables import literal_table
 
 Tables = Mapping[str, DataFrame]
 

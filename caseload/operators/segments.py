@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from caseload.functions.labels import UNKNOWN
 from caseload.functions.measures import VOLUME, total
 from caseload.operators.marts import count_volume
+from caseload.scratch import checkpoint
 from caseload.settings import COMPANY_MIN_VOLUME
-from caseload.sources.scratch import checkpoint
 
 # A product mix: the share of each product that has one.
 Mix = dict[str, float]

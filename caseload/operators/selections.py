@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.frames import union_all
 from caseload.functions.measures import VOLUME, response_rates, share_within, total
-from caseload.operators.combine import union_all
+from caseload.layouts import MARTS
 from caseload.operators.ranking import add_share_and_rank
 from caseload.settings import COMPANY_MIN_VOLUME
-from caseload.sources.layouts import MARTS
 
 SELECTIONS_SCHEMA = {
     "selection_id": "bigint",

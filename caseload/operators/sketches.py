@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.frames import literal_table, union_all
 from caseload.functions.labels import standardize_label
 from caseload.functions.measures import total
 from caseload.functions.parsing import parse_date
-from caseload.operators.combine import union_all
 from caseload.operators.updates import IS_PUBLICATION
-from caseload.sources.tables import literal_table
 
 # Sketches are merged in two levels, so that no task receives one from every input split.
 _MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"

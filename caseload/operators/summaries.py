@@ -10,23 +10,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseload.frames import fits_broadcast
 from caseload.functions.measures import rounded_percent, total
-from caseload.functions.reuse import built_once
+from caseload.operators.duplicates import repeated_ids
 
 
-@built_once
-def _complaint_count() -> Column:
-    return F.count_distinct("complaint_id").alias("complaint_count")
+def mark_repeats(prepared: DataFrame) -> DataFrame:
+    """Add ``repeated_id``: the id of a row that shares it with another, and null for all other rows.
+
+    A summary of marked rows simply counts the others, and shuffles the repeated ids alone. So several summaries
+    together shuffle every id once, and not once each. If too many ids repeat for that, nothing is added.
+    """
+    repeated = repeated_ids(prepared)
+    if not fits_broadcast(repeated):
+        return prepared
+    return prepared.join(F.broadcast(repeated), F.expr("complaint_id = repeated_id"), "left")
+
+
+def _complaint_count(prepared: DataFrame) -> Column:
+    if "repeated_id" in prepared.columns:
+        return F.expr("count(complaint_id) - count(repeated_id) + count(DISTINCT repeated_id) AS complaint_count")
+    return F.expr("count(DISTINCT complaint_id) AS complaint_count")
 
 
 def summary_monthly(prepared: DataFrame) -> DataFrame:
     """Complaints per month."""
-    return prepared.groupBy("month_start", "year").agg(_complaint_count())
+    return prepared.groupBy("month_start", "year").agg(_complaint_count(prepared))
 
 
 def summary_product(prepared: DataFrame) -> DataFrame:
     """Complaints per product, and their percentage of all. An id under two products counts in both."""
-    counts = prepared.rollup("product").agg(_complaint_count(), F.grouping("product").alias("is_total"))
+    counts = prepared.rollup("product").agg(_complaint_count(prepared), F.grouping("product").alias("is_total"))
     return (
         counts.withColumn("all_complaints", F.max("complaint_count").over(Window.partitionBy()))
         .where("is_total = 0")
@@ -36,7 +50,7 @@ def summary_product(prepared: DataFrame) -> DataFrame:
 
 def summary_issue(prepared: DataFrame) -> DataFrame:
     """Complaints per product and issue."""
-    return prepared.groupBy("product", "issue").agg(_complaint_count())
+    return prepared.groupBy("product", "issue").agg(_complaint_count(prepared))
 
 
 def summary_response(prepared: DataFrame) -> DataFrame:
@@ -46,7 +60,7 @@ def summary_response(prepared: DataFrame) -> DataFrame:
     while its denominator counts ids, so repeated ids can lift the coverage over 100.
     """
     counts = prepared.groupBy("year").agg(
-        _complaint_count(),
+        _complaint_count(prepared),
         total("has_company_response", "known_public_response_count"),
         F.expr("count_if(timely_response_flag = 'Yes') AS timely_yes_count"),
         F.expr("count_if(timely_response_flag IN ('Yes', 'No')) AS timely_known_count"),
@@ -64,7 +78,7 @@ def summary_response(prepared: DataFrame) -> DataFrame:
 
 def summary_channel(prepared: DataFrame) -> DataFrame:
     """Complaints per year and submission channel."""
-    return prepared.groupBy("year", "submitted_via").agg(_complaint_count())
+    return prepared.groupBy("year", "submitted_via").agg(_complaint_count(prepared))
 
 
 def summary_state(prepared: DataFrame) -> DataFrame:
@@ -74,11 +88,12 @@ def summary_state(prepared: DataFrame) -> DataFrame:
 
 def summarize(prepared: DataFrame) -> dict[str, DataFrame]:
     """All six summaries, under the names of their files."""
+    marked = mark_repeats(prepared)
     return {
-        "monthly_volume": summary_monthly(prepared),
-        "product_summary": summary_product(prepared),
-        "issue_summary": summary_issue(prepared),
-        "response_performance": summary_response(prepared),
-        "channel_mix": summary_channel(prepared),
+        "monthly_volume": summary_monthly(marked),
+        "product_summary": summary_product(marked),
+        "issue_summary": summary_issue(marked),
+        "response_performance": summary_response(marked),
+        "channel_mix": summary_channel(marked),
         "state_summary": summary_state(prepared),
     }

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.frames import broadcast_if_small, union_all
 from caseload.functions.measures import COUNTS, VOLUME, fact_counts, total
 from caseload.functions.parsing import is_id, parse_date, parse_id
-from caseload.operators.combine import broadcast_if_small, union_all
 from caseload.operators.marts import finish_monthly
 from caseload.operators.staging import fact_of
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow

@@ -6,13 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators.combine import union_all
+from caseload.frames import union_all
+from caseload.layouts import LAYOUTS, MARTS, SUMMARIES
 from caseload.operators.reconciliation import reconcile_rollups
 from caseload.operators.rollups import build_adapters
 from caseload.plans.verdicts import evaluate
 from caseload.sources import files, versions
 from caseload.sources.exports import export_tables, has_export, read_export
-from caseload.sources.layouts import LAYOUTS, MARTS, SUMMARIES
 from caseload.sources.states import us_state_names
 
 FROM_MARTS, FROM_SUMMARIES = "marts", "summaries"

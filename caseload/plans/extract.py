@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators.combine import union_all
+from caseload.frames import union_all
+from caseload.layouts import SUMMARIES
 from caseload.operators.preparation import prepare
 from caseload.operators.summaries import summarize
 from caseload.plans.outputs import Outputs
@@ -15,7 +16,6 @@ from caseload.sources.csv_records import CsvInput, open_input
 from caseload.sources.downloads import open_download
 from caseload.sources.exports import export_tables, read_export, write_refusals
 from caseload.sources.extracts import read_own_extract, read_prepared_csv, type_extract, write_prepared_csv
-from caseload.sources.layouts import SUMMARIES
 from caseload.sources.tables import write_parquet
 
 

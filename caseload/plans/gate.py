@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from caseload.operators.combine import union_all
+from caseload.frames import union_all
+from caseload.layouts import MARTS
 from caseload.operators.reconciliation import reconcile_layers
 from caseload.operators.rules import run_checks
 from caseload.plans.outputs import Outputs
@@ -16,7 +17,6 @@ from caseload.plans.verdicts import FAIL, PASS, Verdict, evaluate
 from caseload.sources import versions
 from caseload.sources.exports import export_tables
 from caseload.sources.files import write_evidence
-from caseload.sources.layouts import MARTS
 
 Models = Mapping[str, DataFrame]
 

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from caseload import schemas
 from caseload.errors import MissingInput
+from caseload.frames import union_all
+from caseload.layouts import MARTS
 from caseload.names import FACT, MONTHLY_MART
 from caseload.operators import updates as feed
-from caseload.operators.combine import union_all
 from caseload.operators.marts import YEAR
 from caseload.plans.models import materialize
+from caseload.scratch import spill
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import files, versions
-from caseload.sources.layouts import MARTS
-from caseload.sources.scratch import spill
 from caseload.sources.tables import publish_table, read_parquet, write_parquet
 
 APPLIED_UPDATES = "applied_updates"

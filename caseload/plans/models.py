@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from caseload.errors import MissingInput
+from caseload.frames import union_all
 from caseload.names import ENRICHED, FACT, LANDING, QUALITY_MART, STAGED
-from caseload.operators.combine import union_all
 from caseload.operators.dimensions import DIMENSIONS
 from caseload.operators.marts import WORKLOAD_MARTS, YEAR, workload_marts
 from caseload.operators.reconciliation import reconcile_source

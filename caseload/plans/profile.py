@@ -7,10 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload import schemas
+from caseload.frames import literal_table
 from caseload.operators import profiling
 from caseload.operators.preparation import prepare
 from caseload.plans.outputs import Outputs
+from caseload.scratch import checkpoint
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
@@ -18,8 +19,6 @@ from caseload.sources.csv_records import CsvInput
 from caseload.sources.downloads import open_download
 from caseload.sources.exports import export_csv
 from caseload.sources.files import write_evidence
-from caseload.sources.scratch import checkpoint
-from caseload.sources.tables import literal_table
 
 
 def profile_download(

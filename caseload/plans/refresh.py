@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload import schemas
 from caseload.errors import ChecksFailed, NoRowsLoaded
+from caseload.frames import literal_table
 from caseload.names import FACT
 from caseload.plans.dashboard import build_dashboard_extract
 from caseload.plans.extract import publish_extract
@@ -25,7 +26,7 @@ from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput
 from caseload.sources.downloads import open_download
 from caseload.sources.extracts import land_extract, read_own_extract
-from caseload.sources.tables import literal_table, read_table
+from caseload.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from caseload.operators.duplicates import Deduplication, keep_latest_load
+from caseload.operators.duplicates import CONTESTED, DROPPED, KEPT, find_contested, settle_contested
 from caseload.operators.staging import rejected_rows
-from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
 from caseload.sources.tables import publish_table, write_parquet
 
 
+class Deduplication(NamedTuple):
+    kept: DataFrame
+    dropped: DataFrame
+
+
 def quarantine_rejected_rows(landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """Publish the landed rows that do not reach the fact, with their reasons, and return them as stored."""
     return publish_table(rejected_rows(landing, window), target)
 
 
 def deduplicate_fact(fact: DataFrame, target: str) -> Deduplication:
-    """Publish the latest row of each id under ``kept`` and all others under ``dropped``."""
+    """Publish the fact partitioned by ``disposition``, and return the kept and the dropped rows.
+
+    The third partition, of contested rows, has all rows of the repeated ids as they were, for investigation.
+    """
+
+    def those(rows: DataFrame, disposition: str) -> DataFrame:
+        return rows.where(f"disposition = '{disposition}'").drop("disposition")
+
     spark = fact.sparkSession
     with versions.new_version(spark, target) as folder:
-        parts = keep_latest_load(fact)._asdict()
-        writes = {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in parts.items()}
-        return Deduplication(**run_concurrently(spark, writes))
+        sorted_out = write_parquet(find_contested(fact), folder, ["disposition"])
+        settle_contested(those(sorted_out, CONTESTED)).write.parquet(folder, mode="append", partitionBy="disposition")
+    stored = spark.read.schema(sorted_out.schema).parquet(folder)
+    return Deduplication(those(stored, KEPT), those(stored, DROPPED))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from caseload.errors import ChecksFailed
-from caseload.sources.tables import literal_table
+from caseload.frames import literal_table
 
 log = logging.getLogger(__name__)
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.frames import literal_table
 from caseload.functions.measures import COUNTS
+from caseload.layouts import MARTS
 from caseload.names import MONTHLY_MART, PRODUCT_MART, RESPONSE_MART
 from caseload.operators import marts, reconciliation, rollups, selections
 from caseload.plans import dashboard, gate, models, refresh
 from caseload.plans.outputs import Outputs
 from caseload.plans.verdicts import evaluate
 from caseload.queries import inputs
-from caseload.sources.layouts import MARTS
-from caseload.sources.scratch import scratch_path
-from caseload.sources.tables import literal_table
+from caseload.scratch import scratch_path
 
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from caseload.errors import NoRowsLoaded
 from caseload.operators import profiling
 from caseload.plans import extract, landing
 from caseload.queries import inputs
+from caseload.scratch import scratch_path
 from caseload.sources import downloads, extracts
-from caseload.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.operators import dimensions, staging
 from caseload.plans import merge, models
 from caseload.queries import inputs
-from caseload.sources.scratch import scratch_path
+from caseload.scratch import scratch_path
 
 
 def stage_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

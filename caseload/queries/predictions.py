@@ -10,8 +10,8 @@ from caseload.operators import forecast, segments
 from caseload.operators.late_risk import score_late_risk
 from caseload.plans.risk import train_risk_model
 from caseload.queries import inputs
+from caseload.scratch import scratch_path
 from caseload.settings import DEFAULT_WINDOW
-from caseload.sources.scratch import scratch_path
 
 _LAST_YEAR = DEFAULT_WINDOW.years[-1]
 

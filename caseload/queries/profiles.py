@@ -8,7 +8,7 @@ from caseload.operators import profiling, sketches
 from caseload.operators.preparation import prepare
 from caseload.plans.profile import profile_download
 from caseload.queries import inputs
-from caseload.sources.scratch import scratch_path
+from caseload.scratch import scratch_path
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.frames import union_all
 from caseload.functions.parsing import parse_id
 from caseload.names import FACT, LANDING, MONTHLY_MART, PRODUCT_MART, QUALITY_MART, RESPONSE_MART, STAGED
 from caseload.operators import checks, staging
-from caseload.operators.combine import union_all
 from caseload.operators.dimensions import DIMENSIONS
 from caseload.operators.updates import fact_of_updates
 from caseload.plans import gate, repair
 from caseload.plans.models import build_models
 from caseload.plans.outputs import Outputs
 from caseload.queries import inputs
+from caseload.scratch import scratch_path
 from caseload.settings import DEFAULT_WINDOW
-from caseload.sources.scratch import scratch_path
 
 # What preparation writes into the status fields. Staging would quietly turn anything else into a default.
 _LANDED_STATUS_VALUES = {

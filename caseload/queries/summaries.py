@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.operators import reconciliation, summaries
 from caseload.plans import extract
 from caseload.queries import inputs
-from caseload.sources.scratch import scratch_path
+from caseload.scratch import scratch_path
 
 
 def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from caseload import schemas
 from caseload.operators import marts, sketches
 from caseload.plans import merge
 from caseload.queries import inputs
-from caseload.sources.scratch import scratch_path
+from caseload.scratch import scratch_path
 from caseload.sources.tables import publish_table
 from caseload.streaming import intake, monthly, status, update_log
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.layouts import MARTS
 from caseload.plans import gate, models
 from caseload.plans.refresh import refresh_warehouse
 from caseload.queries import inputs
+from caseload.scratch import scratch_path
 from caseload.sources.exports import list_export_lines
-from caseload.sources.layouts import MARTS
-from caseload.sources.scratch import scratch_path
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.errors import CaseloadError
-from caseload.sources.tables import write_parquet
 
 
 @cache
@@ -42,4 +41,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into Parquet. Suits wide tables of which each reader wants a few columns."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, purpose))
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

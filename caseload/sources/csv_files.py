@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.frames import broadcast_if_small
 from caseload.functions.csv_text import is_well_formed, split_record
-from caseload.functions.reuse import built_once
-from caseload.operators.combine import broadcast_if_small
+from caseload.functions.reuse import built_once, evaluated_once
 
 log = logging.getLogger(__name__)
 
@@ -53,16 +53,15 @@ def text_array(*values: str) -> Column:
 def split_fields(records: DataFrame, width: int) -> DataFrame:
     """Add ``fields``, an array with the first ``width`` fields of each well-formed record, or more.
 
-    An empty field is null. Spark's parser does the work, except on records with U+0000 or U+FFFF, which
-    it takes for the end of its input.
+    An empty field is null. Spark's parser does the work, except where it is known to go wrong: on U+0000 and
+    U+FFFF, which it takes for the end of its input, and on records long enough to exceed its number of columns.
     """
     record = F.col("record_text")
-    upsets_parser = record.contains(chr(0)) | record.contains(chr(0xFFFF))
+    upsets_parser = record.contains(chr(0)) | record.contains(chr(0xFFFF)) | (F.octet_length(record) > 20_000)
     schema = ", ".join(f"field_{index} string" for index in range(width))
     parsed = F.when(~upsets_parser, F.from_csv(record, schema, {"escape": '"'}))
     fields = F.when(F.isnull("parsed"), split_record("record_text")).otherwise(F.array("parsed.*"))
-    # Filters stop at a generator. Pushed further down, one would parse the record anew for each field it uses.
-    return records.withColumn("parsed", parsed).withColumn("fields", F.explode(F.array(fields))).drop("parsed")
+    return records.withColumn("parsed", parsed).withColumn("fields", evaluated_once(fields)).drop("parsed")
 
 
 def fields_by_position(columns: Iterable[str]) -> list[str]:

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseload.errors import MissingInput
 from caseload.functions.csv_text import has_odd_quotes
 from caseload.sources import files, versions
 
@@ -33,6 +34,8 @@ def open_input(spark: SparkSession, source: CsvInput) -> Iterator[DataFrame]:
         yield source
         return
     paths = [source] if isinstance(source, str) else list(source)
+    if not paths:
+        raise MissingInput("No input files were given")
     if all(path.rstrip("/").endswith(".parquet") for path in paths):
         yield spark.read.parquet(*(files.require(spark, path) for path in paths))
         return

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from caseload import schemas
 from caseload.functions.csv_text import is_well_formed
 from caseload.operators.preparation import minimize_columns, null_missing_markers
+from caseload.scratch import checkpoint, spill
 from caseload.sources import csv_files
 from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput, open_input
-from caseload.sources.scratch import checkpoint, spill
 
 
 def read_source_csv(records: DataFrame, headers: Mapping[str, str] = schemas.SOURCE_HEADERS) -> CsvRead:

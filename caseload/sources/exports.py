@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseload.frames import union_all
+from caseload.layouts import LAYOUTS
 from caseload.operators.checks import check_contract
-from caseload.operators.combine import union_all
 from caseload.schemas import ddl
 from caseload.session import run_concurrently
 from caseload.sources import files
-from caseload.sources.layouts import LAYOUTS
 
 ROWS_PER_FILE = 2_000_000
 REFUSED_FILES = "_refused_files"

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.frames import broadcast_if_small
 from caseload.functions.csv_text import is_well_formed
 from caseload.functions.labels import replace_missing
 from caseload.functions.parsing import parse_date, parse_integer
-from caseload.operators.combine import broadcast_if_small
+from caseload.scratch import checkpoint
 from caseload.sources import csv_files
 from caseload.sources.csv_files import IS_DATA, CsvRead
 from caseload.sources.exports import read_csv_text, write_csv
-from caseload.sources.scratch import checkpoint
 
 _WIDTH = len(schemas.EXTRACT_HEADERS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.sources.tables import literal_table
+from caseload.frames import literal_table
 
 STATE_NAMES_SCHEMA = {"state_code": "string", "state_name": "string"}
 

@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.frames import literal_table
 from caseload.schemas import Schema, ddl
 from caseload.sources import versions
 
 
-def literal_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence[Any]] = ()) -> DataFrame:
-    """A handful of rows as a DataFrame. They travel as Arrow, which needs no Python workers."""
-    rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))
-
-
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     """Read Parquet with a known schema, which saves the job that would infer it. No paths, no rows."""
     return spark.read.schema(ddl(schema)).parquet(*paths) if paths else literal_table(spark, schema)

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseload import schemas
 from caseload.functions.measures import COVERAGE, TIMELY, VOLUME
+from caseload.layouts import MARTS
 from caseload.names import MONTHLY_MART
 from caseload.operators.marts import count_responses
 from caseload.operators.staging import fact_of
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
-from caseload.sources.layouts import MARTS
 from caseload.sources.tables import publish_table, read_parquet
 from caseload.streaming.runner import Pace, read_stream, start
 
 MONTHLY_SCHEMA = {name: MARTS[MONTHLY_MART].schema[name] for name in ("month_start", VOLUME, *TIMELY, *COVERAGE)}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_monthly_operations(
@@ -28,7 +29,14 @@ def start_monthly_operations(
     """
     fact = fact_of(read_stream(spark, landing, schemas.LANDING, pace), window)
     months = count_responses(fact, "month_start").selectExpr(*MONTHLY_SCHEMA)
-    return start(months, target, publish_table, pace, mode="complete")
+    # Each shuffle partition would be a state store to commit in every batch. The stream copies the session's
+    # settings when it starts, so they are changed for that moment only.
+    partitions = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, 1)
+    try:
+        return start(months, target, publish_table, pace, mode="complete")
+    finally:
+        spark.conf.set(_PARTITIONS, partitions)
 
 
 def read_monthly_operations(spark: SparkSession, target: str) -> DataFrame:

@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from caseload import schemas
+from caseload.frames import literal_table
 from caseload.operators.staging import fact_of
 from caseload.sources import versions
-from caseload.sources.tables import literal_table
 
 RECORDS = {"file_id": "bigint", "record_no": "bigint", "record_text": "string"}
 

@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 
 from caseload import schemas
+from caseload.frames import literal_table
 from caseload.functions import labels, parsing
 from caseload.operators import profiling, staging
 from caseload.operators.preparation import prepare
 from caseload.settings import AnalysisWindow
-from caseload.sources.tables import literal_table
 from tests.support import fact, landing, rows_of, source, values_of
 
 NBSP = chr(0xA0)

@@ -11,13 +11,13 @@ from hypothesis import strategies as st
 
 from caseload import schemas
 from caseload.errors import ColumnMismatch, MissingInput
+from caseload.frames import literal_table
 from caseload.functions.csv_text import is_well_formed
 from caseload.operators import marts
 from caseload.sources import exports, extracts
 from caseload.sources.csv_files import split_fields
 from caseload.sources.csv_records import read_csv_records
 from caseload.sources.downloads import read_source_csv
-from caseload.sources.tables import literal_table
 from tests.support import (
     csv_lines,
     csv_record,

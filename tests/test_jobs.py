@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from caseload import cli, schemas
 from caseload.errors import ChecksFailed, MissingInput
+from caseload.layouts import MARTS, SUMMARIES
 from caseload.names import FACT, MONTHLY_MART, QUALITY_MART
 from caseload.operators.preparation import prepare
 from caseload.plans import dashboard, extract, gate, models, profile, refresh, repair
@@ -16,7 +17,6 @@ from caseload.plans.landing import read_landing
 from caseload.plans.outputs import Outputs
 from caseload.sources import versions
 from caseload.sources.exports import export_tables, read_export
-from caseload.sources.layouts import MARTS, SUMMARIES
 from caseload.sources.tables import read_table
 from tests.support import (
     csv_lines,
@@ -195,7 +195,7 @@ def test_deduplication_keeps_the_latest_load_and_loses_nothing(spark, out):
     kept, dropped = repair.deduplicate_fact(fact(spark, {}, early, late, late | {"complaint_id": "07.0"}), out)
     assert kept.columns == [*schemas.FACT, "version_count"]
     assert rows_of(kept, "complaint_id", "issue", "version_count") == [(1, "Fees", 1), (7, "day 2", 3)]
-    assert rows_of(dropped, "complaint_id", "issue", "copies") == [(7, "day 1", 1), (7, "day 2", 1)]
+    assert rows_of(dropped, "complaint_id", "issue", "version_count") == [(7, "day 1", 1), (7, "day 2", 1)]
 
 
 def test_command_line_step_by_step(spark, tmp_path, out):
@@ -223,6 +223,8 @@ def test_command_line_step_by_step(spark, tmp_path, out):
     assert values_of(read_table(spark, outputs.restated), "received_year") == [2020]
 
 
-def test_command_line_runs_a_named_query(spark, sample_dir, out):
+def test_command_line_runs_a_named_query(spark, sample_dir, out, capsys):
     assert cli.main(["query", "year_over_year", sample_dir, "--save", out]) == 0
-    assert values_of(read_table(spark, out), "received_year") == [2023, 2024, 2025]
+    assert cli.main(["current", out]) == 0
+    folder = capsys.readouterr().out.splitlines()[-1]
+    assert values_of(spark.read.parquet(folder), "received_year") == [2023, 2024, 2025]

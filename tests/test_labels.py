@@ -7,10 +7,10 @@ from collections import Counter
 
 import pytest
 
+from caseload.frames import literal_table
 from caseload.operators import graphs
 from caseload.operators.name_variants import company_name_variants
 from caseload.queries import inputs, labels
-from caseload.sources.tables import literal_table
 from tests.support import fact, rows_of, values_of
 
 

@@ -7,13 +7,14 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from caseload import frames
+from caseload.frames import literal_table
 from caseload.functions.measures import VOLUME, growth_on, prior_volume, rounded_percent
+from caseload.layouts import MARTS, SUMMARIES
 from caseload.operators import analysis, marts, monitoring, rollups, selections, summaries
 from caseload.operators.preparation import prepare
 from caseload.settings import AnalysisWindow
-from caseload.sources.layouts import MARTS, SUMMARIES
 from caseload.sources.states import us_state_names
-from caseload.sources.tables import literal_table
 from tests.support import fact, rows_of, source, values_of
 
 
@@ -89,7 +90,9 @@ def test_summary_share_is_a_percentage_and_its_adapter_a_fraction(spark):
     assert values_of(rollups.rollup_product(marts.product_workload(fact(spark, *rows))), "share_pct") == [0.25, 0.75]
 
 
-def test_summaries_count_ids_but_states_count_rows(spark):
+@pytest.mark.parametrize("broadcast_limit", [-1, frames.MAX_BROADCAST_BYTES])
+def test_summaries_count_ids_but_states_count_rows(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
     tables = summaries.summarize(prepare(source(spark, {}, {})))
     assert {name: table.dtypes for name, table in tables.items()} == {
         name: list(layout.schema.items()) for name, layout in SUMMARIES.items()

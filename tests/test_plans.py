@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from caseload.operators import combine, marts, monitoring, profiling, staging
+from caseload import frames
+from caseload.operators import marts, monitoring, profiling, staging
 from caseload.operators.preparation import prepare
 from caseload.plans.merge import publish_fact
 from caseload.queries import (
@@ -92,7 +93,7 @@ def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample_dir, se
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_results_are_the_same_without_any_broadcast(spark, odd_dir, set_conf, monkeypatch, query, sql):
-    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = query(spark, odd_dir)
     assert_matches_sql(result, sql, odd_dir)

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from caseload import schemas
+from caseload import schemas, scratch
 from caseload.errors import CaseloadError, MissingInput, NoRowsLoaded, TargetNotEmpty
 from caseload.plans.landing import load_extract, load_landing, read_landing
 from caseload.session import run_concurrently
-from caseload.sources import scratch, versions
+from caseload.sources import versions
 from caseload.sources.exports import REFUSED_FILES
 from caseload.sources.tables import publish_table, read_table
 from tests.support import (
