@@ -25,3 +25,17 @@ def read_stream(spark: SparkSession, path: str, schema: Schema, pace: Pace) -> D
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", pace.max_files_per_batch)
     # Spark streams from a folder or a pattern. Empty braces make a pattern, which may also name a single file.
     return reader.parquet(files.require(spark, path).rstrip("/") + "{}")
+
+
+def start(
+    stream: DataFrame, target: str, store: Callable[[DataFrame, str], object], pace: Pace, mode: str = "append"
+) -> StreamingQuery:
+    """Call ``store`` with each batch and the target. Progress is kept at the target, so a restart resumes."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{target}/_progress")
+        .foreachBatch(lambda batch, _batch_id: store(batch, target))
+        .trigger(**trigger)
+        .start()
+    )
