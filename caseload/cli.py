@@ -68,8 +68,9 @@ def _profile(spark: SparkSession, args: Arguments) -> None:
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
-    """Read extract files strictly and export the six summaries."""
+    """Read extract files strictly, export the six summaries, and check them against the extract."""
     extract.build_summaries(spark, args.files, args.out)
+    _conclude(extract.check_summaries(spark, args.out, args.window))
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
@@ -164,6 +165,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL statement on the built models."""
+    _models(spark, args)
+    _show(spark.sql(args.statement))
+
+
 def _current(spark: SparkSession, args: Arguments) -> None:
     """Print the folder that holds the current version of an output."""
     print(versions.current(spark, args.path))
@@ -209,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=[*_FEED_STREAMS, "monthly"])
     stream.add_argument("folder", help="updates, or landed rows for the monthly table")
     stream.add_argument("--every", help='batch interval, such as "5 minutes" (default: catch up and stop)')
+    add(_sql).add_argument("statement")
     add(_current, writes=False).add_argument("path", help="such as OUT/exports")
     query = add(_query, writes=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

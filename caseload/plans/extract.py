@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.frames import union_all
 from caseload.layouts import SUMMARIES
 from caseload.operators.preparation import prepare
+from caseload.operators.reconciliation import reconcile_summaries
 from caseload.operators.summaries import summarize
 from caseload.plans.outputs import Outputs
+from caseload.plans.verdicts import Verdict, evaluate
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
 from caseload.sources.csv_files import CsvRead
@@ -16,7 +18,7 @@ from caseload.sources.csv_records import CsvInput, open_input
 from caseload.sources.downloads import open_download
 from caseload.sources.exports import export_tables, read_export, write_refusals
 from caseload.sources.extracts import read_own_extract, read_prepared_csv, type_extract, write_prepared_csv
-from caseload.sources.tables import write_parquet
+from caseload.sources.tables import read_table, write_parquet
 
 
 def prepare_extract(
@@ -53,6 +55,14 @@ def build_summaries(spark: SparkSession, extract: CsvInput, output_dir: str) ->
     return list_summary_lines(spark, export_summaries(prepared, outputs.summaries))
 
 
+def check_summaries(spark: SparkSession, output_dir: str, window: AnalysisWindow = DEFAULT_WINDOW) -> Verdict:
+    """Hold the typed table and the summary files of ``build_summaries`` against each other and the window."""
+    outputs = Outputs(output_dir)
+    folder = versions.current(spark, outputs.summaries)
+    monthly, states = (read_export(spark, folder, name) for name in ("monthly_volume", "state_summary"))
+    return evaluate(reconcile_summaries(read_table(spark, outputs.prepared), monthly, states, window), "Summaries")
+
+
 def list_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the six written summaries: the summary's name, up to two groups, and the count."""
 

@@ -16,6 +16,11 @@ from caseload.sources import downloads, extracts
 log = logging.getLogger(__name__)
 
 
+def validate_download_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which downloaded files would be refused: where their quoting breaks, and which headers they lack."""
+    return downloads.validate_download_files(inputs.table(spark, data_dir, "download_records"))
+
+
 def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 kept text fields of the downloaded CSV files, without the narrative."""
     return downloads.read_source_csv(inputs.table(spark, data_dir, "download_records")).rows

@@ -35,6 +35,16 @@ _LANDED_COLUMNS = [
     for position, name in zip((*range(1, 9), *range(11, 20)), schemas.LANDING)
 ]
 
+DOWNLOAD_FILE_FAULTS = f"""
+SELECT file_id, record_count, first_broken_record, nullif(array_to_string(list_filter(
+    [{text_list(schemas.SOURCE_HEADERS.values())}], lambda name: list_position(header, name) IS NULL), ', '), ''
+) AS missing_headers
+FROM (
+    SELECT file_id, header, count(*) FILTER (record_no <> 0 AND record_text <> '') AS record_count,
+        min(record_no) FILTER (fields IS NULL) AS first_broken_record
+    FROM ({_split("download_records")}) GROUP BY ALL)
+"""
+
 SOURCE_CSV_ROWS = f"""
 SELECT {", ".join(_SOURCE_COLUMNS)}
 FROM (FROM ({_split("download_records")}) QUALIFY bool_and(fields IS NOT NULL) OVER (PARTITION BY file_id))

@@ -17,6 +17,29 @@ from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput, open_input
 
 
+def validate_download_files(records: DataFrame, headers: Mapping[str, str] = schemas.SOURCE_HEADERS) -> DataFrame:
+    """Say of each file how many non-empty data records it has, and what keeps it from being read.
+
+    ``first_broken_record`` is where its quoting first goes wrong, and ``missing_headers`` lists the needed names
+    that its header lacks. Both are null for a readable file.
+    """
+    missing = F.array_except(csv_files.text_array(*headers.values()), F.coalesce("header", F.array()))
+    return (
+        _screen(records)
+        .join(csv_files.read_headers(records), "file_id", "left")
+        .withColumn("missing_headers", F.nullif(F.array_join(missing, ", "), F.lit("")))
+        .drop("header")
+    )
+
+
+def _screen(records: DataFrame) -> DataFrame:
+    broken = F.when(~is_well_formed("record_text"), F.col("record_no"))
+    return records.groupBy("file_id").agg(
+        F.expr(f"count_if({csv_files.IS_DATA} AND record_text <> '') AS record_count"),
+        F.min(broken).alias("first_broken_record"),
+    )
+
+
 def read_source_csv(records: DataFrame, headers: Mapping[str, str] = schemas.SOURCE_HEADERS) -> CsvRead:
     """Read the columns in ``headers`` by header name, as text, and drop all others, the narrative too.
 
@@ -25,16 +48,12 @@ def read_source_csv(records: DataFrame, headers: Mapping[str, str] = schemas.SOU
     are not trimmed, and missing markers become null.
     """
     reason = (
-        F.when(~F.col("is_sound"), "broken quoting")
+        F.when(F.isnotnull("first_broken_record"), "broken quoting")
         .when(F.isnull("positions"), "header is absent or lacks a needed column")
         .alias("reason")
     )
-    verdicts = checkpoint(
-        records.groupBy("file_id")
-        .agg(F.bool_and(is_well_formed("record_text")).alias("is_sound"))
-        .join(csv_files.find_columns(records, headers.values()), "file_id", "left")
-        .select("file_id", "positions", reason)
-    )
+    layouts = csv_files.find_columns(records, headers.values())
+    verdicts = checkpoint(_screen(records).join(layouts, "file_id", "left").select("file_id", "positions", reason))
     width = verdicts.selectExpr("coalesce(max(array_max(positions)), 0) + 1").first()[0]
     accepted, refused = csv_files.apply_verdicts(records.where("record_text <> ''"), verdicts)
     text = csv_files.split_fields(accepted, width).selectExpr(csv_files.fields_by_position(headers))

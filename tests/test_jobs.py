@@ -218,11 +218,18 @@ def test_command_line_step_by_step(spark, tmp_path, out):
     assert versions.current(spark, outputs.landing) == landed
 
     feed = write_parquet_file(tmp_path / "feed" / "1.parquet", schemas.UPDATES, [update_row(1, 1, "withdraw")])
-    assert (run("export"), run("dashboard"), run("deduplicate")) == (0, 0, 0)
+    assert (run("export"), run("dashboard"), run("deduplicate"), run("sql", "FROM dim_state SELECT *")) == (0, 0, 0, 0)
     assert (run("merge", feed), run("restate", feed), run("stream", "log", feed)) == (0, 0, 0)
     assert values_of(read_table(spark, outputs.restated), "received_year") == [2020]
 
 
+def test_command_line_without_a_warehouse(spark, tmp_path, out):
+    download, march = write_download(tmp_path / "download.csv", {}), ["--start", "2024-03-01", "--end", "2024-04-01"]
+    assert [cli.main([job, download, "--out", out]) for job in ("prepare", "profile")] == [0, 0]
+    assert cli.main(["summarize", Outputs(out).extract, "--out", out, *march]) == 0
+    assert [row["check_name"] for row in extract.check_summaries(spark, out).failures] == ["Monthly periods"]
+
+
 def test_command_line_runs_a_named_query(spark, sample_dir, out, capsys):
     assert cli.main(["query", "year_over_year", sample_dir, "--save", out]) == 0
     assert cli.main(["current", out]) == 0

@@ -32,6 +32,7 @@ from caseload.queries import (
 from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
+    ingest.validate_download_files: ingest_sql.DOWNLOAD_FILE_FAULTS,
     ingest.read_source_csv: ingest_sql.SOURCE_CSV_ROWS,
     ingest.prepare_extract: inputs_sql.PREPARED_EXTRACT,
     ingest.read_prepared_csv: ingest_sql.PREPARED_CSV_ROWS,
