@@ -15,7 +15,8 @@ def add_share_and_rank(groups: DataFrame, within: Sequence[str], share: str, ran
     """Add each group's share of the volume, and its dense rank by volume, among equal non-null ``within``.
 
     Both depend on a group's volume alone, so the window runs over the distinct volumes and the result is
-    joined back. N complaints make fewer than sqrt(2 N) distinct volumes, however many groups there are.
+    joined back. N complaints make fewer than sqrt(2 N) distinct volumes, however many groups there are, so
+    adaptive execution finds them small enough to broadcast.
     """
     groups = checkpoint(groups)
     overall = F.sum("level_volume").over(Window.partitionBy(*within))

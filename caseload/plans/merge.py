@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
-from caseload.errors import MissingInput
 from caseload.frames import union_all
 from caseload.layouts import MARTS
 from caseload.names import FACT, MONTHLY_MART
@@ -38,7 +37,7 @@ def publish_fact(fact: DataFrame, target: str) -> DataFrame:
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact table with all merges: each year comes from the newest version that has it."""
     parts, taken = [], set()
-    for version in reversed(_published(spark, target)):
+    for version in reversed(versions.published_versions(spark, target)):
         base = f"{version}/{FACT}"
         years = [name for name in files.list_names(spark, base) if name.startswith(YEAR) and name not in taken]
         taken.update(years)
@@ -56,7 +55,7 @@ def merge_updates(updates: DataFrame, target: str, window: AnalysisWindow = DEFA
     """
     spark = updates.sparkSession
     fact = read_fact(spark, target)
-    earlier_merges = [f"{version}/{APPLIED_UPDATES}" for version in _published(spark, target)[1:]]
+    earlier_merges = [f"{version}/{APPLIED_UPDATES}" for version in versions.published_versions(spark, target)[1:]]
     changes = feed.latest_changes(updates)
     if earlier_merges:
         changes = feed.newer_changes(changes, read_parquet(spark, feed.CHANGES_SCHEMA, *earlier_merges))
@@ -68,8 +67,8 @@ def merge_updates(updates: DataFrame, target: str, window: AnalysisWindow = DEFA
         ids, added = feed.changed_ids(changes), feed.fact_of_updates(changes, window)
         touched = fact.join(ids, "complaint_id", "left_semi").unionByName(added)
         years = [row[YEAR] for row in touched.select(YEAR).distinct().collect()]
-        untouched = fact.where(F.col(YEAR).isin(years)).join(ids, "complaint_id", "left_anti")
-        materialize(untouched.unionByName(added), FACT, folder)
+        unchanged = fact.where(F.col(YEAR).isin(years)).join(ids, "complaint_id", "left_anti")
+        materialize(unchanged.unionByName(added), FACT, folder)
         # A year that lost all its rows must still hide its earlier edition.
         for year in years:
             files.make_folder(spark, f"{folder}/{FACT}/{YEAR}={year}")
@@ -89,10 +88,3 @@ def restate_monthly(
     before = read_parquet(spark, MARTS[MONTHLY_MART].schema, published) if published else monthly
     changes = spill(feed.latest_changes(updates.selectExpr(*feed.MONTHLY_FIELDS)), "changes")
     return feed.compare_monthly(before, publish_table(feed.update_monthly(monthly, fact, changes, window), target))
-
-
-def _published(spark: SparkSession, target: str) -> list[str]:
-    live = versions.live_versions(spark, target)
-    if not live:
-        raise MissingInput(f"Nothing has been published at {target}")
-    return live

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from caseload.errors import MissingInput
+from caseload import schemas
 from caseload.frames import union_all
 from caseload.names import ENRICHED, FACT, LANDING, QUALITY_MART, STAGED
 from caseload.operators.dimensions import DIMENSIONS
@@ -17,7 +17,7 @@ from caseload.operators.staging import build_fact, enrich, fact_of, stage
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
-from caseload.sources.tables import write_parquet
+from caseload.sources.tables import read_parquet, write_parquet
 
 VIEWS = (STAGED, ENRICHED)
 AGGREGATES = (*DIMENSIONS, *WORKLOAD_MARTS, QUALITY_MART)
@@ -64,11 +64,9 @@ def build_models(
 def read_models(landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW) -> dict[str, DataFrame]:
     """What the last complete ``build_models`` at ``target`` returned."""
     spark, models = landing.sparkSession, _views(landing, window)
-    builds = versions.live_versions(spark, target)
-    if not builds:
-        raise MissingInput(f"No models have been built at {target}")
-    models |= {name: spark.read.parquet(f"{builds[0]}/{name}") for name in (FACT, *AGGREGATES)}
-    models[FACT] = build_fact(models[FACT])
+    folder = versions.published_versions(spark, target)[0]
+    models[FACT] = build_fact(read_parquet(spark, schemas.FACT, f"{folder}/{FACT}"))
+    models |= {name: spark.read.parquet(f"{folder}/{name}") for name in AGGREGATES}
     return _register(landing, models)
 
 

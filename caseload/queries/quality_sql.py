@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from caseload import schemas
 from caseload.queries.inputs_sql import FACT_ROWS, IN_WINDOW, as_date, as_id, fact_from, stacked
 from caseload.queries.models_sql import STAGED_ROWS, WITH_MODELS
 
@@ -57,7 +58,7 @@ FROM landed_complaints WHERE reject_reason IS NOT NULL
 LATEST_FACT_ROWS = f"""
 SELECT DISTINCT ON (complaint_id) complaint_id, loaded_at, count(*) OVER (PARTITION BY complaint_id) AS version_count,
     date_received, product, company_name, company_response_to_consumer
-FROM ({FACT_ROWS}) AS fact ORDER BY loaded_at DESC, fact DESC
+FROM ({FACT_ROWS}) ORDER BY loaded_at DESC, {", ".join(name + " DESC NULLS LAST" for name in schemas.FACT)}
 """
 
 _PRIMARY_KEYS = (

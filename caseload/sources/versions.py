@@ -55,6 +55,14 @@ def live_versions(spark: SparkSession, root: str) -> list[str]:
     return live
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """As ``live_versions``, but raises ``MissingInput`` if there are none."""
+    live = live_versions(spark, root)
+    if not live:
+        raise MissingInput(f"Nothing has been published at {root}")
+    return live
+
+
 def superseded_versions(spark: SparkSession, root: str) -> list[str]:
     """The folders older than every live one, which a retention policy may remove."""
     live = live_versions(spark, root)
