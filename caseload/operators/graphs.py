@@ -1,11 +1,15 @@
-"""Two walks over link tables. Both take a number of passes that is logarithmic in the longest path."""
+"""Two walks over link tables. Both take a number of passes that is logarithmic in the longest path.
+
+Each pass is written as a table and not checkpointed. A checkpoint keeps the planner's size estimate, which every
+join multiplies, until after a dozen passes the estimate has so many digits that planning never ends.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.scratch import checkpoint
+from caseload.scratch import spill
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -17,12 +21,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
     pointers = links.selectExpr("node", "target", "false AS at_end")
     open_before = None
     while True:
-        onward = pointers.selectExpr("node AS target", "target AS next_target", "at_end AS next_at_end")
-        pointers = checkpoint(
-            pointers.join(onward, "target", "left").selectExpr(
-                "node", "coalesce(next_target, target) AS target", "coalesce(next_at_end, true) AS at_end"
-            )
+        onward = pointers.toDF("target", "next_target", "next_at_end")
+        jumped = pointers.join(onward, "target", "left").selectExpr(
+            "node", "coalesce(next_target, target) AS target", "coalesce(next_at_end, true) AS at_end"
         )
+        pointers = spill(jumped, "pointers")
         # While any open chain has an end, each pass brings at least one more node to it.
         still_open = pointers.where("NOT at_end").count()
         if still_open in (0, open_before):
@@ -38,18 +41,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     no component is ever gathered in one place. Priorities last for two passes, which settles any star.
     """
     merges = []
-    edges = checkpoint(edges.select("a", "b"))
+    edges = spill(edges.select("a", "b"), "edges")
     while not edges.isEmpty():
-        # Both ends of an edge are candidates for both ends, which covers staying put.
-        leaders = checkpoint(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
+        seed = len(merges) // 2
+        better_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
+        leaders = (
+            edges.selectExpr("explode(array(a, b)) AS node", better_end)
             .groupBy("node")
-            .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {len(merges) // 2})) AS component"))
+            .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
         )
-        merges.append(leaders)
+        merges.append(spill(leaders, "leaders"))
         for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = checkpoint(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = spill(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):

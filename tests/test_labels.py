@@ -73,6 +73,13 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark):
     assert {tuple(sorted(nodes)) for nodes in found.values()} == {tuple(sorted(nodes)) for nodes in expected}
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
+    path = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
+    for result in (graphs.connected_components(path), graphs.chain_ends(path.toDF("node", "target"))):
+        estimate = result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert estimate < 10**100
+
+
 @pytest.mark.parametrize("with_cycle", [False, True])
 def test_chains_of_any_length_end_unless_they_reach_a_cycle(spark, with_cycle):
     chain = [(node, node + 1) for node in range(300)]
