@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They take no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They take no paths and publish nothing.
+
+Most are lazy. Those that use an aggregate twice compute it when they are called, into scratch space.
+"""

@@ -38,6 +38,11 @@ def parse_audit_fields(landing: DataFrame) -> DataFrame:
     )
 
 
+def flag_valid(landing: DataFrame) -> DataFrame:
+    """Add ``is_valid_complaint`` to landed rows that have a received date: whether their id is usable."""
+    return landing.withColumn("is_valid_complaint", is_id("complaint_id_raw"))
+
+
 @built_once
 def _staged_columns() -> tuple[Column, ...]:
     def label(name: str) -> Column:
@@ -55,7 +60,7 @@ def _staged_columns() -> tuple[Column, ...]:
         yes_no_unknown("timely_response_raw").alias("timely_response"),
         *(F.col(f"source_{name}") for name in schemas.AUDIT_FIELDS),
         F.col("loaded_at"),
-        is_id("complaint_id_raw").alias("is_valid_complaint"),
+        F.col("is_valid_complaint"),
     )
 
 
@@ -64,7 +69,8 @@ def stage(landing: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFr
 
     Every staged row has a received date. One without a usable id stays, with ``is_valid_complaint`` false.
     """
-    return parse_audit_fields(landing.where(received_in(window))).select(*_staged_columns())
+    dated = landing.where(received_in(window))
+    return flag_valid(parse_audit_fields(dated)).select(*_staged_columns())
 
 
 def add_calendar(table: DataFrame, column: str = "date_received") -> DataFrame:
