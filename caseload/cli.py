@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload import schemas
 from caseload.errors import CaseloadError
 from caseload.names import FACT, MONTHLY_MART
-from caseload.plans import dashboard, extract, gate, landing, merge, models, profile, refresh, repair
+from caseload.operators.preparation import filter_window
+from caseload.plans import dashboard, extract, gate, landing, merge, models, profile, refresh, repair, risk
 from caseload.plans.outputs import Outputs
 from caseload.plans.verdicts import Verdict
 from caseload.queries.catalog import all_queries
@@ -53,6 +54,10 @@ def _models(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     return models.read_models(_landing(spark, args), Outputs(args.out).models, args.window)
 
 
+def _fact_in_window(spark: SparkSession, args: Arguments) -> DataFrame:
+    return filter_window(merge.read_fact(spark, Outputs(args.out).models), "date_received", args.window)
+
+
 def _state_names(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return read_table(spark, args.state_names) if args.state_names else None
 
@@ -155,6 +160,17 @@ def _restate(spark: SparkSession, args: Arguments) -> None:
     _show(months.where("is_restated").orderBy("month_start"))
 
 
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Learn the risk of a late response from the built fact's complaints of the window."""
+    risk.train_risk_model(_fact_in_window(spark, args), Outputs(args.out).risk_model)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Score the built fact's complaints of the window with the trained model."""
+    out = Outputs(args.out)
+    risk.score_complaints(_fact_in_window(spark, args), out.risk_model, out.risk_scores)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current with the Parquet files that arrive in a folder."""
     target, pace = f"{Outputs(args.out).streams}/{args.table}", Pace(args.every)
@@ -207,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
         add(job, files="+")
     add(_validate, files="+", writes=False)
     add(_load, files="+").add_argument("--replace", action="store_true", help="supersede the loaded rows")
-    for job in (_build, _check, _reconcile, _export, _quarantine, _deduplicate):
+    for job in (_build, _check, _reconcile, _export, _quarantine, _deduplicate, _train, _score):
         add(job)
     add(_dashboard).add_argument("--state-names", **state_names)
     for job in (_merge, _restate):

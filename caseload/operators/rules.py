@@ -49,6 +49,7 @@ def unique(table: str, column: str) -> Rule:
 
 
 def primary_key(table: str, column: str) -> tuple[Rule, Rule]:
+    """The two rules of a column that identifies its row."""
     return not_null(table, column), unique(table, column)
 
 

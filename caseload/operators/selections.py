@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseload.frames import union_all
 from caseload.functions.measures import VOLUME, response_rates, share_within, total
 from caseload.layouts import MARTS
-from caseload.operators.ranking import add_share_and_rank
+from caseload.scratch import checkpoint
 from caseload.settings import COMPANY_MIN_VOLUME
 
 SELECTIONS_SCHEMA = {
@@ -84,13 +84,15 @@ def selected_company_share(
     """
     counts = (VOLUME, "timely_response_count", "timely_response_denominator")
     large = companies.where(F.col(VOLUME) >= threshold).select("received_year", "company_name", "product", *counts)
-    return (
-        apply_selections(large, selections)
-        .groupBy("selection_id", "company_name")
-        .agg(*map(total, counts))
-        .transform(add_share_and_rank, ["selection_id"], "company_share", "company_rank")
-        .withColumn("timely_response_rate", response_rates()["timely_response_rate"])
-        .selectExpr("selection_id", "company_name", VOLUME, "company_share", "timely_response_rate")
+    by_company = apply_selections(large, selections).groupBy("selection_id", "company_name")
+    kept = checkpoint(by_company.agg(*map(total, counts)))
+    totals = kept.groupBy("selection_id").agg(total(VOLUME, "selection_volume"))
+    return kept.join(totals, "selection_id").select(
+        "selection_id",
+        "company_name",
+        VOLUME,
+        F.try_divide(VOLUME, "selection_volume").alias("company_share"),
+        response_rates()["timely_response_rate"].alias("timely_response_rate"),
     )
 
 

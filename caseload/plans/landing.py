@@ -36,6 +36,7 @@ def read_landing(spark: SparkSession, target: str) -> DataFrame:
 
 
 def audit_landing(landing: DataFrame) -> LoadAudit:
+    """Count a landing table's rows and distinct raw ids."""
     return LoadAudit(*load_audit(landing).first())
 
 

@@ -20,4 +20,6 @@ class Outputs:
         self.quarantine = f"{folder}/quarantine"
         self.deduplicated = f"{folder}/deduplicated"
         self.restated = f"{folder}/restated"
+        self.risk_model = f"{folder}/risk_model"
+        self.risk_scores = f"{folder}/risk_scores"
         self.streams = f"{folder}/streams"

@@ -6,10 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators.late_risk import COMPANY_FACTORS_SCHEMA, CONTEXT_FACTORS_SCHEMA, RiskModel, fit_late_risk
+from caseload.operators.late_risk import (
+    COMPANY_FACTORS_SCHEMA,
+    CONTEXT_FACTORS_SCHEMA,
+    RiskModel,
+    fit_late_risk,
+    score_late_risk,
+)
 from caseload.session import run_concurrently
 from caseload.sources import versions
-from caseload.sources.tables import read_parquet, write_parquet
+from caseload.sources.tables import publish_table, read_parquet, write_parquet
 
 
 def train_risk_model(history: DataFrame, target: str) -> RiskModel:
@@ -28,3 +34,9 @@ def load_risk_model(spark: SparkSession, target: str) -> RiskModel:
         companies=read_parquet(spark, COMPANY_FACTORS_SCHEMA, f"{folder}/companies"),
         context=read_parquet(spark, CONTEXT_FACTORS_SCHEMA, f"{folder}/context"),
     )
+
+
+def score_complaints(fact: DataFrame, model_path: str, target: str) -> DataFrame:
+    """Publish each complaint's risk of a late response by the saved model, and return the scores as stored."""
+    scored = score_late_risk(fact, load_risk_model(fact.sparkSession, model_path))
+    return publish_table(scored.select("complaint_id", "company_name", "product", "late_probability"), target)

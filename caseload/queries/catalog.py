@@ -26,9 +26,19 @@ from caseload.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(ingest, profiles, summaries),
-    *(models, marts, analysis, quality, warehouse, dashboard),
-    *(monitoring, labels, updates, predictions),
+    ingest,
+    profiles,
+    summaries,
+    models,
+    marts,
+    analysis,
+    quality,
+    warehouse,
+    dashboard,
+    monitoring,
+    labels,
+    updates,
+    predictions,
 )
 
 

@@ -47,6 +47,7 @@ def find_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
 
 @built_once
 def text_array(*values: str) -> Column:
+    """The texts as a literal array."""
     return F.array(*map(F.lit, values))
 
 

@@ -78,7 +78,7 @@ def read_csv_records(
 
 def _read_lines(spark: SparkSession, paths: Sequence[str], block_lines: int) -> DataFrame:
     """The files' lines, in blocks of consecutive lines. ``sequence`` rises within a split of a file."""
-    text = spark.read.text([files.require(spark, path) for path in paths], lineSep="\n")
+    text = spark.read.text([files.require(spark, path) for path in dict.fromkeys(paths)], lineSep="\n")
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),

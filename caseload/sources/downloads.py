@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +64,16 @@ def read_source_csv(records: DataFrame, headers: Mapping[str, str] = schemas.SOU
 def open_download(spark: SparkSession, download: CsvInput, *, reread: bool = False) -> Iterator[CsvRead]:
     """The 15 kept fields of a download that comes as CSV files, as records, or already split into fields.
 
-    Set ``reread`` if the rows will be read several times: CSV is then parsed only once, into Parquet.
+    Set ``reread`` if the rows will be read several times. CSV is then parsed once, into Parquet, and the raw
+    records with their narratives are let go at once.
     """
-    with open_input(spark, download) as table:
-        if "record_text" not in table.columns:
-            yield CsvRead(minimize_columns(table, schemas.SOURCE))
-            return
-        rows, refused = read_source_csv(table)
-        yield CsvRead(spill(rows, "download") if reread else rows, refused)
+    with ExitStack() as opened:
+        table = opened.enter_context(open_input(spark, download))
+        if "record_text" in table.columns:
+            rows, refused = read_source_csv(table)
+            if reread:
+                rows = spill(rows, "download")
+                opened.close()
+        else:
+            rows, refused = minimize_columns(table, schemas.SOURCE), None
+        yield CsvRead(rows, refused)

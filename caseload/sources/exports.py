@@ -77,6 +77,7 @@ def _export_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def has_export(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has a CSV file of the named table."""
     return any(file.endswith(".csv") for file in files.list_names(spark, _export_path(spark, folder, name)))
 
 

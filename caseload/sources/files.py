@@ -18,6 +18,7 @@ def _open(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _open(spark, path)
     return system.exists(location)
 
@@ -39,6 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
     system, location = _open(spark, folder)
     system.mkdirs(location)
 

@@ -17,8 +17,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "3g",
-            # Thousands of tiny queries never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             # Far from UTC, to show up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

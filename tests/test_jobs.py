@@ -221,6 +221,8 @@ def test_command_line_step_by_step(spark, tmp_path, out):
     assert (run("export"), run("dashboard"), run("deduplicate"), run("sql", "FROM dim_state SELECT *")) == (0, 0, 0, 0)
     assert (run("merge", feed), run("restate", feed), run("stream", "log", feed)) == (0, 0, 0)
     assert values_of(read_table(spark, outputs.restated), "received_year") == [2020]
+    assert [run(job, "--start", "2020-01-01") for job in ("score", "train", "score")] == [1, 0, 0]
+    assert rows_of(read_table(spark, outputs.risk_scores)) == [(2, "Acme", "Loan", 0.0)]
 
 
 def test_command_line_without_a_warehouse(spark, tmp_path, out):

@@ -1,5 +1,7 @@
 """Every query with an exact result against its statement in SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from caseload.queries import (
@@ -123,9 +125,28 @@ STATEMENTS = {
 }
 
 
+def compare(spark, query, data_dir):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[query], data_dir)
+    return physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time: one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, spark, case["query"], request.getfixturevalue(f"{case['tables']}_dir")
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_tables, query):
-    result = query(spark, any_tables)
-    assert_matches_sql(result, STATEMENTS[query], any_tables)
-    plan = physical_plan(result)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql_without_cross_joins_or_python(comparisons, tables, query):
+    plan = comparisons[query, tables].result()
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"))
