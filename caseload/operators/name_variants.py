@@ -6,7 +6,7 @@ if both forms are long and one edit apart. A group is everything connected throu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.labels import UNKNOWN
@@ -26,15 +26,14 @@ def link_single_edits(forms: DataFrame) -> DataFrame:
     gap. Two forms share such a pattern exactly if one edit parts them, so none are compared. A pattern fits
     37 forms at most, one for each letter and digit and one without any, and a star of edges connects them.
     """
-    patterns = forms.selectExpr("form_id", "form", "explode(sequence(0, 2 * length(form))) AS slot").selectExpr(
-        "form_id", "overlay(form, '?', int(slot DIV 2) + 1, slot % 2) AS pattern"
-    )
-    # Long patterns travel as digests, which keeps the shuffle linear in the length of a name.
+    # Spread first: the forms are about to grow fifty-fold, which Spark cannot foresee.
+    spread = forms.repartition(forms.sparkSession.sparkContext.defaultParallelism, "form_id")
     return (
-        patterns.groupBy(F.expr("if(octet_length(pattern) > 64, sha2(pattern, 256), pattern)"))
-        .agg(F.collect_list("form_id").alias("members"))
-        .where("size(members) > 1")
-        .selectExpr("array_min(members) AS a", "explode(members) AS b")
+        spread.selectExpr("form_id", "form", "explode(sequence(0, 2 * length(form))) AS slot")
+        .selectExpr("form_id", "overlay(form, '?', int(slot DIV 2) + 1, slot % 2) AS pattern")
+        # Long patterns travel as digests, which keeps the shuffle linear in the length of a name.
+        .selectExpr("form_id AS b", "if(octet_length(pattern) > 64, sha2(pattern, 256), pattern) AS pattern")
+        .select(F.min("b").over(Window.partitionBy("pattern")).alias("a"), "b")
         .where("a <> b")
     )
 
