@@ -6,6 +6,8 @@ and knows the usual spellings of "missing"; staging trims plain spaces only and
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,8 +56,16 @@ def standardize_state(column: str) -> Column:
     return _or_unknown(F.upper(F.trim(column)))
 
 
+def is_word(column: str, *words: str) -> Column:
+    """Whether the text without outer spaces is one of a few short words, in any case.
+
+    Listing their spellings is faster than making a lower-case copy of every value.
+    """
+    spellings = ("".join(letters) for word in words for letters in product(*zip(word, word.swapcase())))
+    return F.trim(column).isin(*dict.fromkeys(spellings))
+
+
 @built_once
 def yes_no_unknown(column: str) -> Column:
     """``Yes`` or ``No`` for those words in any case, otherwise ``Unknown``."""
-    word = F.lower(F.trim(column))
-    return F.when(word == "yes", "Yes").when(word == "no", "No").otherwise(UNKNOWN)
+    return F.when(is_word(column, "Yes"), "Yes").when(is_word(column, "No"), "No").otherwise(UNKNOWN)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseload.functions.labels import is_word
 from caseload.functions.reuse import built_once
 
 _ID = r"\A\d{1,18}+(?:\.0)?+\z"
@@ -42,8 +43,7 @@ def parse_integer(column: str) -> Column:
 @built_once
 def parse_flag(column: str) -> Column:
     """1 for 1, true or yes and 0 for 0, false or no, in any case."""
-    word = F.lower(F.trim(column))
-    return F.when(word.isin("1", "true", "yes"), 1).when(word.isin("0", "false", "no"), 0)
+    return F.when(is_word(column, "1", "true", "yes"), 1).when(is_word(column, "0", "false", "no"), 0)
 
 
 def _date_of(text: Column) -> Column:

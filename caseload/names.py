@@ -1,4 +1,4 @@
-"""The names under which the warehouse's tables and views are stored, checked and queried."""
+"""The names under which the warehouse's tables and views are stored and queried, and those of check outcomes."""
 
 LANDING = "landed_complaints"
 STAGED = "stg_complaints"
@@ -8,3 +8,5 @@ MONTHLY_MART = "mart_monthly_operations"
 PRODUCT_MART = "mart_product_workload"
 RESPONSE_MART = "mart_response_performance"
 QUALITY_MART = "mart_data_quality_reconciliation"
+
+PASS, FAIL, SKIPPED = "PASS", "FAIL", "SKIPPED"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseload.frames import literal_table, side_by_side, union_all
 from caseload.functions.measures import VOLUME, fact_counts, total
 from caseload.functions.parsing import parse_id
-from caseload.names import FACT, LANDING, MONTHLY_MART, PRODUCT_MART, QUALITY_MART, RESPONSE_MART
+from caseload.names import FACT, FAIL, LANDING, MONTHLY_MART, PASS, PRODUCT_MART, QUALITY_MART, RESPONSE_MART
 from caseload.operators.profiling import load_audit, profile_keys
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 
@@ -23,7 +23,7 @@ Comparisons = Mapping[str, tuple[str, str]]
 
 
 def _status(passes: str, name: str = "status") -> str:
-    return f"if({passes}, 'PASS', 'FAIL') AS {name}"
+    return f"if({passes}, '{PASS}', '{FAIL}') AS {name}"
 
 
 def _as_rows(comparisons: Comparisons, kind: str = "bigint") -> str:
@@ -61,7 +61,7 @@ def reconcile_layers(tables: Mapping[str, DataFrame]) -> DataFrame:
         load_audit(tables[LANDING]),
         tables[FACT].selectExpr("count(*) AS fact_rows"),
         *(tables[mart].agg(total(VOLUME, mart)) for mart in (MONTHLY_MART, PRODUCT_MART, RESPONSE_MART)),
-        tables[QUALITY_MART].selectExpr("count_if(status = 'PASS') AS passed", "count(*) AS checked"),
+        tables[QUALITY_MART].selectExpr(f"count_if(status = '{PASS}') AS passed", "count(*) AS checked"),
     )
     comparisons = {
         "raw_to_fact_row_count": ("total_rows", "fact_rows"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from caseload.frames import literal_table
 from caseload.functions.measures import VOLUME
-from caseload.names import FACT, LANDING, MONTHLY_MART, QUALITY_MART, STAGED
+from caseload.names import FACT, FAIL, LANDING, MONTHLY_MART, PASS, QUALITY_MART, STAGED
 from caseload.operators import checks
 from caseload.operators.dimensions import FOREIGN_KEYS
 from caseload.session import run_concurrently
@@ -95,7 +95,7 @@ WAREHOUSE_RULES = (
     not_null(MONTHLY_MART, VOLUME),
     mart_total(MONTHLY_MART),
     *primary_key(QUALITY_MART, "check_name"),
-    accepted_values(QUALITY_MART, "status", ("PASS", "FAIL")),
+    accepted_values(QUALITY_MART, "status", (PASS, FAIL)),
 )
 
 
@@ -106,5 +106,5 @@ def run_checks(tables: Tables, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataF
     """
     spark = tables[rules[0].table].sparkSession
     counts = run_concurrently(spark, {rule: partial(rule.count_failures, tables) for rule in rules})
-    rows = [(rule.target, rule.name, count, "FAIL" if count else "PASS") for rule, count in counts.items()]
+    rows = [(rule.target, rule.name, count, FAIL if count else PASS) for rule, count in counts.items()]
     return literal_table(spark, _RESULT_SCHEMA, rows)

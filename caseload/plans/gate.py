@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from caseload.frames import union_all
 from caseload.layouts import MARTS
+from caseload.names import FAIL, PASS
 from caseload.operators.reconciliation import reconcile_layers
 from caseload.operators.rules import run_checks
 from caseload.plans.outputs import Outputs
-from caseload.plans.verdicts import FAIL, PASS, Verdict, evaluate
+from caseload.plans.verdicts import Verdict, evaluate
 from caseload.sources import versions
 from caseload.sources.exports import export_tables
 from caseload.sources.files import write_evidence

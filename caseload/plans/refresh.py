@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload import schemas
 from caseload.errors import ChecksFailed, NoRowsLoaded
 from caseload.frames import literal_table
-from caseload.names import FACT
+from caseload.names import FACT, FAIL, PASS, SKIPPED
 from caseload.plans.dashboard import build_dashboard_extract
 from caseload.plans.extract import publish_extract
 from caseload.plans.gate import Models, Step, publish
@@ -19,7 +19,6 @@ from caseload.plans.landing import load_extract, load_landing
 from caseload.plans.models import build_models
 from caseload.plans.outputs import Outputs
 from caseload.plans.profile import profile_report
-from caseload.plans.verdicts import FAIL, PASS, SKIPPED
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources.csv_files import CsvRead

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, Row
 
 from caseload.errors import ChecksFailed
 from caseload.frames import literal_table
+from caseload.names import FAIL, PASS
 
 log = logging.getLogger(__name__)
 
-PASS, FAIL, SKIPPED = "PASS", "FAIL", "SKIPPED"
-
 
 @dataclass(frozen=True)
 class Verdict:
