@@ -204,13 +204,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser.set_defaults(start=DEFAULT_WINDOW.start, end=DEFAULT_WINDOW.end)
     jobs = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
 
-    def add(run: Callable, *, files: str | None = None, writes: bool = True) -> argparse.ArgumentParser:
+    def add(
+        run: Callable, *, files: str | None = None, writes: bool = True, windowed: bool = True
+    ) -> argparse.ArgumentParser:
         job = jobs.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
         if files:
             job.add_argument("files", nargs=files, help="CSV files, folders or patterns, plain or compressed")
         if writes:
             job.add_argument("--out", required=True, help="the output folder that the jobs share")
+        if writes and windowed:
             day = {"type": date.fromisoformat, "default": argparse.SUPPRESS}
             job.add_argument("--start", help=f"first day of the window ({DEFAULT_WINDOW.start})", **day)
             job.add_argument("--end", help=f"first day after the window ({DEFAULT_WINDOW.end})", **day)
@@ -222,10 +225,11 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (_prepare, _profile, _summarize):
         add(job, files="+")
     add(_validate, files="+", writes=False)
-    add(_load, files="+").add_argument("--replace", action="store_true", help="supersede the loaded rows")
-    for job in (_build, _check, _reconcile, _export, _quarantine, _deduplicate, _train, _score):
+    add(_load, files="+", windowed=False).add_argument("--replace", action="store_true", help="supersede loaded rows")
+    for job in (_build, _check, _reconcile, _export, _quarantine, _train, _score):
         add(job)
-    add(_dashboard).add_argument("--state-names", **state_names)
+    add(_deduplicate, windowed=False)
+    add(_dashboard, windowed=False).add_argument("--state-names", **state_names)
     for job in (_merge, _restate):
         add(job).add_argument("feed")
     stream = add(_stream)

@@ -1,4 +1,15 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``. A query needs only those that it reads.
+
+``download_records``      downloaded CSV files, unparsed, one row per record
+``source_complaints``     a download that is already split into text fields
+``extract_records``       prepared extracts as unparsed CSV records
+``prepared_complaints``   a prepared extract with typed columns
+``landed_complaints``     the warehouse's text-only landing table
+``complaint_updates``     the publisher's feed of late publications, revisions and withdrawals
+``state_names``           the display name of each state code
+``product_crosswalk``     hand-kept links from product labels to their successors
+``dashboard_selections``  saved dashboard filters
+"""
 
 from __future__ import annotations
 
