@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.schemas import Schema, ddl
+from caseload.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+HOT_KEY_ROWS = 2_000_000
 _BYTES_PER_VALUE = 16
 
 
@@ -48,10 +50,25 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored or checkpointed lookup for broadcast if it is small enough.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many rows, of which any number may share a key, to a stored lookup with one row per key.
 
-    Adaptive execution would make the same choice, but only after it had shuffled the large side. A lookup
-    over the limit is left to a shuffle join, in which adaptive execution splits the hot keys.
+    A lookup that is measured to be small is broadcast; adaptive execution would see that only after shuffling
+    the rows. Otherwise the join shuffles, and each hot key is salted over as many tasks as its rows need.
+    ``how`` is inner or one of the left joins.
     """
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+
+    # N rows have fewer than N / HOT_KEY_ROWS hot keys, so these can always be broadcast.
+    counts = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS}")
+    hot = F.broadcast(checkpoint(counts.selectExpr(f"`{key}`", f"int(ceil(count / {HOT_KEY_ROWS})) AS salts")))
+
+    def salted(table: DataFrame, salt: str) -> DataFrame:
+        return table.join(hot, key, "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+    # As a salt, the input partition separates even identical rows, and is the same when a task is run again.
+    spread = salted(rows, "spark_partition_id() % nvl(salts, 1)")
+    copies = salted(lookup, "explode(sequence(0, nvl(salts, 1) - 1))")
+    # The measured size overrules the planner's estimate, which could still lead it to broadcast.
+    return spread.join(copies.hint("merge"), [key, "salt"], how).drop("salt")

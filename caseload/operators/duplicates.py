@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.frames import broadcast_if_small
+from caseload.frames import join_lookup
 from caseload.functions.measures import total
 from caseload.operators.checks import check_unique
 from caseload.scratch import checkpoint
@@ -18,14 +18,14 @@ KEPT, CONTESTED, DROPPED = "kept", "contested", "dropped"
 
 
 def repeated_ids(complaints: DataFrame) -> DataFrame:
-    """Each complaint id that has several rows, as ``repeated_id``."""
-    return checkpoint(check_unique(complaints, "complaint_id").selectExpr("complaint_id AS repeated_id"))
+    """Each ``complaint_id`` that has several rows, with ``is_repeated`` to mark the rows that it is joined to."""
+    return checkpoint(check_unique(complaints, "complaint_id").selectExpr("complaint_id", "true AS is_repeated"))
 
 
 def find_contested(fact: DataFrame) -> DataFrame:
     """Give each row a ``disposition``: kept if it is alone with its id, and contested otherwise."""
-    marked = fact.join(broadcast_if_small(repeated_ids(fact)), F.expr("complaint_id = repeated_id"), "left")
-    disposition = f"if(repeated_id IS NULL, '{KEPT}', '{CONTESTED}') AS disposition"
+    marked = join_lookup(fact, repeated_ids(fact), "complaint_id", "left")
+    disposition = f"if(is_repeated, '{CONTESTED}', '{KEPT}') AS disposition"
     return marked.selectExpr(*fact.columns, "1L AS version_count", disposition)
 
 

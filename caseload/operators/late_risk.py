@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.frames import broadcast_if_small, literal_table
+from caseload.frames import join_lookup, literal_table
 from caseload.scratch import checkpoint
 
 CONTEXT_FEATURES = ("product", "issue", "state_code", "submitted_via")
@@ -53,7 +53,7 @@ def fit_late_risk(fact: DataFrame) -> RiskModel:
     cells = cells.withColumn("expected", F.col("known") * base_rate)
     companies = checkpoint(cells.groupBy("company_name").agg(_factor(_COMPANY_PRIOR)))
     context = (
-        cells.join(broadcast_if_small(companies), "company_name")
+        join_lookup(cells, companies, "company_name")
         .withColumn("expected", F.expr("expected * factor"))
         .unpivot(["late", "expected"], list(CONTEXT_FEATURES), "feature", "value")
         .groupBy("feature", "value")
@@ -66,10 +66,11 @@ def fit_late_risk(fact: DataFrame) -> RiskModel:
 def score_late_risk(fact: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``late_probability`` to fact rows. A company or label that the model never saw has the factor 1."""
     base_rate = model.context.where(f"feature = '{_BASE_RATE}'").first()["factor"]
-    companies, context = broadcast_if_small(model.companies), broadcast_if_small(model.context)
-    scored = fact.join(companies.withColumnRenamed("factor", "company_name_factor"), "company_name", "left")
-    for name in CONTEXT_FEATURES:
-        factors = context.where(f"feature = '{name}'").selectExpr(f"value AS {name}", f"factor AS {name}_factor")
-        scored = scored.join(factors, name, "left")
-    product = " * ".join(f"coalesce({name}_factor, 1)" for name in ("company_name", *CONTEXT_FEATURES))
+    factors = {"company_name": model.companies} | {
+        name: model.context.where(f"feature = '{name}'").drop("feature") for name in CONTEXT_FEATURES
+    }
+    scored = fact
+    for name, table in factors.items():
+        scored = join_lookup(scored, table.toDF(name, f"{name}_factor"), name, "left")
+    product = " * ".join(f"coalesce({name}_factor, 1)" for name in factors)
     return scored.selectExpr(*fact.columns, f"least({base_rate}D * {product}, 1) AS late_probability")

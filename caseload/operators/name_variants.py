@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseload.frames import join_lookup
 from caseload.functions.labels import UNKNOWN
 from caseload.functions.measures import VOLUME, total
 from caseload.operators.graphs import connected_components
@@ -50,7 +51,7 @@ def company_name_variants(fact: DataFrame, min_fuzzy_length: int = MIN_FUZZY_LEN
     forms = checkpoint(names.where("form <> ''").groupBy("form").agg(F.min("name_id").alias("form_id")))
     components = connected_components(link_single_edits(forms.where(F.length("form") >= min_fuzzy_length)))
     members = checkpoint(
-        names.join(forms, "form", "left")
+        join_lookup(names, forms, "form", "left")
         .withColumn("node", F.coalesce("form_id", "name_id"))
         .join(components, "node", "left")
         .selectExpr("company_name", VOLUME, "coalesce(component, node) AS group_id")
@@ -60,5 +61,4 @@ def company_name_variants(fact: DataFrame, min_fuzzy_length: int = MIN_FUZZY_LEN
         F.count("*").alias("group_size"),
         total(VOLUME, "group_volume"),
     )
-    # Adaptive execution splits a hot key only if the other side is not a running aggregation.
-    return members.join(checkpoint(groups), "group_id").drop("group_id")
+    return join_lookup(members, checkpoint(groups), "group_id").drop("group_id")

@@ -16,7 +16,7 @@ from caseload.operators.duplicates import repeated_ids
 
 
 def mark_repeats(prepared: DataFrame) -> DataFrame:
-    """Add ``repeated_id``: the id of a row that shares it with another, and null for all other rows.
+    """Add ``is_repeated``: true for a row that shares its id with another, and null for all other rows.
 
     A summary of marked rows simply counts the others, and shuffles the repeated ids alone. So several summaries
     together shuffle every id once, and not once each. If too many ids repeat for that, nothing is added.
@@ -24,12 +24,13 @@ def mark_repeats(prepared: DataFrame) -> DataFrame:
     repeated = repeated_ids(prepared)
     if not fits_broadcast(repeated):
         return prepared
-    return prepared.join(F.broadcast(repeated), F.expr("complaint_id = repeated_id"), "left")
+    return prepared.join(F.broadcast(repeated), "complaint_id", "left")
 
 
 def _complaint_count(prepared: DataFrame) -> Column:
-    if "repeated_id" in prepared.columns:
-        return F.expr("count(complaint_id) - count(repeated_id) + count(DISTINCT repeated_id) AS complaint_count")
+    if "is_repeated" in prepared.columns:
+        single, repeated = "if(is_repeated, NULL, complaint_id)", "if(is_repeated, complaint_id, NULL)"
+        return F.expr(f"count({single}) + count(DISTINCT {repeated}) AS complaint_count")
     return F.expr("count(DISTINCT complaint_id) AS complaint_count")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload import schemas
-from caseload.frames import broadcast_if_small, union_all
+from caseload.frames import join_lookup, union_all
 from caseload.functions.measures import COUNTS, VOLUME, fact_counts, total
 from caseload.functions.parsing import is_id, parse_date, parse_id
 from caseload.operators.marts import finish_monthly
@@ -75,9 +75,14 @@ def fact_of_updates(updates: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW)
     return fact_of(as_landed, window)
 
 
-def changed_ids(changes: DataFrame) -> DataFrame:
-    """The ids of stored changes, ready to be joined to the fact: broadcast if they are few enough."""
-    return broadcast_if_small(changes.select("complaint_id"))
+def replaced_rows(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact rows of the complaints that stored changes are about."""
+    return join_lookup(fact, changes.select("complaint_id"), "complaint_id", "left_semi")
+
+
+def unchanged_rows(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact rows of all other complaints."""
+    return join_lookup(fact, changes.select("complaint_id"), "complaint_id", "left_anti")
 
 
 def update_monthly(
@@ -89,7 +94,7 @@ def update_monthly(
         by_month = rows.groupBy("month_start").agg(*fact_counts())
         return by_month.selectExpr("month_start", *(f"{sign}{name} AS {name}" for name in COUNTS))
 
-    replaced = fact.join(changed_ids(changes), "complaint_id", "left_semi")
+    replaced = replaced_rows(fact, changes)
     added = fact_of_updates(changes, window)
     entries = [monthly.selectExpr("month_start", *COUNTS), counts(replaced, "-"), counts(added, "+")]
     balance = union_all(entries).groupBy("month_start").agg(*map(total, COUNTS))

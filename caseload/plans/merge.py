@@ -64,10 +64,10 @@ def merge_updates(updates: DataFrame, target: str, window: AnalysisWindow = DEFA
         logs = {APPLIED_UPDATES: changes, REJECTED_UPDATES: feed.unusable_updates(updates)}
         writes = {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in logs.items()}
         changes = run_concurrently(spark, writes)[APPLIED_UPDATES]
-        ids, added = feed.changed_ids(changes), feed.fact_of_updates(changes, window)
-        touched = fact.join(ids, "complaint_id", "left_semi").unionByName(added)
+        added = feed.fact_of_updates(changes, window)
+        touched = feed.replaced_rows(fact, changes).unionByName(added)
         years = [row[YEAR] for row in touched.select(YEAR).distinct().collect()]
-        unchanged = fact.where(F.col(YEAR).isin(years)).join(ids, "complaint_id", "left_anti")
+        unchanged = feed.unchanged_rows(fact.where(F.col(YEAR).isin(years)), changes)
         materialize(unchanged.unionByName(added), FACT, folder)
         # A year that lost all its rows must still hide its earlier edition.
         for year in years:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.frames import broadcast_if_small
+from caseload.frames import join_lookup
 from caseload.functions.csv_text import is_well_formed, split_record
 from caseload.functions.reuse import built_once, evaluated_once
 
@@ -78,5 +78,5 @@ def apply_verdicts(records: DataFrame, verdicts: DataFrame) -> CsvRead:
         log.warning("Refused file %s: %s", file_id, reason)
     if len(first_refusals) > _REFUSALS_LOGGED:
         log.warning("Refused %d files in all", refused.count())
-    accepted = broadcast_if_small(verdicts.where("reason IS NULL").drop("reason"))
-    return CsvRead(records.where(IS_DATA).join(accepted, "file_id"), refused if first_refusals else None)
+    accepted = verdicts.where("reason IS NULL").drop("reason")
+    return CsvRead(join_lookup(records.where(IS_DATA), accepted, "file_id"), refused if first_refusals else None)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
-from caseload.frames import broadcast_if_small
+from caseload.frames import join_lookup
 from caseload.functions.csv_text import is_well_formed
 from caseload.functions.labels import replace_missing
 from caseload.functions.parsing import parse_date, parse_integer
@@ -109,7 +109,7 @@ def read_prepared_csv(records: DataFrame) -> CsvRead:
         .when(F.col("lacks_value"), "a required value is missing")
         .alias("reason")
     )
-    located = records.join(broadcast_if_small(layouts), "file_id", "left")
+    located = join_lookup(records, layouts, "file_id", "left")
     verdicts = checkpoint(
         _parse_by_name(located, "file_id", "record_no", "record_text")
         .groupBy("file_id")

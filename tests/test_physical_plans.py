@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseload import frames
 from caseload.operators import marts, monitoring, profiling, staging
@@ -19,7 +20,7 @@ from caseload.queries import (
     updates,
     updates_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, rows_of, values_of
 
 # The JVM leaves longer methods to its interpreter, which is several times slower.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -35,6 +36,14 @@ def fact(spark, sample_dir):
     return inputs.fact(spark, sample_dir)
 
 
+@pytest.fixture
+def tiny_limits(set_conf, monkeypatch):
+    """Make every lookup too large to broadcast, and any key with over 20 rows a hot one."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "HOT_KEY_ROWS", 20)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def columns_read(result):
     return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", physical_plan(result))[1]))
 
@@ -92,9 +101,16 @@ def test_wide_projections_stay_small_enough_to_be_compiled(spark, sample_dir, se
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_results_are_the_same_without_any_broadcast(spark, odd_dir, set_conf, monkeypatch, query, sql):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, sql, odd_dir)
-    assert "Broadcast" not in physical_plan(result)
+def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_dir, tiny_limits, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, tiny_limits, set_conf, how):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    joined = frames.join_lookup(rows, lookup, "key", how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 600
