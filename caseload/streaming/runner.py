@@ -22,7 +22,9 @@ class Pace:
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, pace: Pace) -> DataFrame:
     """The rows of the Parquet files at ``path``, and of those that arrive there later."""
-    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", pace.max_files_per_batch)
+    # By default Spark ignores a file whose time stamp is a week older than the newest that it has seen.
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": pace.max_files_per_batch}
+    reader = spark.readStream.schema(ddl(schema)).options(**options)
     # Spark streams from a folder or a pattern. Empty braces make a pattern, which may also name a single file.
     return reader.parquet(files.require(spark, path).rstrip("/") + "{}")
 

@@ -1,6 +1,8 @@
 """Merging the update feed, in batches and as a stream: order, repeats and stops must not matter."""
 
+import os
 import random
+import time
 from datetime import date
 from pathlib import Path
 
@@ -17,7 +19,17 @@ from caseload.sources import files, versions
 from caseload.sources.tables import publish_table, read_table
 from caseload.streaming import intake, monthly, status, update_log
 from caseload.streaming.runner import Pace
-from tests.support import assert_matches_sql, fact, failing, rows_of, table, update_row, values_of
+from tests.support import (
+    assert_matches_sql,
+    fact,
+    failing,
+    landed_row,
+    rows_of,
+    table,
+    update_row,
+    values_of,
+    write_parquet_file,
+)
 
 
 def feed(spark, *rows):
@@ -140,6 +152,33 @@ def test_stream_survives_shuffled_batches_and_stops(spark, odd_dir, tmp_path, ou
     assert_matches_sql(read(spark, out).drop(*schemas.RAW_FIELDS), sql, odd_dir)
 
 
+def test_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path, out):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    write_parquet_file(tmp_path / "landed" / "1.parquet", schemas.LANDING, [landed_row()])
+    query = monthly.start_monthly_operations(spark, f"{tmp_path}/landed", out, Pace("100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        # A file must appear in the folder whole.
+        arrival = write_parquet_file(tmp_path / "2.parquet", schemas.LANDING, [landed_row()] * 2)
+        Path(arrival).rename(tmp_path / "landed" / "2.parquet")
+        # The first call may end on a listing that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(monthly.read_monthly_operations(spark, out), "complaint_volume") == [3]
+
+
+def test_file_that_arrives_with_an_old_time_stamp_is_still_read(spark, tmp_path, out):
+    for update_id, age_in_days in ((1, 0), (2, 30)):
+        path = write_parquet_file(f"{tmp_path}/feed/{update_id}.parquet", schemas.UPDATES, [update_row(update_id, 1)])
+        written_at = time.time() - age_in_days * 86_400
+        os.utime(path, (written_at, written_at))
+        update_log.start_update_log(spark, f"{tmp_path}/feed", out).awaitTermination()
+    assert values_of(update_log.read_update_log(spark, out), "update_id") == [1, 2]
+
+
 def test_late_update_does_not_revive_a_withdrawal_even_after_compaction(spark, out):
     batches = [update_row(1, 5, "publish"), update_row(2, 9, "withdraw"), update_row(3, 2), update_row(4, 7)]
     for update in batches:
