@@ -1,7 +1,8 @@
 """Two walks over link tables. Both take a number of passes that is logarithmic in the longest path.
 
 Each pass is written as a table and not checkpointed. A checkpoint keeps the planner's size estimate, which every
-join multiplies, until after a dozen passes the estimate has so many digits that planning never ends.
+join multiplies, until after a dozen passes the estimate has so many digits that planning never ends. A hub or a
+giant component is a hot key in every join here, so all of them go through ``join_lookup``.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.frames import join_lookup
 from caseload.scratch import spill
 
 
@@ -18,11 +20,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns each node with the ``target`` at the end of its chain. A node whose chain runs into a cycle has
     no end and is left out. Each pass points every node at its target's target.
     """
-    pointers = links.selectExpr("node", "target", "false AS at_end")
+    pointers = spill(links.selectExpr("node", "target", "false AS at_end"), "pointers")
     open_before = None
     while True:
         onward = pointers.toDF("target", "next_target", "next_at_end")
-        jumped = pointers.join(onward, "target", "left").selectExpr(
+        jumped = join_lookup(pointers, onward, "target", "left").selectExpr(
             "node", "coalesce(next_target, target) AS target", "coalesce(next_at_end, true) AS at_end"
         )
         pointers = spill(jumped, "pointers")
@@ -52,12 +54,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(spill(leaders, "leaders"))
         for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+            edges = join_lookup(edges, merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges = spill(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
-        components = leaders.join(components.toDF("component", "merged_into"), "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
+        merged = join_lookup(leaders, components.toDF("component", "merged_into"), "component", "left")
+        components = spill(merged.selectExpr("node", "coalesce(merged_into, component) AS component"), "components")
     return components
