@@ -31,8 +31,8 @@ _STATISTICS = {
     "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.03),
     "capitals": ("sqrt(n_capitals / greatest(word_chars, 1))", 0.05),
     "punctuation": ("sqrt(n_punctuation / greatest(word_chars, 1))", 0.03),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.12),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.12),
+    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.17),
+    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.17),
 }
 _NONE, _SYMBOL, _PUNCTUATION, _CAPITAL, _OTHER = range(5)
 

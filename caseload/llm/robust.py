@@ -37,7 +37,7 @@ def fit_mcd(points: DataFrame, floors: Mapping[str, float], support: float = 0.7
 
     ``floors`` names the columns, which must hold no nulls, with the least spread to assume for each. ``points``
     is read once per step, so it should be stored. Steps start both from the median and from the mean, and the
-    smaller determinant wins. A last step takes back all points that the winner finds ordinary.
+    smaller determinant wins. The last steps take back all points that the winner finds ordinary.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least a half and less than all")
@@ -57,9 +57,12 @@ def fit_mcd(points: DataFrame, floors: Mapping[str, float], support: float = 0.7
         models = _step(points, models, floors, ring, nearest, support)
         if models.where(F.col("gain") > _TOLERANCE).isEmpty():
             break
-    best = models.withColumn("estimates", F.slice("estimates", 1, 1))
-    final = _step(points, best, floors, (squared_distance(names) > cutoff).cast("long"), ordinary, _REWEIGHTED_SHARE)
-    return final.select("group", F.inline("estimates"))
+    models = models.withColumn("estimates", F.slice("estimates", 1, 1))
+    is_far = (squared_distance(names) > cutoff).cast("long")
+    # Outliers make the raw estimate too wide, so the first cut keeps more than its share, and a second corrects that.
+    for _ in range(2):
+        models = _step(points, models, floors, is_far, ordinary, _REWEIGHTED_SHARE)
+    return models.select("group", F.inline("estimates"))
 
 
 def squared_distance(names: Sequence[str]) -> Column:

@@ -33,7 +33,7 @@ def test_each_source_is_judged_by_its_own_norm_and_junk_cannot_mask_itself(spark
     prose = Prose(4)
 
     def tabular():
-        return prose.text(prose.randint(80, 300)).replace(" ", " | ")
+        return prose.text(prose.randint(80, 300)).replace(" ", "| ")
 
     clean = [(prose.text(prose.randint(50, 400)), "en", source) for source in ["web"] * 120 + [None, "tiny"]]
     tables = [(tabular(), "en", "tables") for _ in range(60)]
@@ -62,7 +62,7 @@ def test_chi_square_quantiles(share, degrees, value):
     assert robust.chi_square_quantile(share, degrees) == pytest.approx(value, abs=1e-3)
 
 
-def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, sample_dir):
+def test_verdicts_agree_with_the_labels_of_the_sample_tables(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     outcomes = bag(judged.where("n_words >= 50"), "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
