@@ -40,7 +40,7 @@ SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml$|\.ini
 
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/]{1,64}:)[!-~&&[^@/]]{4,}+(?=@)"
-_ASSIGNED = r"""(?<=[=:][ \t]{0,3}["']?)(?!//|=)[!-~&&[^"'`,;]]{8,}+"""
+_ASSIGNED = r"""(?<=[=:][ \t]{0,3}["']?|[Bb]earer |: Basic )(?!//|=)[!-~&&[^"'`,;]]{8,}+"""
 _LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,4}+(?:={1,2}+(?![!-~&&[^\"',;]]))?"
 # Most positions fail one of the two cheap tests at the front.
 _CANDIDATE = rf"(?<![\w+/-])(?=[!-~]{{8}})(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_TOKEN})"
