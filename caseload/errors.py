@@ -1,5 +1,9 @@
 """Failures that a job raises on purpose."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
 
 class CaseloadError(Exception):
     """A job stopped because its input, target or settings do not allow it to go on."""
@@ -13,10 +17,25 @@ class TargetNotEmpty(CaseloadError):
     """A load would replace existing rows, and was not told to."""
 
 
-class NoRowsLoaded(CaseloadError):
+class InputRefused(CaseloadError):
+    """A job published nothing because of its input files, of which it refused ``refused_files``.
+
+    ``files`` has a row for each ``file_id``: its status in a load, or else the reason for its refusal.
+    """
+
+    def __init__(self, message: str, refused_files: int = 0, files: DataFrame | None = None) -> None:
+        super().__init__(message)
+        self.refused_files, self.files = refused_files, files
+
+
+class NoRowsLoaded(InputRefused):
     """A load had no rows to put into its target."""
 
 
+class SplitOutput(CaseloadError):
+    """One folder was asked for, but the output is spread over several versions."""
+
+
 class ColumnMismatch(CaseloadError):
     """A table does not have the columns that its consumers depend on."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -41,6 +43,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into Parquet. Suits wide tables of which each reader wants a few columns."""
-    path = scratch_path(rows.sparkSession, purpose)
+    return _store(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it when the block ends. Nothing else is ever removed."""
+    path = scratch_path(spark, purpose)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+@contextmanager
+def temporary_spills(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``spill`` whose tables are removed when the block ends, so they must not be read after it."""
+    with temporary_folder(spark, "job") as folder:
+        yield lambda rows, purpose: _store(rows, f"{folder}/{purpose}-{uuid4().hex}")

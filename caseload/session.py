@@ -36,6 +36,15 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with the caller's settings and some others, so that the caller's stay as they are."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run tasks that each start Spark jobs, and return their results under the same keys.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from datetime import datetime, timezone
 from typing import Any
 
@@ -45,16 +46,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. It is an error if the file is already there."""
+def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[str] = ()) -> None:
+    """Create a file of a small text and then the bytes of other files. It is an error if it is already there."""
     system, location = _open(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
+        for other in followed_by:
+            with _reading(spark, other) as source:
+                source.transferTo(stream)
     finally:
         stream.close()
 
 
+def _reading(spark: SparkSession, path: str) -> closing:
+    system, location = _open(spark, path)
+    return closing(system.open(location))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """A small JSON document."""
+    with _reading(spark, path) as source:
+        return json.loads(source.readAllBytes())
+
+
 def write_evidence(
     spark: SparkSession, document: Mapping[str, Any], path: str, generated_at: datetime | None = None
 ) -> None:

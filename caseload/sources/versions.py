@@ -1,16 +1,17 @@
 """All-or-nothing publishing of outputs.
 
 Overwriting a folder destroys the old data before the new data exists, so a job that stops half-way leaves
-nothing. Instead each run writes a new numbered folder under the output path and, as its last act, puts a
-marker file into it. Readers ignore folders without a marker::
+nothing. Instead each run writes a new numbered folder under the output path and, as its last act, enters it in
+the output's journal. Readers ignore folders that are not in the journal::
 
-    exports/v00000001-5d41402a/   _FULL       replaced by the next full version
-    exports/v00000002-7d793037/               a stopped run
-    exports/v00000003-9e107d9d/   _FULL       current
-    exports/v00000004-e4d909c2/   _INCREMENT  adds to the versions before it
+    exports/v00000001-5d41402a/                              replaced by the next full version
+    exports/v00000002-7d793037/                              a stopped run
+    exports/v00000003-9e107d9d/                              current
+    exports/_journal/published/v00000001-5d41402a.full
+    exports/_journal/published/v00000003-9e107d9d.full
 
-Nothing is ever deleted here, so readers that are still on an older version are not disturbed. An output
-path takes one writer at a time.
+An entry that ends in ``.increment`` adds to the versions before it. Nothing is ever deleted here, so readers that
+are still on an older version are not disturbed. An output path takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,37 +23,46 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from caseload.errors import MissingInput
+from caseload.errors import MissingInput, SplitOutput
 from caseload.sources import files
 
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
-_FULL, _INCREMENT = "_FULL", "_INCREMENT"
+_FULL, _INCREMENT = ".full", ".increment"
+
+
+def journal(root: str) -> str:
+    """The folder that gains one small file whenever a version is published, so that a stream can follow it."""
+    return f"{root}/_journal/published"
 
 
 def _version_names(spark: SparkSession, root: str) -> list[str]:
     return [name for name in files.list_names(spark, root) if _VERSION.fullmatch(name)]
 
 
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    """Whether any run, even one that did not finish, has written a version here."""
+    return bool(_version_names(spark, root))
+
+
+def _live_entries(spark: SparkSession, root: str) -> list[str]:
+    entries = [name for name in files.list_names(spark, journal(root)) if name.endswith((_FULL, _INCREMENT))]
+    return entries[max((place for place, name in enumerate(entries) if name.endswith(_FULL)), default=0) :]
+
+
 @contextmanager
 def new_version(spark: SparkSession, root: str, *, incremental: bool = False) -> Iterator[str]:
     """Give a fresh folder to write into, and publish it if the block ends without an error."""
     earlier = _version_names(spark, root)
     number = int(_VERSION.fullmatch(earlier[-1])[1]) + 1 if earlier else 1
-    folder = f"{root}/v{number:08d}-{uuid4().hex[:8]}"
-    yield folder
-    files.write_text(spark, f"{folder}/{_INCREMENT if incremental else _FULL}", "")
+    name = f"v{number:08d}-{uuid4().hex[:8]}"
+    yield f"{root}/{name}"
+    files.make_folder(spark, f"{root}/{name}")
+    files.write_text(spark, f"{journal(root)}/{name}{_INCREMENT if incremental else _FULL}", f"{name}\n")
 
 
 def live_versions(spark: SparkSession, root: str) -> list[str]:
     """The folders that make up the output, oldest first: the last full version and the increments since."""
-    live = []
-    for name in reversed(_version_names(spark, root)):
-        folder = f"{root}/{name}"
-        if files.exists(spark, f"{folder}/{_FULL}"):
-            return [folder, *live]
-        if files.exists(spark, f"{folder}/{_INCREMENT}"):
-            live.insert(0, folder)
-    return live
+    return [f"{root}/{entry.partition('.')[0]}" for entry in _live_entries(spark, root)]
 
 
 def published_versions(spark: SparkSession, root: str) -> list[str]:
@@ -71,10 +81,15 @@ def superseded_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def find_current(spark: SparkSession, root: str) -> str | None:
-    """The newest published folder, or ``root`` itself if other tools put data straight into it."""
-    live = live_versions(spark, root)
-    if live:
-        return live[-1]
+    """The folder that holds the whole output, which is ``root`` itself if other tools put data straight into it.
+
+    Raises ``SplitOutput`` if the output has increments, because no one folder holds it then.
+    """
+    entries = _live_entries(spark, root)
+    if entries and entries[-1].endswith(_INCREMENT):
+        raise SplitOutput(f"{root} has increments, so no one folder holds all of it")
+    if entries:
+        return f"{root}/{entries[-1].removesuffix(_FULL)}"
     names = files.list_names(spark, root)
     holds_data = any(not _VERSION.fullmatch(name) and not name.startswith(("_", ".")) for name in names)
     return root if holds_data else None

@@ -4,6 +4,8 @@ import csv
 import io
 import json
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -151,6 +153,21 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, once the block has ended, Spark's metrics of each stage that ran within it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
 def run_sql(sql, data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
