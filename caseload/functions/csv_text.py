@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from caseload.functions.reuse import built_once
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+_UP_TO_OPEN_FIELD = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 
 
 @built_once
@@ -43,3 +45,22 @@ def has_odd_quotes(column: str) -> Column:
     """Whether a line opens or closes a quoted field that runs over a line break."""
     without_quotes = F.replace(column, F.lit('"'), F.lit(""))
     return (F.octet_length(column) - F.octet_length(without_quotes)) % 2 == 1
+
+
+@built_once
+def opens_record(column: str) -> Column:
+    """Whether a line is sound as the first of several in a record."""
+    return F.col(column).rlike(rf"\A{_UP_TO_OPEN_FIELD}\z")
+
+
+@built_once
+def continues_record(column: str) -> Column:
+    """Whether a line is sound as one that starts and ends inside quotes."""
+    return F.col(column).rlike(rf'\A{_QUOTED_TEXT}(?:",{_UP_TO_OPEN_FIELD})?\z')
+
+
+@built_once
+def closes_record(column: str) -> Column:
+    """Whether a line is sound as the last of several in a record."""
+    line = F.col(column)
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,28 +21,34 @@ log = logging.getLogger(__name__)
 
 IS_HEADER = "record_no = 0"
 IS_DATA = "record_no <> 0"
-_REFUSALS_LOGGED = 20
 
 
-class CsvRead(NamedTuple):
-    """The ``rows`` of the accepted files, and the ``file_id`` and ``reason`` of the ``refused``, if any."""
+@dataclass(frozen=True)
+class CsvRead:
+    """The ``rows`` of the accepted files. ``files`` has each ``file_id``, with a ``reason`` if it was refused."""
 
     rows: DataFrame
-    refused: DataFrame | None = None
+    files: DataFrame | None = None
+    accepted_count: int = 0
+    refused_count: int = 0
 
+    @property
+    def refused(self) -> DataFrame | None:
+        """The refused files, if there are any."""
+        return self.files.where("reason IS NOT NULL").select("file_id", "reason") if self.refused_count else None
 
-def read_headers(records: DataFrame) -> DataFrame:
-    """Each file's ``header`` as an array of names; null if its quoting is broken."""
-    header = F.when(is_well_formed("record_text"), split_record("record_text"))
-    return records.where(IS_HEADER).select("file_id", header.alias("header"))
 
+def with_headers(records: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregate each file's records, and add its ``header`` as an array of names; null if its quoting is broken."""
+    text = F.get(F.collect_list(F.when(F.expr(IS_HEADER), F.col("record_text"))), 0).alias("header")
+    header = F.when(is_well_formed("header"), split_record("header"))
+    return records.groupBy("file_id").agg(*totals, text).withColumn("header", header)
 
-def find_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The ``positions``, from 0, at which each file's header first has ``names``; null if it lacks one."""
+
+def positions_of(names: Iterable[str]) -> Column:
+    """The positions, from 0, at which the ``header`` first has ``names``; null if it lacks one."""
     found = F.transform(text_array(*names), lambda name: F.array_position("header", name).cast("int") - 1)
-    return read_headers(records).select(
-        "file_id", F.when(~F.array_contains(found, -1), found).alias("positions")
-    )
+    return F.when(~F.array_contains(found, -1), found)
 
 
 @built_once
@@ -72,11 +78,10 @@ def fields_by_position(columns: Iterable[str]) -> list[str]:
 
 def apply_verdicts(records: DataFrame, verdicts: DataFrame) -> CsvRead:
     """Keep the data records of files whose verdict has no ``reason``, and log the other files."""
-    refused = verdicts.where("reason IS NOT NULL").select("file_id", "reason")
-    first_refusals = refused.orderBy("file_id").take(_REFUSALS_LOGGED + 1)
-    for file_id, reason in first_refusals[:_REFUSALS_LOGGED]:
-        log.warning("Refused file %s: %s", file_id, reason)
-    if len(first_refusals) > _REFUSALS_LOGGED:
-        log.warning("Refused %d files in all", refused.count())
-    accepted = verdicts.where("reason IS NULL").drop("reason")
-    return CsvRead(join_lookup(records.where(IS_DATA), accepted, "file_id"), refused if first_refusals else None)
+    accepted = join_lookup(records.where(IS_DATA), verdicts.where("reason IS NULL").drop("reason"), "file_id")
+    counts = verdicts.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
+    read = CsvRead(accepted, verdicts.select("file_id", "reason"), *counts)
+    if read.refused_count:
+        for file_id, reason in read.refused.toLocalIterator():
+            log.warning("Refused file %s: %s", file_id, reason)
+    return read

@@ -3,33 +3,35 @@
 ``record_no`` orders the records of a file, and 0 is its header. The strict readers work on this table, so
 they serve both files on disk and records that an ingestion service has already stored.
 
-Spark's multi-line CSV mode gives each file to one task, however large. Here files are read as lines, in
-parallel, and the few lines that belong together are joined afterwards: a line ends inside a quoted field
-exactly if the file holds an odd number of quotes up to there.
+Spark's multi-line CSV mode gives each file to one task, however large. Here files are read as lines, in parallel,
+and each task joins the lines of its own records. Only the one record that crosses the end of a split is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.errors import MissingInput
-from caseload.functions.csv_text import has_odd_quotes
-from caseload.sources import files, versions
+from caseload.frames import literal_table, union_all
+from caseload.functions import csv_text
+from caseload.scratch import spill, temporary_spills
+from caseload.sources import csv_lines, files, versions
 
 # A table, the path of a Parquet table (ending in .parquet), or paths and patterns of CSV files.
 CsvInput = DataFrame | str | Sequence[str]
 
-_BLOCK = ["file_id", "split_start", "block_no"]
+_RECORDS = {"file_id": "string", "record_no": "bigint", "record_text": "string"}
 
 
 @contextmanager
-def open_input(spark: SparkSession, source: CsvInput) -> Iterator[DataFrame]:
-    """The input as a table. CSV files become records, which are split only once within the block."""
+def open_input(spark: SparkSession, source: CsvInput, *, one_line_header: bool = False) -> Iterator[DataFrame]:
+    """The input as a table. CSV files become records, of which nothing stays in scratch space after the block."""
     if isinstance(source, DataFrame):
         yield source
         return
@@ -40,81 +42,65 @@ def open_input(spark: SparkSession, source: CsvInput) -> Iterator[DataFrame]:
         yield spark.read.parquet(*(files.require(spark, path) for path in paths))
         return
     paths = [versions.find_current(spark, path) or path for path in paths]
-    records = read_csv_records(spark, paths).persist(StorageLevel.DISK_ONLY)
-    try:
-        yield records
-    finally:
-        records.unpersist()
+    with temporary_spills(spark) as store:
+        yield read_csv_records(spark, paths, one_line_header=one_line_header, store=store)
 
 
 def read_csv_records(
-    spark: SparkSession, paths: Sequence[str], *, block_lines: int = 20_000, max_record_lines: int = 100_000
+    spark: SparkSession,
+    paths: Sequence[str],
+    *,
+    one_line_header: bool = False,
+    store: Callable[[DataFrame, str], DataFrame] = spill,
 ) -> DataFrame:
-    """Split plain or compressed CSV files into records.
+    """Split plain or compressed CSV files into records, which may have any number of lines.
 
-    ``file_id`` is the file's path and ``record_no`` the line, counted from 0, on which the record starts.
-    A quote that stays open for well over ``max_record_lines`` is taken for a stray one: the lines it covers
-    are not joined and get a null text, for which every reader refuses the file.
+    ``file_id`` is the file's path and ``record_no`` the line, counted from 0, on which the record starts. A record
+    ends at the first line that breaks its quoting. If it is long by then, or if its quote never closes, its lines
+    are not joined and its text is null. A file without lines has an empty header. With ``one_line_header`` the
+    first line is a record whatever it holds.
     """
-    lines = _locate_lines(_read_lines(spark, paths, block_lines), max_record_lines)
-    is_fragment = ~F.col("is_runaway") & ((F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1))
-    whole = lines.where(~is_fragment).select(
-        "file_id", "line_no", F.when(~F.col("is_runaway"), F.col("line")).alias("text")
-    )
-    # The first and last line of a record toggle the quote state, and no other, so toggles pair up.
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        lines.where(is_fragment)
-        .groupBy("file_id", F.expr("toggles_before DIV 2").alias("pair"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("text"))
-        .drop("pair")
-    )
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.unionByName(joined).select(
-        "file_id", F.col("line_no").alias("record_no"), without_return.alias("record_text")
-    )
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str], block_lines: int) -> DataFrame:
-    """The files' lines, in blocks of consecutive lines. ``sequence`` rises within a split of a file."""
     text = spark.read.text([files.require(spark, path) for path in dict.fromkeys(paths)], lineSep="\n")
-    return text.select(
+    lines = text.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-        F.col("value").alias("line"),
-        has_odd_quotes("value").cast("int").alias("toggles"),
-    ).withColumn("block_no", F.expr(f"sequence DIV {block_lines}"))
-
-
-def _locate_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Count the lines and the quote toggles before each line: first block by block, then within blocks."""
-    earlier_blocks = (
-        Window.partitionBy("file_id")
-        .orderBy("split_start", "block_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    all_quoted = (F.col("block_toggles") == 0) & (F.col("toggle_offset") % 2 == 1)
-    same_quote = Window.partitionBy("file_id", "toggle_offset")
-    quoted_lines = F.sum(F.when(all_quoted, F.col("block_lines"))).over(same_quote)
-    blocks = (
-        lines.groupBy(_BLOCK)
-        .agg(F.count("*").alias("block_lines"), F.sum("toggles").alias("block_toggles"))
-        .withColumn("line_offset", F.sum("block_lines").over(earlier_blocks) - F.col("block_lines"))
-        .withColumn("toggle_offset", F.sum("block_toggles").over(earlier_blocks) - F.col("block_toggles"))
-        .withColumn("is_runaway", all_quoted & (quoted_lines > max_record_lines))
-    )
-    block = Window.partitionBy(_BLOCK)
-    so_far = block.orderBy("sequence").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    line_no = F.when(
-        F.col("block_lines") == F.count("*").over(block), F.col("line_offset") + F.row_number().over(so_far) - 1
-    ).otherwise(F.raise_error("The CSV files or their splits changed between two passes over them"))
-    return lines.join(blocks, _BLOCK, "left").select(
-        "file_id",
-        "line",
-        "toggles",
-        F.coalesce("is_runaway", F.lit(True)).alias("is_runaway"),
-        line_no.alias("line_no"),
-        (F.col("toggle_offset") + F.sum("toggles").over(so_far) - F.col("toggles")).alias("toggles_before"),
+        (F.lit(one_line_header) & (F.col("_metadata.file_block_start") == 0)).alias("skips_line"),
+        _effect("value").alias("effect"),
+        csv_text.closes_record("value").alias("closes"),
+        F.col("value").cast("binary").alias("line"),
     )
+    # One small row for each split, which is about what Spark itself keeps to plan the scan.
+    splits = csv_lines.resolve(lines.drop("line").mapInArrow(csv_lines.summarize, csv_lines.SUMMARY).collect())
+    lines = lines.select("split", "skips_line", "effect", "line")
+    spans = {(split.file_id, span) for split in splits.values() for span in split.spans}
+
+    whole = lines.mapInArrow(partial(csv_lines.whole_records, splits=splits), csv_lines.RECORDS)
+    parts = [whole.withColumn("record_text", F.col("record_text").cast("string"))]
+    if any(span.is_sound for _, span in spans):
+        fragments = lines.mapInArrow(partial(csv_lines.fragments, splits=splits), csv_lines.FRAGMENTS)
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", F.col("line").cast("string").alias("line"))))
+        joined = F.array_join(in_order["line"], "\n").alias("record_text")
+        parts.append(store(fragments.groupBy("file_id", "record_no").agg(joined), "records"))
+
+    with_lines = {_plain_path(split.file_id) for split in splits.values()}
+    marks = [(path, 0, "") for path in map(_plain_path, text.inputFiles()) if path not in with_lines]
+    marks += [(file_id, span.first, None) for file_id, span in spans if not span.is_sound]
+    if marks:
+        parts.append(literal_table(spark, _RECORDS, marks))
+
+    record = F.col("record_text")
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return union_all(parts).withColumn("record_text", without_return)
+
+
+def _effect(line: str) -> Column:
+    swaps = F.when(csv_text.opens_record(line), csv_lines.SWAPS).otherwise(csv_lines.ENDS)
+    keeps = F.when(csv_text.continues_record(line), csv_lines.KEEPS).otherwise(csv_lines.ENDS)
+    has_quotes = F.col(line).contains('"')
+    return F.when(~has_quotes, csv_lines.KEEPS).when(csv_text.has_odd_quotes(line), swaps).otherwise(keeps).cast("byte")
+
+
+def _plain_path(path: str) -> str:
+    """Spark writes a path without a host with one slash in some places and with three in others."""
+    return re.sub(r"^(\w+):///", r"\1:/", path)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from caseload import schemas
 from caseload.functions.csv_text import is_well_formed
 from caseload.operators.preparation import minimize_columns, null_missing_markers
-from caseload.scratch import checkpoint, spill
+from caseload.scratch import checkpoint, temporary_spills
 from caseload.sources import csv_files
 from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput, open_input
@@ -24,17 +25,14 @@ def validate_download_files(records: DataFrame, headers: Mapping[str, str] = sch
     that its header lacks. Both are null for a readable file.
     """
     missing = F.array_except(csv_files.text_array(*headers.values()), F.coalesce("header", F.array()))
-    return (
-        _screen(records)
-        .join(csv_files.read_headers(records), "file_id", "left")
-        .withColumn("missing_headers", F.nullif(F.array_join(missing, ", "), F.lit("")))
-        .drop("header")
-    )
+    listed = F.nullif(F.array_join(missing, ", "), F.lit(""))
+    return _screen(records).withColumn("missing_headers", listed).drop("header")
 
 
 def _screen(records: DataFrame) -> DataFrame:
     broken = F.when(~is_well_formed("record_text"), F.col("record_no"))
-    return records.groupBy("file_id").agg(
+    return csv_files.with_headers(
+        records,
         F.expr(f"count_if({csv_files.IS_DATA} AND record_text <> '') AS record_count"),
         F.min(broken).alias("first_broken_record"),
     )
@@ -45,35 +43,31 @@ def read_source_csv(records: DataFrame, headers: Mapping[str, str] = schemas.SOU
 
     A file is refused if it lacks one of the names or its quoting is broken. Otherwise the reader is
     tolerant: empty records are skipped, short ones padded with nulls and surplus fields ignored. Values
-    are not trimmed, and missing markers become null.
+    are not trimmed, and missing markers become null. Each row ends with its ``file_id``.
     """
     reason = (
         F.when(F.isnotnull("first_broken_record"), "broken quoting")
         .when(F.isnull("positions"), "header is absent or lacks a needed column")
         .alias("reason")
     )
-    layouts = csv_files.find_columns(records, headers.values())
-    verdicts = checkpoint(_screen(records).join(layouts, "file_id", "left").select("file_id", "positions", reason))
+    screened = _screen(records).withColumn("positions", csv_files.positions_of(headers.values()))
+    verdicts = checkpoint(screened.select("file_id", "positions", reason))
     width = verdicts.selectExpr("coalesce(max(array_max(positions)), 0) + 1").first()[0]
-    accepted, refused = csv_files.apply_verdicts(records.where("record_text <> ''"), verdicts)
-    text = csv_files.split_fields(accepted, width).selectExpr(csv_files.fields_by_position(headers))
-    return CsvRead(null_missing_markers(text), refused)
+    read = csv_files.apply_verdicts(records.where("record_text <> ''"), verdicts)
+    text = csv_files.split_fields(read.rows, width).selectExpr(*csv_files.fields_by_position(headers), "file_id")
+    return replace(read, rows=null_missing_markers(text, headers))
 
 
 @contextmanager
 def open_download(spark: SparkSession, download: CsvInput, *, reread: bool = False) -> Iterator[CsvRead]:
     """The 15 kept fields of a download that comes as CSV files, as records, or already split into fields.
 
-    Set ``reread`` if the rows will be read several times. CSV is then parsed once, into Parquet, and the raw
-    records with their narratives are let go at once.
+    Set ``reread`` if the rows will be read several times. CSV is then parsed once, into Parquet. That copy has
+    ZIP codes and tags, and is removed when the block ends.
     """
-    with ExitStack() as opened:
-        table = opened.enter_context(open_input(spark, download))
-        if "record_text" in table.columns:
-            rows, refused = read_source_csv(table)
-            if reread:
-                rows = spill(rows, "download")
-                opened.close()
-        else:
-            rows, refused = minimize_columns(table, schemas.SOURCE), None
-        yield CsvRead(rows, refused)
+    with open_input(spark, download) as table, temporary_spills(spark) as store:
+        if "record_text" not in table.columns:
+            yield CsvRead(minimize_columns(table, schemas.SOURCE))
+            return
+        read = read_source_csv(table)
+        yield replace(read, rows=store(read.rows, "download")) if reread else read

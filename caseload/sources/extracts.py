@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload import schemas
@@ -14,7 +15,7 @@ from caseload.functions.labels import replace_missing
 from caseload.functions.parsing import parse_date, parse_integer
 from caseload.scratch import checkpoint
 from caseload.sources import csv_files
-from caseload.sources.csv_files import IS_DATA, CsvRead
+from caseload.sources.csv_files import IS_DATA, IS_HEADER, CsvRead
 from caseload.sources.exports import read_csv_text, write_csv
 
 _WIDTH = len(schemas.EXTRACT_HEADERS)
@@ -47,17 +48,8 @@ def land_extract(text: DataFrame, loaded_at: datetime | None = None) -> DataFram
     return text.withColumns(columns).selectExpr(*schemas.LANDING)
 
 
-def _count_records(records: DataFrame) -> DataFrame:
-    malformed = F.when(F.expr(IS_DATA) & ~is_well_formed("record_text", _WIDTH), F.col("record_no"))
-    return (
-        records.withColumn("malformed_no", malformed)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.expr(IS_DATA)).alias("record_count"),
-            F.count("malformed_no").alias("malformed_count"),
-            F.min("malformed_no").alias("first_malformed_record"),
-        )
-    )
+def _malformed_record_no() -> Column:
+    return F.when(F.expr(IS_DATA) & ~is_well_formed("record_text", _WIDTH), F.col("record_no"))
 
 
 def validate_extract_files(records: DataFrame) -> DataFrame:
@@ -71,8 +63,12 @@ def validate_extract_files(records: DataFrame) -> DataFrame:
         "CASE WHEN record_count = 0 THEN 'EMPTY' WHEN malformed_count > 0 THEN 'MALFORMED' ELSE 'LOADABLE' END"
     )
     return (
-        _count_records(records)
-        .join(csv_files.read_headers(records), "file_id", "left")
+        csv_files.with_headers(
+            records.withColumn("malformed_no", _malformed_record_no()),
+            F.count_if(F.expr(IS_DATA)).alias("record_count"),
+            F.count("malformed_no").alias("malformed_count"),
+            F.min("malformed_no").alias("first_malformed_record"),
+        )
         .withColumns({"header_matches": F.equal_null("header", expected), "status": status})
         .drop("header")
     )
@@ -81,18 +77,17 @@ def validate_extract_files(records: DataFrame) -> DataFrame:
 def read_landing_csv(records: DataFrame, loaded_at: datetime | None = None) -> CsvRead:
     """Read extract files by position into landing rows, skipping each header unread.
 
-    A file is refused unless every data record is well-formed and has exactly 19 fields.
+    A file is refused unless every data record is well-formed and has exactly 19 fields. The ``files`` of the
+    result also have their ``record_count``.
     """
-    verdicts = checkpoint(
-        _count_records(records).selectExpr(
-            "file_id", "concat('record ', string(first_malformed_record), ' is malformed') AS reason"
-        )
-    )
-    accepted, refused = csv_files.apply_verdicts(records, verdicts)
-    text = csv_files.split_fields(accepted, _WIDTH).selectExpr(
+    reason = F.concat(F.lit("record "), F.min(_malformed_record_no()).cast("string"), F.lit(" is malformed"))
+    count = F.count_if(F.expr(IS_DATA)).alias("record_count")
+    verdicts = checkpoint(records.groupBy("file_id").agg(reason.alias("reason"), count))
+    read = csv_files.apply_verdicts(records, verdicts.drop("record_count"))
+    text = csv_files.split_fields(read.rows, _WIDTH).selectExpr(
         [f"get(fields, {index}) AS `{name}`" for index, name in enumerate(schemas.PREPARED)]
     )
-    return CsvRead(land_extract(text, loaded_at), refused)
+    return replace(read, rows=land_extract(text, loaded_at), files=verdicts)
 
 
 def read_prepared_csv(records: DataFrame) -> CsvRead:
@@ -101,7 +96,8 @@ def read_prepared_csv(records: DataFrame) -> CsvRead:
     A file is refused if it lacks one of the 19 names, if any record is not well-formed with exactly 19
     fields, or if one of the 17 required values is empty or unparsable in any row.
     """
-    layouts = checkpoint(csv_files.find_columns(records, schemas.EXTRACT_HEADERS.values()))
+    positions = csv_files.positions_of(schemas.EXTRACT_HEADERS.values()).alias("positions")
+    layouts = checkpoint(csv_files.with_headers(records.where(IS_HEADER)).select("file_id", positions))
     required = F.array(*(F.isnull(name) for name in schemas.PREPARED if name not in schemas.PREPARED_OPTIONAL))
     reason = (
         F.when(F.isnull("positions"), "header is absent or lacks a needed column")
@@ -120,8 +116,8 @@ def read_prepared_csv(records: DataFrame) -> CsvRead:
         .join(layouts, "file_id", "left")
         .select("file_id", "positions", reason)
     )
-    accepted, refused = csv_files.apply_verdicts(records, verdicts)
-    return CsvRead(_parse_by_name(accepted), refused)
+    read = csv_files.apply_verdicts(records, verdicts)
+    return replace(read, rows=_parse_by_name(read.rows))
 
 
 def _parse_by_name(records: DataFrame, *carried: str) -> DataFrame:

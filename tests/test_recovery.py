@@ -16,7 +16,7 @@ def test_records_are_stitched_the_same_when_recomputed(spark, tmp_path, set_conf
     dice = random.Random(1)
     lines = [csv_record([number, "line\n" * dice.randint(0, 3)]) for number in range(20_000)]
     set_conf("spark.sql.files.maxPartitionBytes", "20000")
-    split = read_csv_records(spark, [write_lines(tmp_path / "file.csv", lines)], block_lines=500)
+    split = read_csv_records(spark, [write_lines(tmp_path / "file.csv", lines)])
     for _ in range(2):
         assert [text for _, _, text in rows_of(split)] == lines
         lose_shuffle_files(spark)
