@@ -12,10 +12,21 @@ from caseload.plans import extract, landing
 from caseload.queries import inputs
 from caseload.scratch import scratch_path
 from caseload.sources import downloads, extracts
+from caseload.sources.csv_files import CsvRead
+from caseload.sources.exports import REFUSED_FILES, report_refusals
 
 log = logging.getLogger(__name__)
 
 
+def _reported(read: CsvRead) -> DataFrame:
+    """The rows, after storing the list of any refused files."""
+    if read.refused_count:
+        folder = scratch_path(read.rows.sparkSession, "read")
+        report_refusals(read, folder)
+        log.warning("%d refused files are listed in %s/%s", read.refused_count, folder, REFUSED_FILES)
+    return read.rows
+
+
 def validate_download_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which downloaded files would be refused: where their quoting breaks, and which headers they lack."""
     return downloads.validate_download_files(inputs.table(spark, data_dir, "download_records"))
@@ -23,7 +34,7 @@ def validate_download_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 kept text fields of the downloaded CSV files, without the narrative."""
-    return downloads.read_source_csv(inputs.table(spark, data_dir, "download_records")).rows
+    return _reported(downloads.read_source_csv(inputs.table(spark, data_dir, "download_records"))).drop("file_id")
 
 
 def prepare_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +45,7 @@ def prepare_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of those extract files that are sound throughout."""
-    return extracts.read_prepared_csv(inputs.table(spark, data_dir, "extract_records")).rows
+    return _reported(extracts.read_prepared_csv(inputs.table(spark, data_dir, "extract_records")))
 
 
 def validate_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,23 @@
-"""CSV files that the library writes, and reading them back. Each table is a folder of headed files."""
+"""CSV files that the library writes, and reading them back. An export is a folder with one headed file."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseload.errors import InputRefused
 from caseload.frames import union_all
 from caseload.layouts import LAYOUTS
 from caseload.operators.checks import check_contract
 from caseload.schemas import ddl
+from caseload.scratch import temporary_folder
 from caseload.session import run_concurrently
 from caseload.sources import files
+from caseload.sources.csv_files import CsvRead
 
-ROWS_PER_FILE = 2_000_000
 REFUSED_FILES = "_refused_files"
 
 # RFC 4180 quoting with every value left as it is; by default Spark trims and escapes with a backslash.
@@ -29,9 +30,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write headed CSV files in parallel. Nulls are empty fields and dates are yyyy-MM-dd."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
+def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
+    """Write CSV files in parallel. Nulls are empty fields and dates are yyyy-MM-dd."""
+    rows.write.options(**_DIALECT, lineSep="\n").csv(path, header=header)
 
 
 def read_csv_text(spark: SparkSession, path: str, headers: Iterable[str]) -> DataFrame:
@@ -40,33 +41,45 @@ def read_csv_text(spark: SparkSession, path: str, headers: Iterable[str]) -> Dat
     return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def write_refusals(refused: DataFrame | None, folder: str) -> None:
-    """Keep any list of refused input files with the data, under a name that readers of the data skip."""
-    if refused is not None:
-        write_csv(refused, f"{folder}/{REFUSED_FILES}")
+def report_refusals(read: CsvRead, folder: str) -> None:
+    """Keep the whole list of refused input files in a folder, under a name that readers of its data skip."""
+    if read.refused_count:
+        write_csv(read.refused, f"{folder}/{REFUSED_FILES}")
 
 
-def export_csv(table: DataFrame, path: str, order_by: Sequence[str], rows_per_file: int | None = None) -> None:
-    """Write an aggregate as one sorted file. A leading minus in ``order_by`` means descending.
+def stop_if_all_refused(read: CsvRead, folder: str) -> None:
+    """Raise ``InputRefused``, after listing the files in ``folder``, rather than let nothing replace something."""
+    if read.refused_count and not read.accepted_count:
+        report_refusals(read, folder)
+        message = f"All {read.refused_count} files were refused; they are listed in {folder}/{REFUSED_FILES}"
+        raise InputRefused(message, read.refused_count, read.files)
 
-    With ``rows_per_file`` the rows are counted first, and a longer table is sorted in parallel into several
-    files whose names continue the order.
-    """
-    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order_by]
-    file_count = max(1, math.ceil(table.count() / rows_per_file)) if rows_per_file else 1
-    write_csv(table.repartitionByRange(file_count, *order).sortWithinPartitions(*order), path)
 
+def export_csv(table: DataFrame, path: str, order_by: Sequence[str], open_ended: bool = False) -> None:
+    """Write an aggregate as one sorted file with one header. A leading minus in ``order_by`` means descending.
 
-def export_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+    An ``open_ended`` table, which grows with the data, is sorted and encoded in parallel at any size, and the bytes
+    of its parts are then joined in order.
+    """
+    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order_by]
+    if not open_ended:
+        write_csv(table.repartition(1).sortWithinPartitions(*order), path)
+        return
+    spark = table.sparkSession
+    with temporary_folder(spark, "export") as scratch:
+        write_csv(table.orderBy(*order), f"{scratch}/parts", header=False)
+        names = files.list_names(spark, f"{scratch}/parts")
+        parts = [f"{scratch}/parts/{name}" for name in names if name.endswith(".csv")]
+        files.write_text(spark, f"{path}/part-00000.csv", ",".join(table.columns) + "\n", followed_by=parts)
+
+
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Export marts, summaries or adapters by their layouts. Nothing is written if one has other columns."""
     exports = {}
     for name, table in tables.items():
         layout = LAYOUTS[name]
         check_contract(table, layout.schema, name)
-        limit = rows_per_file if layout.open_ended else None
-        exports[name] = partial(export_csv, table, f"{folder}/{name}", layout.sort_order, limit)
+        exports[name] = partial(export_csv, table, f"{folder}/{name}", layout.sort_order, layout.open_ended)
     run_concurrently(spark, exports)
 
 
@@ -90,18 +103,13 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def list_export_lines(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
     """What stands where in the written files: ``table_name``, ``line_no``, ``row_key`` and ``volume``."""
-    lines = union_all(
+    # One task streams each file from its start, so the low bits of the generated id number its records.
+    return union_all(
         read_csv_text(spark, f"{folder}/{name}", LAYOUTS[name].schema).selectExpr(
             f"'{name}' AS table_name",
-            "_metadata.file_name",
-            "monotonically_increasing_id() AS sequence",
+            f"monotonically_increasing_id() % {2**33} + 1 AS line_no",
             f"concat_ws('|', {', '.join(LAYOUTS[name].key)}) AS row_key",
             f"try_cast({LAYOUTS[name].volume_column or 'NULL'} AS bigint) AS volume",
         )
         for name in names
     )
-    file = ["table_name", "file_name"]
-    up_to_file = F.sum("count").over(Window.partitionBy("table_name").orderBy("file_name"))
-    offsets = lines.groupBy(file).count().select(*file, (up_to_file - F.col("count")).alias("offset"))
-    line_no = F.col("offset") + F.row_number().over(Window.partitionBy(file).orderBy("sequence"))
-    return lines.join(offsets, file).select("table_name", line_no.alias("line_no"), "row_key", "volume")

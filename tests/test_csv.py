@@ -23,10 +23,12 @@ from tests.support import (
     csv_record,
     extract_lines,
     fact,
+    physical_plan,
     read_csv_files,
     records,
     rows_of,
     source_row,
+    stages_run,
     values_of,
     write_lines,
 )
@@ -38,6 +40,14 @@ few_examples = settings(
 )
 
 
+def both(read):
+    return read.rows, read.refused
+
+
+def refusals(read):
+    return [(path.rpartition("/")[2], reason) for path, reason in rows_of(read.refused)]
+
+
 def texts_in_order(split):
     return [text for _, text in rows_of(split, "record_no", "record_text")]
 
@@ -73,28 +83,68 @@ def test_multi_line_records_survive_being_split_across_tasks_and_blocks(spark, t
     lines = [csv_record([number, "".join(dice.choices(pieces, k=dice.randint(0, 25)))]) for number in range(400)]
     path = write_lines(tmp_path / "file.csv", lines, line_end)
     set_conf("spark.sql.files.maxPartitionBytes", "997")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     assert spark.read.text(path).rdd.getNumPartitions() > 10
-    assert texts_in_order(read_csv_records(spark, [path], block_lines=4)) == lines
+    assert texts_in_order(read_csv_records(spark, [path])) == lines
 
 
 def test_gzip_byte_order_mark_and_missing_last_line_end(spark, tmp_path):
     lines = extract_lines({"company": "Two\nlines"}, {})
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     (tmp_path / "b.csv").write_bytes("\n".join(lines).encode("utf-8-sig"))
-    rows, refused = extracts.read_prepared_csv(read_csv_records(spark, [str(tmp_path)]))
+    rows, refused = both(extracts.read_prepared_csv(read_csv_records(spark, [str(tmp_path)])))
     assert values_of(rows, "company") == ["Acme", "Acme", "Two\nlines", "Two\nlines"]
     assert refused is None
 
 
-def test_runaway_quote_refuses_its_file_without_gathering_it(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["50000", "128m"])
+def test_a_field_may_have_any_number_of_lines(spark, tmp_path, set_conf, split_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    issues = ["Fees"] * 50 + ['x\n' * 150_000 + '"end"'] + ["Fees"] * 49
+    lines = csv_lines(schemas.SOURCE_HEADERS, [source_row(issue=issue) for issue in issues])
+    rows, refused = both(read_source_csv(read_csv_records(spark, [write_lines(tmp_path / "long.csv", lines)])))
+    assert refused is None and values_of(rows, "issue") == sorted(issues)
+
+
+@pytest.mark.parametrize("split_bytes", ["2000", "128m"])
+def test_stray_quote_refuses_its_file_without_gathering_it(spark, tmp_path, set_conf, split_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
     header, record = csv_lines(schemas.SOURCE_HEADERS, [source_row()])
     write_lines(tmp_path / "good.csv", [header, record])
-    write_lines(tmp_path / "bad.csv", [header, '"' + record, *[record] * 60, record + '"'])
-    split = read_csv_records(spark, [f"{tmp_path}/*.csv"], block_lines=4, max_record_lines=20)
-    assert max(text.count("\n") for text in values_of(split, "record_text") if text) < 8
-    rows, refused = read_source_csv(split)
-    assert rows.count() == 1
-    assert [(name.rpartition("/")[2], why) for name, why in rows_of(refused)] == [("bad.csv", "broken quoting")]
+    write_lines(tmp_path / "never_closed.csv", [header, '"' + record, *[record] * 60])
+    write_lines(tmp_path / "wrongly_closed.csv", [header, '"' + record, *[record] * 60, 'a,"b",c', record])
+    split = read_csv_records(spark, [f"{tmp_path}/*.csv"])
+    assert values_of(split, "record_text") == [record] * 2 + [header] * 3 + [None] * 2
+    read = read_source_csv(split)
+    assert read.rows.count() == 1
+    assert refusals(read) == [("never_closed.csv", "broken quoting"), ("wrongly_closed.csv", "broken quoting")]
+
+
+def test_only_records_that_cross_a_split_are_shuffled(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "20000")
+    path = write_lines(tmp_path / "file.csv", [csv_record([number, "one\ntwo\nthree"]) for number in range(5000)])
+    with stages_run(spark) as stages:
+        split = read_csv_records(spark, [path])
+        assert len(split.collect()) == 5000
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) <= 12
+    assert "InMemoryTableScan" not in physical_plan(split)
+
+
+def test_files_without_lines_are_reported(spark, tmp_path):
+    (tmp_path / "no bytes.csv").touch()
+    (tmp_path / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+    write_lines(tmp_path / "some rows.csv", extract_lines({}))
+    split = read_csv_records(spark, [str(tmp_path)])
+    verdicts = rows_of(extracts.validate_extract_files(split), "status", "header_matches")
+    assert verdicts == [("EMPTY", False), ("EMPTY", False), ("LOADABLE", True)]
+    assert [name for name, _ in refusals(read_source_csv(split))] == ["no%20bytes.csv", "nothing.csv.gz"]
+
+
+def test_an_unread_header_line_cannot_open_a_quote(spark, tmp_path):
+    lines = ['"broken header', 'a,"two\nlines"']
+    path = write_lines(tmp_path / "file.csv", lines)
+    assert texts_in_order(read_csv_records(spark, [path], one_line_header=True)) == lines
 
 
 def test_missing_input_fails(spark, tmp_path):
@@ -107,8 +157,8 @@ def test_missing_input_fails(spark, tmp_path):
 def test_download_is_read_by_name_and_tolerates_ragged_records(spark, caplog):
     headers = {"complaint_id": "Complaint ID", "story": "Consumer complaint narrative"} | schemas.SOURCE_HEADERS
     header, record = csv_lines(headers, [source_row(story='He said, "no".\nTwice\\', tags="N/A")])
-    rows, refused = read_source_csv(records(spark, [header, record + ",surplus", "", "2"], [header[1:], record]))
-    assert rows.columns == list(schemas.SOURCE)
+    rows, refused = both(read_source_csv(records(spark, [header, record + ",surplus", "", "2"], [header[1:], record])))
+    assert rows.columns == [*schemas.SOURCE, "file_id"]
     assert rows_of(rows, "complaint_id", "zip_code", "tags") == [("1", "00501", None), ("2", None, None)]
     assert values_of(refused, "file_id") == [1]
     assert "Refused file 1" in caplog.text
@@ -117,7 +167,7 @@ def test_download_is_read_by_name_and_tolerates_ragged_records(spark, caplog):
 def test_prepared_reader_refuses_a_whole_file_for_one_fault(spark):
     sound = extract_lines({"date_sent_to_company": "", "tags": "NULL"})
     files = (sound, extract_lines({}, {"zip_code": ""}), [*sound, "short"], [sound[0].upper(), sound[1]])
-    rows, refused = extracts.read_prepared_csv(records(spark, *files))
+    rows, refused = both(extracts.read_prepared_csv(records(spark, *files)))
     assert rows_of(rows, "date_sent_to_company", "tags", "year") == [(None, "NULL", 2024)]
     assert rows_of(refused) == [
         (1, "a required value is missing"),
@@ -129,7 +179,8 @@ def test_prepared_reader_refuses_a_whole_file_for_one_fault(spark):
 def test_landing_reader_goes_by_position_and_stamps_utc(spark):
     _, record = extract_lines({"product": "NULL", "issue": "", "company": " Acme "})
     noon_in_tokyo = datetime(2026, 7, 1, 12, tzinfo=timezone(timedelta(hours=9)))
-    rows, refused = extracts.read_landing_csv(records(spark, ['"unread', record], ["", record, "a,b"]), noon_in_tokyo)
+    files = records(spark, ['"unread', record], ["", record, "a,b"])
+    rows, refused = both(extracts.read_landing_csv(files, noon_in_tokyo))
     assert rows.dtypes == list(schemas.LANDING.items())
     assert rows_of(rows, "product_raw", "issue_raw", "company_raw", "loaded_at") == [
         (None, None, " Acme ", datetime(2026, 7, 1, 3))
@@ -137,15 +188,18 @@ def test_landing_reader_goes_by_position_and_stamps_utc(spark):
     assert rows_of(refused) == [(1, "record 2 is malformed")]
 
 
-def test_long_export_continues_its_order_across_files(spark, out):
+def test_export_that_is_sorted_in_several_tasks_is_one_file(spark, out, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     name = "mart_company_concentration"
     companies = [f"Firm {number:02}" for number in range(30)]
     mart = marts.company_concentration(fact(spark, *({"company": company} for company in [*companies, "Firm 17"])))
-    exports.export_tables(spark, {name: mart}, out, rows_per_file=8)
+    with stages_run(spark) as stages:
+        exports.export_tables(spark, {name: mart}, out)
+    assert [stage.numTasks() for stage in stages if stage.outputRecords()] == [8]
     expected = ["Firm 17", *(company for company in companies if company != "Firm 17")]
 
     files = read_csv_files(f"{out}/{name}")
-    assert len(files) == 4 and all(file[0] == mart.columns for file in files)
+    assert len(files) == 1 and files[0][0] == mart.columns
     assert [record[1] for file in files for record in file[1:]] == expected
     lines = rows_of(exports.list_export_lines(spark, out, [name]), "line_no", "row_key")
     assert lines == [(number, f"2024|{company}|Loan") for number, company in enumerate(expected, 1)]
