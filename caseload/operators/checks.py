@@ -12,6 +12,8 @@ from caseload.frames import side_by_side
 from caseload.functions.measures import VOLUME, total
 from caseload.operators.dimensions import FOREIGN_KEYS
 
+CALENDAR_DISAGREES = "source_year <> year(date_received) OR source_month_start <> trunc(date_received, 'month')"
+
 
 def _count_rows(table: DataFrame, *columns: str) -> DataFrame:
     return table.groupBy(*columns).count().withColumnRenamed("count", "row_count")
@@ -44,8 +46,7 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
 
 def check_calendar_fields(staged: DataFrame) -> DataFrame:
     """The staged rows whose audit year or month disagrees with the received date. A null one passes."""
-    disagrees = "source_year <> year(date_received) OR source_month_start <> trunc(date_received, 'month')"
-    return staged.where(disagrees).selectExpr("complaint_id", "date_received", "source_year", "source_month_start")
+    return staged.where(CALENDAR_DISAGREES).select("complaint_id", "date_received", "source_year", "source_month_start")
 
 
 def check_mart_total(fact: DataFrame, mart: DataFrame) -> DataFrame:
@@ -66,14 +67,14 @@ def missing_dimension_keys(incoming: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def _dimension_keys(fact: DataFrame) -> DataFrame:
-    """The values of all foreign keys as text, counted in one scan."""
-    dimension = " ".join(f"WHEN {key} IS NOT NULL THEN '{name}'" for key, (name, _) in FOREIGN_KEYS.items())
-    return (
-        fact.groupingSets([[key] for key in FOREIGN_KEYS], *FOREIGN_KEYS)
-        .count()
-        .selectExpr(
-            f"CASE {dimension} END AS dimension",
-            f"coalesce({', '.join(f'string({key})' for key in FOREIGN_KEYS)}) AS missing_key",
-            "count AS row_count",
-        )
-    )
+    names = F.lit([name for name, _ in FOREIGN_KEYS.values()])
+    keys = count_keys(fact, list(FOREIGN_KEYS))
+    return keys.select(names[F.col("position")].alias("dimension"), F.col("key").alias("missing_key"), "row_count")
+
+
+def count_keys(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one scan: each column's ``position`` in the list, each non-null ``key`` as text, and its ``row_count``."""
+    distinct = list(dict.fromkeys(columns))
+    keys = F.posexplode(F.array(*(F.col(column).cast("string") for column in columns))).alias("position", "key")
+    counts = table.groupingSets([[column] for column in distinct], *distinct).count()
+    return counts.select(keys, F.col("count").alias("row_count")).where("key IS NOT NULL")

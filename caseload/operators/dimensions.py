@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseload.operators.staging import add_calendar
+from caseload.scratch import checkpoint
 
 
 def dim_date(fact: DataFrame) -> DataFrame:
@@ -40,3 +42,12 @@ FOREIGN_KEYS = {
     "company_name": ("dim_company", "company_name"),
     "state_code": ("dim_state", "state_code"),
 }
+_FACT_COLUMNS = {name: [key] for key, (name, _) in FOREIGN_KEYS.items()} | {"dim_product": ["product", "sub_product"]}
+
+
+def all_dimensions(fact: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions from one pass over the fact."""
+    columns = [column for own in _FACT_COLUMNS.values() for column in own]
+    belongs = [(F.grouping(own[0]) == 0).alias(name) for name, own in _FACT_COLUMNS.items()]
+    values = checkpoint(fact.groupingSets(list(_FACT_COLUMNS.values()), *columns).agg(*belongs))
+    return {name: dimension(values.where(name)) for name, dimension in DIMENSIONS.items()}

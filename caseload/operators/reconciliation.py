@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from caseload.frames import literal_table, side_by_side, union_all
 from caseload.functions.measures import VOLUME, fact_counts, total
 from caseload.functions.parsing import parse_id
+from caseload.layouts import SUMMARIES
 from caseload.names import FACT, FAIL, LANDING, MONTHLY_MART, PASS, PRODUCT_MART, QUALITY_MART, RESPONSE_MART
+from caseload.operators.census import IdCensus
 from caseload.operators.profiling import load_audit, profile_keys
+from caseload.operators.rollups import label_states
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 
 # By check name, the SQL expressions of the expected and the actual value.
@@ -35,16 +38,23 @@ def _verdict(difference: str = "difference_value") -> list[str]:
     return [f"actual_value - expected_value AS {difference}", _status("actual_value = expected_value")]
 
 
-def reconcile_source(landing: DataFrame, fact: DataFrame) -> DataFrame:
+def _known(beside: DataFrame, **counts: int) -> DataFrame:
+    return literal_table(beside.sparkSession, dict.fromkeys(counts, "bigint"), [list(counts.values())])
+
+
+def reconcile_source(landing: DataFrame, fact: DataFrame, ids: IdCensus | None = None) -> DataFrame:
     """The quality mart: every landed row reached the fact, under an id of its own and with a date.
 
-    Ids are compared as numbers here, so a complaint landed as both ``7`` and ``7.0`` is caught.
+    Ids are compared as numbers here, so a complaint landed as both ``7`` and ``7.0`` is caught. The landing table
+    is not read if its census is given as ``ids``.
     """
+    if ids:
+        landed = _known(landing, landed_rows=ids.rows, landed_ids=ids.distinct_numbers)
+    else:
+        numbers = landing.select(parse_id("complaint_id_raw").alias("id"))
+        landed = numbers.selectExpr("count(*) AS landed_rows", "count(DISTINCT id) AS landed_ids")
     totals = side_by_side(
-        landing.select(parse_id("complaint_id_raw").alias("id")).selectExpr(
-            "count(*) AS landed_rows", "count(DISTINCT id) AS landed_ids"
-        ),
-        fact.selectExpr("count(*) AS fact_rows", "count(complaint_id) AS ids", "count(date_received) AS dates"),
+        landed, fact.selectExpr("count(*) AS fact_rows", "count(complaint_id) AS ids", "count(date_received) AS dates")
     )
     comparisons = {
         "Raw row count equals fact row count": ("landed_rows", "fact_rows"),
@@ -55,10 +65,11 @@ def reconcile_source(landing: DataFrame, fact: DataFrame) -> DataFrame:
     return totals.selectExpr(_as_rows(comparisons)).selectExpr("*", *_verdict())
 
 
-def reconcile_layers(tables: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_layers(tables: Mapping[str, DataFrame], ids: IdCensus | None = None) -> DataFrame:
     """Six checks from the landing table through the fact to the marts, with their ``overall_status``."""
+    landing = tables[LANDING]
     totals = side_by_side(
-        load_audit(tables[LANDING]),
+        _known(landing, total_rows=ids.rows, distinct_ids=ids.distinct_texts) if ids else load_audit(landing),
         tables[FACT].selectExpr("count(*) AS fact_rows"),
         *(tables[mart].agg(total(VOLUME, mart)) for mart in (MONTHLY_MART, PRODUCT_MART, RESPONSE_MART)),
         tables[QUALITY_MART].selectExpr(f"count_if(status = '{PASS}') AS passed", "count(*) AS checked"),
@@ -143,3 +154,35 @@ def reconcile_rollups(fact: DataFrame, adapters: Mapping[str, DataFrame]) -> Dat
         .agg(total("expected_value"), total("actual_value"))
         .selectExpr("*", *_verdict())
     )
+
+
+# The tables that exist both as a summary and as an adapter: the column that names a segment, and the counts.
+COMPARED_SOURCES = {
+    "monthly_volume": ("month_start", ["complaint_count"]),
+    "product_summary": ("product", ["complaint_count"]),
+    "state_summary": ("state", ["complaint_count"]),
+    "response_performance": (
+        "year",
+        ["complaint_count", "known_public_response_count", "timely_yes_count", "timely_known_count"],
+    ),
+}
+
+
+def compare_sources(
+    summaries: Mapping[str, DataFrame], adapters: Mapping[str, DataFrame], state_names: DataFrame
+) -> DataFrame:
+    """Each count that the dashboard shows, as the summaries and as the adapters have it; 0 where one lacks it."""
+    named = {**summaries, "state_summary": label_states(summaries["state_summary"], "state", state_names)}
+
+    def counts(name: str, table: DataFrame, side: str) -> DataFrame:
+        segment, measures = COMPARED_SOURCES[name]
+        sheet = table.selectExpr(f"'{SUMMARIES[name].sheet}' AS sheet_name", f"string({segment}) AS segment", *measures)
+        return sheet.unpivot(["sheet_name", "segment"], measures, "measure", side)
+
+    sides = {"summary_value": named, "adapter_value": adapters}
+    return (
+        union_all(counts(name, tables[name], side) for side, tables in sides.items() for name in COMPARED_SOURCES)
+        .groupBy("sheet_name", "segment", "measure")
+        .agg(*map(total, sides))
+        .selectExpr("*", "adapter_value - summary_value AS difference_value", _status("adapter_value = summary_value"))
+    )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from caseload.frames import literal_table
+from caseload.frames import literal_table, union_all
 from caseload.functions.measures import VOLUME
 from caseload.names import FACT, FAIL, LANDING, MONTHLY_MART, PASS, QUALITY_MART, STAGED
 from caseload.operators import checks
+from caseload.operators.census import IdCensus
 from caseload.operators.dimensions import FOREIGN_KEYS
 from caseload.session import run_concurrently
 
@@ -22,58 +24,95 @@ _RESULT_SCHEMA = {"target": "string", "rule": "string", "failure_count": "bigint
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check on ``table.column``. Each row of ``violations`` counts as ``weight`` failures."""
+    """A named check on ``table.column``. The rules of one kind on one table are evaluated in one pass."""
 
     table: str
     column: str
     name: str
-    violations: Callable[[Tables], DataFrame]
-    weight: str = "1"
 
     @property
     def target(self) -> str:
         return f"{self.table}.{self.column}"
 
-    def count_failures(self, tables: Tables) -> int:
-        return self.violations(tables).selectExpr(f"sum({self.weight})").first()[0] or 0
+    @staticmethod
+    def count_failures(rules: Sequence, table: DataFrame, tables: Tables) -> Sequence[int]:
+        """The failures of each of some rules of this kind on their ``table``."""
+        raise NotImplementedError
 
 
-def not_null(table: str, column: str) -> Rule:
-    """Fails once for each row with a null."""
-    return Rule(table, column, "not_null", lambda tables: checks.check_not_null(tables[table], column))
+@dataclass(frozen=True)
+class RowRule(Rule):
+    """Fails once for each row that is ``violated``, or with ``accepted`` once for each value outside that list."""
+
+    violated: str = ""
+    accepted: tuple[str, ...] = ()
+
+    def _failures(self) -> Column:
+        value = F.col(self.column)
+        if self.accepted:
+            return F.count_distinct(F.when(~value.isin(*self.accepted), value))
+        return F.count_if(F.expr(self.violated))
+
+    @staticmethod
+    def count_failures(rules: Sequence[RowRule], table: DataFrame, tables: Tables) -> Sequence[int]:
+        return table.agg(*(rule._failures() for rule in rules)).first()
 
 
-def unique(table: str, column: str) -> Rule:
+@dataclass(frozen=True)
+class Unique(Rule):
     """Fails once for each value that repeats."""
-    return Rule(table, column, "unique", lambda tables: checks.check_unique(tables[table], column))
 
+    name: str = "unique"
 
-def primary_key(table: str, column: str) -> tuple[Rule, Rule]:
-    """The two rules of a column that identifies its row."""
-    return not_null(table, column), unique(table, column)
+    @staticmethod
+    def count_failures(rules: Sequence[Unique], table: DataFrame, tables: Tables) -> Sequence[int]:
+        return [checks.check_unique(table, rule.column).count() for rule in rules]
 
 
-def accepted_values(table: str, column: str, values: Sequence[str]) -> Rule:
-    """Fails once for each distinct value outside the list."""
+@dataclass(frozen=True, kw_only=True)
+class Relationship(Rule):
+    """Fails once for each row whose key the ``field`` of the ``parent`` table lacks."""
+
+    name: str = "relationship"
+    parent: str
+    field: str
 
-    def violations(tables: Tables) -> DataFrame:
-        return checks.check_accepted_values(tables[table], column, values)
+    @staticmethod
+    def count_failures(rules: Sequence[Relationship], table: DataFrame, tables: Tables) -> Sequence[int]:
+        known = union_all(
+            tables[rule.parent].selectExpr(f"{number} AS rule", f"string(`{rule.field}`) AS key")
+            for number, rule in enumerate(rules)
+        )
+        keys = checks.count_keys(table, [rule.column for rule in rules]).toDF("rule", "key", "row_count")
+        orphans = dict(keys.join(known, ["rule", "key"], "left_anti").groupBy("rule").sum("row_count").collect())
+        return [orphans.get(number, 0) for number in range(len(rules))]
 
-    return Rule(table, column, "accepted_values", violations)
 
+@dataclass(frozen=True)
+class MartTotal(Rule):
+    """Fails once if the mart's volumes do not sum to the fact's rows."""
+
+    column: str = VOLUME
+    name: str = "mart_total"
 
-def relationship(table: str, column: str, parent: str, field: str) -> Rule:
-    """Fails once for each row whose key the parent table lacks."""
+    @staticmethod
+    def count_failures(rules: Sequence[MartTotal], table: DataFrame, tables: Tables) -> Sequence[int]:
+        return [len(checks.check_mart_total(tables[FACT], table).collect())] * len(rules)
 
-    def violations(tables: Tables) -> DataFrame:
-        return checks.check_relationship(tables[table], column, tables[parent], field)
 
-    return Rule(table, column, "relationship", violations, weight="row_count")
+def not_null(table: str, column: str) -> Rule:
+    """Fails once for each row with a null."""
+    return RowRule(table, column, "not_null", violated=f"`{column}` IS NULL")
 
 
-def mart_total(mart: str) -> Rule:
-    """Fails once if the mart's volumes do not sum to the fact's rows."""
-    return Rule(mart, VOLUME, "mart_total", lambda tables: checks.check_mart_total(tables[FACT], tables[mart]))
+def primary_key(table: str, column: str) -> tuple[Rule, Rule]:
+    """The two rules of a column that identifies its row."""
+    return not_null(table, column), Unique(table, column)
+
+
+def accepted_values(table: str, column: str, values: Sequence[str]) -> Rule:
+    """Fails once for each distinct value outside the list."""
+    return RowRule(table, column, "accepted_values", accepted=tuple(values))
 
 
 WAREHOUSE_RULES = (
@@ -82,10 +121,10 @@ WAREHOUSE_RULES = (
     *primary_key(STAGED, "complaint_id"),
     not_null(STAGED, "date_received"),
     accepted_values(STAGED, "timely_response", ("Yes", "No", "Unknown")),
-    Rule(STAGED, "date_received", "calendar_fields", lambda tables: checks.check_calendar_fields(tables[STAGED])),
+    RowRule(STAGED, "date_received", "calendar_fields", violated=checks.CALENDAR_DISAGREES),
     *primary_key(FACT, "complaint_id"),
     *(not_null(FACT, key) for key in FOREIGN_KEYS),
-    *(relationship(FACT, key, *parent) for key, parent in FOREIGN_KEYS.items()),
+    *(Relationship(FACT, key, parent=parent, field=field) for key, (parent, field) in FOREIGN_KEYS.items()),
     *primary_key("dim_date", "date_day"),
     *primary_key("dim_company", "company_name"),
     *primary_key("dim_state", "state_code"),
@@ -93,18 +132,30 @@ WAREHOUSE_RULES = (
     not_null("dim_product", "sub_product"),
     *primary_key(MONTHLY_MART, "month_start"),
     not_null(MONTHLY_MART, VOLUME),
-    mart_total(MONTHLY_MART),
+    MartTotal(MONTHLY_MART),
     *primary_key(QUALITY_MART, "check_name"),
     accepted_values(QUALITY_MART, "status", (PASS, FAIL)),
 )
 
 
-def run_checks(tables: Tables, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
+def run_checks(tables: Tables, rules: Sequence[Rule] = WAREHOUSE_RULES, ids: IdCensus | None = None) -> DataFrame:
     """Evaluate all rules, side by side, and give the ``failure_count`` and ``status`` of each.
 
-    Each rule is a query of its own, which reads only its column and lets its filter reach the scan.
+    ``ids``, the census of the landing table for the staged window, settles whether the landed and the staged ids
+    are unique. The stored fact is always checked on its own.
     """
-    spark = tables[rules[0].table].sparkSession
-    counts = run_concurrently(spark, {rule: partial(rule.count_failures, tables) for rule in rules})
-    rows = [(rule.target, rule.name, count, FAIL if count else PASS) for rule, count in counts.items()]
+    spark, counts = tables[rules[0].table].sparkSession, {}
+    if ids:
+        counts[Unique(LANDING, "complaint_id_raw")] = ids.repeated_texts
+        counts[Unique(STAGED, "complaint_id")] = ids.repeated_numbers_in_window
+    passes: dict[tuple[type[Rule], str], list[Rule]] = {}
+    for rule in rules:
+        if rule not in counts:
+            passes.setdefault((type(rule), rule.table), []).append(rule)
+    tasks = {
+        tuple(own): partial(kind.count_failures, own, tables[name], tables) for (kind, name), own in passes.items()
+    }
+    for own, failures in run_concurrently(spark, tasks).items():
+        counts.update(zip(own, failures))
+    rows = [(rule.target, rule.name, counts[rule], FAIL if counts[rule] else PASS) for rule in rules]
     return literal_table(spark, _RESULT_SCHEMA, rows)

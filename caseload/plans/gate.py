@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from caseload.frames import union_all
 from caseload.layouts import MARTS
 from caseload.names import FAIL, PASS
+from caseload.operators.census import IdCensus
 from caseload.operators.reconciliation import reconcile_layers
 from caseload.operators.rules import run_checks
 from caseload.plans.outputs import Outputs
@@ -30,16 +31,20 @@ class Step(NamedTuple):
     item_count: int | None = None
 
 
-def check_models(models: Models, target: str, generated_at: datetime | None = None) -> Verdict:
+def check_models(
+    models: Models, target: str, ids: IdCensus | None = None, generated_at: datetime | None = None
+) -> Verdict:
     """Evaluate every data rule, and publish the results as ``rules.json`` whether they pass or not."""
-    verdict = evaluate(run_checks(models), "Data rules")
+    verdict = evaluate(run_checks(models, ids=ids), "Data rules")
     _publish_evidence(verdict, target, "rules.json", [row.asDict() for row in verdict.rows], generated_at)
     return verdict
 
 
-def reconcile_models(models: Models, target: str, generated_at: datetime | None = None) -> Verdict:
+def reconcile_models(
+    models: Models, target: str, ids: IdCensus | None = None, generated_at: datetime | None = None
+) -> Verdict:
     """Reconcile the layers, and publish the results as ``reconciliation.json`` whether they pass or not."""
-    verdict = evaluate(reconcile_layers(models), "Reconciliation")
+    verdict = evaluate(reconcile_layers(models, ids), "Reconciliation")
     fields = ("expected_value", "actual_value", "difference", "status")
     checks = {row["check_name"]: {field: row[field] for field in fields} for row in verdict.rows}
     _publish_evidence(verdict, target, "reconciliation.json", checks, generated_at)
@@ -63,12 +68,12 @@ def export_marts(models: Models, target: str) -> str:
     return folder
 
 
-def publish(models: Models, output_dir: str) -> list[Step]:
+def publish(models: Models, output_dir: str, ids: IdCensus | None = None) -> list[Step]:
     """Test, reconcile and export, up to the first step that fails. Returns the steps that ran."""
     outputs, steps = Outputs(output_dir), []
     hurdles = {"test": (check_models, outputs.rule_results), "reconcile": (reconcile_models, outputs.reconciliation)}
     for name, (check, evidence) in hurdles.items():
-        verdict = check(models, evidence)
+        verdict = check(models, evidence, ids)
         steps.append(Step(name, verdict.status, verdict.passed_count))
         if verdict.status == FAIL:
             return steps

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from caseload.names import FACT, LANDING, MONTHLY_MART, PRODUCT_MART, QUALITY_MART, STAGED
 from caseload.operators import analysis, checks, reconciliation, rollups, staging, summaries
+from caseload.operators.census import count_ids
 from caseload.operators.preparation import prepare
 from caseload.operators.rules import WAREHOUSE_RULES, run_checks
 from caseload.plans.models import build_models
 from caseload.settings import AnalysisWindow
 from caseload.sources.states import us_state_names
-from tests.support import fact, landing, rows_of, source, values_of
+from tests.support import fact, landing, rows_of, source, stages_run, values_of
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,21 @@ def test_every_rule_can_fail(models):
     assert counts["stg_complaints.timely_response", "accepted_values"] == 1
 
 
+def test_census_tells_spellings_from_numbers(spark):
+    ids = ["7", "7", "7.0", "07", "07", "0", "8.0", "8.0", "junk", "junk", "9", None, None]
+    outside_window = {"complaint_id": "9", "date_received": "2020-01-01"}
+    rows = landing(spark, *({"complaint_id": text} for text in ids), outside_window)
+    assert count_ids(rows) == (14, 7, 5, 4, 2)
+    assert count_ids(landing(spark)) == (0, 0, 0, 0, 0)
+
+
+def test_row_rules_of_a_table_share_one_pass(spark, models):
+    rules = [rule for rule in WAREHOUSE_RULES if rule.table == FACT and rule.name == "not_null"]
+    with stages_run(spark) as stages:
+        run_checks(models, rules)
+    assert len(rules) == 4 and sum(stage.inputRecords() for stage in stages) == 3
+
+
 def test_unique_takes_a_compound_key_and_ignores_nulls(spark):
     rows = landing(spark, {}, {}, {"issue": "Other"}, {"issue": None}, {"issue": None})
     assert rows_of(checks.check_unique(rows, "product_raw", "issue_raw")) == [("Loan", "Fees", 2)]
