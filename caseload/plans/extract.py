@@ -16,7 +16,7 @@ from caseload.sources import versions
 from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput, open_input
 from caseload.sources.downloads import open_download
-from caseload.sources.exports import export_tables, read_export, write_refusals
+from caseload.sources.exports import export_tables, read_export, report_refusals, stop_if_all_refused
 from caseload.sources.extracts import read_own_extract, read_prepared_csv, type_extract, write_prepared_csv
 from caseload.sources.tables import read_table, write_parquet
 
@@ -31,10 +31,14 @@ def prepare_extract(
 
 
 def publish_extract(source: CsvRead, target: str, window: AnalysisWindow = DEFAULT_WINDOW) -> str:
-    """Make the prepared rows of ``source`` the extract at ``target``, and return the folder of its files."""
+    """Make the prepared rows of ``source`` the extract at ``target``, and return the folder of its files.
+
+    Raises ``InputRefused``, and keeps the earlier extract, if every file was refused.
+    """
     with versions.new_version(source.rows.sparkSession, target) as folder:
+        stop_if_all_refused(source, folder)
         write_prepared_csv(prepare(source.rows, window), folder)
-        write_refusals(source.refused, folder)
+        report_refusals(source, folder)
     return folder
 
 
@@ -46,12 +50,16 @@ def export_summaries(prepared: DataFrame, target: str) -> str:
 
 
 def build_summaries(spark: SparkSession, extract: CsvInput, output_dir: str) -> DataFrame:
-    """Read extract files strictly into a typed table, export its summaries, and list their lines."""
+    """Read extract files strictly into a typed table, export its summaries, and list their lines.
+
+    Raises ``InputRefused``, and keeps the earlier table and summaries, if every file was refused.
+    """
     outputs = Outputs(output_dir)
     with open_input(spark, extract) as records, versions.new_version(spark, outputs.prepared) as folder:
-        rows, refused = read_prepared_csv(records)
-        prepared = write_parquet(rows, folder)
-        write_refusals(refused, folder)
+        read = read_prepared_csv(records)
+        stop_if_all_refused(read, folder)
+        prepared = write_parquet(read.rows, folder)
+        report_refusals(read, folder)
     return list_summary_lines(spark, export_summaries(prepared, outputs.summaries))
 
 

@@ -10,12 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload import schemas
-from caseload.errors import NoRowsLoaded, TargetNotEmpty
+from caseload.errors import InputRefused, NoRowsLoaded, TargetNotEmpty
+from caseload.operators.census import IdCensus, count_ids
 from caseload.operators.preparation import minimize_columns
-from caseload.operators.profiling import load_audit
+from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
+from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput, open_input
-from caseload.sources.exports import write_refusals
+from caseload.sources.exports import REFUSED_FILES, report_refusals
 from caseload.sources.extracts import read_landing_csv
 from caseload.sources.tables import read_parquet, write_parquet
 
@@ -23,10 +25,17 @@ log = logging.getLogger(__name__)
 
 
 class LoadAudit(NamedTuple):
-    """What a landing table holds. The two numbers are equal if every complaint came once."""
+    """What a load stored. The first two numbers are equal if every complaint came once.
+
+    ``files`` has the file_id, file_status and rows_loaded of each input file, and ``ids`` the whole census of the
+    stored ids, which the later steps of a refresh use instead of counting again.
+    """
 
     total_rows: int
     distinct_ids: int
+    refused_files: int
+    files: DataFrame | None
+    ids: IdCensus
 
 
 def read_landing(spark: SparkSession, target: str) -> DataFrame:
@@ -35,49 +44,74 @@ def read_landing(spark: SparkSession, target: str) -> DataFrame:
     return read_parquet(spark, schemas.LANDING, *([folder] if folder else []))
 
 
-def audit_landing(landing: DataFrame) -> LoadAudit:
-    """Count a landing table's rows and distinct raw ids."""
-    return LoadAudit(*load_audit(landing).first())
-
-
 def load_extract(
-    spark: SparkSession, extract: CsvInput, target: str, *, replace: bool = False, loaded_at: datetime | None = None
+    spark: SparkSession,
+    extract: CsvInput,
+    target: str,
+    *,
+    replace: bool = False,
+    strict: bool = False,
+    loaded_at: datetime | None = None,
+    window: AnalysisWindow = DEFAULT_WINDOW,
 ) -> LoadAudit:
-    """Load plain or gzip extract files by position. A file with a malformed record is reported and left out."""
+    """Load plain or gzip extract files by position, as ``load_landing`` does."""
     if not replace:
         _refuse_if_filled(spark, target)
-    with open_input(spark, extract) as records:
-        rows, refused = read_landing_csv(records, loaded_at)
-        return load_landing(rows, target, replace=True, refused=refused)
+    with open_input(spark, extract, one_line_header=True) as records:
+        return load_landing(read_landing_csv(records, loaded_at), target, replace=True, strict=strict, window=window)
 
 
 def load_landing(
-    rows: DataFrame,
+    arrived: DataFrame | CsvRead,
     target: str,
     *,
     replace: bool = False,
-    refused: DataFrame | None = None,
+    strict: bool = False,
+    window: AnalysisWindow = DEFAULT_WINDOW,
     approve: Callable[[LoadAudit], None] | None = None,
 ) -> LoadAudit:
-    """Make ``rows`` the landing table. Until they are all stored and audited, readers see the earlier one.
+    """Make the rows the landing table. Until they are all stored and audited, readers see the earlier one.
 
-    Raises ``TargetNotEmpty`` if there are rows already and ``replace`` is not set, and ``NoRowsLoaded`` if
-    none arrive. ``approve`` sees the audit of the stored rows, and can stop the switch to them by raising.
+    Refused files are left out, or with ``strict`` stop the load with ``InputRefused``. Their list is stored whether
+    or not anything loads. Raises ``TargetNotEmpty`` if there are rows already and ``replace`` is not set, and
+    ``NoRowsLoaded`` if none arrive. ``window`` filters nothing; the census is taken for it. ``approve`` sees the
+    audit of the stored rows, and can stop the switch to them by raising.
     """
-    spark = rows.sparkSession
+    read = arrived if isinstance(arrived, CsvRead) else CsvRead(arrived)
+    spark = read.rows.sparkSession
     if not replace:
         _refuse_if_filled(spark, target)
-    if rows.isEmpty():
-        raise NoRowsLoaded(f"No rows arrived, so {target} is unchanged")
+
+    def stopped(error: type[InputRefused], cause: str, folder: str) -> InputRefused:
+        report_refusals(read, folder)
+        listed = f"; {read.refused_count} refused files are listed in {folder}/{REFUSED_FILES}"
+        message = f"{cause}, so {target} is unchanged{listed if read.refused_count else ''}"
+        return error(message, read.refused_count, _statuses(read, "ABORTED"))
+
     with versions.new_version(spark, target) as folder:
-        audit = audit_landing(write_parquet(minimize_columns(rows, schemas.LANDING), folder))
-        write_refusals(refused, folder)
+        if strict and read.refused_count:
+            raise stopped(InputRefused, "The load is strict", folder)
+        ids = count_ids(write_parquet(minimize_columns(read.rows, schemas.LANDING), folder), window)
+        if not ids.rows:
+            raise stopped(NoRowsLoaded, "No rows arrived", folder)
+        report_refusals(read, folder)
+        audit = LoadAudit(ids.rows, ids.distinct_texts, read.refused_count, _statuses(read, "LOADED"), ids)
         if approve:
             approve(audit)
-    log.info("Loaded %d rows with %d distinct ids into %s", *audit, target)
+    log.info("Loaded %d rows with %d distinct ids, without %d refused files, into %s", *audit[:3], target)
     return audit
 
 
+def _statuses(read: CsvRead, if_sound: str) -> DataFrame | None:
+    if read.files is None:
+        return None
+    return read.files.selectExpr(
+        "file_id",
+        f"if(reason IS NULL, '{if_sound}', 'REFUSED') AS file_status",
+        "if(file_status = 'LOADED', record_count, 0) AS rows_loaded",
+    )
+
+
 def _refuse_if_filled(spark: SparkSession, target: str) -> None:
     if versions.find_current(spark, target) and not read_landing(spark, target).isEmpty():
         raise TargetNotEmpty(f"{target} already has rows; load with replace to supersede them")

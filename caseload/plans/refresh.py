@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload import schemas
-from caseload.errors import ChecksFailed, NoRowsLoaded
+from caseload.errors import ChecksFailed, InputRefused
 from caseload.frames import literal_table
 from caseload.names import FACT, FAIL, PASS, SKIPPED
+from caseload.operators.census import count_ids
 from caseload.plans.dashboard import build_dashboard_extract
 from caseload.plans.extract import publish_extract
 from caseload.plans.gate import Models, Step, publish
-from caseload.plans.landing import load_extract, load_landing
+from caseload.plans.landing import LoadAudit, load_extract, load_landing
 from caseload.plans.models import build_models
 from caseload.plans.outputs import Outputs
 from caseload.plans.profile import profile_report
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput
 from caseload.sources.downloads import open_download
 from caseload.sources.extracts import land_extract, read_own_extract
@@ -35,10 +35,11 @@ _REPORT_SCHEMA = {"step_no": "int", "step": "string", "status": "string", "item_
 
 @dataclass(frozen=True)
 class Refresh:
-    """The ``steps`` of a refresh that ran, and the ``models`` that it built, if it came that far."""
+    """The ``steps`` of a refresh that ran, the ``models`` if it came that far, and how many files it refused."""
 
     steps: list[Step]
     models: Models = field(default_factory=dict)
+    refused_files: int = 0
 
     @property
     def published(self) -> bool:
@@ -61,6 +62,7 @@ def refresh_warehouse(
     output_dir: str,
     *,
     skip_load: bool = False,
+    strict: bool = False,
     landing_table: str | None = None,
     window: AnalysisWindow = DEFAULT_WINDOW,
     loaded_at: datetime | None = None,
@@ -69,18 +71,19 @@ def refresh_warehouse(
 
     With ``skip_load`` the refresh starts from the landing table as it is, for instance after a stopped run.
     That table lies in the output folder unless ``landing_table`` names another place. Bad data does not
-    raise: the result says which step failed, and the earlier exports stay as they were.
+    raise: the result says which step failed, and the earlier exports stay as they were. With ``strict``
+    one refused file fails the load.
     """
     target = landing_table or Outputs(output_dir).landing
     if skip_load:
-        return _model_and_publish(spark, [], target, output_dir, window)
+        return _model_and_publish(spark, None, target, output_dir, window)
     if extract is None:
         raise ValueError("Give an extract to load, or set skip_load")
     try:
-        audit = load_extract(spark, extract, target, replace=True, loaded_at=loaded_at)
-    except NoRowsLoaded as error:
+        audit = load_extract(spark, extract, target, replace=True, strict=strict, loaded_at=loaded_at, window=window)
+    except InputRefused as error:
         return _failed_load(error)
-    return _model_and_publish(spark, [Step("load", PASS, audit.total_rows)], target, output_dir, window)
+    return _model_and_publish(spark, audit, target, output_dir, window)
 
 
 def download_to_dashboard(
@@ -98,20 +101,24 @@ def download_to_dashboard(
     """
     outputs = Outputs(output_dir)
 
-    def refresh_from(source: CsvRead) -> Refresh:
-        extract = read_own_extract(spark, publish_extract(source, outputs.extract, window))
+    def refresh_from(extract: str) -> Refresh:
+        rows = land_extract(read_own_extract(spark, extract), loaded_at)
         try:
-            audit = load_landing(land_extract(extract, loaded_at), outputs.landing, replace=True)
-        except NoRowsLoaded as error:
+            audit = load_landing(rows, outputs.landing, replace=True, window=window)
+        except InputRefused as error:
             return _failed_load(error)
-        return _model_and_publish(spark, [Step("load", PASS, audit.total_rows)], outputs.landing, output_dir, window)
+        return _model_and_publish(spark, audit, outputs.landing, output_dir, window)
 
     with open_download(spark, download, reread=True) as source:
+        try:
+            extract = publish_extract(source, outputs.extract, window)
+        except InputRefused as error:
+            return _failed_load(error)
         branches = {
-            "refresh": lambda: refresh_from(source),
-            "profile": lambda: profile_report(source.rows, outputs.profile, window),
+            "refresh": lambda: refresh_from(extract),
+            "profile": lambda: profile_report(source, outputs.profile, window, extract=extract),
         }
-        refresh = run_concurrently(spark, branches)["refresh"]
+        refresh = replace(run_concurrently(spark, branches)["refresh"], refused_files=source.refused_count)
     if refresh.published:
         build_dashboard_extract(
             spark, outputs.exports, outputs.summaries, outputs.dashboard, state_names, refresh.models[FACT]
@@ -119,14 +126,18 @@ def download_to_dashboard(
     return refresh
 
 
-def _failed_load(error: NoRowsLoaded) -> Refresh:
+def _failed_load(error: InputRefused) -> Refresh:
     log.warning("%s", error)
-    return Refresh([Step("load", FAIL, 0)])
+    return Refresh([Step("load", FAIL, 0)], refused_files=error.refused_files)
 
 
 def _model_and_publish(
-    spark: SparkSession, done: list[Step], landing_table: str, output_dir: str, window: AnalysisWindow
+    spark: SparkSession, load: LoadAudit | None, landing_table: str, output_dir: str, window: AnalysisWindow
 ) -> Refresh:
+    """All ids are shuffled twice in a refresh: for the census of the landing table, and to check the stored fact."""
     landing = read_table(spark, landing_table, schemas.LANDING)
-    models = build_models(landing, Outputs(output_dir).models, window)
-    return Refresh([*done, Step("model", PASS, models[FACT].count()), *publish(models, output_dir)], models)
+    ids = load.ids if load else count_ids(landing, window)
+    models = build_models(landing, Outputs(output_dir).models, window, ids=ids)
+    steps = [Step("load", PASS, load.total_rows)] if load else []
+    steps += [Step("model", PASS, models[FACT].count()), *publish(models, output_dir, ids)]
+    return Refresh(steps, models, load.refused_files if load else 0)

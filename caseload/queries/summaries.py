@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.errors import InputRefused
+from caseload.frames import literal_table
 from caseload.operators import reconciliation, summaries
 from caseload.plans import extract
 from caseload.queries import inputs
 from caseload.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
+_LINES = {"summary_name": "string", "group_1": "string", "group_2": "string", "complaint_count": "bigint"}
+
 
 def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the extract files strictly, export the six summaries, and list the lines written."""
     records = inputs.table(spark, data_dir, "extract_records")
-    return extract.build_summaries(spark, records, scratch_path(spark, "summaries"))
+    try:
+        return extract.build_summaries(spark, records, scratch_path(spark, "summaries"))
+    except InputRefused as error:
+        log.error("%s", error)
+        return literal_table(spark, _LINES)
 
 
 def summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from caseload import schemas, scratch
-from caseload.errors import CaseloadError, MissingInput, NoRowsLoaded, TargetNotEmpty
+from caseload.errors import CaseloadError, InputRefused, MissingInput, NoRowsLoaded, SplitOutput, TargetNotEmpty
 from caseload.plans.landing import load_extract, load_landing, read_landing
 from caseload.session import run_concurrently
 from caseload.sources import versions
@@ -19,6 +19,7 @@ from tests.support import (
     landed_row,
     landing,
     read_csv_files,
+    rows_of,
     values_of,
     write_lines,
     write_parquet_file,
@@ -50,15 +51,17 @@ def test_increments_count_from_the_last_full_version(spark, out):
             folders.append(folder)
     assert versions.live_versions(spark, out) == folders[2:]
     assert versions.superseded_versions(spark, out) == folders[:2]
+    with pytest.raises(SplitOutput):
+        versions.current(spark, out)
 
 
 def test_filled_target_is_refused_without_replace(spark, out):
-    assert load_landing(landing(spark, {"complaint_id": "7"}, {"complaint_id": "7"}), out) == (2, 1)
+    assert load_landing(landing(spark, {"complaint_id": "7"}, {"complaint_id": "7"}), out)[:2] == (2, 1)
     with pytest.raises(TargetNotEmpty):
         load_landing(landing(spark, {}), out)
     assert read_landing(spark, out).count() == 2
     for _ in range(2):
-        assert load_landing(landing(spark, {}), out, replace=True) == (1, 1)
+        assert load_landing(landing(spark, {}), out, replace=True)[:2] == (1, 1)
     assert read_landing(spark, out).count() == 1
 
 
@@ -88,7 +91,7 @@ def test_empty_stopped_or_vetoed_load_leaves_the_table_as_it_was(spark, out):
 def test_load_keeps_the_list_of_refused_files(spark, tmp_path, out):
     lines = extract_lines({}, {})
     paths = [write_lines(tmp_path / "good.csv", lines), write_lines(tmp_path / "bad.csv", [*lines, "short"])]
-    assert load_extract(spark, paths, out) == (2, 2)
+    assert load_extract(spark, paths, out)[:3] == (2, 2, 1)
     files = read_csv_files(f"{versions.current(spark, out)}/{REFUSED_FILES}")
     assert [(Path(name).name, why) for file in files for name, why in file[1:]] == [
         ("bad.csv", "record 3 is malformed")
@@ -96,10 +99,25 @@ def test_load_keeps_the_list_of_refused_files(spark, tmp_path, out):
     assert read_landing(spark, out).count() == 2
 
 
-def test_load_of_only_bad_files_writes_nothing(spark, tmp_path, out):
-    with pytest.raises(NoRowsLoaded):
-        load_extract(spark, write_lines(tmp_path / "bad.csv", [*extract_lines({}), "short"]), out)
-    assert not Path(out).exists()
+def test_load_of_only_bad_files_publishes_nothing_and_stores_every_reason(spark, tmp_path, out):
+    paths = [write_lines(tmp_path / f"{number}.csv", [*extract_lines({}), "short"]) for number in range(25)]
+    with pytest.raises(NoRowsLoaded) as raised:
+        load_extract(spark, paths, out)
+    assert raised.value.refused_files == 25 and versions.find_current(spark, out) is None
+    (listed,) = Path(out).glob(f"*/{REFUSED_FILES}")
+    assert sum(len(file) - 1 for file in read_csv_files(listed)) == 25 and str(listed) in str(raised.value)
+
+
+def test_strict_load_is_all_or_nothing(spark, tmp_path, out):
+    lines = extract_lines({}, {})
+    good, bad = write_lines(tmp_path / "good.csv", lines), write_lines(tmp_path / "bad.csv", [*lines, "short"])
+    load_landing(landing(spark, {"complaint_id": "9"}), out)
+    with pytest.raises(InputRefused) as raised:
+        load_extract(spark, [good, bad], out, replace=True, strict=True)
+    assert rows_of(raised.value.files, "file_status", "rows_loaded") == [("ABORTED", 0), ("REFUSED", 0)]
+    assert values_of(read_landing(spark, out), "complaint_id_raw") == ["9"]
+    audit = load_extract(spark, good, out, replace=True, strict=True)
+    assert rows_of(audit.files, "file_status", "rows_loaded") == [("LOADED", 2)]
 
 
 def session_on(master, checkpoint_dir=None):
