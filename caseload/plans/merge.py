@@ -1,77 +1,62 @@
 """Keeping the stored fact and monthly mart current from the update feed, between full rebuilds.
 
-A merge is an incremental version of the fact table. It holds the years that changed, written anew, and the
-updates that it applied; the other years stay where they are.
+A merge is an incremental version of the fact table. It holds the months that changed, written anew, and the
+updates that it applied; the other months stay where they are.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload import schemas
-from caseload.frames import union_all
+from caseload.frames import join_lookup
 from caseload.layouts import MARTS
-from caseload.names import FACT, MONTHLY_MART
+from caseload.names import MONTHLY_MART
 from caseload.operators import updates as feed
-from caseload.operators.marts import YEAR
-from caseload.plans.models import materialize
-from caseload.scratch import spill
+from caseload.scratch import spill, temporary_spills
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources import files, versions
+from caseload.sources import versions
+from caseload.sources.fact_table import read_fact, rewrite_months, stored_window, write_fact
 from caseload.sources.tables import publish_table, read_parquet, write_parquet
 
 APPLIED_UPDATES = "applied_updates"
 REJECTED_UPDATES = "rejected_updates"
 
 
-def publish_fact(fact: DataFrame, target: str) -> DataFrame:
-    """Make ``fact`` the table at ``target``, in place of any earlier one and its merges."""
+def publish_fact(fact: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Make the ``fact`` of a window the table at ``target``, in place of any earlier one and its merges."""
     with versions.new_version(fact.sparkSession, target) as folder:
-        return materialize(fact, FACT, folder)
+        return write_fact(fact, folder, window)
 
 
-def read_fact(spark: SparkSession, target: str) -> DataFrame:
-    """The fact table with all merges: each year comes from the newest version that has it."""
-    parts, taken = [], set()
-    for version in reversed(versions.published_versions(spark, target)):
-        base = f"{version}/{FACT}"
-        years = [name for name in files.list_names(spark, base) if name.startswith(YEAR) and name not in taken]
-        taken.update(years)
-        if years:
-            reader = spark.read.schema(schemas.ddl(schemas.FACT)).option("basePath", base)
-            parts.append(reader.parquet(*(f"{base}/{year}" for year in years)))
-    return union_all(parts or [read_parquet(spark, schemas.FACT)]).selectExpr(*schemas.FACT)
-
-
-def merge_updates(updates: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+def merge_updates(updates: DataFrame, target: str) -> DataFrame:
     """Apply inserts, revisions and withdrawals to the fact at ``target``, and return the merged table.
 
     An update replaces all rows of its complaint, unless a later one was applied before. So the feed may be
     merged whole or in parts, in any order and more than once. Updates without a usable id are set aside.
+    The window is always the one that the fact was built for.
     """
     spark = updates.sparkSession
     fact = read_fact(spark, target)
     earlier_merges = [f"{version}/{APPLIED_UPDATES}" for version in versions.published_versions(spark, target)[1:]]
     changes = feed.latest_changes(updates)
-    if earlier_merges:
-        changes = feed.newer_changes(changes, read_parquet(spark, feed.CHANGES_SCHEMA, *earlier_merges))
-
-    with versions.new_version(spark, target, incremental=True) as folder:
+    with temporary_spills(spark) as store, versions.new_version(spark, target, incremental=True) as folder:
+        if earlier_merges:
+            # Of all that was applied before, only what is about these complaints is shuffled.
+            changes, applied = store(changes, "changes"), read_parquet(spark, feed.CHANGES_SCHEMA, *earlier_merges)
+            applied = join_lookup(applied, changes.select("complaint_id"), "complaint_id", "left_semi")
+            changes = feed.newer_changes(changes, applied)
         logs = {APPLIED_UPDATES: changes, REJECTED_UPDATES: feed.unusable_updates(updates)}
         writes = {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in logs.items()}
         changes = run_concurrently(spark, writes)[APPLIED_UPDATES]
-        added = feed.fact_of_updates(changes, window)
+        added = feed.fact_of_updates(changes, stored_window(spark, target))
         touched = feed.replaced_rows(fact, changes).unionByName(added)
-        years = [row[YEAR] for row in touched.select(YEAR).distinct().collect()]
-        unchanged = feed.unchanged_rows(fact.where(F.col(YEAR).isin(years)), changes)
-        materialize(unchanged.unionByName(added), FACT, folder)
-        # A year that lost all its rows must still hide its earlier edition.
-        for year in years:
-            files.make_folder(spark, f"{folder}/{FACT}/{YEAR}={year}")
+        months = [month for (month,) in touched.select("month_start").distinct().collect()]
+        unchanged = feed.unchanged_rows(fact.where(F.col("month_start").isin(months)), changes)
+        rewrite_months(unchanged.unionByName(added), months, target, folder)
     return read_fact(spark, target)
 
 

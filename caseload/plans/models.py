@@ -7,17 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from caseload import schemas
 from caseload.frames import union_all
 from caseload.names import ENRICHED, FACT, LANDING, QUALITY_MART, STAGED
-from caseload.operators.dimensions import DIMENSIONS
-from caseload.operators.marts import WORKLOAD_MARTS, YEAR, workload_marts
+from caseload.operators.census import IdCensus
+from caseload.operators.dimensions import DIMENSIONS, all_dimensions
+from caseload.operators.marts import WORKLOAD_MARTS, workload_marts
 from caseload.operators.reconciliation import reconcile_source
 from caseload.operators.staging import build_fact, enrich, fact_of, stage
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources import versions
-from caseload.sources.tables import read_parquet, write_parquet
+from caseload.sources import fact_table, versions
+from caseload.sources.tables import write_parquet
 
 VIEWS = (STAGED, ENRICHED)
 AGGREGATES = (*DIMENSIONS, *WORKLOAD_MARTS, QUALITY_MART)
@@ -30,22 +30,26 @@ def marts_of(landing: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> dic
 
 
 def materialize(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store a model as a table in a version's folder. The fact is partitioned by year."""
-    return write_parquet(rows, f"{folder}/{name}", [YEAR] if name == FACT else ())
+    """Store a dimension or mart as a table in a version's folder."""
+    return write_parquet(rows, f"{folder}/{name}")
 
 
 def build_models(
-    landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW, only: Sequence[str] = AGGREGATES
+    landing: DataFrame,
+    target: str,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    only: Sequence[str] = AGGREGATES,
+    ids: IdCensus | None = None,
 ) -> dict[str, DataFrame]:
     """Rebuild the tables at ``target``, and return all models by name, together with the landing table.
 
     The landed text is parsed once, into the fact; the dimensions and marts named in ``only`` are then
-    derived from it. The tables are published together, so readers never see a mix of two builds. Every
-    model is also registered under its name for ``spark.sql``.
+    derived from it. The tables and the window are published together, so readers never see a mix of two
+    builds. Every model is also registered under its name for ``spark.sql``.
     """
     spark, models = landing.sparkSession, _views(landing, window)
     with versions.new_version(spark, target) as folder:
-        fact = models[FACT] = materialize(build_fact(models[ENRICHED]), FACT, folder)
+        fact = models[FACT] = fact_table.write_fact(build_fact(models[ENRICHED]), folder, window)
 
         def store(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             writes = {name: partial(materialize, tables[name], name, folder) for name in only if name in tables}
@@ -53,23 +57,31 @@ def build_models(
 
         branches = {
             "marts": lambda: store(workload_marts(fact, [name for name in only if name in WORKLOAD_MARTS])),
-            "dimensions": lambda: store({name: dimension(fact) for name, dimension in DIMENSIONS.items()}),
-            "quality": lambda: store({QUALITY_MART: reconcile_source(landing, fact)}),
+            "dimensions": lambda: store(all_dimensions(fact) if DIMENSIONS.keys() & only else {}),
+            "quality": lambda: store({QUALITY_MART: reconcile_source(landing, fact, ids)}),
         }
         for stored in run_concurrently(spark, branches).values():
             models |= stored
     return _register(landing, models)
 
 
-def read_models(landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW) -> dict[str, DataFrame]:
-    """What the last complete ``build_models`` at ``target`` returned."""
-    spark, models = landing.sparkSession, _views(landing, window)
+def read_models(landing: DataFrame, target: str) -> dict[str, DataFrame]:
+    """What the last complete ``build_models`` at ``target`` returned, for its window and without later merges."""
+    spark = landing.sparkSession
+    models = _views(landing, fact_table.stored_window(spark, target))
     folder = versions.published_versions(spark, target)[0]
-    models[FACT] = build_fact(read_parquet(spark, schemas.FACT, f"{folder}/{FACT}"))
+    models[FACT] = fact_table.read_built_fact(spark, target)
     models |= {name: spark.read.parquet(f"{folder}/{name}") for name in AGGREGATES}
     return _register(landing, models)
 
 
+def model_folders(spark: SparkSession, target: str, name: str) -> list[str]:
+    """The folders that together hold a stored model now, merges included."""
+    if name == FACT:
+        return fact_table.fact_folders(spark, target)
+    return [f"{versions.published_versions(spark, target)[0]}/{name}"]
+
+
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's kind and its numbers of rows and columns."""
     return union_all(
