@@ -13,7 +13,7 @@ from caseload.operators.updates import IS_PUBLICATION
 from caseload.sources import versions
 from caseload.sources.tables import read_parquet, write_parquet
 from caseload.streaming.runner import Pace, read_stream, start
-from caseload.streaming.update_log import first_deliveries
+from caseload.streaming.seen_ids import first_deliveries, remember
 
 INTAKE_SCHEMA = {
     "window_start": "date",
@@ -42,10 +42,11 @@ def start_channel_intake(spark: SparkSession, feed: str, target: str, pace: Pace
 def add_publications(batch: DataFrame, target: str) -> None:
     """Add a batch to the counts. They are published together with the ids that they now include."""
     spark = batch.sparkSession
-    counted = [f"{version}/{_COUNTED}" for version in versions.live_versions(spark, target)]
+    earlier = versions.live_versions(spark, target)
     so_far = read_channel_intake(spark, target).drop("channel_share")
     with versions.new_version(spark, target, incremental=True) as folder:
-        fresh = write_parquet(first_deliveries(batch, counted), f"{folder}/{_COUNTED}")
+        fresh = write_parquet(first_deliveries(batch, earlier), f"{folder}/{_COUNTED}")
+        remember(fresh, earlier, folder)
         # Days are counted first, so that a count and not each update is copied to its seven windows.
         added = fresh.groupBy("day", "submitted_via").count().selectExpr(
             f"explode(sequence(date_sub(day, {WINDOW_DAYS - 1}), day)) AS window_start",

@@ -11,13 +11,13 @@ from caseload.layouts import MARTS
 from caseload.names import MONTHLY_MART
 from caseload.operators.marts import count_responses
 from caseload.operators.staging import fact_of
+from caseload.session import session_with
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources import versions
-from caseload.sources.tables import publish_table, read_parquet
+from caseload.sources import files, versions
+from caseload.sources.tables import publish_table, read_parquet, read_table
 from caseload.streaming.runner import Pace, read_stream, start
 
 MONTHLY_SCHEMA = {name: MARTS[MONTHLY_MART].schema[name] for name in ("month_start", VOLUME, *TIMELY, *COVERAGE)}
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_monthly_operations(
@@ -25,18 +25,25 @@ def start_monthly_operations(
 ) -> StreamingQuery:
     """Count the rows that arrive at ``landing`` by the rules of the batch mart, and publish every month.
 
-    The state is one row per month of the window, so a row is counted however late it comes.
+    In a plain folder every new file adds rows. The state is one row per month of the window, so a row is counted
+    however late it comes. A table that the load job publishes is followed through its journal instead: only
+    published loads count, and each replaces the counts of the one before.
     """
-    fact = fact_of(read_stream(spark, landing, schemas.LANDING, pace), window)
-    months = count_responses(fact, "month_start").selectExpr(*MONTHLY_SCHEMA)
-    # Each shuffle partition would be a state store to commit in every batch. The stream copies the session's
-    # settings when it starts, so they are changed for that moment only.
-    partitions = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, 1)
-    try:
-        return start(months, target, publish_table, pace, mode="complete")
-    finally:
-        spark.conf.set(_PARTITIONS, partitions)
+
+    def months_of(rows: DataFrame) -> DataFrame:
+        return count_responses(fact_of(rows, window), "month_start").selectExpr(*MONTHLY_SCHEMA)
+
+    def recount(_entries: DataFrame, path: str) -> None:
+        publish_table(months_of(read_table(spark, landing, schemas.LANDING)), path)
+
+    if versions.find_current(spark, landing) != landing and versions.is_versioned(spark, landing):
+        files.make_folder(spark, versions.journal(landing))
+        loads = read_stream(spark, versions.journal(landing), {"value": "string"}, pace, "text")
+        return start(loads, target, recount, pace, progress="_progress_by_load")
+    # Each shuffle partition would be a state store to commit in every batch.
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "1"})
+    months = months_of(read_stream(session, landing, schemas.LANDING, pace))
+    return start(months, target, publish_table, pace, mode="complete")
 
 
 def read_monthly_operations(spark: SparkSession, target: str) -> DataFrame:

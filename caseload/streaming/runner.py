@@ -20,23 +20,28 @@ class Pace:
     max_files_per_batch: int = 1000
 
 
-def read_stream(spark: SparkSession, path: str, schema: Schema, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files at ``path``, and of those that arrive there later."""
+def read_stream(spark: SparkSession, path: str, schema: Schema, pace: Pace, file_format: str = "parquet") -> DataFrame:
+    """The rows of the files at ``path``, and of those that arrive there later."""
     # By default Spark ignores a file whose time stamp is a week older than the newest that it has seen.
     options = {"maxFileAge": "36500d", "maxFilesPerTrigger": pace.max_files_per_batch}
     reader = spark.readStream.schema(ddl(schema)).options(**options)
     # Spark streams from a folder or a pattern. Empty braces make a pattern, which may also name a single file.
-    return reader.parquet(files.require(spark, path).rstrip("/") + "{}")
+    return reader.load(files.require(spark, path).rstrip("/") + "{}", file_format)
 
 
 def start(
-    stream: DataFrame, target: str, store: Callable[[DataFrame, str], object], pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    target: str,
+    store: Callable[[DataFrame, str], object],
+    pace: Pace,
+    mode: str = "append",
+    progress: str = "_progress",
 ) -> StreamingQuery:
     """Call ``store`` with each batch and the target. Progress is kept at the target, so a restart resumes."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{target}/_progress")
+        .option("checkpointLocation", f"{target}/{progress}")
         .foreachBatch(lambda batch, _batch_id: store(batch, target))
         .trigger(**trigger)
         .start()

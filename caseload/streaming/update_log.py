@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload import schemas
 from caseload.operators.updates import type_updates
 from caseload.sources import versions
-from caseload.sources.tables import read_parquet
+from caseload.sources.tables import read_parquet, write_parquet
 from caseload.streaming.runner import Pace, read_stream, start
+from caseload.streaming.seen_ids import first_deliveries, remember
 
 LOG_SCHEMA = schemas.UPDATES | {"complaint_id": "bigint", "date_received": "date", "is_valid_update": "boolean"}
 
@@ -25,23 +23,9 @@ def start_update_log(spark: SparkSession, feed: str, target: str, pace: Pace = P
 def append_updates(batch: DataFrame, target: str) -> None:
     """Append those of a batch of updates that the log does not have yet."""
     spark = batch.sparkSession
-    fresh = first_deliveries(batch, versions.live_versions(spark, target))
+    earlier = versions.live_versions(spark, target)
     with versions.new_version(spark, target, incremental=True) as folder:
-        type_updates(fresh).write.parquet(folder)
-
-
-def first_deliveries(batch: DataFrame, seen: Sequence[str]) -> DataFrame:
-    """One row for each update of the batch whose ``update_id`` is not in the Parquet folders ``seen``.
-
-    Ids rise over time, so the batch's range of ids lets Parquet statistics skip most of what was seen.
-    """
-    # A redelivery repeats its whole row, and whole rows can be reduced by hashing, without a sort.
-    fresh = batch.distinct()
-    if not seen:
-        return fresh
-    low, high = batch.selectExpr("min(update_id)", "max(update_id)").first()
-    known = read_parquet(batch.sparkSession, {"update_id": "bigint"}, *seen)
-    return fresh.join(known.where(F.col("update_id").between(low, high)), "update_id", "left_anti")
+        remember(write_parquet(type_updates(first_deliveries(batch, earlier)), folder), earlier, folder)
 
 
 def read_update_log(spark: SparkSession, target: str) -> DataFrame:

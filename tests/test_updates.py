@@ -13,17 +13,21 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from caseload import schemas
 from caseload.names import FACT
 from caseload.operators.marts import monthly_operations
+from caseload.operators.staging import fact_of
 from caseload.plans import merge
+from caseload.plans.landing import load_landing
 from caseload.queries import inputs, updates_sql
+from caseload.settings import AnalysisWindow
 from caseload.sources import files, versions
 from caseload.sources.tables import publish_table, read_table
-from caseload.streaming import intake, monthly, status, update_log
+from caseload.streaming import intake, monthly, seen_ids, status, update_log
 from caseload.streaming.runner import Pace
 from tests.support import (
     assert_matches_sql,
     fact,
     failing,
     landed_row,
+    landing,
     rows_of,
     table,
     update_row,
@@ -51,16 +55,27 @@ def test_merge_inserts_revises_and_withdraws(spark, out):
     merged = merge.merge_updates(updates, out)
     expected = [(1, "Fees"), (1, "Fees"), (2, "latest"), (5, "Fees"), (6, "new")]
     assert rows_of(merged, "complaint_id", "issue") == expected
-    rejected = spark.read.parquet(f"{versions.current(spark, out)}/{merge.REJECTED_UPDATES}")
+    rejected = spark.read.parquet(f"{versions.live_versions(spark, out)[-1]}/{merge.REJECTED_UPDATES}")
     assert values_of(rejected, "update_id") == [7]
 
 
-def test_merge_rewrites_only_the_years_it_touches_and_can_empty_one(spark, out):
-    merge.publish_fact(fact(spark, *({"date_received": f"{year}-01-01"} for year in (2023, 2024, 2025))), out)
+def rewritten_months(spark, target):
+    return sorted(path.name[-10:] for path in Path(versions.live_versions(spark, target)[-1], FACT).glob("*/month*"))
+
+
+def test_merge_rewrites_only_the_months_it_touches_and_can_empty_one(spark, out):
+    days = ("2023-01-01", "2024-01-01", "2025-01-01", "2025-06-09")
+    merge.publish_fact(fact(spark, *({"date_received": day} for day in days)), out)
     merged = merge.merge_updates(feed(spark, update_row(1, 1, complaint_id="1", date_received="2025-06-01")), out)
-    assert rows_of(merged, "complaint_id", "received_year") == [(1, 2025), (2, 2024), (3, 2025)]
-    rewritten = Path(versions.current(spark, out), FACT).glob("received_year=*")
-    assert sorted(path.name[-4:] for path in rewritten) == ["2023", "2025"]
+    assert rows_of(merged, "complaint_id", "received_year") == [(1, 2025), (2, 2024), (3, 2025), (4, 2025)]
+    assert rewritten_months(spark, out) == ["2025-06-01"]
+
+
+def test_merge_keeps_to_the_window_that_the_fact_was_built_for(spark, out):
+    window = AnalysisWindow(date(2020, 1, 1), date(2021, 1, 1))
+    merge.publish_fact(fact_of(landing(spark, {"date_received": "2020-05-01"}), window), out, window)
+    inside, outside = update_row(1, 1, date_received="2020-05-01", issue="revised"), update_row(2, 1, complaint_id="2")
+    assert values_of(merge.merge_updates(feed(spark, inside, outside), out), "issue") == ["revised"]
 
 
 def test_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, out):
@@ -79,7 +94,7 @@ def test_feed_merged_in_parts_and_again_whole_equals_one_merge(spark, odd_dir, o
         merged = merge.merge_updates(updates.where(part), out)
     assert_matches_sql(merged, updates_sql.MERGED_FACT, odd_dir)
     assert_matches_sql(merge.merge_updates(updates, out), updates_sql.MERGED_FACT, odd_dir)
-    assert not list(Path(versions.current(spark, out), FACT).glob("received_year=*"))
+    assert not rewritten_months(spark, out)
 
 
 def test_restated_mart_equals_a_rebuild_and_a_rerun_changes_nothing(spark, tmp_path, out):
@@ -186,3 +201,31 @@ def test_late_update_does_not_revive_a_withdrawal_even_after_compaction(spark, o
     assert len(versions.live_versions(spark, out)) == 2
     ((_, first, last, *rest),) = rows_of(status.read_complaint_status(spark, out))
     assert (first.day, last.day, *rest) == (2, 9, 2, True, None, None)
+
+
+def test_monthly_stream_follows_the_published_loads_of_a_landing_table(spark, tmp_path, out):
+    target = f"{tmp_path}/landing"
+    for rows in (landing(spark, {}, {}, {"date_received": "2025-01-01"}), landing(spark, {})):
+        load_landing(rows, target, replace=True)
+        with pytest.raises(KeyboardInterrupt), versions.new_version(spark, target) as unpublished:
+            rows.write.parquet(unpublished)
+            raise KeyboardInterrupt
+        monthly.start_monthly_operations(spark, target, out).awaitTermination()
+        expected = rows_of(monthly_operations(fact_of(rows)), *monthly.MONTHLY_SCHEMA)
+        assert rows_of(monthly.read_monthly_operations(spark, out)) == expected
+
+
+def test_starting_the_monthly_stream_sets_nothing_on_the_callers_session(spark, tmp_path, out, monkeypatch):
+    path = write_parquet_file(tmp_path / "landed" / "1.parquet", schemas.LANDING, [landed_row()])
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("a setting was changed"))
+    monthly.start_monthly_operations(spark, path, out).awaitTermination()
+
+
+def test_id_index_stays_a_few_runs_and_still_knows_the_oldest_id(spark, out):
+    assert max(len(seen_ids.index_runs(["batch"] * count)) for count in range(1, 51)) == 5
+    for number in range(1, 10):
+        redelivered = [update_row(old, 1) for old in {1, number - 1, number // 2} - {0}]
+        update_log.append_updates(feed(spark, update_row(number, 1), *redelivered), out)
+    assert values_of(update_log.read_update_log(spark, out), "update_id") == list(range(1, 10))
+    runs = seen_ids.index_runs(versions.live_versions(spark, out))
+    assert [values_of(spark.read.parquet(run), "update_id") for run in runs] == [[9], list(range(1, 9))]
