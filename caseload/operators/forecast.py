@@ -1,12 +1,20 @@
 """Monthly volume forecasts for capacity planning.
 
-A single product's history is too short and noisy for a trend of its own, and renames start and stop products
-abruptly. So all products share the growth rate of the total, and each takes its level from its last months.
+A single product's history is too short and noisy for a model of its own, and renames start and stop products
+abruptly. So the total is forecast, and each product gets the share of it that it had in the last months.
+
+Three models of the total compete: a flat level, a smooth trend, and the same month of last year grown by the
+recent change on that year. The one that would have done best over the months before the origin is used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
+from itertools import combinations
+from math import exp, log
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +24,60 @@ from caseload.operators.marts import count_volume
 from caseload.scratch import checkpoint
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 
-_TREND_MONTHS = 18
-_BASELINE_MONTHS = 12
-# Weights of a product's last, second last and third last month in its level.
-_LEVEL_WEIGHTS = (0.5, 0.3, 0.2)
-# A history that starts with a partial month suggests growth that cannot last; this bounds its logarithm.
-_MAX_MONTHLY_GROWTH = 0.15
+_YEAR = 12
+
+# Total volumes by their age: 1 is the month before the origin. A month without complaints is absent.
+History = dict[int, int]
+
+
+@dataclass(frozen=True)
+class Forecaster:
+    """The models of the total, and how far each looks back."""
+
+    # The weights of the last, second last and further months in a level.
+    level_weights: tuple[float, ...] = (0.5, 0.3, 0.2)
+    trend_months: int = 18
+    # The models are tried from each of so many origins before the real one, so many months ahead.
+    backtest_origins: int = 6
+    backtest_horizon: int = 3
+
+    def flat(self, history: History, ahead: int = 0) -> float:
+        return sum(weight * history.get(age, 0) for age, weight in enumerate(self.level_weights, 1))
+
+    def trend(self, history: History, ahead: int) -> float:
+        """The growth is the median over all pairs of months, so that a partial first month does not bend it."""
+        months = sorted((age, volume) for age, volume in history.items() if age <= self.trend_months)
+        growth = median([log(new / old) / (far - near) for (near, new), (far, old) in combinations(months, 2)] or [0])
+        latest = [(age, volume) for age, volume in months if age <= len(self.level_weights)]
+        return self.flat({age: volume * exp(growth * (age + ahead)) for age, volume in latest})
+
+    def seasonal(self, history: History, ahead: int) -> float:
+        """Without a year of history this is the flat level."""
+        now, then = self.flat(history), self.flat(_as_of(history, _YEAR))
+        years, month = divmod(ahead, _YEAR)
+        return history.get(_YEAR - month, 0) * (now / then) ** (years + 1) if then else now
+
+    def best(self, history: History) -> Callable[[History, int], float]:
+        """The model with the least absolute error in the backtest; the simplest if they tie."""
+        trials = [
+            (_as_of(history, back), ahead, history.get(back - ahead, 0))
+            for back in range(1, self.backtest_origins + 1)
+            for ahead in range(min(back, self.backtest_horizon))
+        ]
+        models = (self.flat, self.trend, self.seasonal)
+        return min(models, key=lambda model: sum(abs(model(known, ahead) - actual) for known, ahead, actual in trials))
+
+
+def _as_of(history: History, months_back: int) -> History:
+    return {age - months_back: volume for age, volume in history.items() if age > months_back}
 
 
 def forecast_product_volume(
-    fact: DataFrame, origin: date, horizon: int = 6, window: AnalysisWindow = DEFAULT_WINDOW
+    fact: DataFrame,
+    origin: date,
+    horizon: int = 6,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    forecaster: Forecaster = Forecaster(),
 ) -> DataFrame:
     """Forecast ``horizon`` months from the month of ``origin`` on, from the months before it alone.
 
@@ -35,40 +87,32 @@ def forecast_product_volume(
     first_month = f"DATE '{origin.replace(day=1)}'"
     volumes = checkpoint(
         count_volume(fact, "product", "month_start").selectExpr(
-            "product", f"int(months_between(month_start, {first_month})) AS month_no", VOLUME
+            "product", f"int(months_between({first_month}, month_start)) AS age", VOLUME
         )
     )
-    growth = _monthly_log_growth(volumes)
+    history = dict(volumes.where("age > 0").groupBy("age").agg(total(VOLUME)).collect())
+    model, total_level = forecaster.best(history), forecaster.flat(history)
+    factors = [model(history, ahead) / total_level if total_level else 0.0 for ahead in range(horizon)]
 
-    def volume_in(month_no: int | str) -> str:
-        return f"coalesce(try_element_at(series, {month_no}), 0)"
+    def volume_at(age: int | str) -> str:
+        return f"coalesce(try_element_at(series, {age}), 0)"
 
-    level = " + ".join(
-        f"{weight}D * exp({growth * age}D) * {volume_in(-age)}" for age, weight in enumerate(_LEVEL_WEIGHTS, 1)
-    )
+    level = " + ".join(f"{weight}D * {volume_at(age)}" for age, weight in enumerate(forecaster.level_weights, 1))
     return (
         volumes.groupBy("product")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("month_no", VOLUME))).alias("series"),
-            F.min("month_no").alias("first_month_no"),
-            F.expr(f"sum(if(month_no BETWEEN -{_BASELINE_MONTHS} AND -1, {VOLUME}, 0)) AS baseline_total"),
+            F.map_from_entries(F.collect_list(F.struct("age", VOLUME))).alias("series"),
+            F.max("age").alias("oldest"),
+            F.expr(f"sum(if(age BETWEEN 1 AND {_YEAR}, {VOLUME}, 0)) AS baseline_total"),
         )
-        .where("first_month_no < 0")
-        .selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS ahead")
+        .where("oldest > 0")
+        .select("*", F.posexplode(F.lit(factors)).alias("ahead", "factor"))
         .selectExpr("*", f"add_months({first_month}, ahead) AS month_start")
         .selectExpr(
             "product",
             "month_start",
-            f"if(month_start < DATE '{window.end}', {volume_in('ahead')}, NULL) AS actual_volume",
-            f"baseline_total / {_BASELINE_MONTHS} AS baseline_volume",
-            f"({level}) * exp({growth}D * ahead) AS forecast_volume",
+            f"if(month_start < DATE '{window.end}', {volume_at('-ahead')}, NULL) AS actual_volume",
+            f"baseline_total / {_YEAR} AS baseline_volume",
+            f"({level}) * factor AS forecast_volume",
         )
     )
-
-
-def _monthly_log_growth(volumes: DataFrame) -> float:
-    """The least-squares slope of the logarithm of the total volume over the months before the origin."""
-    totals = volumes.where(f"month_no BETWEEN -{_TREND_MONTHS} AND -1").groupBy("month_no").agg(total(VOLUME))
-    slope = totals.agg(F.regr_slope(F.log(VOLUME), "month_no")).first()[0] or 0.0
-    # The last digits of a floating-point sum depend on the order of tasks; a forecast must not.
-    return round(max(-_MAX_MONTHLY_GROWTH, min(slope, _MAX_MONTHLY_GROWTH)), 6)

@@ -66,6 +66,28 @@ def test_forecast_beats_the_yearly_mean_on_the_held_back_quarter(spark, sample_d
     assert errors.forecast_volume <= 0.8 * errors.baseline_volume
 
 
+@pytest.mark.parametrize(
+    "volume",
+    [
+        "array(200, 460, 900)[int(id / 12)]",
+        "array(200, 460, 900)[int(id / 12)] * array(1, 1, 1.3, 0.7)[int(id % 12 / 3)]",
+        "10 * pow(1.25, id)",
+        "if(id < 29, 0, if(id = 29, 3, 100 * id))",
+    ],
+    ids=["yearly steps", "steps and a season", "fast growth", "partial first month"],
+)
+def test_forecast_beats_the_yearly_mean_whatever_the_shape_of_growth(spark, volume):
+    rows = spark.range(36).selectExpr(
+        "'Loan' AS product",
+        "add_months(DATE '2023-01-01', id) AS month_start",
+        f"explode(array_repeat(0, int({volume})))",
+        *(f"1 AS {flag}" for flag in ("is_timely_response", "has_timely_response_status", "has_company_response")),
+    )
+    held_back = frame(forecast_product_volume(rows, ORIGIN)).dropna()
+    errors = held_back[["forecast_volume", "baseline_volume"]].sub(held_back.actual_volume, axis=0).abs().sum()
+    assert errors.forecast_volume <= 0.2 * errors.baseline_volume
+
+
 def test_forecast_has_six_months_for_each_product_with_a_history(spark, any_tables):
     volumes = Counter(rows_of(inputs.fact(spark, any_tables), "product", "month_start"))
     last_year = pd.date_range("2024-10-01", periods=12, freq="MS").date
