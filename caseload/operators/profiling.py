@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseload import schemas
 from caseload.frames import literal_table
+from caseload.functions.dates import in_window
 from caseload.functions.measures import total
 from caseload.functions.parsing import parse_utc_date
 from caseload.operators.preparation import fill_categories, null_missing_markers, parse_utc_dates, rows_in_window
@@ -22,16 +23,28 @@ def profile_extent(source: DataFrame, column: str = "date_received") -> DataFram
     )
 
 
+def _with_missing_as_null(source: DataFrame, columns: Sequence[str]) -> DataFrame:
+    dates = [name for name in columns if name in schemas.DATE_FIELDS]
+    return null_missing_markers(parse_utc_dates(source, dates), [name for name in columns if name not in dates])
+
+
+def _missing_counts(columns: Iterable[str]) -> list[str]:
+    return [f"count(*) - count(`{name}`) AS `{name}`" for name in columns]
+
+
 def profile_missing(source: DataFrame, columns: Iterable[str] = schemas.SOURCE) -> DataFrame:
     """Nulls and missing markers in each field of the whole download. An unreadable date is missing too."""
     columns = list(columns)
-    dates = [name for name in columns if name in schemas.DATE_FIELDS]
-    return (
-        parse_utc_dates(source, dates)
-        .transform(null_missing_markers, [name for name in columns if name not in dates])
-        .selectExpr([f"count(*) - count(`{name}`) AS `{name}`" for name in columns])
-        .unpivot([], None, "column_name", "missing_count")
-    )
+    counts = _with_missing_as_null(source, columns).selectExpr(_missing_counts(columns))
+    return counts.unpivot([], None, "column_name", "missing_count")
+
+
+def profile_overview(source: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, by: Sequence[str] = ()) -> DataFrame:
+    """The extent and each field's missing count from one scan, by ``year``, which is null outside the window."""
+    year = F.when(in_window("date_received", window), F.year("date_received")).alias("year")
+    extent = ("count(*) AS row_count", "min(date_received) AS first_day", "max(date_received) AS last_day")
+    totals = map(F.expr, (*extent, *_missing_counts(schemas.SOURCE)))
+    return _with_missing_as_null(source, list(schemas.SOURCE)).groupBy(*by, year).agg(*totals)
 
 
 def profile_keys(table: DataFrame, key: str = "complaint_id") -> DataFrame:

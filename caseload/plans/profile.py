@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from caseload import schemas
 from caseload.frames import literal_table
 from caseload.operators import profiling
 from caseload.operators.preparation import prepare
+from caseload.plans.extract import publish_extract
 from caseload.plans.outputs import Outputs
 from caseload.scratch import checkpoint
 from caseload.session import run_concurrently
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 from caseload.sources import versions
+from caseload.sources.csv_files import CsvRead
 from caseload.sources.csv_records import CsvInput
 from caseload.sources.downloads import open_download
-from caseload.sources.exports import export_csv
-from caseload.sources.files import write_evidence
+from caseload.sources.exports import export_csv, report_refusals, stop_if_all_refused
+from caseload.sources.files import read_json, write_evidence
+
+PROVENANCE = {
+    "source_file": "string",
+    "status": "string",
+    "raw_row_count": "bigint",
+    "processed_row_count": "bigint",
+    "raw_date_min": "date",
+    "raw_date_max": "date",
+}
 
 
 def profile_download(
@@ -26,26 +40,60 @@ def profile_download(
 ) -> DataFrame:
     """Read a download and publish its ``profile_report``."""
     with open_download(spark, download, reread=True) as source:
-        return profile_report(source.rows, Outputs(output_dir).profile, window)
+        return profile_report(source, Outputs(output_dir).profile, window)
+
+
+def prepare_and_profile(
+    spark: SparkSession, download: CsvInput, output_dir: str, window: AnalysisWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Publish a download's extract, and a profile that names it and what each file gave; return the latter.
+
+    Raises ``InputRefused``, and keeps the earlier extract and profile, if every file was refused.
+    """
+    outputs = Outputs(output_dir)
+    with open_download(spark, download, reread=True) as source:
+        profile_report(source, outputs.profile, window, extract=publish_extract(source, outputs.extract, window))
+    return read_provenance(spark, outputs.profile)
+
+
+def read_provenance(spark: SparkSession, target: str) -> DataFrame:
+    """The CSV files that the profile at ``target`` describes, each with its figures."""
+    listed = read_json(spark, f"{versions.current(spark, target)}/profile.json")["source_files"]
+    return literal_table(spark, PROVENANCE, [[file.get(name) for name in PROVENANCE] for file in listed])
 
 
 def profile_report(
-    source: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW, generated_at: datetime | None = None
+    download: DataFrame | CsvRead,
+    target: str,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    generated_at: datetime | None = None,
+    extract: str | None = None,
 ) -> DataFrame:
-    """Publish ``profile.json`` and three review tables, and return the first of these: ten headline checks."""
-    spark = source.sparkSession
-    prepared = prepare(source, window)
+    """Publish ``profile.json`` and three review tables, and return the first of these: ten headline checks.
+
+    The download is scanned three times. The document names its files and any ``extract`` that was made from them.
+    """
+    read = download if isinstance(download, CsvRead) else CsvRead(download)
+    source, spark = read.rows, read.rows.sparkSession
+    by_file = [] if read.files is None else ["file_id"]
     with versions.new_version(spark, target) as folder:
+        stop_if_all_refused(read, folder)
         found = run_concurrently(
             spark,
             {
-                "extent": lambda: profiling.profile_extent(source).first().asDict(),
-                "keys": lambda: profiling.profile_keys(prepared).first().asDict(),
-                "rows_per_year": lambda: dict(sorted(profiling.profile_years(prepared).collect())),
-                "missing_counts": lambda: dict(profiling.profile_missing(source).collect()),
+                "overview": profiling.profile_overview(source, window, by_file).collect,
+                "keys": lambda: profiling.profile_keys(prepare(source, window)).first().asDict(),
                 "category_cardinality": partial(_profile_categories, source, window, f"{folder}/top_values"),
             },
         )
+        overview = found.pop("overview")
+        found |= {
+            "extent": _extent(overview),
+            "rows_per_year": _rows_per_year(overview),
+            "missing_counts": {name: sum(part[name] for part in overview) for name in schemas.SOURCE},
+            "source_files": _source_files(read, overview),
+            "extract": extract,
+        }
         checks = literal_table(spark, {"check_name": "string", "check_value": "string"}, _headlines(found, window))
         missing = literal_table(
             spark, {"column_name": "string", "missing_count": "bigint"}, found["missing_counts"].items()
@@ -56,11 +104,45 @@ def profile_report(
             "checks": partial(export_csv, checks, f"{folder}/checks", ["check_name"]),
             "missing": partial(export_csv, missing, f"{folder}/missing_counts", ["-missing_count", "column_name"]),
             "document": partial(write_evidence, spark, document, f"{folder}/profile.json", generated_at),
+            "refusals": partial(report_refusals, read, folder),
         }
         run_concurrently(spark, writes)
     return checks
 
 
+def _extent(parts: Sequence[Row]) -> dict:
+    dated = [part for part in parts if part.first_day]
+    return {
+        "row_count": sum(part.row_count for part in parts),
+        "first_day": min((part.first_day for part in dated), default=None),
+        "last_day": max((part.last_day for part in dated), default=None),
+    }
+
+
+def _rows_per_year(parts: Sequence[Row]) -> dict[int, int]:
+    years = Counter()
+    for part in parts:
+        years[part.year] += part.row_count
+    return {year: years[year] for year in sorted(years.keys() - {None})}
+
+
+def _source_files(read: CsvRead, overview: Sequence[Row]) -> list[dict]:
+    """Each CSV file with its figures. The files of a download that was already split into fields are only named."""
+    if read.files is None:
+        return [{"source_file": path} for path in sorted(read.rows.inputFiles())]
+    by_file: dict[object, list[Row]] = {}
+    for part in overview:
+        by_file.setdefault(part.file_id, []).append(part)
+    described = []
+    for file_id, reason in sorted(read.files.collect()):
+        own = by_file.get(file_id, [])
+        rows, first_day, last_day = _extent(own).values()
+        processed = sum(_rows_per_year(own).values())
+        figures = (str(file_id), "REFUSED" if reason else "READ", rows, processed, first_day, last_day)
+        described.append({**dict(zip(PROVENANCE, figures)), "reason": reason})
+    return described
+
+
 def _profile_categories(source: DataFrame, window: AnalysisWindow, top_values_path: str) -> dict[str, int]:
     """Count the category values once, export the most frequent, and return how many each field has."""
     counts = checkpoint(profiling.count_values(source, window))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators import forecast, segments
 from caseload.operators.late_risk import score_late_risk
+from caseload.operators.staging import fact_of
 from caseload.plans.risk import train_risk_model
 from caseload.queries import inputs
 from caseload.scratch import scratch_path
-from caseload.settings import DEFAULT_WINDOW
+from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
 
 _LAST_YEAR = DEFAULT_WINDOW.years[-1]
 
@@ -23,9 +24,10 @@ def forecast_product_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_response_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's complaints, scored by a saved model that learned from the years before."""
-    fact = inputs.fact(spark, data_dir)
-    model = train_risk_model(fact.where(f"received_year < {_LAST_YEAR}"), scratch_path(spark, "risk-model"))
-    return score_late_risk(fact.where(f"received_year = {_LAST_YEAR}"), model).selectExpr(
+    landing, new_year = inputs.landing(spark, data_dir), date(_LAST_YEAR, 1, 1)
+    history = fact_of(landing, AnalysisWindow(DEFAULT_WINDOW.start, new_year))
+    model = train_risk_model(history, scratch_path(spark, "risk-model"))
+    return score_late_risk(fact_of(landing, AnalysisWindow(new_year, DEFAULT_WINDOW.end)), model).selectExpr(
         "complaint_id",
         "company_name",
         "product",

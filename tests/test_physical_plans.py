@@ -15,12 +15,14 @@ from caseload.queries import (
     ingest,
     ingest_sql,
     inputs,
+    predictions,
+    profiles,
     quality,
     quality_sql,
     updates,
     updates_sql,
 )
-from tests.support import assert_matches_sql, physical_plan, rows_of, values_of
+from tests.support import assert_matches_sql, physical_plan, rows_of, stages_run, values_of
 
 # The JVM leaves longer methods to its interpreter, which is several times slower.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -67,6 +69,27 @@ def test_stored_fact_is_pruned_by_year(fact, out):
     assert re.search(r"PartitionFilters: \[[^]]*received_year", plan)
 
 
+def test_training_and_scoring_each_push_down_their_own_years(spark, sample_dir, set_conf, monkeypatch):
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    train, plans = predictions.train_risk_model, []
+
+    def recording(history, target):
+        plans.append(physical_plan(history))
+        return train(history, target)
+
+    monkeypatch.setattr(predictions, "train_risk_model", recording)
+    plans.append(physical_plan(predictions.late_response_risk(spark, sample_dir)))
+    pushed = [re.findall(r"ThanOrEqual\(date_received_raw,([\d-]+)\)", plan) for plan in plans]
+    assert pushed == [["2023-01-01", "2024-12-31"], ["2025-01-01", "2025-12-31"]]
+
+
+def test_profile_scans_the_download_three_times(spark, sample_dir, source):
+    rows = source.count()
+    with stages_run(spark) as stages:
+        profiles.profile_report(spark, sample_dir)
+    assert sum(stage.inputRecords() >= rows for stage in stages) == 3
+
+
 def test_top_k_is_cut_before_the_shuffle(source, fact):
     for result in (profiling.profile_top_values(profiling.count_values(source)), monitoring.review_sample(fact)):
         assert re.search(r"WindowGroupLimit .* Partial", physical_plan(result))
