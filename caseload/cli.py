@@ -10,16 +10,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload import schemas
-from caseload.errors import CaseloadError
-from caseload.names import FACT, MONTHLY_MART
+from caseload.errors import CaseloadError, SplitOutput
+from caseload.names import FACT, LANDING, MONTHLY_MART
+from caseload.operators.census import count_ids
 from caseload.operators.preparation import filter_window
 from caseload.plans import dashboard, extract, gate, landing, merge, models, profile, refresh, repair, risk
 from caseload.plans.outputs import Outputs
 from caseload.plans.verdicts import Verdict
 from caseload.queries.catalog import all_queries
+from caseload.scratch import checkpoint
 from caseload.session import get_session
 from caseload.settings import DEFAULT_WINDOW, AnalysisWindow
-from caseload.sources import versions
+from caseload.sources import fact_table, versions
 from caseload.sources.csv_records import open_input
 from caseload.sources.extracts import validate_extract_files
 from caseload.sources.tables import publish_table, read_table
@@ -35,10 +37,18 @@ _FEED_STREAMS = {
     "status": status.start_complaint_status,
     "intake": intake.start_channel_intake,
 }
+# The stream tables that ``sql`` offers, by the name of their stream.
+_STREAM_VIEWS = {
+    "log": ("update_log", update_log.read_update_log),
+    "status": ("complaint_status", status.read_complaint_status),
+    "intake": ("channel_intake", intake.read_channel_intake),
+    "monthly": ("live_monthly_operations", monthly.read_monthly_operations),
+}
 
 
-def _show(table: DataFrame) -> None:
-    table.show(_ROWS_SHOWN, truncate=60)
+def _show(table: DataFrame, save: str | None = None) -> None:
+    """Print the first rows, after publishing all of them if a path is given."""
+    (publish_table(table, save) if save else table).show(_ROWS_SHOWN, truncate=False)
 
 
 def _conclude(verdict: Verdict) -> None:
@@ -46,16 +56,31 @@ def _conclude(verdict: Verdict) -> None:
     verdict.raise_on_failure()
 
 
+def _report(spark: SparkSession, result: refresh.Refresh) -> None:
+    _show(result.report(spark))
+    print(f"Refused files: {result.refused_files}")
+    result.raise_on_failure()
+
+
 def _landing(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, Outputs(args.out).landing, schemas.LANDING)
 
 
 def _models(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
-    return models.read_models(_landing(spark, args), Outputs(args.out).models, args.window)
+    return models.read_models(_landing(spark, args), Outputs(args.out).models)
 
 
 def _fact_in_window(spark: SparkSession, args: Arguments) -> DataFrame:
-    return filter_window(merge.read_fact(spark, Outputs(args.out).models), "date_received", args.window)
+    months = f"month_start BETWEEN DATE '{args.window.start.replace(day=1)}' AND DATE '{args.window.last_day}'"
+    fact = fact_table.read_fact(spark, Outputs(args.out).models)
+    return filter_window(fact.where(months), "date_received", args.window)
+
+
+def _window(spark: SparkSession, args: Arguments) -> AnalysisWindow:
+    """The days given, or else those that the output folder's models were built for, or else the default ones."""
+    built = args.out and versions.live_versions(spark, Outputs(args.out).models)
+    usual = fact_table.stored_window(spark, Outputs(args.out).models) if built else DEFAULT_WINDOW
+    return AnalysisWindow(args.start or usual.start, args.end or usual.end)
 
 
 def _state_names(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -64,7 +89,10 @@ def _state_names(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Clean a download into the 19-column CSV extract."""
-    extract.prepare_extract(spark, args.files, args.out, args.window)
+    if args.profile:
+        _show(profile.prepare_and_profile(spark, args.files, args.out, args.window))
+    else:
+        extract.prepare_extract(spark, args.files, args.out, args.window)
 
 
 def _profile(spark: SparkSession, args: Arguments) -> None:
@@ -80,16 +108,20 @@ def _summarize(spark: SparkSession, args: Arguments) -> None:
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """List the extract files that a load would refuse or misread."""
-    with open_input(spark, args.files) as records:
-        faulty = validate_extract_files(records).where("status = 'MALFORMED' OR NOT header_matches")
-        _show(faulty.orderBy("file_id"))
-        if count := faulty.count():
-            raise CaseloadError(f"{count} extract files are not fit to load")
+    with open_input(spark, args.files, one_line_header=True) as records:
+        faulty = checkpoint(validate_extract_files(records).where("status = 'MALFORMED' OR NOT header_matches"))
+    _show(faulty.orderBy("file_id"), args.save)
+    for file in faulty.toLocalIterator():
+        log.warning("Not fit to load: %s", file.file_id)
+    if count := faulty.count():
+        raise CaseloadError(f"{count} extract files are not fit to load")
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load extract files into the landing table."""
-    landing.load_extract(spark, args.files, Outputs(args.out).landing, replace=args.replace)
+    audit = landing.load_extract(spark, args.files, Outputs(args.out).landing, replace=args.replace, strict=args.strict)
+    for file in audit.files.toLocalIterator():
+        log.info("%s: %s, %d rows", *file)
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -100,7 +132,8 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Evaluate the data rules on the built models."""
-    _conclude(gate.check_models(_models(spark, args), Outputs(args.out).rule_results))
+    built = _models(spark, args)
+    _conclude(gate.check_models(built, Outputs(args.out).rule_results, count_ids(built[LANDING], args.window)))
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> None:
@@ -114,26 +147,32 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Build the dashboard extract from the exports, or else from the summaries."""
+    """Build the dashboard extract from the exports, checked against any built fact, or else from the summaries."""
     out, names = Outputs(args.out), _state_names(spark, args)
-    _show(dashboard.build_dashboard_extract(spark, out.exports, out.summaries, out.dashboard, names))
+    fact = fact_table.read_built_fact(spark, out.models) if versions.live_versions(spark, out.models) else None
+    _show(dashboard.build_dashboard_extract(spark, out.exports, out.summaries, out.dashboard, names, fact))
+
+
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """List the dashboard's counts that differ between the summaries and the exported marts."""
+    out = Outputs(args.out)
+    verdict = dashboard.compare_dashboard_sources(spark, out.summaries, out.exports, _state_names(spark, args))
+    _show(verdict.table.where("difference_value <> 0"), args.save)
+    verdict.raise_on_failure()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load, build, check and reconcile, and export only if everything passes."""
     if bool(args.files) == args.skip_load:
         raise CaseloadError("Give either extract files or --skip-load")
-    result = refresh.refresh_warehouse(spark, args.files, args.out, skip_load=args.skip_load, window=args.window)
-    _show(result.report(spark))
-    result.raise_on_failure()
+    options = {"skip_load": args.skip_load, "strict": args.strict, "window": args.window}
+    _report(spark, refresh.refresh_warehouse(spark, args.files, args.out, **options))
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Go the whole way from a download to the dashboard extract."""
     names = _state_names(spark, args)
-    result = refresh.download_to_dashboard(spark, args.files, args.out, state_names=names, window=args.window)
-    _show(result.report(spark))
-    result.raise_on_failure()
+    _report(spark, refresh.download_to_dashboard(spark, args.files, args.out, state_names=names, window=args.window))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -145,12 +184,12 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 def _deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of the built fact with one row per complaint id."""
     out = Outputs(args.out)
-    repair.deduplicate_fact(merge.read_fact(spark, out.models), out.deduplicated)
+    repair.deduplicate_fact(fact_table.read_fact(spark, out.models), out.deduplicated)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet feed of updates into the built fact."""
-    merge.merge_updates(read_table(spark, args.feed, schemas.UPDATES), Outputs(args.out).models, args.window)
+    merge.merge_updates(read_table(spark, args.feed, schemas.UPDATES), Outputs(args.out).models)
 
 
 def _restate(spark: SparkSession, args: Arguments) -> None:
@@ -182,26 +221,36 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a SQL statement on the built models."""
-    _models(spark, args)
-    _show(spark.sql(args.statement))
+    """Run a SQL statement on the stream tables and the built models, whose fact has all merges."""
+    out = Outputs(args.out)
+    if versions.live_versions(spark, out.models):
+        _models(spark, args)
+        fact_table.read_fact(spark, out.models).createOrReplaceTempView(FACT)
+    for stream, (view, read) in _STREAM_VIEWS.items():
+        read(spark, f"{out.streams}/{stream}").createOrReplaceTempView(view)
+    _show(spark.sql(args.statement), args.save)
 
 
 def _current(spark: SparkSession, args: Arguments) -> None:
-    """Print the folder that holds the current version of an output."""
-    print(versions.current(spark, args.path))
+    """Print the folder that holds the current version of an output, or the folders of one model."""
+    if args.model:
+        print(*models.model_folders(spark, args.path, args.model), sep="\n")
+        return
+    try:
+        print(versions.current(spark, args.path))
+    except SplitOutput as error:
+        raise SplitOutput(f"{error}. Name a --model, or read it with the sql job") from None
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    _show(publish_table(result, args.save) if args.save else result)
+    _show(all_queries()[args.name](spark, args.data_dir), args.save)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseload", description="Complaint workload analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.set_defaults(start=DEFAULT_WINDOW.start, end=DEFAULT_WINDOW.end)
+    parser.set_defaults(start=None, end=None, out=None)
     jobs = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
 
     def add(
@@ -215,47 +264,62 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument("--out", required=True, help="the output folder that the jobs share")
         if writes and windowed:
             day = {"type": date.fromisoformat, "default": argparse.SUPPRESS}
-            job.add_argument("--start", help=f"first day of the window ({DEFAULT_WINDOW.start})", **day)
-            job.add_argument("--end", help=f"first day after the window ({DEFAULT_WINDOW.end})", **day)
+            job.add_argument("--start", help=f"first day of the window (as built, or {DEFAULT_WINDOW.start})", **day)
+            job.add_argument("--end", help=f"first day after the window (as built, or {DEFAULT_WINDOW.end})", **day)
         return job
 
     state_names = {"help": "Parquet table of state_code and state_name (default: US states)"}
+    save = {"help": "publish the whole result as a Parquet table at this path"}
+    strict = {"action": "store_true", "help": "load nothing if any file is refused"}
     add(_run, files="+").add_argument("--state-names", **state_names)
-    add(_refresh, files="*").add_argument("--skip-load", action="store_true", help="keep the landing table")
-    for job in (_prepare, _profile, _summarize):
+    refresh_job, load = add(_refresh, files="*"), add(_load, files="+", windowed=False)
+    refresh_job.add_argument("--skip-load", action="store_true", help="keep the landing table")
+    load.add_argument("--replace", action="store_true", help="supersede loaded rows")
+    for job in (refresh_job, load):
+        job.add_argument("--strict", **strict)
+    add(_prepare, files="+").add_argument("--profile", action="store_true", help="also record what each file gave")
+    for job in (_profile, _summarize):
         add(job, files="+")
-    add(_validate, files="+", writes=False)
-    add(_load, files="+", windowed=False).add_argument("--replace", action="store_true", help="supersede loaded rows")
-    for job in (_build, _check, _reconcile, _export, _quarantine, _train, _score):
+    add(_validate, files="+", writes=False).add_argument("--save", **save)
+    for job in (_build, _quarantine, _train, _score):
         add(job)
-    add(_deduplicate, windowed=False)
+    for job in (_check, _reconcile, _export, _deduplicate):
+        add(job, windowed=False)
     add(_dashboard, windowed=False).add_argument("--state-names", **state_names)
+    compare = add(_compare, windowed=False)
+    compare.add_argument("--state-names", **state_names)
+    compare.add_argument("--save", **save)
     for job in (_merge, _restate):
-        add(job).add_argument("feed")
+        add(job, windowed=False).add_argument("feed")
     stream = add(_stream)
     stream.add_argument("table", choices=[*_FEED_STREAMS, "monthly"])
     stream.add_argument("folder", help="updates, or landed rows for the monthly table")
     stream.add_argument("--every", help='batch interval, such as "5 minutes" (default: catch up and stop)')
-    add(_sql).add_argument("statement")
-    add(_current, writes=False).add_argument("path", help="such as OUT/exports")
+    sql = add(_sql, windowed=False)
+    sql.add_argument("statement")
+    sql.add_argument("--save", **save)
+    current = add(_current, writes=False)
+    current.add_argument("path", help="such as OUT/exports")
+    current.add_argument("--model", choices=[FACT, *models.AGGREGATES], metavar="NAME", help="a table in OUT/models")
     query = add(_query, writes=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--save", help="publish the result as a Parquet table at this path")
+    query.add_argument("--save", **save)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("caseload").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session(args.master)
     try:
-        args.window = AnalysisWindow(args.start, args.end)
+        args.window = _window(spark, args)
     except ValueError as error:
         parser.error(str(error))
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("caseload").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or get_session(args.master), args)
+        args.run(spark, args)
     except CaseloadError as error:
         log.error("%s", error)
         return 1

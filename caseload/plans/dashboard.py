@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.errors import ChecksFailed
 from caseload.frames import union_all
 from caseload.layouts import LAYOUTS, MARTS, SUMMARIES
-from caseload.operators.reconciliation import reconcile_rollups
+from caseload.names import QUALITY_MART
+from caseload.operators.reconciliation import COMPARED_SOURCES, compare_sources, reconcile_rollups
 from caseload.operators.rollups import build_adapters
-from caseload.plans.verdicts import evaluate
+from caseload.plans.verdicts import Verdict, evaluate
 from caseload.sources import files, versions
 from caseload.sources.exports import export_tables, has_export, read_export
 from caseload.sources.states import us_state_names
@@ -18,13 +21,25 @@ from caseload.sources.states import us_state_names
 FROM_MARTS, FROM_SUMMARIES = "marts", "summaries"
 
 
+class Publication(NamedTuple):
+    """The two checks on a dashboard extract, and the folder that it was published in, if both passed."""
+
+    quality: Verdict
+    totals: Verdict
+    folder: str | None
+
+    def raise_on_failure(self) -> None:
+        if self.folder is None:
+            failed = sorted({str(row["check_name"]) for row in (*self.quality.failures, *self.totals.failures)})
+            raise ChecksFailed(f"The dashboard extract was not published; these checks failed: {', '.join(failed)}")
+
+
 def read_extracts(spark: SparkSession, export_dir: str, summary_dir: str) -> tuple[str, dict[str, DataFrame]]:
     """The data mode and the typed tables: the marts if all eight were exported, or else the summaries."""
     exports = versions.find_current(spark, export_dir)
     if exports and all(has_export(spark, exports, name) for name in MARTS):
-        return FROM_MARTS, {name: read_export(spark, exports, name) for name in MARTS}
-    summaries = versions.current(spark, summary_dir)
-    return FROM_SUMMARIES, {name: read_export(spark, summaries, name) for name in SUMMARIES}
+        return FROM_MARTS, _read_tables(spark, export_dir, MARTS)
+    return FROM_SUMMARIES, _read_tables(spark, summary_dir, SUMMARIES)
 
 
 def build_dashboard_extract(
@@ -39,19 +54,63 @@ def build_dashboard_extract(
 
     With the marts come four adapters in the columns of the summaries, so that one dashboard works in both
     modes. Nothing is published if a table's columns are not the agreed ones (``ColumnMismatch``), or if
-    ``fact`` is given and the adapters' totals differ from its own (``ChecksFailed``).
+    ``fact`` is given and the marts fail the checks of ``publish_dashboard`` (``ChecksFailed``).
     """
     mode, tables = read_extracts(spark, export_dir, summary_dir)
     if mode == FROM_MARTS:
-        adapters = build_adapters(tables, us_state_names(spark) if state_names is None else state_names)
-        if fact is not None:
-            evaluate(reconcile_rollups(fact, adapters), "Dashboard totals").raise_on_failure()
-        tables |= adapters
+        tables |= build_adapters(tables, _names(spark, state_names))
+    if mode == FROM_SUMMARIES or fact is None:
+        return _describe(spark, _publish(spark, mode, tables, target), mode, tables)
+    publication = _publish_if_sound(tables, fact, target)
+    publication.raise_on_failure()
+    return _describe(spark, publication.folder, mode, tables)
+
+
+def publish_dashboard(
+    export_dir: str, fact: DataFrame, target: str, state_names: DataFrame | None = None
+) -> Publication:
+    """Publish the extract only if the exported quality sheet is all PASS and the exported totals are the fact's.
+
+    Both checks read the files themselves. A failure does not raise, and leaves the earlier extract as it was.
+    """
+    marts = _read_tables(fact.sparkSession, export_dir, MARTS)
+    return _publish_if_sound(marts | build_adapters(marts, _names(fact.sparkSession, state_names)), fact, target)
+
+
+def compare_dashboard_sources(
+    spark: SparkSession, summary_dir: str, export_dir: str, state_names: DataFrame | None = None
+) -> Verdict:
+    """Which of the dashboard's counts would change if it went from the written summaries to the exported marts.
+
+    The two ways treat faulty files, repeated ids and case differently. Differences are reported, never repaired.
+    """
+    names = _names(spark, state_names)
+    adapters = build_adapters(_read_tables(spark, export_dir, MARTS), names)
+    return evaluate(compare_sources(_read_tables(spark, summary_dir, COMPARED_SOURCES), adapters, names), "Sources")
+
+
+def _read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    folder = versions.current(spark, root)
+    return {name: read_export(spark, folder, name) for name in names}
+
+
+def _names(spark: SparkSession, state_names: DataFrame | None) -> DataFrame:
+    return us_state_names(spark) if state_names is None else state_names
+
+
+def _publish_if_sound(tables: Mapping[str, DataFrame], fact: DataFrame, target: str) -> Publication:
+    quality = evaluate(tables[QUALITY_MART], "Quality sheet")
+    totals = evaluate(reconcile_rollups(fact, tables), "Dashboard totals")
+    is_sound = not (quality.failures or totals.failures)
+    return Publication(quality, totals, _publish(fact.sparkSession, FROM_MARTS, tables, target) if is_sound else None)
+
+
+def _publish(spark: SparkSession, mode: str, tables: Mapping[str, DataFrame], target: str) -> str:
     with versions.new_version(spark, target) as folder:
         export_tables(spark, tables, folder)
         note = {"data_mode": mode, "sheets": {LAYOUTS[name].sheet: name for name in tables}}
         files.write_evidence(spark, note, f"{folder}/about.json")
-    return _describe(spark, folder, mode, tables)
+    return folder
 
 
 def _describe(spark: SparkSession, folder: str, mode: str, names: Iterable[str]) -> DataFrame:

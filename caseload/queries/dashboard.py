@@ -9,11 +9,12 @@ from caseload.functions.measures import COUNTS
 from caseload.layouts import MARTS
 from caseload.names import MONTHLY_MART, PRODUCT_MART, RESPONSE_MART
 from caseload.operators import marts, reconciliation, rollups, selections
-from caseload.plans import dashboard, gate, models, refresh
+from caseload.plans import dashboard, extract, gate, models, refresh
 from caseload.plans.outputs import Outputs
 from caseload.plans.verdicts import evaluate
-from caseload.queries import inputs
+from caseload.queries import ingest, inputs
 from caseload.scratch import scratch_path
+from caseload.session import run_concurrently
 
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +112,15 @@ def download_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.selectExpr(
         "month_start", *COUNTS, "month_over_month_volume_growth_rate", f"{result.published} AS published"
     )
+
+
+def compare_dashboard_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the extract files through both the summaries and the marts, and compare the dashboard's counts."""
+    outputs = Outputs(scratch_path(spark, "comparison"))
+    ways = {
+        "summaries": lambda: extract.export_summaries(ingest.read_prepared_csv(spark, data_dir), outputs.summaries),
+        "marts": lambda: gate.export_marts(models.marts_of(ingest.load_landing(spark, data_dir)), outputs.exports),
+    }
+    run_concurrently(spark, ways)
+    names = _state_names(spark, data_dir)
+    return dashboard.compare_dashboard_sources(spark, outputs.summaries, outputs.exports, names).table

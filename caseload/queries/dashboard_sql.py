@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from caseload import schemas
-from caseload.queries import marts_sql
-from caseload.queries.ingest_sql import SOURCE_CSV_ROWS
+from caseload.queries import marts_sql, summaries_sql
+from caseload.queries.ingest_sql import LANDED_EXTRACT, PREPARED_CSV_ROWS, SOURCE_CSV_ROWS
 from caseload.queries.inputs_sql import FACT_ROWS, PREPARED_EXTRACT, stacked, stripped
 from caseload.queries.marts_sql import MARTS, TIMELY, TIMELY_RATE, share, tally
 from caseload.queries.quality_sql import LAYER_RECONCILIATION, RULE_RESULTS
@@ -160,3 +160,39 @@ SELECT month_start, complaint_volume, timely_response_count, timely_response_den
     month_over_month_volume_growth_rate, (SELECT bool_and(status = 'PASS') FROM verdicts) AS published
 FROM ({marts_sql.MONTHLY_OPERATIONS})
 """
+
+_NAMED_STATE_SUMMARY = f"""
+SELECT coalesce(state_name, nullif(code, ''), 'Unknown') AS state, complaint_count
+FROM (SELECT upper({stripped("state")}) AS code, complaint_count FROM ({summaries_sql.STATE_SUMMARY}))
+LEFT JOIN state_names ON code = state_code
+"""
+
+
+def _dashboard_counts(monthly: str, products: str, states: str, responses: str) -> str:
+    counts = [
+        ("Monthly Volume", monthly, "month_start", "complaint_count"),
+        ("Product Summary", products, "product", "complaint_count"),
+        ("State Summary", states, "state", "complaint_count"),
+    ]
+    for measure in ("complaint_count", "known_public_response_count", "timely_yes_count", "timely_known_count"):
+        counts.append(("Response Performance", responses, "year", measure))
+    return stacked(
+        f"""SELECT '{sheet}' AS sheet_name, {segment}::VARCHAR AS segment, '{measure}' AS measure,
+            sum({measure})::BIGINT AS n FROM ({rows}) GROUP BY {segment}"""
+        for sheet, rows, segment, measure in counts
+    )
+
+
+_SUMMARY_COUNTS = _dashboard_counts(
+    summaries_sql.MONTHLY_SUMMARY, summaries_sql.PRODUCT_SUMMARY, _NAMED_STATE_SUMMARY, summaries_sql.RESPONSE_SUMMARY
+)
+
+SOURCE_DIFFERENCES = f"""
+WITH prepared_complaints AS (SELECT * RENAME (year AS received_year) FROM ({PREPARED_CSV_ROWS})),
+landed_complaints AS ({LANDED_EXTRACT})
+SELECT sheet_name, segment, measure, coalesce(summary.n, 0) AS summary_value, coalesce(adapter.n, 0) AS adapter_value,
+    adapter_value - summary_value AS difference_value, if(difference_value = 0, 'PASS', 'FAIL') AS status
+FROM ({_SUMMARY_COUNTS}) AS summary
+FULL JOIN ({_dashboard_counts(MONTHLY_ROLLUP, PRODUCT_ROLLUP, STATE_ROLLUP, RESPONSE_ROLLUP)}) AS adapter
+USING (sheet_name, segment, measure)
+"""

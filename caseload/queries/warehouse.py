@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from caseload.errors import InputRefused
+from caseload.frames import literal_table
 from caseload.layouts import MARTS
+from caseload.names import MONTHLY_MART
 from caseload.plans import gate, models
-from caseload.plans.refresh import refresh_warehouse
+from caseload.plans.extract import prepare_extract
+from caseload.plans.landing import read_landing
+from caseload.plans.outputs import Outputs
+from caseload.plans.refresh import Refresh, refresh_warehouse
 from caseload.queries import inputs
 from caseload.scratch import scratch_path
-from caseload.sources.exports import list_export_lines
+from caseload.settings import AnalysisWindow
+from caseload.sources import versions
+from caseload.sources.exports import list_export_lines, read_export
+
+_RUNS = {
+    "run_no": "int",
+    **dict.fromkeys(("landed_rows", "fact_rows", "rules_passed", "checks_passed"), "bigint"),
+    "exported": "boolean",
+    "first_month": "date",
+    "last_month": "date",
+    "exported_volume": "bigint",
+}
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +48,35 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh from the landing table as it stands, and report on each step."""
     landed, output_dir = inputs.path(data_dir, "landed_complaints"), scratch_path(spark, "resume")
     return refresh_warehouse(spark, None, output_dir, skip_load=True, landing_table=landed).report(spark)
+
+
+def roll_analysis_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a warehouse of 2023-2024 on to 2024-2025, and report on the three runs that this takes.
+
+    The second run only changes the window. The reconciliation holds its exports back, because the landing table
+    still has the year that left. The third prepares and loads the download again.
+    """
+    folder, download = scratch_path(spark, "roll"), inputs.table(spark, data_dir, "download_records")
+    outputs = Outputs(folder)
+    old, new = (AnalysisWindow(date(year, 1, 1), date(year + 2, 1, 1)) for year in (2023, 2024))
+
+    def report(result: Refresh | None = None, found_rows: int = 0) -> tuple:
+        counts = {step.name: step.item_count for step in result.steps} if result else {}
+        exports, months = versions.find_current(spark, outputs.exports), (None, None, None)
+        if exports:
+            extent = ("min(month_start)", "max(month_start)", "nvl(sum(complaint_volume), 0)")
+            months = read_export(spark, exports, MONTHLY_MART).selectExpr(*extent).first()
+        items = map(counts.get, ("model", "test", "reconcile"))
+        return counts.get("load", found_rows), *items, "export" in counts, *months
+
+    def reload(window: AnalysisWindow) -> tuple:
+        with suppress(InputRefused):
+            prepare_extract(spark, download, folder, window)
+            return report(refresh_warehouse(spark, outputs.extract, folder, window=window, loaded_at=inputs.LOAD_TIME))
+        return report()
+
+    def resume(window: AnalysisWindow) -> tuple:
+        landed = read_landing(spark, outputs.landing).count()
+        return report(refresh_warehouse(spark, None, folder, skip_load=True, window=window) if landed else None, landed)
+
+    return literal_table(spark, _RUNS, [(1, *reload(old)), (2, *resume(new)), (3, *reload(new))])

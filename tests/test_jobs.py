@@ -1,13 +1,13 @@
 """The whole jobs, from CSV files on disk to published outputs, and the command line."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from caseload import cli, schemas
+from caseload import cli, schemas, scratch
 from caseload.errors import ChecksFailed, MissingInput
 from caseload.layouts import MARTS, SUMMARIES
 from caseload.names import FACT, MONTHLY_MART, QUALITY_MART
@@ -15,10 +15,12 @@ from caseload.operators.preparation import prepare
 from caseload.plans import dashboard, extract, gate, models, profile, refresh, repair
 from caseload.plans.landing import read_landing
 from caseload.plans.outputs import Outputs
-from caseload.sources import versions
+from caseload.queries import warehouse
+from caseload.sources import fact_table, versions
 from caseload.sources.exports import export_tables, read_export
 from caseload.sources.tables import read_table
 from tests.support import (
+    RECORDS,
     csv_lines,
     extract_lines,
     fact,
@@ -29,6 +31,7 @@ from tests.support import (
     rows_of,
     source,
     source_row,
+    stages_run,
     update_row,
     values_of,
     write_lines,
@@ -237,3 +240,88 @@ def test_command_line_runs_a_named_query(spark, sample_dir, out, capsys):
     assert cli.main(["current", out]) == 0
     folder = capsys.readouterr().out.splitlines()[-1]
     assert values_of(spark.read.parquet(folder), "received_year") == [2023, 2024, 2025]
+
+
+def test_wholly_refused_input_leaves_the_earlier_outputs_current(spark, tmp_path, out):
+    outputs, wrong = Outputs(out), write_lines(tmp_path / "wrong.csv", ["a,b", "1,2"])
+    profile.prepare_and_profile(spark, write_download(tmp_path / "download.csv", {}), out)
+    extract.build_summaries(spark, outputs.extract, out)
+    targets = (outputs.extract, outputs.profile, outputs.prepared, outputs.summaries)
+    before = [versions.current(spark, target) for target in targets]
+    assert [cli.main([job, wrong, "--out", out]) for job in ("prepare", "profile", "summarize", "run")] == [1] * 4
+    assert [versions.current(spark, target) for target in targets] == before
+
+
+def test_profile_names_its_files_and_leaves_no_copy_of_them_in_scratch(spark, tmp_path, out):
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    download = write_download(tmp_path / "a.csv", {}, {"date_received": "2012-01-01"}, {"date_received": "?"})
+    listed = profile.prepare_and_profile(spark, [download, write_lines(tmp_path / "b.csv", ["a,b"])], out)
+    assert [(Path(path).name, *figures) for path, *figures in rows_of(listed)] == [
+        ("a.csv", "READ", 3, 1, date(2012, 1, 1), date(2024, 3, 5)),
+        ("b.csv", "REFUSED", 0, 0, None, None),
+    ]
+    outputs = Outputs(out)
+    assert read_evidence(spark, outputs.profile, "profile.json")["extract"] == versions.current(spark, outputs.extract)
+    assert set(shared.rglob("*.parquet")) == before
+
+
+def test_refresh_shuffles_all_ids_twice_and_counts_refused_files(spark, tmp_path, out):
+    contents = {"good.csv": extract_lines(*[{}] * 500), "bad.csv": ["a", "b"]}
+    paths = [write_lines(tmp_path / name, lines) for name, lines in contents.items()]
+    with stages_run(spark) as stages:
+        result = refresh.refresh_warehouse(spark, paths, out)
+    assert result.published and result.refused_files == 1
+    assert sum(stage.shuffleWriteRecords() >= 500 for stage in stages) == 2
+    assert cli.main(["refresh", *paths, "--strict", "--out", out]) == 1
+
+
+def test_all_readers_agree_after_a_merge(spark, tmp_path, out, capsys):
+    def run(*arguments):
+        return cli.main([*arguments, "--out", out])
+
+    target = Outputs(out).models
+    lines = extract_lines({"date_received": "2020-06-01"}, {}, {"date_received": "2025-01-01"})
+    updates = [update_row(1, 1, "withdraw", complaint_id="2"), update_row(2, 1, date_received="2020-06-02")]
+    feed = write_parquet_file(tmp_path / "feed" / "1.parquet", schemas.UPDATES, updates)
+    assert run("load", write_lines(tmp_path / "a.csv", lines)) == run("build", "--start", "2020-01-01") == 0
+    assert run("merge", feed) == run("sql", f"FROM {FACT} SELECT *", "--save", f"{tmp_path}/saved") == 0
+    assert cli.main(["current", target]) == 1
+    capsys.readouterr()
+    assert cli.main(["current", target, "--model", FACT]) == 0
+    listed = spark.read.parquet(*capsys.readouterr().out.split())
+    for rows in (listed, read_table(spark, f"{tmp_path}/saved"), fact_table.read_fact(spark, target)):
+        assert rows_of(rows, "complaint_id", "date_received") == [(1, date(2020, 6, 2)), (3, date(2025, 1, 1))]
+
+
+def test_dashboard_job_refuses_a_tampered_export(spark, out):
+    outputs = Outputs(out)
+    built = models.build_models(landing(spark, {}, {"date_received": "2025-01-01"}), outputs.models)
+    gate.export_marts(built, outputs.exports)
+    assert cli.main(["dashboard", "--out", out]) == 0
+    earlier = versions.current(spark, outputs.dashboard)
+    tampered = {MONTHLY_MART: built[MONTHLY_MART].limit(1), QUALITY_MART: built[QUALITY_MART].replace("PASS", "ok")}
+    for name, mart in tampered.items():
+        gate.export_marts(built | {name: mart}, outputs.exports)
+        assert cli.main(["dashboard", "--out", out]) == 1
+    assert versions.current(spark, outputs.dashboard) == earlier
+
+
+def test_validation_can_save_every_faulty_file(spark, tmp_path, out):
+    for number in range(60):
+        write_lines(tmp_path / f"{number}.csv", ["a,b", "1,2"][: number % 3])
+    assert cli.main(["validate", f"{tmp_path}/*.csv", "--save", out]) == 1
+    assert read_table(spark, out).count() == 60
+
+
+def test_moving_the_window_holds_exports_back_until_the_landing_table_fits(spark, tmp_path):
+    days = ("2023-02-01", "2023-07-01", "2024-03-01", "2025-04-01")
+    complaints = [source_row(complaint_id=str(number), date_received=day) for number, day in enumerate(days)]
+    lines = csv_lines(schemas.SOURCE_HEADERS, complaints)
+    rows = [{"file_id": 0, "record_no": number, "record_text": line} for number, line in enumerate(lines)]
+    write_parquet_file(tmp_path / "download_records.parquet", RECORDS, rows)
+    assert rows_of(warehouse.roll_analysis_window(spark, str(tmp_path))) == [
+        (1, 3, 3, 31, 6, True, date(2023, 2, 1), date(2024, 3, 1), 3),
+        (2, 3, 1, 31, 3, False, date(2023, 2, 1), date(2024, 3, 1), 3),
+        (3, 2, 2, 31, 6, True, date(2024, 3, 1), date(2025, 4, 1), 2),
+    ]

@@ -107,6 +107,7 @@ STATEMENTS = {
     dashboard.reconcile_rollups: dashboard_sql.ROLLUP_RECONCILIATION,
     dashboard.build_dashboard_extract: dashboard_sql.DASHBOARD_SHEETS,
     dashboard.download_to_dashboard: dashboard_sql.DOWNLOAD_MONTHS,
+    dashboard.compare_dashboard_sources: dashboard_sql.SOURCE_DIFFERENCES,
     monitoring.unknown_label_coverage: monitoring_sql.UNKNOWN_LABEL_COVERAGE,
     monitoring.product_capacity_review: monitoring_sql.PRODUCT_CAPACITY_REVIEW,
     monitoring.monthly_issue_ranks: monitoring_sql.MONTHLY_ISSUE_RANKS,
