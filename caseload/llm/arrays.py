@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_COMPRESSED_FROM_BYTES = 64
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -179,7 +181,10 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> t
 
 
 def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One binary value for each stretch of non-negative integers, at seven bits to the byte."""
+    """One binary value for each stretch of non-negative integers, at seven bits to the byte.
+
+    Long values are also entropy-coded, which the shuffle's own codec does not do. Their length tells them apart.
+    """
     rest = values.astype(np.uint64)
     width = max(-(-int(rest.max(initial=0)).bit_length() // 7), 1)
     lengths = np.ones(len(rest), np.uint8)
@@ -191,12 +196,13 @@ def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         more = rest > 127
         encoded[at] = rest.astype(np.uint8) & 127 | more.view(np.uint8) << 7
         rest, at = rest[more] >> 7, at[more] + 1
-    return to_binary(encoded, bounds[offsets])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return _map_long(to_binary(encoded, bounds[offsets]), lambda value: compress(value).ljust(_COMPRESSED_FROM_BYTES))
 
 
 def from_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The unsigned integers and the offsets that ``to_varints`` would turn into this column."""
-    encoded, bounds = from_binary(column)
+    encoded, bounds = from_binary(_map_long(column, zstandard.ZstdDecompressor().decompress))
     last = np.flatnonzero(encoded < 128)
     lengths = np.diff(last, prepend=-1)
     values = encoded[last].astype(np.uint64)
@@ -207,6 +213,11 @@ def from_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return values, np.searchsorted(last, bounds)
 
 
+def _map_long(column: pa.Array | pa.ChunkedArray, recode: Callable[[bytes], bytes]) -> pa.Array:
+    values = column.to_pylist()
+    return pa.array([value if len(value) < _COMPRESSED_FROM_BYTES else recode(value) for value in values], pa.binary())
+
+
 def to_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
     """One list of structs for each stretch of some equally long fields."""
     structs = pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))

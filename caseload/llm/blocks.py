@@ -26,6 +26,8 @@ from caseload.llm import arrays, texts
 BLOCK_BYTES = 4 * 2**20
 SHARD_KEYS = 2 * 2**20
 _GROUPS_PER_TASK = 16
+# A few more bits than it takes to number the keys of one block.
+_HEAD_BITS = 22
 # Smaller blocks than the usual ones keep idle cores busy, but none is worth a task below this share.
 _SMALLEST_SHARE = 16
 
@@ -112,7 +114,7 @@ class Blocks:
             return pa.concat_tables(_questions(number, index, spaces[index], own) for index, own in enumerate(keys))
 
         questions = spread(self.rows, self.count, "block").applyInArrow(
-            ask, "space long, shard long, block long, keys binary, counts binary"
+            ask, "space long, shard long, block long, gaps binary, tails binary, counts binary"
         )
         shards = sum(2**space.shard_bits for space in spaces)
         answers = spread(questions, shards, "space", "shard").applyInArrow(
@@ -140,24 +142,30 @@ def _questions(block: int, index: int, space: KeySpace, keys: Keys) -> pa.Table:
     counts = arrays.sums(flagged & 1, arrays.offsets_of(lengths), np.uint64)
     shards = (distinct >> space.bits - space.shard_bits).view(np.int64)
     firsts, sizes = arrays.runs(shards)
-    # Sorted keys travel as gaps, which are far shorter.
-    gaps = np.diff(distinct, prepend=np.uint64(0))
-    gaps[firsts] = distinct[firsts]
+    # The heads of sorted keys travel as gaps, which are small. Their tails are random and travel as they are.
+    tail_bytes = max(space.bits - _HEAD_BITS, 0) // 8
+    heads, tails = distinct >> 8 * tail_bytes, distinct.view(np.uint8).reshape(-1, 8)[:, :tail_bytes]
+    gaps = np.diff(heads, prepend=np.uint64(0))
+    gaps[firsts] = heads[firsts]
     offsets = arrays.offsets_of(sizes)
     return arrays.to_table(
         space=index,
         shard=shards[firsts],
         block=block,
-        keys=arrays.to_varints(gaps, offsets),
+        gaps=arrays.to_varints(gaps, offsets),
+        tails=arrays.to_binary(tails.ravel(), offsets * tail_bytes),
         counts=arrays.to_varints(counts, offsets),
     )
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    gaps, offsets = arrays.from_varints(questions["keys"])
-    # Taking back the last key of the question before lets one running sum restore all keys.
+    gaps, offsets = arrays.from_varints(questions["gaps"])
+    # Taking back the last head of the question before lets one running sum restore all heads.
     gaps[offsets[1:-1]] -= arrays.sums(gaps, offsets, np.uint64)[:-1]
-    firsts, numbers = arrays.group(np.cumsum(gaps, out=gaps))
+    tails = arrays.from_binary(questions["tails"])[0].reshape(len(gaps), -1)
+    keys = np.cumsum(gaps) << 8 * tails.shape[1]
+    keys.view(np.uint8).reshape(-1, 8)[:, : tails.shape[1]] = tails
+    firsts, numbers = arrays.group(keys)
     totals = np.zeros(len(firsts), np.uint64)
     np.add.at(totals, numbers, arrays.from_varints(questions["counts"])[0])
     answers = questions.select(["space", "shard", "block"])
