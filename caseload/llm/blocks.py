@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from math import ceil, log2
 from typing import NamedTuple
 
@@ -116,18 +117,19 @@ class Blocks:
         questions = spread(self.rows, self.count, "block").applyInArrow(
             ask, "space long, shard long, block long, gaps binary, tails binary, counts binary"
         )
-        shards = sum(2**space.shard_bits for space in spaces)
-        answers = spread(questions, shards, "space", "shard").applyInArrow(
+        *firsts, shards = accumulate((2**space.shard_bits for space in spaces), initial=0)
+        numbered = questions.withColumn("shard", F.lit(firsts)[F.col("space").cast("int")] + F.col("shard"))
+        answers = spread(numbered, shards, "shard").applyInArrow(
             _answers, "space long, shard long, block long, totals binary"
         )
         return self.meet(answers, lambda block, own: task(block, Totals(spaces, own)), schema)
 
 
-def spread(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
-    """Group rows that fall into about so many even groups, with a bounded number of groups in each task."""
+def spread(rows: DataFrame, groups: int, key: str) -> GroupedData:
+    """Group rows by a key that numbers so many even groups. Tasks get the groups in turn, and only a few each."""
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(min(groups, usual), ceil(groups / _GROUPS_PER_TASK))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", key)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
