@@ -6,13 +6,15 @@ order in which it was asked. The answers then meet the block's texts again.
 
 However frequent a key is, it leaves each block once, so no shard is hot. A block is defined by the content of
 its rows alone, so a task that is run again asks the same questions in the same order.
+
+With millions of shards a block would have less than a key for each. So no task writes to more than a few thousand:
+in a large corpus the keys reach their shard in several hops, and are merged again at each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from math import ceil, log2
 from typing import NamedTuple
 
@@ -26,11 +28,15 @@ from caseload.llm import arrays, texts
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_KEYS = 2 * 2**20
+FAN_OUT_BITS = 12
 _GROUPS_PER_TASK = 16
 # A few more bits than it takes to number the keys of one block.
 _HEAD_BITS = 22
 # Smaller blocks than the usual ones keep idle cores busy, but none is worth a task below this share.
 _SMALLEST_SHARE = 16
+# In both, ``block`` is who asked: a block, or after the first hop a shard.
+_QUESTIONS = "space long, shard long, block long, gaps binary, tails binary, counts binary"
+_ANSWERS = "space long, shard long, block long, totals binary"
 
 
 class Keys(NamedTuple):
@@ -109,19 +115,13 @@ class Blocks:
         schema: str,
     ) -> DataFrame:
         """Count ``keys_of(block)``, one set for each space, over all blocks; then run ``task(block, totals)``."""
+        hop = _Hop(spaces)
 
         def ask(block: pa.Table) -> pa.Table:
-            number, keys = block["block"][0].as_py(), keys_of(_in_order(block))
-            return pa.concat_tables(_questions(number, index, spaces[index], own) for index, own in enumerate(keys))
+            number, keys = block["block"][0].as_py(), enumerate(keys_of(_in_order(block)))
+            return pa.concat_tables(hop.questions(number, index, *_tally(spaces[index], own)) for index, own in keys)
 
-        questions = spread(self.rows, self.count, "block").applyInArrow(
-            ask, "space long, shard long, block long, gaps binary, tails binary, counts binary"
-        )
-        *firsts, shards = accumulate((2**space.shard_bits for space in spaces), initial=0)
-        numbered = questions.withColumn("shard", F.lit(firsts)[F.col("space").cast("int")] + F.col("shard"))
-        answers = spread(numbered, shards, "shard").applyInArrow(
-            _answers, "space long, shard long, block long, totals binary"
-        )
+        answers = hop.answer(spread(self.rows, self.count, "block").applyInArrow(ask, _QUESTIONS))
         return self.meet(answers, lambda block, own: task(block, Totals(spaces, own)), schema)
 
 
@@ -137,38 +137,92 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
 
 
-def _questions(block: int, index: int, space: KeySpace, keys: Keys) -> pa.Table:
+def _tally(space: KeySpace, keys: Keys) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct fingerprints in order, and how often each is counted."""
     flagged = np.sort(space.fingerprints(keys.hashes) << 1 | keys.counted)
     starts, lengths = arrays.runs(flagged >> 1)
-    distinct = flagged[starts] >> 1
-    counts = arrays.sums(flagged & 1, arrays.offsets_of(lengths), np.uint64)
-    shards = (distinct >> space.bits - space.shard_bits).view(np.int64)
-    firsts, sizes = arrays.runs(shards)
-    # The heads of sorted keys travel as gaps, which are small. Their tails are random and travel as they are.
-    tail_bytes = max(space.bits - _HEAD_BITS, 0) // 8
-    heads, tails = distinct >> 8 * tail_bytes, distinct.view(np.uint8).reshape(-1, 8)[:, :tail_bytes]
-    gaps = np.diff(heads, prepend=np.uint64(0))
-    gaps[firsts] = heads[firsts]
-    offsets = arrays.offsets_of(sizes)
-    return arrays.to_table(
-        space=index,
-        shard=shards[firsts],
-        block=block,
-        gaps=arrays.to_varints(gaps, offsets),
-        tails=arrays.to_binary(tails.ravel(), offsets * tail_bytes),
-        counts=arrays.to_varints(counts, offsets),
-    )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    gaps, offsets = arrays.from_varints(questions["gaps"])
-    # Taking back the last head of the question before lets one running sum restore all heads.
-    gaps[offsets[1:-1]] -= arrays.sums(gaps, offsets, np.uint64)[:-1]
-    tails = arrays.from_binary(questions["tails"])[0].reshape(len(gaps), -1)
-    keys = np.cumsum(gaps) << 8 * tails.shape[1]
-    keys.view(np.uint8).reshape(-1, 8)[:, : tails.shape[1]] = tails
-    firsts, numbers = arrays.group(keys)
-    totals = np.zeros(len(firsts), np.uint64)
-    np.add.at(totals, numbers, arrays.from_varints(questions["counts"])[0])
-    answers = questions.select(["space", "shard", "block"])
-    return answers.append_column("totals", arrays.to_varints(totals[numbers], offsets))
+    return flagged[starts] >> 1, arrays.sums(flagged & 1, arrays.offsets_of(lengths), np.uint64)
+
+
+class _Hop(NamedTuple):
+    """A step of the keys towards their shards. Each fixes more bits of the shard; the asker gives the rest."""
+
+    spaces: Sequence[KeySpace]
+    number: int = 1
+
+    @property
+    def count(self) -> int:
+        return max(ceil(max(space.shard_bits for space in self.spaces) / FAN_OUT_BITS), 1)
+
+    def first_shard(self, index: int) -> int:
+        return sum(2**space.shard_bits for space in self.spaces[:index])
+
+    def questions(self, asker: int, index: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Ascending keys of one space with their counts, in a row for each shard."""
+        space = self.spaces[index]
+        fixed = ceil(space.shard_bits * self.number / self.count)
+        free = 2 ** (space.shard_bits - fixed)
+        shards = (keys >> space.bits - fixed).view(np.int64) * free + asker % free
+        firsts, sizes = arrays.runs(shards)
+        # The heads of sorted keys travel as gaps, which are small. Their tails are random and travel as they are.
+        tail_bytes = max(space.bits - _HEAD_BITS, 0) // 8
+        heads, tails = keys >> 8 * tail_bytes, keys.view(np.uint8).reshape(-1, 8)[:, :tail_bytes]
+        gaps = np.diff(heads, prepend=np.uint64(0))
+        gaps[firsts] = heads[firsts]
+        offsets = arrays.offsets_of(sizes)
+        return arrays.to_table(
+            space=index,
+            shard=self.first_shard(index) + shards[firsts],
+            block=asker,
+            gaps=arrays.to_varints(gaps, offsets),
+            tails=arrays.to_binary(tails.ravel(), offsets * tail_bytes),
+            counts=arrays.to_varints(counts, offsets),
+        )
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The totals for every question of this hop."""
+        count, onward = self.first_shard(len(self.spaces)), _Hop(self.spaces, self.number + 1)
+        shards = spread(questions, count, "shard")
+
+        def add_up(asked: pa.Table) -> pa.Table:
+            merged = _Merged.of(asked)
+            return merged.answers(merged.counts)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            merged = _Merged.of(asked)
+            return onward.questions(asked["shard"][0].as_py(), asked["space"][0].as_py(), merged.keys, merged.counts)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Merged.of(asked).answers(arrays.from_varints(answers.sort_by("shard")["totals"])[0])
+
+        if self.number == self.count:
+            return shards.applyInArrow(add_up, _ANSWERS)
+        answered = onward.answer(shards.applyInArrow(pass_on, _QUESTIONS))
+        return shards.cogroup(spread(answered, count, "block")).applyInArrow(pass_back, _ANSWERS)
+
+
+class _Merged(NamedTuple):
+    """The questions to one shard: their distinct keys with summed counts, and each asked key's number among those."""
+
+    asked: pa.Table
+    keys: np.ndarray
+    counts: np.ndarray
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+    @staticmethod
+    def of(asked: pa.Table) -> _Merged:
+        gaps, offsets = arrays.from_varints(asked["gaps"])
+        # Taking back the last head of the question before lets one running sum restore all heads.
+        gaps[offsets[1:-1]] -= arrays.sums(gaps, offsets, np.uint64)[:-1]
+        tails = arrays.from_binary(asked["tails"])[0].reshape(len(gaps), -1)
+        keys = np.cumsum(gaps) << 8 * tails.shape[1]
+        keys.view(np.uint8).reshape(-1, 8)[:, : tails.shape[1]] = tails
+        firsts, numbers = arrays.group(keys)
+        counts = np.zeros(len(firsts), np.uint64)
+        np.add.at(counts, numbers, arrays.from_varints(asked["counts"])[0])
+        return _Merged(asked, keys[firsts], counts, numbers, offsets)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        packed = arrays.to_varints(totals[self.numbers], self.offsets)
+        return self.asked.select(["space", "shard", "block"]).append_column("totals", packed)

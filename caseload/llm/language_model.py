@@ -72,9 +72,11 @@ def score_documents(
     flag = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     blocks = Blocks.deal(docs, flag.alias("held_out"), block_bytes=block_bytes)
     tokens = blocks.text_bytes / _BYTES_PER_TOKEN
-    spaces = [KeySpace.sized(1, 0), KeySpace.sized(tokens / 4, 63), *[KeySpace.sized(tokens, _SPARE_BITS)] * (order - 1)]
+    # The empty n-gram is a single key, but every block asks for it in a row of its own.
+    empty = KeySpace.sized(1000 * blocks.count, 0)
+    words, longer = KeySpace.sized(tokens / 4, 63), KeySpace.sized(tokens, _SPARE_BITS)
     counted = blocks.with_totals(
-        spaces,
+        [empty, words] + [longer] * (order - 1),
         lambda block: _Stream.of(block).grams(order),
         lambda block, totals: _count_block(block, totals, order),
         _COUNTED,
