@@ -7,15 +7,16 @@
    scan the inverted lists of their first shingles. Small, light sets enumerate the subsets of ``c`` of theirs,
    which few other sets have. The boundary between the two is the size at which the measured cost is least.
 4. Lists and subsets name tiles, not sets, and two tiles that meet in one are compared exactly, once. That
-   yields link counts and a spanning forest, never the pairs themselves.
+   yields a spanning forest, never the pairs themselves.
 
-No list is cut and no group is gathered. A group of many different near copies costs the square of its tiles,
-spread evenly over tasks, because every one of its links is counted.
+No list is cut and no group is gathered. A crowd of different near copies fills many tiles that all meet. So a tile in
+long lists is first compared with their fullest tile alone. The sets that this connects are a family, get tiles of
+their own, and are not compared with each other again: a further link among them could not change any group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb
@@ -30,7 +31,7 @@ from caseload.frames import join_lookup
 from caseload.llm import arrays, texts, verdicts
 from caseload.llm.blocks import BLOCK_BYTES, Blocks, Keys, KeySpace, Totals
 from caseload.operators.graphs import connected_components
-from caseload.scratch import spill
+from caseload.scratch import spill, temporary_spills
 
 _BYTES_PER_WORD = 6
 # A shingle that is counted with another by chance only seems more frequent, which loses no link.
@@ -42,6 +43,9 @@ _MIN_WEIGHT = 512
 _BATCH_WEIGHT = 2**20
 _COLUMNS_AT_ONCE = 2048
 _SET_ID = "decimal(38, 0)"
+_SET_FIELDS = ("set_id", "size", "n_shared", "least", "copies", "place", "shared")
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -57,8 +61,8 @@ class JaccardJoin:
     # The size of the largest light set. By default it is chosen by cost.
     boundary: int | None = None
     tile_shingles: int = 2**18
-    # A list with more tiles than this is scanned by several tasks.
-    list_tiles: int = 1024
+    # A list with more tiles than this is searched for families, and scanned by several tasks.
+    list_tiles: int = 64
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
@@ -75,47 +79,51 @@ class JaccardJoin:
         return (self.subset_size - 1) * 100 // self.min_percent + 1
 
 
-def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """A row for each input row: doc_id, row_key, n_shingles, component_id, n_links and is_first.
+def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> DataFrame:
+    """A stored row for each input row: doc_id, row_key, n_shingles, component_id, component_size and is_first.
 
     Shingles are the distinct runs of words, with A to Z in lower case, held as 64-bit hashes; a shorter text is
-    one shingle. component_id is the smallest doc_id that links lead to, n_links counts the rows linked with
-    directly, and is_first marks the group's first row by id, then by row_key.
+    one shingle. component_id is the smallest doc_id that links lead to, and is_first marks the group's first row
+    by id, then by row_key. ``count_links`` adds n_links, the rows linked with directly. That takes every
+    comparison within a crowd, so its cost grows with the square of the crowd's distinct sets.
 
     A null or empty text has no shingles and links with nothing. Repeated rows link with each other, and are all
     first if one is. Null ids come last, so component_id is null only where a group has no other. An empty table
     gives no rows.
     """
-    rows = spill(_shingle_sets(docs, join), "sets")
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
-    tiles = spill(_tiles(rows.where("set_id IS NOT NULL").withColumn("place", place), join), "tiles")
-    links = spill(_compare_tiles(tiles, _candidate_tiles(tiles, join), join), "links")
-
-    forest = links.where("set_id <> root").selectExpr("set_id AS a", "root AS b").distinct()
-    sets = (
-        tiles.select(F.inline(F.arrays_zip("sets.set_id", "sets.copies", "sets.place")))
-        .join(connected_components(forest).toDF("set_id", "component"), "set_id", "left")
-        .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .selectExpr("set_id", "place", "nvl(component, set_id) AS component", "copies - 1 + nvl(links, 0) AS n_links")
-    )
-    sets = spill(sets, "groups")
-    firsts = spill(sets.groupBy("component").agg(F.min("place").alias("first")), "firsts")
-    sets = spill(join_lookup(sets, firsts, "component").select("set_id", "first", "n_links"), "groups")
-    first = F.coalesce("first", place)
-    return join_lookup(rows, sets, "set_id", "left").select(
-        "doc_id",
-        "row_key",
-        F.col("size").alias("n_shingles"),
-        first["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (first == place).alias("is_first"),
-    )
+    with temporary_spills(docs.sparkSession) as store:
+        rows = store(_shingle_sets(docs, join), "sets")
+        distinct = rows.where("set_id IS NOT NULL").groupBy("set_id", "size", "n_shared", "least").agg(
+            F.count("*").alias("copies"), F.min(place).alias("place"), F.first("shared").alias("shared")
+        )
+        tiles = _tiles(distinct.withColumn("family", F.lit(None).cast(_SET_ID)), join, store)
+        links = _find_links(tiles, join, count_links, store)
+
+        sets = tiles.select(F.inline(F.arrays_zip("sets.set_id", "sets.copies", "sets.place")))
+        sets = sets.join(_components(links, "component"), "set_id", "left")
+        sets = store(sets.withColumn("component", F.coalesce("component", "set_id")), "members")
+        groups = sets.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members"))
+        sets = join_lookup(sets, store(groups, "groups"), "component").drop("component", "place")
+        if count_links:
+            sets = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        first = F.coalesce("first", place)
+        described = join_lookup(rows, store(sets, "members"), "set_id", "left").select(
+            "doc_id",
+            "row_key",
+            F.col("size").alias("n_shingles"),
+            first["doc_id"].alias("component_id"),
+            F.coalesce("members", F.lit(1)).alias("component_size"),
+            (first == place).alias("is_first"),
+            *([F.expr("nvl(copies, 1) - 1 + nvl(links, 0) AS n_links")] if count_links else []),
+        )
+        return spill(described, "groups")
 
 
 def keep_one_of_each_group(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The first row of each group of ``near_duplicate_groups``, with all its columns; one of it, if it repeats."""
-    groups = spill(near_duplicate_groups(docs, join), "groups")
-    repeated = groups.where("is_first AND n_links > 0").groupBy("doc_id", "row_key").count().where("count > 1")
+    groups = near_duplicate_groups(docs, join)
+    repeated = groups.where("is_first AND component_size > 1").groupBy("doc_id", "row_key").count().where("count > 1")
     repeated = spill(repeated.drop("count"), "repeated")
     kept = verdicts.without(docs, groups.where("NOT is_first").select(repeated.columns).union(repeated))
     if repeated.isEmpty():
@@ -182,18 +190,39 @@ def _shingle_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _tiles(rows: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The distinct ``sets`` of each ``tile``. Sets with the same least shingle fill as many tiles as they need."""
-    rows = rows.withColumn("weight", F.greatest("n_shared", F.lit(_MIN_WEIGHT)))
-    weights = rows.select("set_id", "least", "weight").distinct().groupBy("least")
-    crowded = weights.agg(F.ceil(F.sum("weight") / join.tile_shingles).alias("tiles")).where("tiles > 1")
-    sets = rows.groupBy("set_id", "size", "n_shared", "least", "weight").agg(
-        F.count("*").alias("copies"), F.min("place").alias("place"), F.first("shared").alias("shared")
+def _tiles(sets: DataFrame, join: JaccardJoin, store: Store) -> DataFrame:
+    """The ``sets`` of each ``tile``. Those of a family, or else with one least shingle, fill as many as they need."""
+    home = F.when(F.isnull("family"), F.col("least")).otherwise(F.xxhash64("family"))
+    sets = sets.withColumns({"home": home, "weight": F.greatest("n_shared", F.lit(_MIN_WEIGHT))})
+    crowded = sets.groupBy("home").agg(F.ceil(F.sum("weight") / join.tile_shingles).alias("tiles")).where("tiles > 1")
+    tile = F.expr("xxhash64(home, pmod(xxhash64(set_id), nvl(tiles, 1))) AS tile")
+    tiles = join_lookup(sets, store(crowded, "crowded"), "home", "left").groupBy(tile).agg(
+        F.expr("if(count(family) = count(*) AND min(family) = max(family), min(family), NULL) AS family"),
+        F.sum("weight").alias("weight"),
+        F.min("size").alias("smallest"),
+        F.collect_list(F.struct(*_SET_FIELDS)).alias("sets"),
     )
-    tile = F.expr("xxhash64(least, pmod(xxhash64(set_id), nvl(tiles, 1))) AS tile")
-    members = F.collect_list(F.struct("set_id", "size", "n_shared", "copies", "place", "shared")).alias("sets")
-    tiled = join_lookup(sets, spill(crowded, "crowded"), "least", "left").groupBy(tile)
-    return tiled.agg(F.sum("weight").alias("weight"), F.min("size").alias("smallest"), members)
+    return store(tiles, "tiles")
+
+
+def _find_links(tiles: DataFrame, join: JaccardJoin, every_link: bool, store: Store) -> DataFrame:
+    """The rows of ``_compare_tiles`` for enough pairs of tiles to connect every group, or to count every link."""
+    entries = _list_entries(tiles, join, store)
+    long_lists = _long_lists(entries, join, store)
+    if every_link or long_lists.isEmpty():
+        return store(_compare_tiles(tiles, _candidate_tiles(entries, long_lists, join), join), "links")
+
+    crowd = join_lookup(entries, long_lists, "signature").groupBy("tile").agg(F.max("fullest").alias("fullest"))
+    scouts = crowd.selectExpr("tile AS a", "explode(array_distinct(array(tile, fullest.tile))) AS b")
+    scouted = store(_compare_tiles(tiles, scouts, join), "links")
+    families = store(_components(scouted, "family"), "families")
+    tiles = _tiles(join_lookup(tiles.select(F.inline("sets")), families, "set_id", "left"), join, store)
+    return scouted.union(_find_links(tiles, join, True, store))
+
+
+def _components(links: DataFrame, name: str) -> DataFrame:
+    forest = links.where("set_id <> root").selectExpr("set_id AS a", "root AS b").distinct()
+    return connected_components(forest).toDF("set_id", name)
 
 
 class _Sets(NamedTuple):
@@ -216,7 +245,8 @@ def _signatures(tiles: DataFrame, join: JaccardJoin, subset_size: int, sizes: ra
 
     def enumerate_subsets(batch: pa.RecordBatch) -> pa.Table:
         sets = _Sets.of(batch["sets"].flatten())
-        tile = np.repeat(batch["tile"].to_numpy(), batch["sets"].value_lengths().to_numpy())
+        row = arrays.owners(batch["sets"].value_lengths().to_numpy())
+        tile = batch["tile"].to_numpy()[row]
         prefix = np.diff(sets.offsets) - join.min_overlap(sets.sizes) + subset_size
         prefix[(sets.sizes < sizes.start) | (sets.sizes >= sizes.stop)] = 0
         found = []
@@ -232,6 +262,7 @@ def _signatures(tiles: DataFrame, join: JaccardJoin, subset_size: int, sizes: ra
         return arrays.to_table(
             signature=signature[firsts].view(np.int64),
             tile=tile[member[firsts]],
+            family=batch["family"].take(row[member[firsts]]),
             sets=counts,
             smallest=np.minimum.reduceat(sets.sizes[member], firsts),
             largest=np.maximum.reduceat(sets.sizes[member], firsts),
@@ -242,8 +273,8 @@ def _signatures(tiles: DataFrame, join: JaccardJoin, subset_size: int, sizes: ra
             for start, length in arrays.slices(batch["weight"].to_numpy(), _BATCH_WEIGHT // subset_size**3):
                 yield from enumerate_subsets(batch.slice(start, length)).to_batches()
 
-    wanted = tiles.where(F.col("smallest") < sizes.stop)
-    return spill(wanted.mapInArrow(run, "signature long, tile long, sets long, smallest long, largest long"), "lists")
+    schema = f"signature long, tile long, family {_SET_ID}, sets long, smallest long, largest long"
+    return tiles.where(F.col("smallest") < sizes.stop).mapInArrow(run, schema)
 
 
 def _boundary(tiles: DataFrame, postings: DataFrame, join: JaccardJoin) -> int:
@@ -259,28 +290,54 @@ def _boundary(tiles: DataFrame, postings: DataFrame, join: JaccardJoin) -> int:
     return cheapest_boundary(subset_costs, dict(list_costs))
 
 
-def _candidate_tiles(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The tiles ``a`` and ``b``, maybe the same, in which two sets meet in a list or a subset."""
-    postings = _signatures(tiles, join, 1, range(1, 2**62))
+def _list_entries(tiles: DataFrame, join: JaccardJoin, store: Store) -> DataFrame:
+    """The tiles under each single shingle and each subset, and whether they have a set that ``scans`` that list."""
+    postings = store(_signatures(tiles, join, 1, range(1, 2**62)), "postings")
     boundary = _boundary(tiles, postings, join) if join.boundary is None else join.boundary
-    subsets = _signatures(tiles, join, join.subset_size, range(join.smallest_light, boundary + 1))
-    # Light sets stand in the lists only to be found by heavy ones.
+    subsets = store(_signatures(tiles, join, join.subset_size, range(join.smallest_light, boundary + 1)), "subsets")
+    # Light sets stand in the inverted lists only to be found by heavy ones.
     heavy = (F.col("largest") > boundary) | (F.col("smallest") < join.smallest_light)
-    entries = postings.withColumn("scans", heavy).union(subsets.withColumn("scans", F.lit(True)))
+    return postings.withColumn("scans", heavy).union(subsets.withColumn("scans", F.lit(True)))
+
+
+def _long_lists(entries: DataFrame, join: JaccardJoin, store: Store) -> DataFrame:
+    """For each long list: its ``fullest`` tile, its ``main`` family, and into how many parts its tiles are dealt."""
+    long = entries.groupBy("signature").count().where(F.col("count") > join.list_tiles).drop("count")
+    kin = join_lookup(entries, store(long, "long"), "signature").groupBy("signature", "family")
+    lists = kin.agg(F.count("*").alias("tiles"), F.max(F.struct("sets", "tile")).alias("fullest")).groupBy("signature")
+    main_tiles = "max(if(family IS NULL, 0, tiles))"
+    described = lists.agg(
+        F.max("fullest").alias("fullest"),
+        F.expr("max_by(family, struct(if(family IS NULL, 0, tiles), family)) AS main"),
+        F.expr(f"ceil(sum(tiles) / {join.list_tiles}) AS parts"),
+        F.expr(f"greatest(ceil((sum(tiles) - {main_tiles}) / {join.list_tiles}), 1) AS other_parts"),
+    )
+    return store(described, "long")
+
 
-    lengths = entries.groupBy("signature").agg(F.ceil(F.count("*") / join.list_tiles).alias("parts"))
-    parted = join_lookup(entries, spill(lengths.where("parts > 1"), "long-lists"), "signature", "left").selectExpr(
+def _candidate_tiles(entries: DataFrame, long_lists: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The tiles ``a`` and ``b``, maybe the same, in which two sets that are not of one family meet in a list.
+
+    A list's main family stands on one side of the join only, so its own pairs are never formed. A long list is
+    joined as a grid of parts.
+    """
+    parted = join_lookup(entries, long_lists, "signature", "left").selectExpr(
         "signature",
-        "struct(tile, scans, smallest, largest) AS entry",
-        "pmod(tile, nvl(parts, 1)) AS own",
-        "explode(sequence(0, nvl(parts, 1) - 1)) AS other",
+        "struct(tile, family, nvl(family = main, false) AS is_main, scans, smallest, largest) AS entry",
+        "nvl(other_parts, 1) AS rows",
+        "nvl(parts, 1) AS columns",
+    )
+    left = parted.where("NOT entry.is_main").selectExpr(
+        "signature", "entry AS x", "pmod(entry.tile, rows) AS row", "explode(sequence(0, columns - 1)) AS column"
+    )
+    right = parted.selectExpr(
+        "signature", "entry AS y", "explode(sequence(0, rows - 1)) AS row", "pmod(entry.tile, columns) AS column"
     )
-    left, right = parted.toDF("signature", "x", "row", "column"), parted.toDF("signature", "y", "column", "row")
     across = left.join(right.hint("merge"), ["signature", "row", "column"]).where(
-        "x.tile < y.tile AND (x.scans OR y.scans) "
+        "(x.tile < y.tile OR y.is_main) AND nvl(x.family <> y.family, true) AND (x.scans OR y.scans) "
         f"AND 100 * least(x.largest, y.largest) >= {join.min_percent} * greatest(x.smallest, y.smallest)"
     )
-    within = entries.where("scans AND sets > 1").selectExpr("tile AS a", "tile AS b")
+    within = entries.where("scans AND sets > 1 AND family IS NULL").selectExpr("tile AS a", "tile AS b")
     return within.union(across.select("x.tile", "y.tile")).distinct()
 
 

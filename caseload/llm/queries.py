@@ -39,9 +39,9 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every document, whether it is kept, and how far it lies from its peers."""
-    return quality.judge_quality(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies that every document belongs to, and its number of links."""
+    """The group of near copies that every document belongs to, and the size of that group."""
     groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

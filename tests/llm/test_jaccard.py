@@ -6,14 +6,15 @@ from random import Random
 
 import pytest
 
-from caseload.llm import queries
+from caseload.llm import jaccard, queries, queries_sql
 from caseload.llm.jaccard import JaccardJoin, cheapest_boundary, keep_one_of_each_group, near_duplicate_groups
 from tests.llm.corpora import Prose, bag, frame, in_corpus_order, lower_words, odd_rows
+from tests.support import assert_matches_sql
 
-RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
+RESULT = ("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
-def brute_force(docs, join=JaccardJoin()):
+def brute_force(docs, join=JaccardJoin(), columns=5):
     """The expected rows, and the first document of each group."""
     rows, sets = in_corpus_order(docs), []
     for _, text in rows:
@@ -27,7 +28,10 @@ def brute_force(docs, join=JaccardJoin()):
             links.update([a, b])
             low, high = sorted([first[a], first[b]])
             first = [low if root == high else root for root in first]
-    expected = Counter((row.doc_id, len(sets[at]), rows[first[at]].doc_id, links[at]) for at, row in enumerate(rows))
+    expected = Counter(
+        (row.doc_id, len(sets[at]), rows[first[at]].doc_id, first.count(first[at]), links[at])[:columns]
+        for at, row in enumerate(rows)
+    )
     return expected, Counter(tuple(rows[root]) for root in set(first))
 
 
@@ -46,22 +50,38 @@ def related_rows():
 @pytest.mark.parametrize(
     "join",
     [
-        JaccardJoin(),
         JaccardJoin(boundary=0, tile_shingles=2000, list_tiles=3, block_bytes=30_000),
         JaccardJoin(boundary=45, tile_shingles=1),
         JaccardJoin(boundary=300, tile_shingles=4000),
     ],
-    ids=["by cost", "all heavy", "boundary between linked sets", "mostly light"],
+    ids=["all heavy", "boundary between linked sets", "mostly light"],
 )
 def test_groups_and_links_are_exact(spark, join):
     docs = frame(spark, related_rows())
-    assert bag(near_duplicate_groups(docs, join), *RESULT) == brute_force(docs)[0]
+    assert bag(near_duplicate_groups(docs, join, count_links=True), *RESULT) == brute_force(docs)[0]
 
 
 def test_small_sets_at_a_low_threshold(spark):
     draw, join = Random(2), JaccardJoin(shingle_words=1, min_percent=50, subset_size=3, boundary=9, tile_shingles=1500)
     docs = frame(spark, [(n, " ".join(map(str, draw.sample(range(40), draw.randint(1, 14))))) for n in range(200)])
-    assert bag(near_duplicate_groups(docs, join), *RESULT) == brute_force(docs, join)[0]
+    assert bag(near_duplicate_groups(docs, join, count_links=True), *RESULT) == brute_force(docs, join)[0]
+
+
+def test_a_crowd_is_grouped_exactly_without_comparing_all_its_tiles(spark, monkeypatch):
+    prose, compare, compared = Prose(3), jaccard._compare_tiles, []
+    base = prose.text(120)
+    crowd = [prose.edited(base, 1) for _ in range(600)] + [prose.edited(base, changes) for changes in (2, 3, 4) * 4]
+    docs = frame(spark, [*enumerate(crowd), *related_rows()[-100:]])
+
+    def counting(tiles, candidates, join):
+        compared.append(candidates.count())
+        return compare(tiles, candidates, join)
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", counting)
+    groups = near_duplicate_groups(docs, JaccardJoin(tile_shingles=2048, list_tiles=20))
+    assert bag(groups, *RESULT[:4]) == brute_force(docs, columns=4)[0]
+    # The crowd fills 150 tiles, which have over 11,000 pairs.
+    assert sum(compared) < 2000
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -81,5 +101,4 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_groups_of_the_sample_tables(spark, sample_dir):
-    expected, _ = brute_force(queries.read_table(spark, sample_dir, "documents"))
-    assert bag(queries.near_duplicate_groups(spark, sample_dir), *RESULT) == expected
+    assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), queries_sql.NEAR_DUPLICATE_GROUPS, sample_dir)
