@@ -33,7 +33,7 @@ from caseload.frames import join_lookup
 from caseload.scratch import spill
 from caseload.sources.tables import write_parquet
 
-SPLIT_BYTES = 8 * 2**20
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
 FILE_BYTES = 2**30
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -79,8 +79,8 @@ def write_archives(
 
     The list of files is also stored, under ``_manifest``. Go by it: a lost task leaves files that it does not name.
     """
-    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string").cast("binary"), payload.alias("payload"))
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string").cast("binary"), payload)
     # Two different payloads can be made to share a SHA-1, so equality does not go by the digest in the record.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = (
@@ -113,14 +113,17 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select("path", "length")
 
 
-def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_archives(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """Every record of the files with the given path and length, once, whatever the size of the splits.
 
     The columns are path, offset and length (of the gzip member), record_type, record_id, target_uri, headers and
     http_headers (maps with lower-case names), payload, and payload_digest: the base32 SHA-1 of the payload, or for
     a revisit the one that it declares. An empty file has no records. A damaged one fails the job with its path
-    and the offset; records are never skipped.
+    and the offset; records are never skipped. By default splits are small enough to give every core a few.
     """
+    total = files.select(F.sum("length")).first()[0] or 0
+    share = total // (4 * files.sparkSession.sparkContext.defaultParallelism)
+    split_bytes = split_bytes or min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     splits = files.where("length > 0").selectExpr(
         "path", "length", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
     )
@@ -136,8 +139,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    tasks = (files.select(F.sum("length")).first()[0] or 0) // split_bytes + 1
-    return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
+    return splits.repartition(total // split_bytes + 1).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:

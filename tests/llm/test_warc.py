@@ -12,9 +12,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from caseload.frames import literal_table
-from caseload.llm import queries
+from caseload.llm import queries, queries_sql
 from caseload.llm.warc import list_archives, read_archives, write_archives
 from tests.llm.corpora import Prose, bag
+from tests.support import assert_matches_sql
 
 PAGES = {"page_id": "long", "url": "string", "html": "string"}
 ODD_PAGES = [
@@ -42,9 +43,9 @@ def member(block, level=6):
 def test_each_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path):
     pages = literal_table(spark, PAGES, ODD_PAGES).repartition(3)
     pages.withColumns({"payload": F.lit(1), "content": F.lit(2)}).write.parquet(str(tmp_path / "pages.parquet"))
-    originals = {1: 9, 4: 9, None: 9, 2: 3}
+    revisits = {page: ("revisit", original) for page, original in {1: 9, 4: 9, None: 9, 2: 3}.items()}
     assert bag(queries.archive_round_trip(spark, str(tmp_path)), "*") == Counter(
-        (page, len((html or "").encode()), digest(html), "revisit" if page in originals else "response", originals.get(page))
+        (page, len((html or "").encode()), digest(html), *revisits.get(page, ("response", None)))
         for page, _, html in ODD_PAGES
     )
 
@@ -95,6 +96,4 @@ def test_no_pages_give_no_files_and_no_records(spark, out):
 
 
 def test_digests_of_the_sample_tables(spark, sample_dir):
-    pages = queries.read_table(spark, sample_dir, "pages").collect()
-    records = queries.archive_round_trip(spark, sample_dir)
-    assert bag(records, "page_id", "payload_digest") == Counter((page.page_id, digest(page.html)) for page in pages)
+    assert_matches_sql(queries.archive_round_trip(spark, sample_dir), queries_sql.ARCHIVED_PAGES, sample_dir)
