@@ -62,18 +62,17 @@ def batch_sequences(lengths: DataFrame, batching: Batching = Batching()) -> Data
     # The histogram has at most one row for each length up to the longest.
     histogram = dict(pieces.groupBy("n_tokens").count().collect())
     bounds = optimal_boundaries(histogram, batching.buckets) or [longest]
-    bucket_of = [bisect_left(bounds, length) for length in range(bounds[-1] + 1)]
     sizes = np.zeros(len(bounds), np.int64)
     for length, count in histogram.items():
-        sizes[bucket_of[length]] += count
+        sizes[bisect_left(bounds, length)] += count
     capacities = batching.token_budget // np.array(bounds)
     batches = -(-sizes // capacities)
 
     def of_bucket(values) -> str:
         return f"array({', '.join(f'{value}L' for value in values)})[int(bucket)]"
 
-    bucket = " + ".join(f"bigint(n_tokens > {bound})" for bound in bounds)
-    numbered = _number_within_buckets(pieces.withColumn("bucket", F.expr(bucket)), ceil(sizes.sum() / batching.slice_rows))
+    bucket = F.expr(" + ".join(f"bigint(n_tokens > {bound})" for bound in bounds))
+    numbered = _number_within_buckets(pieces.withColumn("bucket", bucket), ceil(sizes.sum() / batching.slice_rows))
     return numbered.selectExpr(
         "doc_id",
         "piece",

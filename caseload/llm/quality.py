@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.frames import join_lookup
@@ -73,7 +73,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     distinct = spill(points.where("NOT base_failed").select("group", *_STATISTICS).distinct(), "points")
     estimates = robust.fit_mcd(distinct, {name: floor for name, (_, floor) in _STATISTICS.items()}, rules.support)
     distance = F.sqrt(robust.squared_distance(list(_STATISTICS))).alias("distance")
-    judged = join_lookup(points, estimates, "group", "left").select("doc_id", "row_key", *COUNTS, "base_failed", distance)
+    judged = join_lookup(points, estimates, "group", "left").select(
+        "doc_id", "row_key", *COUNTS, "base_failed", distance
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= rules.max_distance))
 
 
@@ -90,12 +92,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     n_repeat_words, the words in any sequence of three that the text has more than once.
     """
 
-    def key(*names: str):
+    def key(*names: str) -> Column:
         return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name).cast("string"))))
 
-    keys = {"language": key("lang"), "stratum": key("lang", "source")}
-    rows = docs.select(texts.doc_id(), texts.row_key(), *(v.alias(name) for name, v in keys.items()), texts.text_bytes())
-    return texts.map_texts(rows, _count, ", ".join(f"{name} long" for name in ("doc_id", "row_key", *keys, *COUNTS)))
+    keys = key("lang").alias("language"), key("lang", "source").alias("stratum")
+    rows = docs.select(texts.doc_id(), texts.row_key(), *keys, texts.text_bytes())
+    return texts.map_texts(rows, _count, ", ".join(f"{name} long" for name in (*rows.columns[:-1], *COUNTS)))
 
 
 def _byte_kinds() -> np.ndarray:

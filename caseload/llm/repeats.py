@@ -26,6 +26,7 @@ from caseload.llm.blocks import Blocks, Keys, KeySpace, Totals, spread
 
 # The windows of an anchor that occurs more often than this are dealt over several buckets.
 HOT_ANCHOR = 4096
+SPANS = "array<struct<start: long, end: long>>"
 _BUCKETS_PER_BLOCK = 4
 _WINNOWED_AT_ONCE = 2**15
 # Anchors that share a fingerprint by chance only send a few more windows to be compared.

@@ -59,7 +59,7 @@ class _SeedAndExtend:
     size: int
     anchor_size: int
     unit_bytes: int = 6
-    schema: str = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, text binary"
+    schema: str = f"doc_id long, n_words long, n_removed long, repeats {repeats.SPANS}, text binary"
 
     def units(self, flat: texts.Texts) -> repeats.Units:
         words, hashes = texts.hashed_words(flat)
@@ -130,5 +130,5 @@ def _joined(flat: texts.Texts, words: texts.Words) -> pa.Array:
     ends = words.ends + 1
     ends[words.offsets[1:][words.counts > 0] - 1] -= 1
     joined = flat.data[arrays.span_mask(*arrays.merge_spans(words.starts, ends), len(flat.data))]
-    joined[joined - 0x09 <= 0x0D - 0x09] = ord(" ")
+    joined[texts.is_space(joined)] = ord(" ")
     return arrays.to_binary(joined, arrays.offsets_of(ends - words.starts)[words.offsets])

@@ -74,7 +74,7 @@ class _RadixSort:
     size: int
     anchor_size: int
     unit_bytes: int = 1
-    schema: str = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+    schema: str = f"doc_id long, n_bytes long, n_removed long, spans {repeats.SPANS}, kept binary"
 
     def units(self, flat: texts.Texts) -> repeats.Units:
         return repeats.Units(

@@ -83,5 +83,5 @@ def odd_rows(seed=0):
     ]
     prose.shuffle(texts)
     rows = [(7 * number - 50, text) for number, text in enumerate(texts)]
-    unique = prose.text(80)
-    return [*rows, rows[5], rows[5], (rows[8][0], plain[9]), (None, plain[11]), (None, unique), (None, unique), (None, None)]
+    without_id = [(None, text) for text in (plain[11], *[prose.text(80)] * 2, None)]
+    return [*rows, rows[5], rows[5], (rows[8][0], plain[9]), *without_id]

@@ -71,11 +71,13 @@ def test_hits_and_bands_may_be_handled_a_few_at_a_time(spark, planted, monkeypat
     rows, items, expected = planted
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 37)
     monkeypatch.setattr(decontamination, "_BANDS_AT_ONCE", 50)
-    assert bag(find_leaks(frame(spark, rows), items_of(spark, items)), "doc_id", "item_id", "coverage", "edits") == expected
+    leaks = find_leaks(frame(spark, rows), items_of(spark, items))
+    assert bag(leaks, "doc_id", "item_id", "coverage", "edits") == expected
 
 
 def test_spans_point_into_the_original_text(spark):
-    item, text = "which river flows through the old town?", "  É\t\t😀 WHICH river   flows through\nthe old town? End"
+    item = "which river flows through the old town?"
+    text = "  É\t\t😀 WHICH river   flows through\nthe old town? End"
     leak = find_leaks(frame(spark, [(1, "other"), (2, text)], 1), items_of(spark, [(9, item)])).first()
     assert text[leak.start : leak.end] == "WHICH river   flows through\nthe old town?"
 

@@ -28,12 +28,13 @@ def counts_of(texts, order):
     return grams, contexts
 
 
-def judged(event, gram_count, context_count, types):
+def judged(event, counts, contexts, types, deleted=Counter(), deleted_contexts=Counter()):
     """The bucket of an event, and its probability under each distribution of the mixture."""
     grams = [event[cut:] for cut in reversed(range(len(event)))]
-    seen = [context_count(gram[:-1]) for gram in grams]
+    seen = [contexts[gram[:-1]] - deleted_contexts[gram[:-1]] for gram in grams]
     bucket = tuple((count.bit_length() + 1) // 2 for count in seen[1:])
-    return bucket, [1 / (types + 1), *(gram_count(gram) / max(count, 1) for gram, count in zip(grams, seen))]
+    estimates = [(counts[gram] - deleted[gram]) / max(count, 1) for gram, count in zip(grams, seen)]
+    return bucket, [1 / (types + 1), *estimates]
 
 
 def training_texts(rows):
@@ -53,7 +54,7 @@ def test_scores_equal_those_of_plain_counting(fitted):
     for doc_id, text in odd_rows():
         seen, score = [grams[event[-1:]] for event in events(text, order)], 0
         for event in events(text, order):
-            bucket, estimates = judged(event, grams.__getitem__, contexts.__getitem__, types)
+            bucket, estimates = judged(event, grams, contexts, types)
             usable = np.array([1, 1, *bucket]) > 0
             score += log10(np.dot(model.weights.get(bucket, usable / usable.sum()), estimates))
         base = sum(log10((count + 0.5) / (contexts[()] + 0.5 * (types + 1))) for count in seen)
@@ -75,7 +76,7 @@ def test_weights_maximise_the_likelihood_of_deleted_documents(fitted):
     for text in texts:
         own, own_contexts = counts_of([text], order)
         for event in events(text, order):
-            bucket, estimates = judged(event, lambda g: grams[g] - own[g], lambda c: contexts[c] - own_contexts[c], types)
+            bucket, estimates = judged(event, grams, contexts, types, own, own_contexts)
             by_bucket[bucket].append(estimates)
 
     assert set(model.weights) == set(by_bucket)

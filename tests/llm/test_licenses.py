@@ -51,7 +51,8 @@ def test_edits_lower_the_coverage_and_formatting_does_not(spark):
 
 def test_a_notice_needs_its_key_words_and_each_occurrence_is_reported(spark):
     others = "Released under the Zlib License. Licensed under the Apache License, Version 1.1. Some rights reserved."
-    found = matches(spark, others, "Licensed under the MIT license", "All rights reserved. " * 300, "All rights", "reserved")
+    repeated = "All rights reserved. " * 300
+    found = matches(spark, others, "Licensed under the MIT license", repeated, "All rights", "reserved")
     assert [[one.coverage for one in own] for own in found] == [[], [0.8], [1] * 300, [], []]
 
 
@@ -69,7 +70,9 @@ def test_rows_without_licences_are_all_returned(spark, rows):
 
 
 def test_notices_in_the_sample_tables(spark, sample_dir):
-    scanned = queries.license_findings(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
-    for phrase, name in {"the mit license": "MIT", "cc by-nc 4.0": "CC-BY-NC-4.0", "public license, version 3": "GPL-3.0"}.items():
-        planted = [row for row in scanned.collect() if phrase in row.text.lower()]
+    docs = queries.read_table(spark, sample_dir, "documents")
+    scanned = queries.license_findings(spark, sample_dir).join(docs, "doc_id").collect()
+    notices = {"the mit license": "MIT", "cc by-nc 4.0": "CC-BY-NC-4.0", "public license, version 3": "GPL-3.0"}
+    for phrase, name in notices.items():
+        planted = [row for row in scanned if phrase in row.text.lower()]
         assert planted and all(name in row.licenses for row in planted)

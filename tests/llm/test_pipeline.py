@@ -1,6 +1,5 @@
 """Every stage of the corpus pipeline takes effect on what the stage before it kept."""
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -11,7 +10,8 @@ from tests.llm.corpora import Prose, frame
 
 def write_tables(spark, folder, rows, item):
     frame(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
-    literal_table(spark, {"item_id": "long", "text": "string"}, [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = literal_table(spark, {"item_id": "long", "text": "string"}, [(1, item)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_removes_or_changes_what_was_planted_for_it(spark, out):
@@ -19,8 +19,9 @@ def test_each_stage_removes_or_changes_what_was_planted_for_it(spark, out):
     clean, item = [(number, prose.text(200)) for number in range(70)], prose.text(40)
     # The password is made up for the test.
     leaky = (70, f"{prose.text(90)} password=9c41e07b5ad2f8613b {prose.text(90)}")
+    junk = prose.text(99).replace(" ", "### ")
     planted = {
-        "quality_rules": [(100, None), (101, "short"), (102, prose.text(99).replace(" ", "### ")), (None, "spam " * 99)],
+        "quality_rules": [(100, None), (101, "short"), (102, junk), (None, "spam " * 99)],
         "near_duplicates": [(103, clean[1][1]), (104, prose.edited(clean[2][1], 1)), clean[3], (None, clean[4][1])],
         "decontamination": [(105, f"{prose.text(99)} {item}"), (5, f"{item} {prose.text(99)}")],
         "secret_scan": [],
@@ -42,7 +43,6 @@ def test_each_stage_removes_or_changes_what_was_planted_for_it(spark, out):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, out).collect()} == set(ids)
 
 
-@pytest.mark.parametrize("rows", [[(1, None), (2, "too short")]], ids=["nothing kept"])
-def test_stages_accept_an_empty_input(spark, out, rows):
-    write_tables(spark, out, rows, None)
+def test_later_stages_accept_that_nothing_was_kept(spark, out):
+    write_tables(spark, out, [(1, None), (2, "too short")], None)
     assert corpus_pipeline.run(spark, out).count() == 0

@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from caseload.llm import queries
+from caseload.llm import queries, queries_sql
 from caseload.llm.substring_dedup import remove_repeated_passages
 from caseload.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
 from tests.llm.corpora import bag, frame, in_corpus_order, odd_rows, words
+from tests.support import assert_matches_sql
 
 # One block; many blocks; and many blocks with every repeated anchor taken for a hot one.
 LAYOUTS = [{"block_bytes": 2**30}, {"block_bytes": 8000}, {"block_bytes": 8000, "hot_anchor": 1}]
@@ -92,7 +93,5 @@ def test_digests_of_the_sample_tables(spark, sample_dir):
         (doc_id, n, n - len(kept), len(spans), sha256(bytes(kept)).hexdigest())
         for doc_id, n, spans, kept in brute_force(docs, utf8, 100)
     )
-    assert bag(queries.repeated_passage_removal(spark, sample_dir), "*") == Counter(
-        (doc_id, n, n - len(kept), sha256(" ".join(kept).encode()).hexdigest(), len(spans))
-        for doc_id, n, spans, kept in brute_force(docs, lambda text: tuple(words(text)), 20)
-    )
+    passages = queries.repeated_passage_removal(spark, sample_dir)
+    assert_matches_sql(passages, queries_sql.REPEATED_PASSAGE_DIGESTS, sample_dir)
