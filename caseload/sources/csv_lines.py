@@ -23,12 +23,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KEEPS, SWAPS, ENDS = range(3)
 SUMMARY = (
     "split long, file_id string, split_start long, lines long, "
-    "walks array<struct<open_since: long, spans: array<struct<first: long, last: long, is_sound: boolean>>>>"
+    "walks array<struct<records: long, open_since: long, "
+    "spans: array<struct<record_no: long, first: long, last: long, is_sound: boolean>>>>"
 )
 RECORDS = "file_id string, record_no long, record_text binary"
 FRAGMENTS = "file_id string, record_no long, line_no long, line binary"
-_SPAN = pa.struct({"first": pa.int64(), "last": pa.int64(), "is_sound": pa.bool_()})
-_WALKS = pa.list_(pa.struct({"open_since": pa.int64(), "spans": pa.list_(_SPAN)}))
+_SPAN = pa.struct({"record_no": pa.int64(), "first": pa.int64(), "last": pa.int64(), "is_sound": pa.bool_()})
+_WALKS = pa.list_(pa.struct({"records": pa.int64(), "open_since": pa.int64(), "spans": pa.list_(_SPAN)}))
 _EARLIER_SPLIT = -1
 
 Batches = Iterable[pa.RecordBatch]
@@ -37,6 +38,7 @@ Batches = Iterable[pa.RecordBatch]
 class Span(NamedTuple):
     """The first and last line of a record that no task joins: it crosses splits, or is long and broken."""
 
+    record_no: int
     first: int
     last: int
     is_sound: bool
@@ -46,6 +48,7 @@ class Split(NamedTuple):
     """Where a split lies in its file, and the spans that reach into it."""
 
     file_id: str
+    first_record: int
     first_line: int
     lines: int
     spans: list[Span]
@@ -54,7 +57,7 @@ class Split(NamedTuple):
 def summarize(batches: Batches) -> Batches:
     """For each split: its lines, and the walks through it from outside and from inside a quoted field."""
     for key, pieces in _by_split(batches):
-        walks, lines = [{"open_since": None, "spans": []}, {"open_since": _EARLIER_SPLIT, "spans": []}], 0
+        walks, lines = [{"records": 0, "open_since": since, "spans": []} for since in (None, _EARLIER_SPLIT)], 0
         for piece in pieces:
             for walk in walks:
                 _advance(walk, piece, lines)
@@ -68,12 +71,13 @@ def resolve(summaries: Iterable) -> dict[int, Split]:
     splits = {}
     in_order = sorted(summaries, key=lambda summary: (summary.file_id, summary.split_start))
     for file_id, own in groupby(in_order, lambda summary: summary.file_id):
-        line, open_since, crossed = 0, None, []
+        record, line, open_since, crossed = 0, 0, None, []
         for summary in own:
-            split = splits[summary.split] = Split(file_id, line, summary.lines, [])
+            split = splits[summary.split] = Split(file_id, record, line, summary.lines, [])
             walk = summary.walks[open_since is not None]
-            for first, last, is_sound in walk.spans:
-                span = Span(open_since if first == _EARLIER_SPLIT else line + first, line + last, is_sound)
+            for number, first, last, is_sound in walk.spans:
+                first = open_since if first == _EARLIER_SPLIT else line + first
+                span = Span(record + number, first, line + last, is_sound)
                 for reached in (*crossed, split):
                     reached.spans.append(span)
                 crossed = []
@@ -81,30 +85,28 @@ def resolve(summaries: Iterable) -> dict[int, Split]:
                 open_since = None if walk.open_since is None else line + walk.open_since
             if open_since is not None:
                 crossed.append(split)
-            line += summary.lines
+            record, line = record + walk.records, line + summary.lines
         for reached in crossed:
-            reached.spans.append(Span(open_since, line - 1, False))
+            reached.spans.append(Span(record, open_since, line - 1, False))
     return splits
 
 
 def whole_records(batches: Batches, splits: Mapping[int, Split]) -> Batches:
     """The records that lie within one split."""
     for split, pieces in _numbered(batches, splits):
-        waiting, waiting_since = [], 0
+        waiting, record, span_ends = [], split.first_record, [span.last for span in split.spans]
         for numbers, piece in pieces:
             if split.spans:
-                own = _span_starts(numbers, split.spans) < 0
+                own = _span_records(numbers, split.spans) < 0
                 numbers, piece = numbers[own], piece.filter(own)
-            ends = _record_ends(piece, inside=bool(waiting)) + 1
+            ends = _record_ends(piece, inside=bool(waiting))
             if len(ends):
-                starts = numbers[np.append(0, ends[:-1])]
-                starts[0] = waiting_since if waiting else starts[0]
                 lines = pa.concat_arrays([*waiting, piece["line"]])
-                records = pa.ListArray.from_arrays(np.append(0, ends + len(lines) - len(piece)), lines)
-                yield _batch(split, record_no=starts, record_text=pc.binary_join(records, b"\n"))
-                waiting, numbers, piece = [], numbers[ends[-1] :], piece.slice(ends[-1])
+                records = pa.ListArray.from_arrays(np.append(0, ends + 1 + len(lines) - len(piece)), lines)
+                places = record + np.arange(len(ends)) + np.searchsorted(span_ends, numbers[ends])
+                yield _batch(split, record_no=places, record_text=pc.binary_join(records, b"\n"))
+                waiting, record, piece = [], record + len(ends), piece.slice(ends[-1] + 1)
             if len(piece):
-                waiting_since = waiting_since if waiting else numbers[0]
                 waiting.append(piece["line"])
 
 
@@ -112,9 +114,9 @@ def fragments(batches: Batches, splits: Mapping[int, Split]) -> Batches:
     """The lines of the sound records that cross splits."""
     for split, pieces in _numbered(batches, splits):
         for numbers, piece in pieces:
-            starts = _span_starts(numbers, [span for span in split.spans if span.is_sound])
-            wanted = starts >= 0
-            yield _batch(split, record_no=starts[wanted], line_no=numbers[wanted], line=piece["line"].filter(wanted))
+            records = _span_records(numbers, [span for span in split.spans if span.is_sound])
+            wanted = records >= 0
+            yield _batch(split, record_no=records[wanted], line_no=numbers[wanted], line=piece["line"].filter(wanted))
 
 
 def _by_split(batches: Batches) -> Iterator[tuple[int, Batches]]:
@@ -168,16 +170,17 @@ def _advance(walk: dict, lines: pa.RecordBatch, first_line: int) -> None:
         return
     is_sound = lines["closes"][ends[0]].as_py()
     if since == _EARLIER_SPLIT or (since is not None and not is_sound):
-        walk["spans"].append((since, first_line + ends[0], is_sound))
+        walk["spans"].append((walk["records"], since, first_line + ends[0], is_sound))
+    walk["records"] += len(ends)
     walk["open_since"] = None if ends[-1] == len(lines) - 1 else first_line + ends[-1] + 1
 
 
-def _span_starts(numbers: np.ndarray, spans: list[Span]) -> np.ndarray:
-    """For each of some consecutive lines, the first line of the span that it is in, or -1."""
-    starts = np.full(len(numbers), -1)
+def _span_records(numbers: np.ndarray, spans: list[Span]) -> np.ndarray:
+    """For each of some consecutive lines, the record of the span that it is in, or -1."""
+    records = np.full(len(numbers), -1)
     for span in spans:
-        starts[max(span.first - numbers[0], 0) : max(span.last + 1 - numbers[0], 0)] = span.first
-    return starts
+        records[max(span.first - numbers[0], 0) : max(span.last + 1 - numbers[0], 0)] = span.record_no
+    return records
 
 
 def _batch(split: Split, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -55,7 +55,7 @@ def read_csv_records(
 ) -> DataFrame:
     """Split plain or compressed CSV files into records, which may have any number of lines.
 
-    ``file_id`` is the file's path and ``record_no`` the line, counted from 0, on which the record starts. A record
+    ``file_id`` is the file's path and ``record_no`` the record's place in it, counted from 0. A record
     ends at the first line that breaks its quoting. If it is long by then, or if its quote never closes, its lines
     are not joined and its text is null. A file without lines has an empty header. With ``one_line_header`` the
     first line is a record whatever it holds.

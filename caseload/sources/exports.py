@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from caseload.errors import InputRefused
 from caseload.frames import union_all
+from caseload.functions.csv_text import is_well_formed
 from caseload.layouts import LAYOUTS
 from caseload.operators.checks import check_contract
 from caseload.schemas import ddl
 from caseload.scratch import temporary_folder
 from caseload.session import run_concurrently
 from caseload.sources import files
-from caseload.sources.csv_files import CsvRead
+from caseload.sources.csv_files import IS_DATA, CsvRead, split_fields, text_array
+from caseload.sources.csv_records import read_csv_records
 
 REFUSED_FILES = "_refused_files"
 
@@ -94,20 +96,32 @@ def has_export(spark: SparkSession, folder: str, name: str) -> bool:
     return any(file.endswith(".csv") for file in files.list_names(spark, _export_path(spark, folder, name)))
 
 
+def _export_text(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An export's fields as text, and each record's ``line_no``. Another header or a damaged record fails the read."""
+    path, layout = _export_path(spark, folder, name), LAYOUTS[name]
+    if not layout.open_ended:
+        # One task reads the file from its start, so the generated id numbers its records.
+        return read_csv_text(spark, path, layout.schema).withColumn("line_no", F.monotonically_increasing_id() + 1)
+    records = split_fields(read_csv_records(spark, [path]), len(layout.schema))
+    is_data, is_header = F.expr(IS_DATA), F.col("fields") == text_array(*layout.schema)
+    fits = is_well_formed("record_text", len(layout.schema)) & (is_data | is_header)
+    damaged = F.raise_error(f"{path} has another header or a damaged record")
+    fields = (f"get(fields, {index}) AS `{column}`" for index, column in enumerate(layout.schema))
+    return records.where(F.when(fits, is_data).otherwise(damaged)).selectExpr(*fields, "record_no AS line_no")
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An exported table with its dates and numbers typed. A blank or non-numeric measure is null."""
-    schema = LAYOUTS[name].schema
-    text = read_csv_text(spark, _export_path(spark, folder, name), schema)
-    return text.selectExpr([f"try_cast(`{column}` AS {kind}) AS `{column}`" for column, kind in schema.items()])
+    typed = [f"try_cast(`{column}` AS {kind}) AS `{column}`" for column, kind in LAYOUTS[name].schema.items()]
+    return _export_text(spark, folder, name).selectExpr(typed)
 
 
 def list_export_lines(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
     """What stands where in the written files: ``table_name``, ``line_no``, ``row_key`` and ``volume``."""
-    # One task streams each file from its start, so the low bits of the generated id number its records.
     return union_all(
-        read_csv_text(spark, f"{folder}/{name}", LAYOUTS[name].schema).selectExpr(
+        _export_text(spark, folder, name).selectExpr(
             f"'{name}' AS table_name",
-            f"monotonically_increasing_id() % {2**33} + 1 AS line_no",
+            "line_no",
             f"concat_ws('|', {', '.join(LAYOUTS[name].key)}) AS row_key",
             f"try_cast({LAYOUTS[name].volume_column or 'NULL'} AS bigint) AS volume",
         )

@@ -8,11 +8,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from caseload import schemas
 from caseload.errors import ColumnMismatch, MissingInput
 from caseload.frames import literal_table
 from caseload.functions.csv_text import is_well_formed
+from caseload.layouts import MARTS
 from caseload.operators import marts
 from caseload.sources import exports, extracts
 from caseload.sources.csv_files import split_fields
@@ -49,7 +52,9 @@ def refusals(read):
 
 
 def texts_in_order(split):
-    return [text for _, text in rows_of(split, "record_no", "record_text")]
+    numbers, texts = zip(*rows_of(split, "record_no", "record_text"))
+    assert numbers == tuple(range(len(texts)))
+    return list(texts)
 
 
 @few_examples
@@ -206,6 +211,15 @@ def test_export_that_is_sorted_in_several_tasks_is_one_file(spark, out, set_conf
     assert rows_of(exports.read_export(spark, out, name)) == rows_of(mart)
 
 
+@pytest.mark.parametrize("name", ["mart_company_concentration", "mart_channel_mix"])
+def test_export_with_another_header_or_a_short_record_cannot_be_read(spark, tmp_path, name):
+    header = ",".join(MARTS[name].schema)
+    for lines in ([header.replace("received_year", "year"), "," * header.count(",")], [header, "2024,Web"]):
+        write_lines(tmp_path / f"{name}.csv", lines)
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            exports.read_export(spark, str(tmp_path), name).collect()
+
+
 def test_export_stops_at_columns_in_another_order(spark, tmp_path, out):
     swapped = literal_table(spark, {"complaint_count": "bigint", "state": "string"}, [(1, "TX")])
     with pytest.raises(ColumnMismatch):
