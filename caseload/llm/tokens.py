@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,6 +24,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _BATCH_BYTES = 8 * 2**20
+# The tokenizer's pattern matcher overflows its stack on a much longer run of white space.
+MAX_SPACE_RUN = 2**16
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{MAX_SPACE_RUN},}}")
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -38,8 +42,18 @@ def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens that ``count_tokens`` counts in a text, without the end-of-text token."""
+    cuts = [cut for run in _LONG_SPACE.finditer(text) for cut in range(*run.span(), MAX_SPACE_RUN)[1:]]
+    parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, None]))
+    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The doc_id and n_tokens of each row, with one end-of-text token; so a null or empty text has one."""
+    """The doc_id and n_tokens of each row, with one end-of-text token; so a null or empty text has one.
+
+    A run of white space beyond ``MAX_SPACE_RUN`` characters is encoded in parts of that length.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +82,8 @@ def _token_counts(flat: texts.Texts, encoding: tiktoken.Encoding, token_bytes: n
 
     distinct, same = arrays.group(texts.hash_spans(flat.data, starts, ends))
     joined, bounds = arrays.from_binary(texts.excerpts(flat, starts[distinct], ends[distinct]))
-    encoded = encoding.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+    encoded = encode(encoding, joined.tobytes().decode())
     counts = np.diff(np.searchsorted(arrays.offsets_of(token_bytes[encoded]), bounds))
 
     heads = texts.excerpts(flat, flat.offsets[:-1], np.minimum(cuts[offsets[:-1]], text_ends)).to_pylist()
-    return arrays.sums(counts[same], offsets) + [len(encoding.encode_ordinary(head.decode())) for head in heads]
+    return arrays.sums(counts[same], offsets) + [len(encode(encoding, head.decode())) for head in heads]

@@ -35,6 +35,10 @@ def test_token_counts_equal_those_of_encoding_each_text_whole(spark):
     assert bag(count_tokens(frame(spark, rows)), "*") == expected
 
 
+def test_millions_of_spaces_are_counted_too(spark):
+    assert bag(count_tokens(frame(spark, [(1, "a b" + " " * 2_000_000 + "c")])), "n_tokens") == {(2_000_003,): 1}
+
+
 def test_every_token_gets_one_slot_in_a_full_batch_however_the_work_is_sliced(spark):
     draw = Random(1)
     rows = [(number, draw.choice([17, draw.randint(1, 150)])) for number in range(900)]
