@@ -134,18 +134,17 @@ def _vector(finding: Column, path: Column) -> Column:
 def _running_totals(numbers: Column) -> Column:
     """The sum of an array up to each element. Summing in chunks keeps a long array from costing its square."""
 
-    def total(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
-
-    def chunk(number: Column, length: Column | int = _SUMMED_AT_ONCE) -> Column:
-        return F.slice(numbers, number * _SUMMED_AT_ONCE + 1, length)
+    def total(values: Column, first: Column, count: Column) -> Column:
+        # Spark's slice would copy the whole array each time.
+        part = F.transform(F.array_repeat(first, count), lambda start, step: values[start + step])
+        return F.aggregate(part, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
     def up_to(sums: Column, index: Column) -> Column:
-        whole = F.floor(index / _SUMMED_AT_ONCE).cast("int")
-        return total(F.slice(sums, 1, whole)) + total(chunk(whole, index % _SUMMED_AT_ONCE + 1))
+        whole, rest = (index / _SUMMED_AT_ONCE).cast("int"), index % _SUMMED_AT_ONCE
+        return total(sums, F.lit(0), whole) + total(numbers, index - rest, rest + 1)
 
-    chunks = F.sequence(F.lit(0), F.floor(F.size(numbers) / _SUMMED_AT_ONCE).cast("int"))
-    sums = F.transform(chunks, lambda number: total(chunk(number)))
+    chunks = F.array_repeat(F.lit(_SUMMED_AT_ONCE), (F.size(numbers) / _SUMMED_AT_ONCE).cast("int"))
+    sums = F.transform(chunks, lambda size, number: total(numbers, number * size, size))
     return _let(sums, lambda own: F.transform(numbers, lambda _, index: up_to(own, index)))
 
 
