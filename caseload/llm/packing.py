@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caseload.frames import join_lookup
 from caseload.llm import texts
-from caseload.llm.tokens import count_tokens
+from caseload.llm.tokens import count_tokens, tokenize
 from caseload.scratch import spill
 
 
@@ -39,6 +39,17 @@ def batch_documents(docs: DataFrame, batching: Batching = Batching(), vocabulary
     return batch_sequences(count_tokens(docs, vocabulary), batching)
 
 
+def batch_tokens(docs: DataFrame, batching: Batching = Batching(), vocabulary: str | None = None) -> DataFrame:
+    """The batches of ``batch_documents`` with their tokens: batch_id, padded_length, and ``sequences`` by slot.
+
+    Each sequence has its slot, doc_id, piece and tokens. Padding is left to the reader, so it is not stored.
+    """
+    encoded = spill(tokenize(docs, vocabulary).withColumn("total", F.size("tokens").cast("long")), "tokens")
+    planned = _plan(encoded, batching, "slice(tokens, int(token_start) + 1, int(n_tokens)) AS tokens")
+    sequences = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "piece", "tokens")))
+    return planned.groupBy("batch_id", "padded_length").agg(sequences.alias("sequences"))
+
+
 def batch_sequences(lengths: DataFrame, batching: Batching = Batching()) -> DataFrame:
     """Plan the batches for rows of doc_id and n_tokens. A long row is cut into pieces, so no token is lost.
 
@@ -46,10 +57,15 @@ def batch_sequences(lengths: DataFrame, batching: Batching = Batching()) -> Data
     all counted from 0. Every batch but the last of each bucket is full. Repeated rows and rows with a null id
     each get a slot of their own. A row whose count is null or below 1 has no piece. An empty table gives no rows.
     """
+    totals = lengths.select(texts.doc_id(), F.col("n_tokens").cast("long").alias("total"))
+    return _plan(spill(totals, "lengths"), batching)
+
+
+def _plan(rows: DataFrame, batching: Batching, *carried: str) -> DataFrame:
+    """Cut stored rows of doc_id and ``total`` into pieces, with any ``carried`` columns, and place them."""
     longest = batching.max_length
     pieces = (
-        spill(lengths.select(texts.doc_id(), F.col("n_tokens").cast("long").alias("total")), "lengths")
-        .where("total > 0")
+        rows.where("total > 0")
         .selectExpr("*", f"posexplode(sequence(0L, total - 1, {longest}L)) AS (piece, token_start)")
         .selectExpr(
             "doc_id",
@@ -57,6 +73,7 @@ def batch_sequences(lengths: DataFrame, batching: Batching = Batching()) -> Data
             "token_start",
             f"least(total - token_start, {longest}) AS n_tokens",
             f"xxhash64(doc_id, piece, total, {batching.seed}L) AS draw",
+            *carried,
         )
     )
     # The histogram has at most one row for each length up to the longest.
@@ -82,6 +99,7 @@ def batch_sequences(lengths: DataFrame, batching: Batching = Batching()) -> Data
         f"{of_bucket(bounds)} AS padded_length",
         f"{of_bucket(np.cumsum(batches) - batches)} + number DIV {of_bucket(capacities)} AS batch_id",
         f"number % {of_bucket(capacities)} AS slot",
+        *pieces.columns[len(pieces.columns) - len(carried) :],
     )
 
 

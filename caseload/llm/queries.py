@@ -91,3 +91,17 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "bigint(headers['warc-refers-to-page-id']) AS refers_to",
     )
+
+
+QUERIES = (
+    language_model_scores,
+    length_bucket_batches,
+    quality_verdicts,
+    repeated_byte_removal,
+    secret_findings,
+    near_duplicate_groups,
+    license_findings,
+    repeated_passage_removal,
+    benchmark_leaks,
+    archive_round_trip,
+)

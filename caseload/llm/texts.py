@@ -58,15 +58,19 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def map_texts(
-    rows: DataFrame, task: Callable[[pa.RecordBatch], pa.Table], schema: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Run a task on all rows, in batches with about so many bytes of ``text``. No text is ever cut."""
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about so many bytes of ``text``. No text is ever cut."""
+    for batch in batches:
+        for start, length in arrays.slices(pc.binary_length(batch["text"]).to_numpy(), size):
+            yield batch.slice(start, length)
+
+
+def map_texts(rows: DataFrame, task: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    """Run a task on each of the ``small_batches`` of all rows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, length in arrays.slices(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
-                yield from task(batch.slice(start, length)).to_batches()
+        for batch in small_batches(batches):
+            yield from task(batch).to_batches()
 
     return rows.mapInArrow(run, schema)
 

@@ -1,4 +1,4 @@
-"""Counting the tokens of whole texts under a byte-level BPE vocabulary."""
+"""Encoding whole texts, or only counting their tokens, under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,18 +56,32 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = None
-        for batch in batches:
-            if encoding is None:
-                encoding, token_bytes = encoding_of(ranks.value), np.zeros(max(ranks.value.values()) + 1, np.int64)
-                token_bytes[list(ranks.value.values())] = list(map(len, ranks.value))
-            for start, length in arrays.slices(pc.binary_length(batch["text"]).to_numpy(), _BATCH_BYTES):
-                rows = batch.slice(start, length)
-                counts = _token_counts(texts.texts_of(rows["text"]), encoding, token_bytes)
-                yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts + 1})
+        encoding, token_bytes = encoding_of(ranks.value), np.zeros(max(ranks.value.values()) + 1, np.int64)
+        token_bytes[list(ranks.value.values())] = list(map(len, ranks.value))
+        for rows in texts.small_batches(batches, _BATCH_BYTES):
+            counts = _token_counts(texts.texts_of(rows["text"]), encoding, token_bytes)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts + 1})
 
+    return _valid_texts(docs).mapInArrow(count, "doc_id long, n_tokens long")
+
+
+def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The doc_id and the very ``tokens`` that ``count_tokens`` counts. The end of a text is the first unused id."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, end = encoding_of(ranks.value), max(ranks.value.values()) + 1
+        for rows in texts.small_batches(batches, _BATCH_BYTES):
+            encoded = (encode(encoding, text.decode()) for text in rows["text"].to_pylist())
+            tokens = pa.array([np.append(own, end).astype(np.int32) for own in encoded])
+            yield pa.record_batch({"doc_id": rows["doc_id"], "tokens": tokens})
+
+    return _valid_texts(docs).mapInArrow(run, "doc_id long, tokens array<int>")
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
     valid = docs.select(texts.doc_id(), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    return valid.select("doc_id", texts.text_bytes()).mapInArrow(count, "doc_id long, n_tokens long")
+    return valid.select("doc_id", texts.text_bytes())
 
 
 def _token_counts(flat: texts.Texts, encoding: tiktoken.Encoding, token_bytes: np.ndarray) -> np.ndarray:

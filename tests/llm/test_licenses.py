@@ -8,8 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from caseload.llm import queries
+from caseload.llm.__main__ import main
 from caseload.llm.license_templates import Template, default_templates
 from caseload.llm.licenses import align, scan_licenses
+from caseload.sources.tables import read_table
 from tests.llm.corpora import Prose, frame, odd_rows
 
 MIT = default_templates()[0].text
@@ -69,9 +71,10 @@ def test_rows_without_licences_are_all_returned(spark, rows):
     assert Counter((row.doc_id, *row.licenses, *row.matches) for row in scanned) == Counter(row[:1] for row in rows)
 
 
-def test_notices_in_the_sample_tables(spark, sample_dir):
+def test_notices_in_the_sample_tables_from_the_command_line(spark, sample_dir, out):
+    main(["license_findings", sample_dir, out])
     docs = queries.read_table(spark, sample_dir, "documents")
-    scanned = queries.license_findings(spark, sample_dir).join(docs, "doc_id").collect()
+    scanned = read_table(spark, out).join(docs, "doc_id").collect()
     notices = {"the mit license": "MIT", "cc by-nc 4.0": "CC-BY-NC-4.0", "public license, version 3": "GPL-3.0"}
     for phrase, name in notices.items():
         planted = [row for row in scanned if phrase in row.text.lower()]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from caseload.frames import literal_table
 from caseload.llm import queries
-from caseload.llm.packing import Batching, batch_documents, batch_sequences, optimal_boundaries
+from caseload.llm.packing import Batching, batch_documents, batch_sequences, batch_tokens, optimal_boundaries
 from caseload.llm.tokens import count_tokens, encoding_of, read_ranks
 from tests.llm.corpora import bag, frame, odd_rows
 
@@ -61,6 +61,20 @@ def test_every_token_gets_one_slot_in_a_full_batch_however_the_work_is_sliced(sp
         assert len(slots) == 300 // length or (batch + 1, bucket, length) not in batches
 
 
+def test_batches_of_tokens_follow_the_plan_and_decode_to_the_texts(spark):
+    rows = list(enumerate(text for _, text in odd_rows()))
+    docs, batching, ranks = frame(spark, rows), Batching(128, 3, 1000), read_ranks()
+    sequences = batch_tokens(docs, batching).selectExpr("batch_id", "inline(sequences)").collect()
+    planned = bag(batch_documents(docs, batching), "batch_id", "slot", "doc_id", "piece", "n_tokens")
+    assert Counter((*row[:-1], len(row.tokens)) for row in sequences) == planned
+
+    tokens, encoding = defaultdict(list), encoding_of(ranks)
+    for row in sorted(sequences, key=lambda row: row.piece):
+        tokens[row.doc_id] += row.tokens
+    for doc_id, text in rows:
+        assert tokens[doc_id].pop() == len(ranks) and encoding.decode(tokens[doc_id]) == (text or "")
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert batch_documents(frame(spark, [])).count() == 0
 
