@@ -23,8 +23,15 @@ _WINDOW, _MANIFEST = "window.json", "months.json"
 
 
 def write_fact(fact: DataFrame, folder: str, window: AnalysisWindow) -> DataFrame:
-    """Store all fact rows of a window in the folder of a full version, and return them as stored."""
-    files.write_evidence(fact.sparkSession, {"start": window.start, "end_exclusive": window.end}, f"{folder}/{_WINDOW}")
+    """Store all fact rows of a window in the folder of a full version, and return them as stored.
+
+    Rows are written where they are parsed, without a shuffle. Only an input of a split or two, whose tasks would
+    write every month in turn, is first dealt out by month.
+    """
+    spark = fact.sparkSession
+    files.write_evidence(spark, {"start": window.start, "end_exclusive": window.end}, f"{folder}/{_WINDOW}")
+    if fact.select().rdd.getNumPartitions() <= 2:
+        fact = fact.repartition(min(spark.sparkContext.defaultParallelism, window.month_count), "month_start")
     return write_parquet(fact, f"{folder}/{FACT}", _PARTITIONS)
 
 
