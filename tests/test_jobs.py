@@ -252,9 +252,9 @@ def test_wholly_refused_input_leaves_the_earlier_outputs_current(spark, tmp_path
     assert [versions.current(spark, target) for target in targets] == before
 
 
-def test_profile_names_its_files_and_leaves_no_copy_of_them_in_scratch(spark, tmp_path, out):
-    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.rglob("*.parquet"))
+def test_profile_names_its_files_and_leaves_no_copy_of_them_in_scratch(spark, tmp_path, out, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
     download = write_download(tmp_path / "a.csv", {}, {"date_received": "2012-01-01"}, {"date_received": "?"})
     listed = profile.prepare_and_profile(spark, [download, write_lines(tmp_path / "b.csv", ["a,b"])], out)
     assert [(Path(path).name, *figures) for path, *figures in rows_of(listed)] == [
@@ -263,7 +263,7 @@ def test_profile_names_its_files_and_leaves_no_copy_of_them_in_scratch(spark, tm
     ]
     outputs = Outputs(out)
     assert read_evidence(spark, outputs.profile, "profile.json")["extract"] == versions.current(spark, outputs.extract)
-    assert set(shared.rglob("*.parquet")) == before
+    assert shared.is_dir() and not list(shared.rglob("*.parquet"))
 
 
 def test_refresh_shuffles_all_ids_twice_and_counts_refused_files(spark, tmp_path, out):
