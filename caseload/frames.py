@@ -44,7 +44,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored or checkpointed lookup against ``MAX_BROADCAST_BYTES``."""
     row_bytes = [f"{_BYTES_PER_VALUE * len(lookup.columns)}L"]
     for name, kind in lookup.dtypes:
-        if kind.startswith(("string", "array", "map", "struct")):
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
             row_bytes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
     size = lookup.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
     return size <= MAX_BROADCAST_BYTES

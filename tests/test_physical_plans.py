@@ -46,6 +46,13 @@ def tiny_limits(set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_a_lookup_is_measured_with_the_length_of_its_values(spark, monkeypatch, kind):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
+    short, long = (spark.range(3).select("id", F.lit("x" * size).cast(kind).alias("value")) for size in (10, 1000))
+    assert frames.fits_broadcast(short) and not frames.fits_broadcast(long)
+
+
 def columns_read(result):
     return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", physical_plan(result))[1]))
 
