@@ -5,7 +5,8 @@ packed, to the shards that own them. A shard adds the counts up and answers each
 order in which it was asked. The answers then meet the block's texts again.
 
 However frequent a key is, it leaves each block once, so no shard is hot. A block is defined by the content of
-its rows alone, so a task that is run again asks the same questions in the same order.
+its rows alone, so a task that is run again asks the same questions in the same order. Where one row repeats often
+enough to overfill its block, the copies are dealt over further blocks by their number.
 
 With millions of shards a block would have less than a key for each. So no task writes to more than a few thousand:
 in a large corpus the keys reach their shard in several hops, and are merged again at each.
@@ -24,12 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from caseload.frames import join_lookup
 from caseload.llm import arrays, texts
+from caseload.llm.piles import numbered_copies
+from caseload.scratch import spill
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_KEYS = 2 * 2**20
 FAN_OUT_BITS = 12
 _GROUPS_PER_TASK = 16
+_ROW_BYTES = "octet_length(text) + 16L"
 # A few more bits than it takes to number the keys of one block.
 _HEAD_BITS = 22
 # Smaller blocks than the usual ones keep idle cores busy, but none is worth a task below this share.
@@ -90,13 +95,23 @@ class Blocks:
     @staticmethod
     def deal(docs: DataFrame, *extra: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Measure the texts and deal them out. Within one query they are shuffled once, however often they are used."""
-        size = docs.select(F.sum(F.octet_length(texts.text_bytes()) + 16)).first()[0] or 0
+        rows = docs.select(texts.doc_id(), texts.row_key(), texts.text_bytes(), *extra)
+        sizes = rows.groupBy("row_key").agg(
+            F.expr(f"sum({_ROW_BYTES}) AS bytes"), F.expr(f"sum({_ROW_BYTES}) - max({_ROW_BYTES}) AS repeated")
+        )
+        overfills = F.col("repeated") > block_bytes
+        size, piled = (n or 0 for n in sizes.agg(F.sum("bytes"), F.sum(F.when(overfills, F.col("repeated")))).first())
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(ceil(size / block_bytes), min(cores, _SMALLEST_SHARE * size // block_bytes), 1)
+        count = max(ceil((size - piled) / block_bytes), min(cores, _SMALLEST_SHARE * size // block_bytes), 1)
         # Blocks follow the order of the row keys, so the order of two rows does not depend on the number of blocks.
-        block = F.shiftright((F.shiftright("row_key", 32) + 2**31) * count, 32).alias("block")
-        rows = docs.select(texts.doc_id(), texts.row_key(), texts.text_bytes(), *extra).select(block, "*")
-        return Blocks(rows, count, size)
+        block = F.shiftright((F.shiftright("row_key", 32) + 2**31) * count, 32)
+        further, columns = ceil(piled / block_bytes), rows.columns
+        if further:
+            # The first copy keeps its place in that order, and the others come after it.
+            rows = _number_piles(rows, sizes.where(overfills).select("row_key"), further, block_bytes)
+            turn = F.pmod("row_key", F.lit(further)) + F.col("copy")
+            block = F.when(F.col("copy") == 0, block).otherwise(count + turn % further)
+        return Blocks(rows.select(block.alias("block"), *columns), count + further, size)
 
     def meet(self, messages: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``task(block, messages)`` on each block and the messages whose ``block`` names it."""
@@ -132,6 +147,18 @@ def spread(rows: DataFrame, groups: int, key: str) -> GroupedData:
     return rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", key)
 
 
+def _number_piles(rows: DataFrame, row_keys: DataFrame, blocks: int, block_bytes: int) -> DataFrame:
+    """The same rows with a ``copy`` number, which is 0 but for the rows with these keys. They fill so many blocks."""
+    row_keys = spill(row_keys, "piled")
+    alike = join_lookup(rows, row_keys, "row_key").groupBy(F.struct(*rows.drop("text").columns).alias("pile"))
+    piles = spill(alike.agg(F.count("*").alias("copies"), F.max("text").alias("text")), "piles")
+    at_once = F.expr(f"greatest({_GROUPS_PER_TASK * block_bytes} DIV ({_ROW_BYTES}), 1) AS at_once")
+    tasks = ceil(blocks / _GROUPS_PER_TASK)
+    copies = numbered_copies(piles.select("pile", "copies", at_once), "pile", F.col("at_once"), tasks)
+    copies = join_lookup(copies, piles.drop("copies"), "pile").select("pile.*", "text", "copy")
+    return join_lookup(rows, row_keys, "row_key", "left_anti").withColumn("copy", F.lit(0)).unionByName(copies)
+
+
 def _in_order(block: pa.Table) -> pa.Table:
     """By id with nulls last, whatever the order in which the shuffle delivered the rows."""
     return block.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])

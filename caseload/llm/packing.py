@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caseload.frames import join_lookup
 from caseload.llm import texts
+from caseload.llm.piles import numbered_copies
 from caseload.llm.tokens import count_tokens, tokenize
 from caseload.scratch import spill
 
@@ -89,7 +90,7 @@ def _plan(rows: DataFrame, batching: Batching, *carried: str) -> DataFrame:
         return f"array({', '.join(f'{value}L' for value in values)})[int(bucket)]"
 
     bucket = F.expr(" + ".join(f"bigint(n_tokens > {bound})" for bound in bounds))
-    numbered = _number_within_buckets(pieces.withColumn("bucket", bucket), ceil(sizes.sum() / batching.slice_rows))
+    numbered = _number_within_buckets(pieces.withColumn("bucket", bucket), int(sizes.sum()), batching.slice_rows)
     return numbered.selectExpr(
         "doc_id",
         "piece",
@@ -128,12 +129,20 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def _number_within_buckets(pieces: DataFrame, slices: int) -> DataFrame:
+def _number_within_buckets(pieces: DataFrame, total: int, slice_rows: int) -> DataFrame:
     """Each piece's ``number`` in the order of ``draw``: its place in a slice of that order, plus all slices before."""
-    slices = max(slices, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = max(ceil(total / slice_rows), int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Only pieces that are equal in every column tie, so a task that is run again numbers them the same way.
+    in_order = Window.partitionBy("slice").orderBy("draw", *pieces.drop("draw").columns)
     number = F.shiftright((F.shiftright("draw", 32) + 2**31) * slices, 32).alias("number")
     pieces = pieces.withColumn("slice", F.struct("bucket", number))
     so_far = F.sum("count").over(Window.partitionBy("slice.bucket").orderBy("slice.number"))
-    offsets = pieces.groupBy("slice").count().select("slice", (so_far - F.col("count")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("slice").orderBy("draw", "doc_id", "piece", "n_tokens"))
-    return join_lookup(pieces, spill(offsets, "offsets"), "slice").withColumn("number", F.col("before") + place - 1)
+    offsets = spill(pieces.groupBy("slice").count().withColumn("before", so_far - F.col("count")), "offsets")
+    pieces = join_lookup(pieces, offsets.drop("count"), "slice")
+    if offsets.where(F.col("count") > 2 * slice_rows).isEmpty():
+        return pieces.withColumn("number", F.col("before") + F.row_number().over(in_order) - 1)
+
+    # Equal pieces have overfilled a slice, so each pile of them is placed as one row.
+    piles = pieces.groupBy(pieces.columns).agg(F.count("*").alias("copies"))
+    piles = piles.withColumn("before", F.col("before") + F.sum("copies").over(in_order) - F.col("copies"))
+    return numbered_copies(piles, "before", F.lit(slice_rows), slices).withColumn("number", F.expr("before + copy"))

@@ -75,6 +75,12 @@ def test_batches_of_tokens_follow_the_plan_and_decode_to_the_texts(spark):
         assert tokens[doc_id].pop() == len(ranks) and encoding.decode(tokens[doc_id]) == (text or "")
 
 
+def test_texts_that_tie_in_id_and_length_get_the_same_slots_in_any_order(spark):
+    rows = [(None, letter) for letter in "abcdefgh"]
+    forwards, backwards = (batch_tokens(frame(spark, own, partitions=1)).collect() for own in (rows, rows[::-1]))
+    assert forwards == backwards
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert batch_documents(frame(spark, [])).count() == 0
 
