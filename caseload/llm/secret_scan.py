@@ -38,7 +38,9 @@ HEDGE_WORDS = r"example|sample|dummy|placeholder|fake|replace|e\.g\."
 SAMPLE_PATHS = r"test|spec|example|sample|fixture|mock|docs?/|readme|\.md$|\.lock$"
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml$|\.ini$|\.properties$|\.pem$"
 
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# The header lines of an encrypted key hold hyphens. A key that was cut off ends with its last long line of base64.
+_KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}|(?:\s++[\w+/=]{{32,}}+)++)"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/]{1,64}:)[!-~&&[^@/]]{4,}+(?=@)"
 _ASSIGNED = r"""(?<=[=:][ \t]{0,3}["']?|[Bb]earer |: Basic )(?!//|=)[!-~&&[^"'`,;]]{8,}+"""
 _LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,4}+(?:={1,2}+(?![!-~&&[^\"',;]]))?"
