@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from caseload.frames import union_all
 from caseload.layouts import MARTS
-from caseload.names import FAIL, PASS
+from caseload.names import FACT, FAIL, PASS
 from caseload.operators.census import IdCensus
 from caseload.operators.reconciliation import reconcile_layers
 from caseload.operators.rules import run_checks
 from caseload.plans.outputs import Outputs
 from caseload.plans.verdicts import Verdict, evaluate
+from caseload.session import run_concurrently
 from caseload.sources import versions
 from caseload.sources.exports import export_tables
 from caseload.sources.files import write_evidence
@@ -44,7 +45,14 @@ def reconcile_models(
     models: Models, target: str, ids: IdCensus | None = None, generated_at: datetime | None = None
 ) -> Verdict:
     """Reconcile the layers, and publish the results as ``reconciliation.json`` whether they pass or not."""
-    verdict = evaluate(reconcile_layers(models, ids), "Reconciliation")
+    return _publish_reconciliation(_reconciled(models, ids), target, generated_at)
+
+
+def _reconciled(models: Models, ids: IdCensus | None) -> Verdict:
+    return evaluate(reconcile_layers(models, ids), "Reconciliation")
+
+
+def _publish_reconciliation(verdict: Verdict, target: str, generated_at: datetime | None = None) -> Verdict:
     fields = ("expected_value", "actual_value", "difference", "status")
     checks = {row["check_name"]: {field: row[field] for field in fields} for row in verdict.rows}
     _publish_evidence(verdict, target, "reconciliation.json", checks, generated_at)
@@ -69,13 +77,22 @@ def export_marts(models: Models, target: str) -> str:
 
 
 def publish(models: Models, output_dir: str, ids: IdCensus | None = None) -> list[Step]:
-    """Test, reconcile and export, up to the first step that fails. Returns the steps that ran."""
-    outputs, steps = Outputs(output_dir), []
-    hurdles = {"test": (check_models, outputs.rule_results), "reconcile": (reconcile_models, outputs.reconciliation)}
-    for name, (check, evidence) in hurdles.items():
-        verdict = check(models, evidence, ids)
-        steps.append(Step(name, verdict.status, verdict.passed_count))
-        if verdict.status == FAIL:
-            return steps
+    """Test, reconcile and export, up to the first step that fails. Returns the steps that ran.
+
+    The totals are computed while the rules run, but count and are published only if the rules pass.
+    """
+    outputs = Outputs(output_dir)
+    hurdles = {
+        "test": lambda: check_models(models, outputs.rule_results, ids),
+        "reconcile": lambda: _reconciled(models, ids),
+    }
+    rules, totals = run_concurrently(models[FACT].sparkSession, hurdles).values()
+    steps = [Step("test", rules.status, rules.passed_count)]
+    if rules.status == FAIL:
+        return steps
+    _publish_reconciliation(totals, outputs.reconciliation)
+    steps.append(Step("reconcile", totals.status, totals.passed_count))
+    if totals.status == FAIL:
+        return steps
     export_marts(models, outputs.exports)
     return [*steps, Step("export", PASS, union_all(models[name].select() for name in MARTS).count())]

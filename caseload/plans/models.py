@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from caseload.frames import union_all
 from caseload.names import ENRICHED, FACT, LANDING, QUALITY_MART, STAGED
-from caseload.operators.census import IdCensus
+from caseload.operators.census import IdCensus, count_ids
 from caseload.operators.dimensions import DIMENSIONS, all_dimensions
 from caseload.operators.marts import WORKLOAD_MARTS, workload_marts
 from caseload.operators.reconciliation import reconcile_source
@@ -35,11 +35,7 @@ def materialize(rows: DataFrame, name: str, folder: str) -> DataFrame:
 
 
 def build_models(
-    landing: DataFrame,
-    target: str,
-    window: AnalysisWindow = DEFAULT_WINDOW,
-    only: Sequence[str] = AGGREGATES,
-    ids: IdCensus | None = None,
+    landing: DataFrame, target: str, window: AnalysisWindow = DEFAULT_WINDOW, only: Sequence[str] = AGGREGATES
 ) -> dict[str, DataFrame]:
     """Rebuild the tables at ``target``, and return all models by name, together with the landing table.
 
@@ -47,9 +43,25 @@ def build_models(
     derived from it. The tables and the window are published together, so readers never see a mix of two
     builds. Every model is also registered under its name for ``spark.sql``.
     """
+    return build_with_census(landing, target, window, only)[0]
+
+
+def build_with_census(
+    landing: DataFrame,
+    target: str,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    only: Sequence[str] = AGGREGATES,
+    known: IdCensus | None = None,
+) -> tuple[dict[str, DataFrame], IdCensus]:
+    """``build_models``, and the census of the landed ids. Unless ``known``, it is taken while the fact is written."""
     spark, models = landing.sparkSession, _views(landing, window)
     with versions.new_version(spark, target) as folder:
-        fact = models[FACT] = fact_table.write_fact(build_fact(models[ENRICHED]), folder, window)
+        scans = {
+            "fact": lambda: fact_table.write_fact(build_fact(models[ENRICHED]), folder, window),
+            "ids": lambda: known or count_ids(landing, window),
+        }
+        fact, ids = run_concurrently(spark, scans).values()
+        models[FACT] = fact
 
         def store(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             writes = {name: partial(materialize, tables[name], name, folder) for name in only if name in tables}
@@ -62,7 +74,7 @@ def build_models(
         }
         for stored in run_concurrently(spark, branches).values():
             models |= stored
-    return _register(landing, models)
+    return _register(landing, models), ids
 
 
 def read_models(landing: DataFrame, target: str) -> dict[str, DataFrame]:

@@ -12,12 +12,11 @@ from caseload import schemas
 from caseload.errors import ChecksFailed, InputRefused
 from caseload.frames import literal_table
 from caseload.names import FACT, FAIL, PASS, SKIPPED
-from caseload.operators.census import count_ids
 from caseload.plans.dashboard import build_dashboard_extract
 from caseload.plans.extract import publish_extract
 from caseload.plans.gate import Models, Step, publish
 from caseload.plans.landing import LoadAudit, load_extract, load_landing
-from caseload.plans.models import build_models
+from caseload.plans.models import build_with_census
 from caseload.plans.outputs import Outputs
 from caseload.plans.profile import profile_report
 from caseload.session import run_concurrently
@@ -136,8 +135,7 @@ def _model_and_publish(
 ) -> Refresh:
     """All ids are shuffled twice in a refresh: for the census of the landing table, and to check the stored fact."""
     landing = read_table(spark, landing_table, schemas.LANDING)
-    ids = load.ids if load else count_ids(landing, window)
-    models = build_models(landing, Outputs(output_dir).models, window, ids=ids)
+    models, ids = build_with_census(landing, Outputs(output_dir).models, window, known=load.ids if load else None)
     steps = [Step("load", PASS, load.total_rows)] if load else []
     steps += [Step("model", PASS, models[FACT].count()), *publish(models, output_dir, ids)]
     return Refresh(steps, models, load.refused_files if load else 0)

@@ -8,11 +8,10 @@ from caseload.frames import union_all
 from caseload.functions.parsing import parse_id
 from caseload.names import FACT, LANDING, MONTHLY_MART, PRODUCT_MART, QUALITY_MART, RESPONSE_MART, STAGED
 from caseload.operators import checks, staging
-from caseload.operators.census import count_ids
 from caseload.operators.dimensions import DIMENSIONS
 from caseload.operators.updates import fact_of_updates
 from caseload.plans import gate, repair
-from caseload.plans.models import build_models
+from caseload.plans.models import build_with_census
 from caseload.plans.outputs import Outputs
 from caseload.queries import inputs
 from caseload.scratch import scratch_path
@@ -29,9 +28,8 @@ _LANDED_STATUS_VALUES = {
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models that the 31 data rules are about, and evaluate the rules."""
     outputs = Outputs(scratch_path(spark, "checks"))
-    landing = inputs.landing(spark, data_dir)
-    ids = count_ids(landing)
-    models = build_models(landing, outputs.models, only=(*DIMENSIONS, MONTHLY_MART, QUALITY_MART), ids=ids)
+    checked = (*DIMENSIONS, MONTHLY_MART, QUALITY_MART)
+    models, ids = build_with_census(inputs.landing(spark, data_dir), outputs.models, only=checked)
     return gate.check_models(models, outputs.rule_results, ids).table
 
 
@@ -39,9 +37,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact and four marts, reconcile them with the landing table, and write the evidence."""
     outputs = Outputs(scratch_path(spark, "reconciliation"))
     reconciled = (MONTHLY_MART, PRODUCT_MART, RESPONSE_MART, QUALITY_MART)
-    landing = inputs.landing(spark, data_dir)
-    ids = count_ids(landing)
-    models = build_models(landing, outputs.models, only=reconciled, ids=ids)
+    models, ids = build_with_census(inputs.landing(spark, data_dir), outputs.models, only=reconciled)
     return gate.reconcile_models(models, outputs.reconciliation, ids).table
 
 
