@@ -22,7 +22,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_BATCH_BYTES = 8 * 2**20
+# A larger batch encodes fewer words twice, but its working arrays take many times the size of its text.
+_BATCH_BYTES = 2**20
 # The tokenizer's pattern matcher overflows its stack on a much longer run of white space.
 MAX_SPACE_RUN = 2**16
 _LONG_SPACE = re.compile(rf"(?<!\s)\s{{{MAX_SPACE_RUN},}}")
