@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from caseload.frames import join_lookup, union_all
 from caseload.llm import arrays, texts, verdicts
 from caseload.llm.index import InvertedIndex
+from caseload.llm.transfers import small_transfers
 from caseload.scratch import spill
 
 _HITS_AT_ONCE = 2**20
@@ -77,7 +78,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     """A row for each input row: doc_id, contaminated, n_items, and the ``leaks`` of ``find_leaks`` by item."""
     leak = F.struct("item_id", "coverage", "edits", "start", "end")
     leaks = find_leaks(docs, benchmark, search).groupBy(F.struct("doc_id", "row_key").alias("key"))
-    leaks = spill(leaks.agg(F.sort_array(F.collect_set(leak)).alias("leaks")), "leaks")
+    with small_transfers(docs.sparkSession):
+        leaks = spill(leaks.agg(F.sort_array(F.collect_set(leak)).alias("leaks")), "leaks")
     keys = docs.select(F.struct(texts.doc_id(), texts.row_key()).alias("key"))
     return join_lookup(keys, leaks, "key", "left").selectExpr(
         "key.doc_id",
@@ -89,7 +91,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows, with all their columns, into which no item has leaked."""
-    return verdicts.without(docs, find_leaks(docs, benchmark, search))
+    with small_transfers(docs.sparkSession):
+        return verdicts.without(docs, find_leaks(docs, benchmark, search))
 
 
 class _Normal(NamedTuple):

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from caseload.frames import join_lookup
 from caseload.llm import arrays, texts, verdicts
 from caseload.llm.blocks import BLOCK_BYTES, Blocks, Keys, KeySpace, Totals
+from caseload.llm.transfers import small_transfers
 from caseload.operators.graphs import connected_components
 from caseload.scratch import spill, temporary_spills
 
@@ -92,7 +93,7 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), co
     gives no rows.
     """
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
-    with temporary_spills(docs.sparkSession) as store:
+    with small_transfers(docs.sparkSession), temporary_spills(docs.sparkSession) as store:
         rows = store(_shingle_sets(docs, join), "sets")
         distinct = rows.where("set_id IS NOT NULL").groupBy("set_id", "size", "n_shared", "least").agg(
             F.count("*").alias("copies"), F.min(place).alias("place"), F.first("shared").alias("shared")

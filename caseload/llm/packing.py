@@ -15,6 +15,7 @@ from caseload.frames import join_lookup
 from caseload.llm import texts
 from caseload.llm.piles import numbered_copies
 from caseload.llm.tokens import count_tokens, tokenize
+from caseload.llm.transfers import small_transfers
 from caseload.scratch import spill
 
 
@@ -37,7 +38,8 @@ class Batching:
 
 def batch_documents(docs: DataFrame, batching: Batching = Batching(), vocabulary: str | None = None) -> DataFrame:
     """``batch_sequences`` on the token counts of whole texts. A null or empty text is its end-of-text token."""
-    return batch_sequences(count_tokens(docs, vocabulary), batching)
+    with small_transfers(docs.sparkSession):
+        return batch_sequences(count_tokens(docs, vocabulary), batching)
 
 
 def batch_tokens(docs: DataFrame, batching: Batching = Batching(), vocabulary: str | None = None) -> DataFrame:
@@ -45,7 +47,8 @@ def batch_tokens(docs: DataFrame, batching: Batching = Batching(), vocabulary: s
 
     Each sequence has its slot, doc_id, piece and tokens. Padding is left to the reader, so it is not stored.
     """
-    encoded = spill(tokenize(docs, vocabulary).withColumn("total", F.size("tokens").cast("long")), "tokens")
+    with small_transfers(docs.sparkSession):
+        encoded = spill(tokenize(docs, vocabulary).withColumn("total", F.size("tokens").cast("long")), "tokens")
     planned = _plan(encoded, batching, "slice(tokens, int(token_start) + 1, int(n_tokens)) AS tokens")
     sequences = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "piece", "tokens")))
     return planned.groupBy("batch_id", "padded_length").agg(sequences.alias("sequences"))

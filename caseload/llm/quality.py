@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caseload.frames import join_lookup
 from caseload.llm import arrays, robust, texts, verdicts
+from caseload.llm.transfers import small_transfers
 from caseload.scratch import spill
 
 SYMBOLS = b"#*$%&|<>"
@@ -62,7 +63,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     and fails. A null language or source is a value like any other. An empty table gives no rows.
     """
     failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    counted = spill(text_statistics(docs), "statistics").withColumn("base_failed", F.expr(failed))
+    with small_transfers(docs.sparkSession):
+        counted = spill(text_statistics(docs), "statistics").withColumn("base_failed", F.expr(failed))
     sizes = counted.where("NOT base_failed").groupBy("stratum").count()
     large = spill(sizes.where(F.col("count") >= rules.min_group), "strata")
     points = join_lookup(counted, large, "stratum", "left").withColumns(
