@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from caseload.llm import jaccard, queries, queries_sql
+from caseload.llm import jaccard, queries, queries_sql, transfers
 from caseload.llm.jaccard import JaccardJoin, cheapest_boundary, keep_one_of_each_group, near_duplicate_groups
 from tests.llm.corpora import Prose, bag, frame, in_corpus_order, lower_words, odd_rows
 from tests.support import assert_matches_sql
@@ -61,6 +61,12 @@ def test_groups_and_links_are_exact(spark, join):
     assert bag(near_duplicate_groups(docs, join, count_links=True), *RESULT) == brute_force(docs)[0]
 
 
+def test_blocks_and_tiles_may_arrive_in_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(transfers, "TRANSFER_BYTES", 1000)
+    docs = frame(spark, related_rows())
+    assert bag(near_duplicate_groups(docs, count_links=True), *RESULT) == brute_force(docs)[0]
+
+
 def test_small_sets_at_a_low_threshold(spark):
     draw, join = Random(2), JaccardJoin(shingle_words=1, min_percent=50, subset_size=3, boundary=9, tile_shingles=1500)
     docs = frame(spark, [(n, " ".join(map(str, draw.sample(range(40), draw.randint(1, 14))))) for n in range(200)])
