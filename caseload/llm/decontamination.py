@@ -2,8 +2,9 @@
 
 An edit spoils at most ``q`` of a passage's q-grams. So wherever a passage of ``m`` characters occurs with at most
 ``k`` edits, ``m + 1 - q * (k + 1)`` of them are intact, and they lie on at most ``k + 1`` neighbouring diagonals.
-Shared q-grams are counted in bands of diagonals that overlap by that much, and only the bands that reach the bound
-are aligned. The filter loses no occurrence, and the alignment lets no other through.
+Whole items are indexed. Shared q-grams are counted in a window that slides along bands of diagonals, which overlap by
+that much, and every start that reaches the bound is aligned. The filter loses no occurrence, and the alignment lets
+no other through.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from caseload.scratch import spill
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 4096
+_SHORT_GRAM_CHARS = 4
 _NO_CHARACTER = 0xFFFFFFFF
 _LEAKS = "doc_id long, row_key long, item_id long, coverage double, edits long, start long, end long"
 
@@ -33,8 +35,8 @@ _LEAKS = "doc_id long, row_key long, item_id long, coverage double, edits long,
 class LeakSearch:
     """An item has leaked if one of its passages occurs with edits to at most ``max_edit_percent`` of it."""
 
-    # Longer items are cut into passages of this length that overlap by half, so that a part of an item is found too.
-    passage_chars: int = 100
+    # A passage starts anywhere in an item and is at least this long, about 13 words. A shorter item is one passage.
+    min_passage_chars: int = 65
     max_edit_percent: int = 8
     gram_chars: int = 10
     # A shorter item, such as "Yes", would occur by chance and is no evidence of a leak.
@@ -43,11 +45,25 @@ class LeakSearch:
     benchmark_bytes: int = 2 * 2**20
 
     def __post_init__(self) -> None:
-        if not 0 < self.gram_chars <= self.min_item_chars <= self.passage_chars:
+        if not 0 < self.gram_chars <= self.min_item_chars <= self.min_passage_chars:
             raise ValueError("A q-gram must fit into the shortest item, and that into a passage")
-        if self.edit_budget(self.passage_chars) < self.passage_chars * self.max_edit_percent // 100:
+        if (self.edit_budget(self.passage_lengths) < self.passage_lengths * self.max_edit_percent // 100).any():
             raise ValueError("So many edits could spoil every q-gram of a passage; choose shorter q-grams")
 
+    @property
+    def max_passage_chars(self) -> int:
+        """Longer stretches need no search: if one is within the share of edits, so is one of its halves."""
+        return 2 * self.min_passage_chars - 1
+
+    @property
+    def passage_lengths(self) -> np.ndarray:
+        """All lengths that are tried from each start."""
+        return np.arange(self.min_passage_chars, self.max_passage_chars + 1)
+
+    def intact_grams(self, length, gram_chars: int):
+        """How many grams of that size every occurrence of a passage shares with it."""
+        return length + 1 - gram_chars * (self.edit_budget(length) + 1)
+
     def edit_budget(self, length):
         """The edits allowed in a passage. A short one gets no more than leave one q-gram intact."""
         return np.minimum(length * self.max_edit_percent // 100, length // self.gram_chars - 1)
@@ -56,10 +72,10 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """A row for each row of ``docs`` and each row of ``benchmark`` (item_id, text) that has leaked into it.
 
-    The columns are doc_id, row_key, item_id, coverage (the share of the item's passages that were found), and for
-    the closest of them its edits and its start and end character, counted from 0, the end excluded. Case is
-    ignored and any run of white space is one space. Null and empty texts, on either side, match nothing.
-    Repeated rows are each reported, and null ids stay null. If either table is empty there are no rows.
+    The columns are doc_id, row_key, item_id, coverage (the share of the item's characters in passages that were
+    found), and for the longest of the closest passages its edits and its start and end character, counted from 0,
+    the end excluded. Case is ignored and any run of white space is one space. Null and empty texts, on either side,
+    match nothing. Repeated rows are each reported, and null ids stay null. If either table is empty there are no rows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), texts.text_bytes())
     size = items.select(F.sum(F.octet_length("text") + 16)).first()[0] or 0
@@ -68,8 +84,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     def scan(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
-        passages = docs.sparkSession.sparkContext.broadcast(_Passages.of(own, search).plain())
-        return texts.map_texts(rows, lambda batch: _leaks(batch, _Passages.restore(passages.value), search), _LEAKS)
+        indexed = docs.sparkSession.sparkContext.broadcast(_Items.of(own, search).plain())
+        return texts.map_texts(rows, lambda batch: _leaks(batch, _Items.restore(indexed.value), search), _LEAKS)
 
     return union_all(map(scan, range(parts)))
 
@@ -121,132 +137,194 @@ class _Normal(NamedTuple):
         return np.flatnonzero(self.kept)[at] - self.original_offsets[rows]
 
 
-class _Passages(NamedTuple):
-    """The passages of some items, a row of ``chars`` each, and the index of their q-grams by cell."""
+class _Items(NamedTuple):
+    """Some items, laid out as in ``_Normal``, and the index of their q-grams by cell, which is a place in ``chars``."""
 
     item_ids: pa.Array
-    items: np.ndarray
-    lengths: np.ndarray
+    offsets: np.ndarray
     chars: np.ndarray
     index: InvertedIndex
 
     @staticmethod
-    def of(rows: list[tuple[int | None, bytes]], search: LeakSearch) -> _Passages:
+    def of(rows: list[tuple[int | None, bytes]], search: LeakSearch) -> _Items:
         normal = _Normal.of(pa.array([text for _, text in rows], pa.binary()))
-        stride, spare = ceil(search.passage_chars / 2), np.maximum(normal.lengths - search.passage_chars, 0)
-        counts = np.where(normal.lengths >= search.min_item_chars, -(-spare // stride) + 1, 0)
-        items = arrays.owners(counts)
-        starts = normal.offsets[items] + np.minimum(stride * arrays.ranges(0, counts), spare[items])
-        lengths = np.minimum(normal.lengths[items], search.passage_chars)
-
-        chars = np.zeros((len(items), search.passage_chars), np.uint32)
-        rows_at = search.passage_chars * np.arange(len(items))
-        chars.ravel()[arrays.ranges(rows_at, lengths)] = normal.chars[arrays.ranges(starts, lengths)]
-        cells = arrays.ranges(rows_at, lengths - search.gram_chars + 1)
-        index = InvertedIndex.of(_gram_hashes(chars.ravel(), search)[cells])
+        counts = np.where(normal.lengths >= search.min_item_chars, normal.lengths - search.gram_chars + 1, 0)
+        cells = arrays.ranges(normal.offsets[:-1], counts)
+        index = InvertedIndex.of(_gram_hashes(normal.chars, search)[cells])
         item_ids = pa.array([item_id for item_id, _ in rows], pa.int64())
-        return _Passages(item_ids, items, lengths, chars, index._replace(places=cells[index.places]))
+        return _Items(item_ids, normal.offsets, normal.chars, index._replace(places=cells[index.places]))
+
+    def around(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number, the first cell and the length of the item that each cell is in."""
+        item = np.searchsorted(self.offsets, cells, side="right") - 1
+        return item, self.offsets[item], self.offsets[item + 1] - self.offsets[item] - 1
 
     def plain(self) -> tuple:
         """As built-in types, which an executor can unpickle without this package."""
         return (*self[:-1], tuple(self.index))
 
     @staticmethod
-    def restore(plain: tuple) -> _Passages:
-        return _Passages(*plain[:-1], InvertedIndex(*plain[-1]))
+    def restore(plain: tuple) -> _Items:
+        return _Items(*plain[:-1], InvertedIndex(*plain[-1]))
 
 
 def _gram_hashes(chars: np.ndarray, search: LeakSearch) -> np.ndarray:
     return arrays.gram_hashes(chars * arrays.GOLDEN, search.gram_chars)
 
 
-def _leaks(batch: pa.RecordBatch, passages: _Passages, search: LeakSearch) -> pa.Table:
+def _leaks(batch: pa.RecordBatch, items: _Items, search: LeakSearch) -> pa.Table:
     normal = _Normal.of(batch["text"])
-    bands = _promising_bands(normal, passages, search)
-    parts = np.array_split(bands, len(bands) // _BANDS_AT_ONCE + 1)
-    edits, start, end = np.hstack([_align(normal, passages, part, search) for part in parts])
-    row, passage, _ = bands.T
-    item = passages.items[passage]
-
-    order = np.lexsort([end, start, edits, item, row])
-    order = order[edits[order] <= search.edit_budget(passages.lengths[passage[order]])]
-    firsts, sizes = arrays.runs(row[order], item[order])
-    found = arrays.sums(arrays.firsts_within(passage[order], row[order]), arrays.offsets_of(sizes))
-    best = order[firsts]
+    found = [np.zeros((7, 0), np.int64)]
+    for stretches in _promising_stretches(normal, items, search):
+        bands = _promising_starts(normal, items, stretches, search)
+        for first in range(0, len(bands), _BANDS_AT_ONCE):
+            found.append(_one_per_start(_align(normal, items, bands[first : first + _BANDS_AT_ONCE], search)))
+    row, cell, longest, edits, length, start, end = _one_per_start(np.hstack(found))
+    item, _, item_chars = items.around(cell)
+
+    firsts, sizes = arrays.runs(row, item)
+    reached = np.maximum.accumulate(row * len(items.chars) + cell + longest)
+    covered = arrays.sums(np.minimum(np.diff(reached, prepend=0), longest), arrays.offsets_of(sizes))
+    best = np.lexsort([end, start, -length, edits, item, row])[firsts]
     return arrays.to_table(
         doc_id=batch["doc_id"].take(row[best]),
         row_key=batch["row_key"].take(row[best]),
-        item_id=passages.item_ids.take(item[best]),
-        coverage=found / np.bincount(passages.items)[item[best]],
+        item_id=items.item_ids.take(item[best]),
+        coverage=covered / item_chars[best],
         edits=edits[best],
         start=normal.original(row[best], start[best]),
         end=normal.original(row[best], end[best] - 1) + 1,
     )
 
 
+def _one_per_start(found: np.ndarray) -> np.ndarray:
+    """The closest result of ``_align`` for each text and cell, in their order, with the greatest length of any."""
+    row, cell, longest, edits, length, start, end = found
+    order = np.lexsort([end, start, -length, edits, cell, row])
+    firsts, _ = arrays.runs(row[order], cell[order])
+    best = found[:, order[firsts]]
+    best[2] = np.maximum.reduceat(longest[order], firsts)
+    return best
+
+
 def _stripe(search: LeakSearch) -> int:
     """A band is two stripes of this many diagonals, so every occurrence lies within some band."""
-    return int(search.edit_budget(search.passage_chars)) + 1
+    return int(search.edit_budget(search.max_passage_chars)) + 1
 
 
-def _promising_bands(normal: _Normal, passages: _Passages, search: LeakSearch) -> np.ndarray:
-    """The text, passage and first diagonal of each band that has as many shared q-grams as the lemma demands."""
-    stripe = _stripe(search)
-    needed = passages.lengths + 1 - search.gram_chars * (search.edit_budget(passages.lengths) + 1)
-    # Texts are moved apart until no band has q-grams of two.
-    gap = search.passage_chars + 2 * stripe
+def _promising_stretches(normal: _Normal, items: _Items, search: LeakSearch) -> Iterator[np.ndarray]:
+    """The stretches of starts from which a band has as many shared q-grams as the lemma demands, some at a time.
+
+    Each has its text, its first cell, where the band's first diagonal puts that cell in the text, and its length.
+    """
+    stripe, cells, window = _stripe(search), len(items.chars), search.max_passage_chars - search.gram_chars
+    # By the length of an item, the least that one of its passages needs.
+    needed = search.intact_grams(np.arange(search.max_passage_chars + 1), search.gram_chars)
+    needed[search.min_passage_chars :] = np.minimum.accumulate(needed[search.min_passage_chars :])
+    # Texts are moved apart until no window has q-grams of two.
+    gap = search.max_passage_chars + 2 * stripe
     origins = normal.offsets + gap * np.arange(1, len(normal.offsets) + 1)
-    stripes = origins[-1] // stripe + 2
-    positions, keys = passages.index.find(_gram_hashes(normal.chars, search))
+    positions, keys = items.index.find(_gram_hashes(normal.chars, search))
     positions += gap * np.searchsorted(normal.offsets, positions, side="right")
 
-    found = [np.zeros(0, np.int64)]
-    for first, count in arrays.slices(passages.index.counts(keys), _HITS_AT_ONCE):
+    for first, count in arrays.slices(items.index.counts(keys), _HITS_AT_ONCE):
         last = np.searchsorted(positions, positions[first + count - 1] + gap)
-        hit, cell = passages.index.expand(keys[first:last])
-        passage, offset = np.divmod(cell, search.passage_chars)
-        cells = np.sort(passage * stripes + (positions[first + hit] - offset) // stripe)
-        starts, shared = arrays.runs(cells)
-        cells = cells[starts]
-        shared[:-1] += np.where(np.diff(cells) == 1, shared[1:], 0)
-        found.append(cells[shared >= needed[cells // stripes]])
-    passage, diagonal = np.divmod(np.unique(np.concatenate(found)), stripes)
-    row = np.searchsorted(origins - gap, diagonal * stripe, side="right") - 1
-    return np.column_stack([row, passage, diagonal * stripe - origins[row]])
-
-
-def _align(normal: _Normal, passages: _Passages, bands: np.ndarray, search: LeakSearch) -> np.ndarray:
-    """The fewest edits that turn each band's passage into a stretch of its text, and where that starts and ends.
-
-    All bands advance together, one character of the passage at a time. A band is widened by the edit budget,
-    because an occurrence may stray that far from its intact q-grams.
+        hit, cell = items.index.expand(keys[first:last])
+        band = (positions[first + hit] - cell) // stripe
+        # An occurrence is looked for in the band whose first stripe has its lowest intact q-gram.
+        own = np.sort(band * cells + cell)
+        below = own - cells
+        below = below[np.searchsorted(own, below + window, side="right") > np.searchsorted(own, below - window)]
+        hits = np.sort(np.concatenate([own, below]))
+
+        cell = hits % cells
+        _, item_start, item_chars = items.around(cell)
+        enough = np.arange(len(hits)) + needed[np.minimum(item_chars, search.max_passage_chars)] - 1
+        earliest = hits - cell + item_start
+        low = np.maximum(hits.take(enough, mode="clip") - window, earliest)
+        high = np.minimum(hits, earliest + np.maximum(item_chars - search.min_passage_chars, 0))
+        full = (enough < len(hits)) & (low <= high)
+        low, high = arrays.merge_spans(low[full], high[full] + 1)
+
+        band, cell = np.divmod(low, cells)
+        row = np.searchsorted(origins - gap, band * stripe + cell, side="right") - 1
+        stretches = np.column_stack([row, cell, band * stripe + cell - origins[row], high - low])
+        for start, size in arrays.slices(high - low + gap, _HITS_AT_ONCE):
+            yield stretches[start : start + size]
+
+
+def _promising_starts(normal: _Normal, items: _Items, stretches: np.ndarray, search: LeakSearch) -> np.ndarray:
+    """The text, cell and first diagonal of each start in the stretches that meets the lemma for short grams too.
+
+    A common phrase has enough long q-grams to pass. Short ones are too frequent to index, but cheap to count in a band.
+    """
+    row, cell, diagonal, count = stretches.T
+    budget, gram = _stripe(search) - 1, min(_SHORT_GRAM_CHARS, search.gram_chars)
+    # The same diagonals as in ``_align``.
+    lanes = 3 * budget + 1
+    spans = count + search.max_passage_chars + lanes
+    text = normal.chars.take(arrays.ranges(normal.offsets[row] + diagonal - budget, spans), mode="clip")
+    wanted = items.chars.take(arrays.ranges(cell, spans), mode="clip")[:-lanes]
+    shared = np.zeros(len(wanted) - gram + 1, bool)
+    for lane in range(lanes):
+        same = text[lane : lane + len(wanted)] == wanted
+        shared |= np.logical_and.reduce([same[step : step + len(shared)] for step in range(gram)])
+    totals = arrays.offsets_of(shared)
+
+    own, step = arrays.owners(count), arrays.ranges(0, count)
+    _, item_start, item_chars = items.around(cell)
+    at, left = arrays.offsets_of(spans)[own] + step, (item_start + item_chars - cell)[own] - step
+    # If a passage occurs, so does the shortest one from its start that has the same budget.
+    shortest, _ = arrays.runs(search.edit_budget(search.passage_lengths))
+    passed = np.zeros(len(at), bool)
+    for length in search.passage_lengths[shortest]:
+        length = np.minimum(length, left)
+        passed |= totals[at + length - gram + 1] - totals[at] >= search.intact_grams(length, gram)
+    own, step = own[passed], step[passed]
+    return np.column_stack([row[own], cell[own] + step, diagonal[own] + step])
+
+
+def _align(normal: _Normal, items: _Items, bands: np.ndarray, search: LeakSearch) -> np.ndarray:
+    """A column for each band in which a passage from its cell occurs: the text, the cell, the greatest length that
+    does, and for the longest of the closest passages its edits, its length, and its start and end in the text.
+
+    All bands advance together, one character of the item at a time. A band's first stripe is widened by the edit
+    budget, because an occurrence may stray that far from the intact q-gram that it has there.
     """
-    row, passage, diagonal = bands.T
+    row, cell, diagonal = bands.T
     budget = _stripe(search) - 1
-    width, first = 4 * budget + 2, diagonal - budget
-    at = first + np.arange(search.passage_chars + width)[:, None]
+    width, first = 3 * budget + 1, diagonal - budget
+    at = first + np.arange(search.max_passage_chars + width)[:, None]
     inside = (at >= 0) & (at < normal.lengths[row])
-    text = np.where(inside, normal.chars[np.where(inside, normal.offsets[row] + at, 0)], np.uint32(_NO_CHARACTER))
-    wanted, lengths = passages.chars[passage].T, passages.lengths[passage]
+    text = np.where(inside, normal.chars.take(normal.offsets[row] + at, mode="clip"), np.uint32(_NO_CHARACTER))
+    wanted = items.chars.take(cell + np.arange(search.max_passage_chars)[:, None], mode="clip")
+    _, item_start, item_chars = items.around(cell)
+    least = np.minimum(item_chars, search.min_passage_chars)
+    most = np.minimum(item_start + item_chars - cell, search.max_passage_chars)
 
-    # A cell holds edits * width + the diagonal on which its path began, so a minimum carries the start along.
+    # A cost holds edits * width + the diagonal on which its path began, so a minimum carries the start along.
     lanes = np.arange(width, dtype=np.int32)[:, None]
-    cost, edit, slope = np.tile(lanes, len(row)), np.int32(width), lanes * width
-    result = np.zeros((3, len(row)), np.int64)
+    cost, edit = np.tile(lanes, len(row)), np.int32(width)
+    longest, result = np.zeros(len(row), np.int64), np.zeros((4, len(row)), np.int64)
     result[0], alive = budget + 1, np.arange(len(row))
-    for done in range(1, lengths.max(initial=0) + 1):
+    for done in range(1, most.max() + 1):
         moved = cost + edit * (text[done - 1 : done - 1 + width] != wanted[done - 1])
         np.minimum(moved[:-1], cost[1:] + edit, out=moved[:-1])
-        cost = np.minimum.accumulate(moved - slope) + slope
+        for skipped in (2**power for power in range(budget.bit_length())):
+            np.minimum(moved[skipped:], moved[:-skipped] + skipped * edit, out=moved[skipped:])
+        cost = moved
         edits, began = np.divmod(cost.min(axis=0), width)
-        ended = lengths == done
-        if ended.any():
-            start = first[alive[ended]]
-            result[:, alive[ended]] = edits[ended], start + began[ended], start + cost[:, ended].argmin(axis=0) + done
+        occurs = (least <= done) & (done <= most) & (edits <= search.edit_budget(done))
+        longest[alive[occurs]] = done
+        closest = occurs & (edits <= result[0, alive])
+        if closest.any():
+            own = alive[closest]
+            result[0, own], result[1, own] = edits[closest], done
+            result[2:, own] = first[own] + began[closest], first[own] + cost[:, closest].argmin(axis=0) + done
         if done % (budget + 1) == 0:
-            going = (edits <= budget) & (lengths > done)
-            alive, lengths = alive[going], lengths[going]
+            going = (edits <= budget) & (most > done)
+            alive, least, most = alive[going], least[going], most[going]
             cost, text, wanted = (np.compress(going, table, axis=1) for table in (cost, text, wanted))
             if not len(alive):
                 break
-    return result
+    return np.vstack([row, cell, longest, result])[:, longest > 0]

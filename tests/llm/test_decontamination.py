@@ -19,24 +19,33 @@ def normal(text):
     return " ".join(words(text)).lower()
 
 
-def fewest_edits(passage, text):
-    chars, steps = np.array(list(map(ord, text)), int), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.concatenate([[row[0] + 1], np.minimum(row[:-1] + (chars != ord(char)), row[1:] + 1)])
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+def occurring_passages(item, text):
+    """The start, length and edits of each passage within its budget, from a full table for every start offset."""
+    least, steps = min(len(item), 65), np.arange(len(text) + 1)
+    wanted, chars = (np.array(list(map(ord, own)), int) for own in (item, text))
+    starts = np.arange(len(item) - least + 1)
+    rows = np.zeros((len(starts), len(steps)), int)
+    for size in range(1, 130):
+        going = (starts + size <= len(item)) & (rows.min(axis=1) <= 10)
+        starts, rows = starts[going], rows[going]
+        if not len(starts):
+            return
+        changed = rows[:, :-1] + (chars != wanted[starts + size - 1, None])
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(changed, rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        for start, edits in zip(starts.tolist(), rows.min(axis=1).tolist()):
+            if size >= least and edits <= min(8 * size // 100, size // 10 - 1):
+                yield start, size, edits
 
 
 def brute_force(rows, items):
     for item_id, item in ((item_id, normal(text)) for item_id, text in set(items)):
-        spare = max(len(item) - 100, 0)
-        passages = [item[start : start + 100] for start in {*range(0, spare, 50), spare}] if len(item) >= 30 else []
-        for doc_id, text in rows:
-            edits = [(fewest_edits(passage, normal(text)), len(passage)) for passage in passages]
-            close = [count for count, size in edits if count <= min(8 * size // 100, size // 10 - 1)]
-            if close:
-                yield doc_id, item_id, len(close) / len(passages), min(close)
+        for doc_id, text in rows if len(item) >= 30 else []:
+            found = list(occurring_passages(item, normal(text)))
+            if found:
+                longest = {start: size for start, size, _ in found}
+                covered = {at for start, size in longest.items() for at in range(start, start + size)}
+                yield doc_id, item_id, len(covered) / len(item), min(edits for _, _, edits in found)
 
 
 def mistyped(prose, text, count):
@@ -55,6 +64,8 @@ def planted():
     whole = items[2][1]
     texts += [whole[:40] + "12345678" + whole[40:], whole[:40] + whole[47:], whole[5:], whole[:50], whole[50:]]
     texts += [None, "", " ", whole.upper().replace(" ", "\r\n "), "ab " * 500, "Yes"]
+    excerpts = [items[4][1][start : start + 55 + start % 60] for start in range(0, 130, 7)]
+    texts += [f"{prose.text(5)} {mistyped(prose, text, prose.randrange(9))} {prose.text(5)}" for text in excerpts]
     rows = [*enumerate(texts), (0, texts[0]), (None, whole)]
     items += [(5, None), (6, ""), (7, "Yes"), (8, "ab " * 20), (None, items[0][1]), items[1]]
     return rows, items, Counter(brute_force(rows, items))
@@ -75,6 +86,16 @@ def test_hits_and_bands_may_be_handled_a_few_at_a_time(spark, planted, monkeypat
     assert bag(leaks, "doc_id", "item_id", "coverage", "edits") == expected
 
 
+def test_an_excerpt_is_found_at_every_offset(spark):
+    item = normal(Prose(8).text(60))[:233].strip()
+    excerpts = [item[start : start + size] for size in (65, 100, 110) for start in range(len(item) - size + 1)]
+    docs = frame(spark, enumerate(f"0123456789{text}9876543210" for text in [*excerpts, item[20:70]]))
+    leaks = find_leaks(docs, items_of(spark, [(1, item)]))
+    assert bag(leaks, "doc_id", "edits", "start", "end") == Counter(
+        (number, 0, 10, 10 + len(text)) for number, text in enumerate(excerpts)
+    )
+
+
 def test_spans_point_into_the_original_text(spark):
     item = "which river flows through the old town?"
     text = "  É\t\t😀 WHICH river   flows through\nthe old town? End"
