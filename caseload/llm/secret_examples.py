@@ -35,6 +35,7 @@ _ISSUED = (
 _SECRET_NAMES = ("password", "DB_PASSWORD", "pwd", "secret", "client_secret", "token", "API_KEY", "apiKey", "auth")
 _HARMLESS_NAMES = ("sha256", "md5", "commit", "checksum", "etag", "request_id", "integrity", "revision", "public_key")
 _OTHER_NAMES = ("name", "title", "note", "host", "contact", "handler", "date", "status", "file")
+_SERVICES = ("aws", "github", "stripe", "azure", "postgres", "smtp", "oauth2", "s3")
 _SIGNS = ("=", " = ", ": ", '="', ' = "', " = '", '": "')
 _SETTINGS_PATHS = (".env", "config/prod.yaml", "deploy/app.ini", "settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.txt", "tests/login.py", "examples/app.js", "package.lock")
@@ -64,7 +65,11 @@ class _Draw(Random):
         return "".join(self.text(consonants, 0, 1, 1, 2, 2, 3, 4) + self.choice("aeeiou") for _ in range(syllables))
 
     def assigned(self, names: tuple[str, ...]) -> str:
-        return self.choice(names) + self.choice(_SIGNS)
+        return (self.long_name(names) if self.random() < 0.3 else self.choice(names)) + self.choice(_SIGNS)
+
+    def long_name(self, names: tuple[str, ...]) -> str:
+        words = [self.choice(_SERVICES), *self.sample(DICTIONARY, self.randint(1, 3)), self.choice(names)]
+        return self.choice([str.upper, str.upper, str.lower])("_".join(words))
 
     def cased(self, text: str) -> str:
         return self.choice([text, text, text.capitalize(), text.upper()])
@@ -107,7 +112,10 @@ class _Draw(Random):
             unique_id = "-".join(self.text(_HEX, length) for length in (8, 4, 4, 4, 12))
             lead = self.choice([self.assigned(_HARMLESS_NAMES), self.assigned(_HARMLESS_NAMES), other, ""])
             return lead, self.choice([self.random_string(), self.random_string(), unique_id])
-        if kind < 0.8:
+        if kind < 0.67:
+            # A long name is a candidate itself, and may follow an empty setting.
+            return self.choice(["", "export ", f"{named}\n"]), self.long_name(_SECRET_NAMES + _HARMLESS_NAMES)
+        if kind < 0.83:
             return self.choice(["", "", other]), self.cased(self.word(self.randint(4, 14)))
         number = self.text(string.digits, *range(8, 25))
         return self.choice(["", other]), self.choice([self.identifier(self.randint(3, 6))] * 3 + [number])

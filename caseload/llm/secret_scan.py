@@ -47,6 +47,7 @@ _LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,4}+(?:={1,2}+(?![!-~&&[^\"',;]]
 # Most positions fail one of the two cheap tests at the front.
 _CANDIDATE = rf"(?<![\w+/-])(?=[!-~]{{8}})(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_TOKEN})"
 _SUMMED_AT_ONCE = 128
+_CONTEXT_BYTES = 4 * CONTEXT_CHARS
 
 
 def features(finding: Column, path: Column) -> dict[str, Column]:
@@ -155,16 +156,31 @@ def _with_candidates(text: Column, body: Callable[[Column, Column], Column]) ->
     text = F.coalesce(text.cast("string"), F.lit(""))
 
     def described(values: Column, gaps: Column) -> Column:
-        def candidate(end: Column, index: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[index])).alias("start"),
-                values[index].alias("value"),
-                F.substring(gaps[index], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[index + 1], 1, CONTEXT_CHARS).alias("after"),
-            )
-
-        lengths = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return _let(F.transform(_let(lengths, _running_totals), candidate), lambda found: body(gaps, found))
+        def ends(length: Callable[[Column], Column]) -> Column:
+            return _let(F.transform(values, lambda value, index: length(gaps[index]) + length(value)), _running_totals)
+
+        def listed(places: Column) -> Column:
+            # Cutting by character would walk the text from its start for every candidate.
+            def excerpt(start: Column, end: Column) -> Column:
+                start = F.greatest(start, F.lit(0))
+                return F.substring(places["bytes"], (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+            def candidate(value: Column, index: Column) -> Column:
+                end = places["byte_ends"][index]
+                start = end - F.octet_length(value)
+                return F.struct(
+                    (places["ends"][index] - F.length(value)).alias("start"),
+                    value.alias("value"),
+                    F.substring(excerpt(start - _CONTEXT_BYTES, start), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+                    F.substring(excerpt(end, end + _CONTEXT_BYTES), 1, CONTEXT_CHARS).alias("after"),
+                )
+
+            return F.transform(values, candidate)
+
+        places = F.struct(
+            text.cast("binary").alias("bytes"), ends(F.length).alias("ends"), ends(F.octet_length).alias("byte_ends")
+        )
+        return _let(_let(places, listed), lambda found: body(gaps, found))
 
     def split(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, _CANDIDATE, -1)).otherwise(F.array(text))
