@@ -26,14 +26,16 @@ COUNTS = (
     "n_capitals",
     "n_punctuation",
 )
-# Each statistic, transformed towards a normal shape, and the spread that short clean texts show by chance alone.
+# Each statistic, transformed towards a normal shape, and the spread that clean texts show by chance alone.
+# One repeat is a large share of a short text. Counting in 10 further lines and 100 further words without repeats
+# makes an allowance for that, which fades as the text grows.
 _STATISTICS = {
     "word_length": ("ln(greatest(word_chars / n_words, 1))", 0.06),
     "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.03),
     "capitals": ("sqrt(n_capitals / greatest(word_chars, 1))", 0.05),
     "punctuation": ("sqrt(n_punctuation / greatest(word_chars, 1))", 0.03),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.17),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.17),
+    "duplicate_lines": ("sqrt(n_dup_lines / (n_lines + 10))", 0.1),
+    "repeated_words": ("sqrt(n_repeat_words / (n_words + 100))", 0.1),
 }
 _NONE, _SYMBOL, _PUNCTUATION, _CAPITAL, _OTHER = range(5)
 

@@ -44,6 +44,22 @@ def test_each_source_is_judged_by_its_own_norm_and_junk_cannot_mask_itself(spark
     assert bag(kept, "text", "lang", "source") == Counter(clean + tables)
 
 
+def test_the_allowance_for_repeats_is_only_for_short_texts(spark):
+    prose = Prose(6)
+
+    def page(lines, repeats):
+        own = [prose.text(30).replace("\n", " ") for _ in range(lines)]
+        return "\n".join(own + ["anthed"] * repeats)
+
+    def echo(fresh, repeated):
+        return " ".join([prose.text(fresh), *[prose.text(repeated)] * 2]).replace("\n", " ")
+
+    kept = [prose.text(prose.randint(50, 400)) for _ in range(100)] + [page(2, 5), echo(32, 14)]
+    texts = [*kept, page(50, 120), echo(1600, 700)]
+    judged = judge_quality(frame(spark, enumerate(texts)))
+    assert bag(judged, "doc_id", "base_failed", "kept") == Counter((n, False, n < len(kept)) for n in range(len(texts)))
+
+
 def test_estimates_ignore_a_fifth_of_outliers_that_look_ordinary_on_each_axis(spark):
     draw, covariance = np.random.default_rng(0), np.array([[1, 0.95], [0.95, 1]])
     inliers = draw.multivariate_normal([3, -1], covariance, 4000)
