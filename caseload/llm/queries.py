@@ -58,9 +58,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies that every document belongs to, and the size of that group."""
-    groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+    """The group of near copies that every document belongs to, the size of that group, and its own links."""
+    groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

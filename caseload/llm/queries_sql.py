@@ -15,9 +15,11 @@ links AS MATERIALIZED (
     GROUP BY source, target, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM sets
-    UNION SELECT doc_id, target FROM reached JOIN links ON other = source)
-SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+    UNION SELECT doc_id, target FROM reached JOIN links ON other = source),
+degrees AS (SELECT source AS doc_id, count(*) AS degree FROM links WHERE source <> target GROUP BY source)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, count(*) AS component_size,
+    coalesce(degree, 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 REPEATED_PASSAGE_DIGESTS = f"""

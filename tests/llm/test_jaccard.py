@@ -107,4 +107,6 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_groups_of_the_sample_tables(spark, sample_dir):
-    assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), queries_sql.NEAR_DUPLICATE_GROUPS, sample_dir)
+    groups = queries.near_duplicate_groups(spark, sample_dir)
+    assert tuple(groups.columns) == RESULT
+    assert_matches_sql(groups, queries_sql.NEAR_DUPLICATE_GROUPS, sample_dir)
