@@ -6,12 +6,17 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a licence. It is only reported if all ``required`` words are among those matched."""
+    """A wording of a licence. It is only reported if all ``required`` words are among those matched.
+
+    An ``opening`` is the first part of the text, which names the licence where the rest, such as a disclaimer, is
+    shared with others. It alone then decides whether there is a match. Coverage and span are of the whole text.
+    """
 
     license: str
     kind: str
     text: str
     required: str = ""
+    opening: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -27,6 +32,12 @@ ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEAL
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
@@ -36,6 +47,14 @@ materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
@@ -54,6 +73,16 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the
+public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+https://unlicense.org/"""
+
 # The GNU licences: SPDX id, the word that qualifies the name, and the version.
 _GNU_FAMILY = (
     ("GPL-2.0", "", "2"),
@@ -67,20 +96,24 @@ _COMMONS_FAMILY = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 
 
+def _whole_text(license_id: str, opening: str, rest: str, required: str = "") -> Template:
+    return Template(license_id, "text", f"{opening} {rest}", required, opening)
+
+
 def default_templates() -> list[Template]:
     """Common software and content licences under their SPDX ids, and the reservation of all rights."""
     templates = [
         Template("MIT", "text", _MIT),
         Template("MIT", "notice", "Released under the MIT License", "MIT"),
-        Template("ISC", "text", _ISC, "provided"),
-        Template("BSD-2-Clause", "text", _BSD_TWO_CLAUSES),
+        _whole_text("ISC", _ISC, _ISC_DISCLAIMER, "provided"),
+        _whole_text("BSD-2-Clause", _BSD_TWO_CLAUSES, _BSD_DISCLAIMER),
         Template("BSD-2-Clause", "notice", "Licensed under the BSD 2-Clause License", "BSD 2"),
-        Template("BSD-3-Clause", "text", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse"),
+        _whole_text("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", _BSD_DISCLAIMER, "endorse"),
         Template("BSD-3-Clause", "notice", "Licensed under the BSD 3-Clause License", "BSD 3"),
         Template("Apache-2.0", "text", _APACHE, "Apache"),
         Template("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0", "Apache 2"),
         Template("MPL-2.0", "text", _MOZILLA, "Mozilla"),
-        Template("Unlicense", "text", _UNLICENSE, "unencumbered"),
+        _whole_text("Unlicense", _UNLICENSE, _UNLICENSE_REST, "unencumbered"),
         Template("CC0-1.0", "notice", "Dedicated to the public domain under CC0 1.0 Universal", "CC0"),
         Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved", "All rights reserved"),
     ]

@@ -103,6 +103,7 @@ class _Library(NamedTuple):
     words: texts.Words
     hashes: np.ndarray
     required: list[set[int]]
+    opening_words: np.ndarray
     index: InvertedIndex
 
     @staticmethod
@@ -121,7 +122,8 @@ class _Library(NamedTuple):
         index = InvertedIndex.of(grams[places])
         keywords, keys = split([template.required for template in templates])
         required = [set(own.tolist()) for own in np.split(keys, keywords.offsets[1:-1])]
-        return _Library(list(templates), words, hashes, required, index._replace(places=places[index.places]))
+        openings = split([template.opening or template.text for template in templates])[0].counts
+        return _Library(list(templates), words, hashes, required, openings, index._replace(places=places[index.places]))
 
 
 def _matches(library: _Library, words: texts.Words, hashes: np.ndarray, min_coverage: float) -> Iterator[tuple]:
@@ -151,12 +153,19 @@ def _aligned(library: _Library, text: np.ndarray, seeds: list[list[int]], min_co
         if position <= reached.get(number, -1):
             continue
         template = library.hashes[library.words.offsets[number] : library.words.offsets[number + 1]]
-        band, required = min(len(template) // 3, _MAX_BAND), library.required[number]
-        nearby = set(text[max(diagonal - band, 0) : diagonal + len(template) + band].tolist())
-        needed = min_coverage * len(template)
-        if not required <= nearby or sum(word in nearby for word in template.tolist()) < needed:
+        opening, required = template[: library.opening_words[number]], library.required[number]
+        band = min(len(opening) // 3, _MAX_BAND)
+        nearby = set(text[max(diagonal - band, 0) : max(diagonal + len(opening) + band, 0)].tolist())
+        needed = min_coverage * len(opening)
+        if not required <= nearby or sum(word in nearby for word in opening.tolist()) < needed:
             continue
-        score, pairs = align(template, text, diagonal, band)
-        reached[number] = pairs[-1][1]
-        if len(pairs) >= needed and required <= {int(template[word]) for word, _ in pairs}:
+        score, pairs = align(opening, text, diagonal, band)
+        if len(pairs) >= max(needed, 1) and required <= {int(template[word]) for word, _ in pairs}:
+            if len(opening) < len(template):
+                word, at = pairs[-1]
+                longer, whole = align(template, text, at - word, _MAX_BAND)
+                if longer > score and whole[0][0] < len(opening):
+                    score, pairs = longer, whole
             yield -score, number, len(pairs), pairs[0][1], pairs[-1][1]
+        if pairs:
+            reached[number] = pairs[-1][1]

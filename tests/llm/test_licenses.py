@@ -51,6 +51,24 @@ def test_edits_lower_the_coverage_and_formatting_does_not(spark):
     assert 1 == found[0][0].coverage > found[1][0].coverage > 0.95 > found[2][0].coverage > 0.7
 
 
+@pytest.mark.parametrize(
+    ("name", "last_words"),
+    [
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_coverage_and_span_are_those_of_the_whole_licence(spark, name, last_words):
+    template = next(one for one in default_templates() if one[:2] == (name, "text"))
+    text = " ".join(template.text.split())
+    (whole,), (opening,), rest = matches(spark, text, template.opening, template.text[len(template.opening) :])
+    assert (whole.license, whole.coverage, whole.start) == (name, 1, 0) and text[: whole.end].endswith(last_words)
+    assert opening.license == name and opening.coverage < 0.5
+    assert rest == []
+
+
 def test_a_notice_needs_its_key_words_and_each_occurrence_is_reported(spark):
     others = "Released under the Zlib License. Licensed under the Apache License, Version 1.1. Some rights reserved."
     repeated = "All rights reserved. " * 300
