@@ -33,10 +33,12 @@ _ISSUED = (
     ("eyJ", _ALPHANUMERIC + "-_.", 140),
 )
 _SECRET_NAMES = ("password", "DB_PASSWORD", "pwd", "secret", "client_secret", "token", "API_KEY", "apiKey", "auth")
+_PASSWORD_NAMES = ("password", "DB_PASSWORD", "pwd", "passphrase")
 _HARMLESS_NAMES = ("sha256", "md5", "commit", "checksum", "etag", "request_id", "integrity", "revision", "public_key")
 _OTHER_NAMES = ("name", "title", "note", "host", "contact", "handler", "date", "status", "file")
 _SERVICES = ("aws", "github", "stripe", "azure", "postgres", "smtp", "oauth2", "s3")
 _SIGNS = ("=", " = ", ": ", '="', ' = "', " = '", '": "')
+_QUOTES = ('"', "'")
 _SETTINGS_PATHS = (".env", "config/prod.yaml", "deploy/app.ini", "settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.txt", "tests/login.py", "examples/app.js", "package.lock")
 _OTHER_PATHS = ("", "web", "forum", "src/client.py", "lib/main.go", "news")
@@ -52,7 +54,8 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
         likely = _SETTINGS_PATHS if is_secret else _SAMPLE_PATHS
         path = draw.choice(draw.choice([likely, _SETTINGS_PATHS, _SAMPLE_PATHS, _OTHER_PATHS, _OTHER_PATHS]))
         before = f"{draw.word(2)} {hedge}{lead}"[-CONTEXT_CHARS:]
-        rows.append((value, before, f" {draw.word(2)} {draw.word(3)}", path, is_secret))
+        closing = lead[-1] if lead.endswith(_QUOTES) else ""
+        rows.append((value, before, f"{closing} {draw.word(2)} {draw.word(3)}", path, is_secret))
     return literal_table(spark, FINDINGS, rows)
 
 
@@ -67,6 +70,12 @@ class _Draw(Random):
     def assigned(self, names: tuple[str, ...]) -> str:
         return (self.long_name(names) if self.random() < 0.3 else self.choice(names)) + self.choice(_SIGNS)
 
+    def quoted(self, names: tuple[str, ...]) -> str:
+        return self.choice(names) + self.choice([sign for sign in _SIGNS if sign[-1] in _QUOTES])
+
+    def sentence(self) -> str:
+        return self.cased(" ".join(self.sample(DICTIONARY, self.randint(2, 5))))
+
     def long_name(self, names: tuple[str, ...]) -> str:
         words = [self.choice(_SERVICES), *self.sample(DICTIONARY, self.randint(1, 3)), self.choice(names)]
         return self.choice([str.upper, str.upper, str.lower])("_".join(words))
@@ -85,16 +94,28 @@ class _Draw(Random):
     def secret(self) -> tuple[str, str]:
         """The text before a credential, and the credential."""
         named, kind = self.assigned(_SECRET_NAMES), self.random()
-        if kind < 0.35:
+        if kind < 0.3:
             prefix, alphabet, length = self.choice(_ISSUED)
             lead = self.choice(["", "", named, self.assigned(_OTHER_NAMES), self.assigned(("access_key_id",))])
             return lead, prefix + self.text(alphabet, length)
-        if kind < 0.75:
+        if kind < 0.6:
             return self.choice([named, named, named, "Authorization: Bearer "]), self.random_string()
-        if kind < 0.95:
+        if kind < 0.75:
             generated = self.text(_ALPHANUMERIC + "!#$%&*", *range(8, 21))
             chosen = self.cased(self.word(3)) + self.text(string.digits, 2, 3, 4) + self.text("!#$*", 0, 1)
             return self.choice([named, named, "postgres://admin:"]), self.choice([generated, chosen])
+        if kind < 0.85:
+            chosen = self.cased(self.word(2)) + self.text(string.digits, 1, 1, 2, 3)
+            return named, self.choice([chosen, chosen, self.text(_ALPHANUMERIC + "!#$%&*", 5, 6, 7)])
+        if kind < 0.88:
+            phrase = " ".join(self.word(2) for _ in range(self.randint(1, 5)))
+            return self.quoted(_PASSWORD_NAMES), self.choice([phrase, phrase, self.text(string.digits, 4, 6, 8)])
+        if kind < 0.95:
+            prefix, alphabet, length = self.choice(_ISSUED)
+            inner = self.choice([self.random_string(), prefix + self.text(alphabet, length)])
+            wrapped = f"{self.choice(['Bearer', 'Basic', self.sentence()])} {inner}"
+            punctuated = self.text(_ALPHANUMERIC + ";;,,  ", *range(8, 21))
+            return self.quoted(_SECRET_NAMES), self.choice([wrapped, punctuated])
         label = self.choice(["", "RSA ", "EC ", "OPENSSH "])
         body = "\n".join(self.text(_BASE64, 64) for _ in range(self.randint(1, 26)))
         return "", f"-----BEGIN {label}PRIVATE KEY-----\n{body}\n-----END {label}PRIVATE KEY-----"
@@ -102,7 +123,13 @@ class _Draw(Random):
     def lookalike(self) -> tuple[str, str]:
         """The text before something that the pattern finds but that is no credential, and that thing."""
         named, other, kind = self.assigned(_SECRET_NAMES), self.assigned(_OTHER_NAMES), self.random()
-        if kind < 0.25:
+        if kind < 0.08:
+            short = [self.cased(self.choice(DICTIONARY)), self.text(string.digits, 1, 2), self.choice("{[(|-")]
+            return self.choice([(named, self.choice(short))] * 3 + [(self.quoted(_SECRET_NAMES), self.sentence())])
+        if kind < 0.13:
+            # Prose that happens to have a key word before a colon.
+            return self.choice(["key: ", "secret: ", "token: ", "turkey: "]), self.cased(self.word(self.randint(1, 4)))
+        if kind < 0.27:
             form = self.choice(["{}", "{}", "<{}>", "${{{}}}", "{{{{{}}}}}", "os.environ[", "{}()"])
             return named, form.format(self.identifier(self.randint(2, 4)))
         if kind < 0.35:

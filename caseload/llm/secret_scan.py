@@ -1,6 +1,9 @@
 """Finding and redacting credentials: a wide pattern finds candidates, and a random forest drops the false ones.
 
 The scan is one projection of SQL functions. It runs no Python on the executors and shuffles nothing.
+
+Whatever is assigned to a name that ends in a secret key word is a candidate, at any length and spacing. In quotes it
+runs to the closing quote of its line. Without, it runs to the next white space, quote or assignment.
 """
 
 from __future__ import annotations
@@ -32,7 +35,9 @@ with write your
 """.split()
 # How the credentials of well-known services start.
 ISSUER_PREFIXES = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_|eyJ|-----BEGIN"
-SECRET_WORDS = r"pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer|basic|://[^\s:/]+"
+PASSWORD_WORDS = r"pass(?:word|wd|phrase)?|pwd"
+KEY_WORDS = rf"{PASSWORD_WORDS}|secret|token|key|credentials?|auth|bearer|basic"
+SECRET_WORDS = rf"{KEY_WORDS}|://[^\s:/]+"
 HARMLESS_WORDS = r"sha\d*|md5|hash|checksum|digest|commit|revision|etag|integrity|id|version|public.key|path|class"
 HEDGE_WORDS = r"example|sample|dummy|placeholder|fake|replace|e\.g\."
 SAMPLE_PATHS = r"test|spec|example|sample|fixture|mock|docs?/|readme|\.md$|\.lock$"
@@ -42,10 +47,21 @@ _KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 # The header lines of an encrypted key hold hyphens. A key that was cut off ends with its last long line of base64.
 _KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}|(?:\s++[\w+/=]{{32,}}+)++)"
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/]{1,64}:)[!-~&&[^@/]]{4,}+(?=@)"
-_ASSIGNED = r"""(?<=[=:][ \t]{0,3}["']?|[Bb]earer |: Basic )(?!//|=)[!-~&&[^"'`,;]]{8,}+"""
-_LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,4}+(?:={1,2}+(?![!-~&&[^\"',;]]))?"
-# Most positions fail one of the two cheap tests at the front.
-_CANDIDATE = rf"(?<![\w+/-])(?=[!-~]{{8}})(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_TOKEN})"
+_AFTER_KEY_WORD = rf"(?<=(?i:{KEY_WORDS}))"
+# The sign after a key word opens a candidate of its own, so no other may swallow it.
+_NO_KEY_SIGN = rf"(?!(?=[=:](?!//|[=:])){_AFTER_KEY_WORD})"
+_ASSIGNED = rf"""(?<=[=:][ \t]{{0,3}}["']?|[Bb]earer |: Basic )(?!//|=)(?:{_NO_KEY_SIGN}[!-~&&[^"'`,;]]){{8,}}+"""
+_LONG_TOKEN = rf"""[\w+/-]{{20,}}+(?:\.[\w-]{{10,}}+){{0,4}}+(?:{_NO_KEY_SIGN}={{1,2}}+(?![!-~&&[^"',;]]))?"""
+# What lies between a key word and its value. A look-behind would bound the spacing, so it is the pattern's one group.
+_LEAD = (
+    rf"""(?<=[A-Za-z])(?=["'\]]{{0,2}}+\h*+[=:]){_AFTER_KEY_WORD}"""
+    r"""(["'\]]{0,2}+\h*+(?>=>|:=|[=:](?!//|[=:]))\h*+["'`]?+)"""
+)
+_QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'`")
+_UNQUOTED = rf"""(?:{_NO_KEY_SIGN}[^\s"'`,;]|[,;]++(?=[^\s"'`])(?![\w.-]++[=:]))++"""
+_KEYED = rf"{_LEAD}(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_QUOTED}|{_UNQUOTED})"
+# Most positions fail one of the two cheap tests at the front of each branch.
+_CANDIDATE = rf"{_KEYED}|(?<![\w+/-])(?=[!-~]{{8}})(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED}|{_LONG_TOKEN})"
 _SUMMED_AT_ONCE = 128
 _CONTEXT_BYTES = 4 * CONTEXT_CHARS
 
@@ -69,11 +85,13 @@ def features(finding: Column, path: Column) -> dict[str, Column]:
         "hexadecimal": share("[0-9a-fA-F]"),
         "brackets": share(r"[<>{}()\[\]]"),
         "separators": share("[-_./]"),
+        "blanks": share(" "),
         "dictionary_coverage": share("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
-        "issuer_prefix": value.rlike(f"^(?:{ISSUER_PREFIXES})"),
+        "issuer_prefix": value.rlike(f"(?:^|[ ,;])(?:{ISSUER_PREFIXES})"),
         "sample_path": path.rlike(SAMPLE_PATHS),
         "settings_path": path.rlike(SETTINGS_PATHS),
         "secret_word_before": before.rlike(rf"(?:{SECRET_WORDS})(?: is)?\W{{0,8}}\z"),
+        "password_word_before": before.rlike(rf"(?:{PASSWORD_WORDS})(?: is)?\W{{0,8}}\z"),
         "harmless_word_before": before.rlike(rf"(?<![a-z])(?:{HARMLESS_WORDS})\W{{0,8}}\z"),
         "hedge_word_near": F.concat_ws(" ", before, after).rlike(rf"(?<![\w@.])(?:{HEDGE_WORDS})(?![\w.])"),
     }
@@ -155,7 +173,7 @@ def _with_candidates(text: Column, body: Callable[[Column, Column], Column]) ->
     """``body(gaps, candidates)``, where the text is the first gap, the first candidate's value, and so on."""
     text = F.coalesce(text.cast("string"), F.lit(""))
 
-    def described(values: Column, gaps: Column) -> Column:
+    def described(leads: Column, values: Column, gaps: Column) -> Column:
         def ends(length: Callable[[Column], Column]) -> Column:
             return _let(F.transform(values, lambda value, index: length(gaps[index]) + length(value)), _running_totals)
 
@@ -167,11 +185,13 @@ def _with_candidates(text: Column, body: Callable[[Column, Column], Column]) ->
 
             def candidate(value: Column, index: Column) -> Column:
                 end = places["byte_ends"][index]
-                start = end - F.octet_length(value)
+                start = end - F.octet_length(value) - F.octet_length(leads[index])
+                # Padding counts as one blank, so that it cannot push the key word out of sight.
+                before = F.concat(excerpt(start - _CONTEXT_BYTES, start), F.regexp_replace(leads[index], r"\h+", " "))
                 return F.struct(
                     (places["ends"][index] - F.length(value)).alias("start"),
                     value.alias("value"),
-                    F.substring(excerpt(start - _CONTEXT_BYTES, start), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+                    F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
                     F.substring(excerpt(end, end + _CONTEXT_BYTES), 1, CONTEXT_CHARS).alias("after"),
                 )
 
@@ -182,9 +202,14 @@ def _with_candidates(text: Column, body: Callable[[Column, Column], Column]) ->
         )
         return _let(_let(places, listed), lambda found: body(gaps, found))
 
-    def split(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, _CANDIDATE, -1)).otherwise(F.array(text))
-        return _let(gaps, lambda own: described(values, own))
+    def split(matches: Column) -> Column:
+        def parts(leads: Column) -> Column:
+            between = F.when(F.size(matches) > 0, F.split(text, _CANDIDATE, -1)).otherwise(F.array(text))
+            values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+            return F.array(leads, values, F.zip_with(between, leads, lambda gap, lead: F.concat_ws("", gap, lead)))
+
+        leads = F.when(F.size(matches) > 0, F.regexp_extract_all(text, F.lit(_CANDIDATE), 1)).otherwise(matches)
+        return _let(_let(leads, parts), lambda own: described(own[0], own[1], own[2]))
 
     return _let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), split)
 
