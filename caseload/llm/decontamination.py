@@ -9,20 +9,26 @@ no other through.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.frames import join_lookup, union_all
 from caseload.llm import arrays, texts, verdicts
 from caseload.llm.index import InvertedIndex
+from caseload.llm.storage import file_system
 from caseload.llm.transfers import small_transfers
-from caseload.scratch import spill
+from caseload.scratch import scratch_path, spill
+from caseload.sources import files
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 4096
@@ -41,7 +47,7 @@ class LeakSearch:
     gram_chars: int = 10
     # A shorter item, such as "Yes", would occur by chance and is no evidence of a leak.
     min_item_chars: int = 30
-    # About this much of the benchmark is sent to the tasks at once. A larger one takes further passes.
+    # A task holds the index of about this much of the benchmark. A larger one takes further passes.
     benchmark_bytes: int = 2 * 2**20
 
     def __post_init__(self) -> None:
@@ -82,12 +88,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     parts = max(ceil(size / search.benchmark_bytes), 1)
     rows = docs.select(texts.doc_id(), texts.row_key(), texts.text_bytes())
 
-    def scan(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
-        indexed = docs.sparkSession.sparkContext.broadcast(_Items.of(own, search).plain())
-        return texts.map_texts(rows, lambda batch: _leaks(batch, _Items.restore(indexed.value), search), _LEAKS)
+    def index(own: pa.Table) -> pa.Table:
+        return pa.table({"part": own["part"][:1], "items": [_Items.of(own, search).to_bytes()]})
 
-    return union_all(map(scan, range(parts)))
+    folder = files.full_path(docs.sparkSession, scratch_path(docs.sparkSession, "benchmark"))
+    dealt = items.distinct().withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    dealt.groupBy("part").applyInArrow(index, "part long, items binary").write.partitionBy("part").parquet(folder)
+
+    def scan(part: str) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = _Items.load(f"{folder}/{part}")
+            for batch in texts.small_batches(batches):
+                yield from _leaks(batch, own, search).to_batches()
+
+        return rows.mapInArrow(run, _LEAKS)
+
+    filled = [name for name in files.list_names(docs.sparkSession, folder) if name.startswith("part=")]
+    return union_all(map(scan, filled)) if filled else docs.sparkSession.createDataFrame([], _LEAKS)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -146,12 +163,12 @@ class _Items(NamedTuple):
     index: InvertedIndex
 
     @staticmethod
-    def of(rows: list[tuple[int | None, bytes]], search: LeakSearch) -> _Items:
-        normal = _Normal.of(pa.array([text for _, text in rows], pa.binary()))
+    def of(rows: pa.Table, search: LeakSearch) -> _Items:
+        normal = _Normal.of(rows["text"])
         counts = np.where(normal.lengths >= search.min_item_chars, normal.lengths - search.gram_chars + 1, 0)
         cells = arrays.ranges(normal.offsets[:-1], counts)
         index = InvertedIndex.of(_gram_hashes(normal.chars, search)[cells])
-        item_ids = pa.array([item_id for item_id, _ in rows], pa.int64())
+        item_ids = rows["item_id"].combine_chunks()
         return _Items(item_ids, normal.offsets, normal.chars, index._replace(places=cells[index.places]))
 
     def around(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,13 +176,21 @@ class _Items(NamedTuple):
         item = np.searchsorted(self.offsets, cells, side="right") - 1
         return item, self.offsets[item], self.offsets[item + 1] - self.offsets[item] - 1
 
-    def plain(self) -> tuple:
-        """As built-in types, which an executor can unpickle without this package."""
-        return (*self[:-1], tuple(self.index))
+    def to_bytes(self) -> bytes:
+        """All arrays in one value."""
+        stored = BytesIO()
+        np.savez(stored, self.item_ids.fill_null(0), self.item_ids.is_null(), self.offsets, self.chars, *self.index)
+        return stored.getvalue()
 
     @staticmethod
-    def restore(plain: tuple) -> _Items:
-        return _Items(*plain[:-1], InvertedIndex(*plain[-1]))
+    def load(folder: str) -> _Items:
+        """The items whose ``to_bytes`` is the one row of a Parquet folder."""
+        system, path = file_system(folder)
+        (file,) = (file for file in system.get_file_info(fs.FileSelector(path)) if file.extension == "parquet")
+        with system.open_input_file(file.path) as source:
+            stored = pq.ParquetFile(source).read(use_threads=False)["items"][0].as_py()
+        ids, nulls, offsets, chars, *index, shift = np.load(BytesIO(stored)).values()
+        return _Items(pa.array(ids, mask=nulls), offsets, chars, InvertedIndex(*index, int(shift)))
 
 
 def _gram_hashes(chars: np.ndarray, search: LeakSearch) -> np.ndarray:

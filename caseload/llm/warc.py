@@ -24,12 +24,12 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from caseload.frames import join_lookup
+from caseload.llm.storage import file_system
 from caseload.scratch import spill
 from caseload.sources.tables import write_parquet
 
@@ -97,7 +97,7 @@ def write_archives(
         members = (zlib.compress(record, compression, _GZIP_FORMAT) for record in records)
         for first in members:
             path = f"{folder.rstrip('/')}/{uuid4().hex}.warc.gz"
-            system, location = _file_system(path)
+            system, location = file_system(path)
             system.create_dir(location.rpartition("/")[0])
             with system.open_output_stream(location, compression=None, buffer_size=_BUFFER_BYTES) as file:
                 length = file.write(first)
@@ -148,12 +148,6 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield from batch.slice(start, 256).to_pylist()
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-
-
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -256,7 +250,7 @@ class _Archive:
 
 
 def _read_split(path: str, length: int, start: int, end: int) -> Iterator[dict]:
-    system, location = _file_system(path)
+    system, location = file_system(path)
     with system.open_input_file(location) as file:
         archive, end = _Archive(file, length), min(end, length)
         at = next(filter(archive.starts_record, archive.candidates(start, end)), None) if start else 0

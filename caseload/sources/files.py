@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same in every process."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require(spark: SparkSession, pattern: str) -> str:
     """Return the path or glob pattern, or raise ``MissingInput`` if nothing matches it."""
     system, location = _open(spark, pattern)

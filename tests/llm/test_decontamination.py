@@ -55,6 +55,14 @@ def mistyped(prose, text, count):
     return text
 
 
+def only_totals(collect):
+    def guarded(rows):
+        assert "text" not in rows.columns
+        return collect(rows)
+
+    return guarded
+
+
 @pytest.fixture(scope="module")
 def planted():
     prose = Prose(5, vocabulary=60)
@@ -86,6 +94,16 @@ def test_hits_and_bands_may_be_handled_a_few_at_a_time(spark, planted, monkeypat
     assert bag(leaks, "doc_id", "item_id", "coverage", "edits") == expected
 
 
+def test_the_benchmark_is_neither_collected_nor_broadcast(spark, planted, monkeypatch):
+    rows, items, expected = planted
+    docs, benchmark = frame(spark, rows), items_of(spark, items)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark), "collect", only_totals(type(benchmark).collect))
+        patch.delattr(type(spark.sparkContext), "broadcast")
+        leaks = find_leaks(docs, benchmark, LeakSearch(benchmark_bytes=300))
+    assert bag(leaks, "doc_id", "item_id", "coverage", "edits") == expected
+
+
 def test_an_excerpt_is_found_at_every_offset(spark):
     item = normal(Prose(8).text(60))[:233].strip()
     excerpts = [item[start : start + size] for size in (65, 100, 110) for start in range(len(item) - size + 1)]
