@@ -72,7 +72,7 @@ def export_csv(table: DataFrame, path: str, order_by: Sequence[str], open_ended:
         write_csv(table.orderBy(*order), f"{scratch}/parts", header=False)
         names = files.list_names(spark, f"{scratch}/parts")
         parts = [f"{scratch}/parts/{name}" for name in names if name.endswith(".csv")]
-        files.write_text(spark, f"{path}/part-00000.csv", ",".join(table.columns) + "\n", followed_by=parts)
+        files.join_parts(spark, f"{path}/part-00000.csv", ",".join(table.columns) + "\n", parts)
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

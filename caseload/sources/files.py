@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from contextlib import closing
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing, suppress
 from datetime import datetime, timezone
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from caseload.errors import MissingInput
@@ -65,6 +67,33 @@ def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[
         stream.close()
 
 
+def join_parts(spark: SparkSession, path: str, text: str, parts: Sequence[str]) -> None:
+    """Like ``write_text``, for parts that lie in one scratch folder and may be used up.
+
+    A file system that holds both ends and can concatenate, such as HDFS, joins them itself. Only where it cannot,
+    or refuses as in an encrypted folder, are their bytes copied through this process.
+    """
+    system, location = _open(spark, path)
+    if parts and not system.exists(location):
+        head, joined = f"{parts[0]}.head", f"{parts[0]}.joined"
+        own, target = _open(spark, joined)
+        if own.getUri().equals(system.getUri()) and own.hasPathCapability(target, "fs.capability.paths.concat"):
+            # Some file systems append to the target and others replace it, so it starts empty.
+            write_text(spark, joined, "")
+            write_text(spark, head, text)
+            sources = [_open(spark, part)[1] for part in (head, *parts)]
+            sources = [source for source in sources if own.getFileStatus(source).getLen()]
+            listed = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(sources))
+            for number, source in enumerate(sources):
+                listed[number] = source
+            with suppress(Py4JJavaError, PySparkException):
+                own.concat(target, listed)
+                text, parts = "", [joined]
+                if system.mkdirs(location.getParent()) and system.rename(target, location):
+                    return
+    write_text(spark, path, text, followed_by=parts)
+
+
 def _reading(spark: SparkSession, path: str) -> closing:
     system, location = _open(spark, path)
     return closing(system.open(location))
